@@ -1,0 +1,22 @@
+"""A Spark session with the settings that long-running jobs want. The library works in any other as well."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# State that no watermark bounds belongs on disk, not on the executors' heaps.
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "millrace") -> SparkSession:
+    """Settings given to ``spark-submit`` take precedence over the defaults here."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for key, value in STREAMING_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
