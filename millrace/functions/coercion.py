@@ -24,7 +24,7 @@ def coerce(token: str, field_type: str) -> str:
         case "date":
             return to_timestamp(token)
         case "object" | "nested":
-            return f"if(startswith({token}, '{{'), {tokens.unmark(token)}, NULL)"
+            return f"if({tokens.is_object(token)}, {tokens.unmark(token)}, NULL)"
     raise ValueError(f"unknown field type {field_type!r}")
 
 

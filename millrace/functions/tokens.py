@@ -1,8 +1,8 @@
 """Strict JSON parsing that loses neither a value's JSON type nor a number's digits.
 
-Spark's JSON readers turn ``12`` and ``"12"`` into the same string and pass long numbers through a
+Spark's JSON reader turns ``12`` and ``"12"`` into the same string and passes fractions through a
 double. So before parsing, every string and number is rewritten as a string with a bar on one
-side. A parsed value cast to ``string`` is then a *token* that still says what was sent::
+side. Any value read as ``string`` is then a *token* that still says what was sent::
 
     JSON      "12"   12.50    true   {"a": 1}     [1]      null
     token     |12    12.50|   true   {"a":"1|"}   ["1|"]   NULL
@@ -12,6 +12,8 @@ Keys are left alone, and broken JSON stays broken.
 
 from __future__ import annotations
 
+import re
+
 from millrace.functions.quoting import literal
 
 # The grammar of RFC 8259. Atomic and possessive groups keep matching linear and off the stack.
@@ -20,9 +22,18 @@ _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _SPACE = r"[ \t\r\n]*"
 
 # Each match skips punctuation and keys (group 1), then takes one string or number.
-_NEXT_VALUE = rf'\G((?:[^"\d-]+|"{_STRING_BODY}"\s*:)*+)(?:"({_STRING_BODY})"|({NUMBER})(?!\d|\s*:))'
+_NEXT_VALUE = rf'\G((?:[^"\d-]+|"{_STRING_BODY}"\s*:)*+)(?:"({_STRING_BODY})"|({NUMBER})(?!\s*:))'
 _NEXT_TOKEN = rf'\G((?:[^"]+|"{_STRING_BODY}":)*+)(?:(")\|({_STRING_BODY}")|"({NUMBER})\|")'
 
+_SCALAR_ROOTS = {
+    "string": r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "number": rf"{NUMBER}(?!\d)",
+    "boolean": "true|false",
+    "null": "null",
+}
+
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}')"
+
 
 def decode(payload: str) -> str:
     """Bytes as UTF-8 text, with U+FFFD for each ill-formed sequence."""
@@ -34,55 +45,52 @@ def mark(text: str) -> str:
     return f"""regexp_replace({text}, {literal(_NEXT_VALUE)}, '$1"$3|$2"')"""
 
 
-def unmark(marked: str) -> str:
-    """The inverse of :func:`mark`, for compact JSON text."""
-    return f"regexp_replace({marked}, {literal(_NEXT_TOKEN)}, '$1$2$3$4')"
-
+def unmark(token: str) -> str:
+    """The compact JSON text that an object's or list's token stands for."""
+    return f"regexp_replace({token}, {literal(_NEXT_TOKEN)}, '$1$2$3$4')"
 
-def parse(text: str) -> str:
-    """The first JSON value of ``text`` as a variant of tokens, or null if there is none."""
-    return f"try_parse_json({mark(text)})"
 
+def read(marked: str, schema: str) -> str:
+    """The first value of marked text, in a schema whose leaves are ``string``. Text after it is ignored."""
+    return f"from_json({marked}, {literal(schema)}, {_STRICT})"
 
-def keys(value: str) -> str:
-    """The distinct keys of a parsed object in no particular order, or null for any other value."""
-    return f"map_keys(try_cast({value} AS map<string, struct<>>))"
 
+def members(marked: str) -> str:
+    """An object as a map from key to token, in the order sent; null for other values and for broken text.
 
-def keys_in_order(text: str) -> str:
-    """The distinct keys of an object's text, each at its first place. This parses the text again."""
-    return f"array_distinct(coalesce(json_object_keys({text}), json_object_keys({mark(text)})))"
+    The reader keeps every copy of a repeated key. Here it stands once, in its first place with its last value.
+    """
+    keys = "array_distinct(map_keys(sent))"
+    last_value = "element_at(map_values(map_filter(sent, (other, token) -> other = key)), -1)"
+    distinct = f"if(size({keys}) = size(sent), sent, map_from_arrays({keys}, transform({keys}, key -> {last_value})))"
+    return f"transform(array({read(marked, 'map<string, string>')}), sent -> {distinct})[0]"
 
 
-def elements(value: str) -> str:
-    """The non-null elements of a parsed list, where a lone value is a list of one."""
-    return f"filter(coalesce(try_cast({value} AS array<variant>), array({value})), e -> {is_present('e')})"
+def elements(token: str) -> str:
+    """The tokens of a list's non-null elements, where a lone value is a list of one."""
+    return f"array_compact(if(startswith({token}, '['), {read(token, 'array<string>')}, array({token})))"
 
 
-def is_present(value: str) -> str:
-    """Whether a parsed value is neither missing nor JSON null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
-
-
-def root_type(text: str, value: str) -> str:
-    """The JSON type of the first value in ``text``, whose parsed form is ``value``; null if malformed."""
+def other_root_type(text: str) -> str:
+    """The JSON type of the first value in text that holds no object, or null if the text is malformed."""
 
     def opens_with(pattern: str) -> str:
         return f"{text} RLIKE {literal(f'^{_SPACE}(?:{pattern})')}"
 
-    number = NUMBER + r"(?!\d)"
-    return f"""CASE
-        WHEN {opens_with("[{]")} THEN if({value} IS NULL, NULL, 'object')
-        WHEN {opens_with(number)} THEN 'number'
-        WHEN {opens_with("true|false")} THEN 'boolean'
-        WHEN {opens_with("null")} THEN 'null'
-        WHEN {value} IS NOT NULL THEN if({opens_with('"')}, 'string', 'array') END"""
+    scalars = " ".join(f"WHEN {opens_with(pattern)} THEN '{name}'" for name, pattern in _SCALAR_ROOTS.items())
+    is_array = f"{opens_with(re.escape('['))} AND {read(mark(text), 'array<string>')} IS NOT NULL"
+    return f"CASE {scalars} WHEN {is_array} THEN 'array' END"
 
 
 def json_type(token: str) -> str:
-    return f"""CASE coalesce(left({token}, 1), '')
-        WHEN '|' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN '' THEN 'null' ELSE 'number' END"""
+    return f"""CASE
+        WHEN startswith({token}, '|') THEN 'string' WHEN endswith({token}, '|') THEN 'number'
+        WHEN {is_object(token)} THEN 'object' WHEN startswith({token}, '[') THEN 'array'
+        WHEN {token} IS NULL THEN 'null' ELSE 'boolean' END"""
+
+
+def is_object(token: str) -> str:
+    return f"startswith({token}, '{{')"
 
 
 def string_value(token: str) -> str:
@@ -92,7 +100,20 @@ def string_value(token: str) -> str:
 
 def bare(token: str) -> str:
     """The spelling of a token that is known to hold no bars of its own."""
-    return f"btrim({token}, '|')"
+    return f"replace({token}, '|')"
+
+
+def json_text(token: str) -> str:
+    """The compact JSON text of any token."""
+    return f"""CASE
+        WHEN startswith({token}, '|') THEN {json_string(f"substring({token}, 2)")}
+        WHEN endswith({token}, '|') THEN {bare(token)}
+        ELSE coalesce({unmark(token)}, 'null') END"""
+
+
+def json_string(text: str) -> str:
+    """``text`` in quotes, with only quotes, backslashes and control characters escaped."""
+    return f"btrim(to_json(array({text})), '[]')"
 
 
 def of_string(text: str) -> str:

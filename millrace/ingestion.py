@@ -47,19 +47,21 @@ def now_ms() -> int:
 
 
 @contextmanager
-def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, keep_payload: bool = False) -> Iterator[DataFrame]:
+def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kept: str) -> Iterator[DataFrame]:
     """Check ``messages`` once, quarantine and count them, and lend the verdicts to the block.
 
     The verdicts are cached with their lineage, so a lost executor only means parsing its share
-    again. Storable rows keep their typed ``doc``, and their key and payload only if asked to.
+    again. To keep the cache small, rejected rows hold only the raw message and storable rows only
+    the typed ``doc``. ``kept`` gives further columns to hold, as SQL expressions.
     """
-    verdicts = classify(spread(messages), spec).selectExpr(
-        f"{literal(spec.name)} AS index_name",
-        *("topic", *MESSAGE_ORDER, "status", "reason", "detail", "doc_id"),
-        "if(reason IS NULL, doc, NULL) AS doc",
-        "if(reason IS NULL, NULL, mapping_errors) AS mapping_errors",
-        *(f"if(reason IS NOT NULL OR {keep_payload}, {raw}, NULL) AS {raw}" for raw in ("msg_key", "payload")),
-    )
+    columns = {
+        "index_name": literal(spec.name),
+        **{name: name for name in ("topic", *MESSAGE_ORDER, "status", "reason", "detail", "doc_id")},
+        **{name: f"if(reason IS NULL, NULL, {name})" for name in ("msg_key", "payload", "mapping_errors")},
+        "doc": "if(reason IS NULL, doc, NULL)",
+        **kept,
+    }
+    verdicts = classify(spread(messages), spec).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
     verdicts.persist()
     try:
         store.quarantine.write(run.label(spec), verdicts.where("reason IS NOT NULL"))

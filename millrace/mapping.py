@@ -104,7 +104,8 @@ class IndexSpec:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", self.name.lower())
-        object.__setattr__(self, "fields", _with_columns(self.fields, reserved=("doc_id", *BOOKKEEPING.names)))
+        own_fields = (field for field in self.fields if field.name not in METADATA_KEYS)
+        object.__setattr__(self, "fields", _with_columns(own_fields, reserved=("doc_id", *BOOKKEEPING.names)))
         object.__setattr__(self, "required", tuple(self.required))
 
     @property
@@ -166,7 +167,6 @@ class IndexSpec:
         fields = [
             replace(field, repeated=field.type == "keyword" and field.name in list_fields)
             for field in _parse_fields(properties)
-            if field.name not in METADATA_KEYS
         ]
         if id_field is None:
             id_field = next((key for key, declared in properties.items() if declared.get("id_field")), "name")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from millrace.functions.clock import floor_divide
 from millrace.functions.quoting import constant, literal
 from millrace.operators.frames import aggregate, derive
-from millrace.operators.running import Total, offset_block, with_preceding
+from millrace.operators.running import Total, with_preceding
+from millrace.storage import checkpoint
 
 BATCH_SIZE = 5
 FLUSH_TIMEOUT_MS = 3_000
@@ -23,8 +24,9 @@ def number_batches(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
     Messages fill batches of ``size`` in offset order. Every column is shuffled, so select first.
     """
-    ranked = with_preceding(messages.distinct(), ["partition_id"], "msg_offset", _earlier=Total("count"))
-    return derive(ranked, batch_no=f"_earlier DIV {size}", batch_position=f"int(_earlier % {size}) + 1").drop("_earlier")
+    ranked = with_preceding(messages.distinct(), ["partition_id"], "msg_offset", _earlier=Total("sum", "1L"))
+    earlier = "coalesce(_earlier, 0)"
+    return derive(ranked, batch_no=f"{earlier} DIV {size}", batch_position=f"int({earlier} % {size}) + 1").drop("_earlier", "_block")
 
 
 def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -90,15 +92,15 @@ def _segments(messages: DataFrame, timeout_ms: int) -> DataFrame:
     A *tick* stands for the messages of one offset block that arrive in the same millisecond. The
     timers are worked out on ticks, whose number is bounded by time rather than by traffic.
     """
-    times = messages.selectExpr("partition_id", "msg_offset", "unix_millis(msg_ts) AS sent").distinct()
-    arrivals = with_preceding(times, ["partition_id"], "msg_offset", latest=Total("max", "sent"))
-    arrivals = arrivals.selectExpr("partition_id", "msg_offset", f"{offset_block()} AS block", "greatest(sent, latest) AS arrival")
+    times = checkpoint(messages.selectExpr("partition_id", "msg_offset", "unix_millis(msg_ts) AS sent"))
+    arrivals = with_preceding(times.distinct(), ["partition_id"], "msg_offset", latest=Total("max", "sent"))
+    tick = ["partition_id", "_block", "arrival"]
+    arrivals = derive(arrivals, arrival="greatest(sent, latest)")
+    ticks = checkpoint(aggregate(arrivals, *tick, offsets="sort_array(collect_list(msg_offset))"))
 
-    tick = ["partition_id", "block", "arrival"]
-    ticks = _with_deadlines(aggregate(arrivals, *tick, size="count(*)"), timeout_ms)
-    in_tick = f"row_number() OVER (PARTITION BY {', '.join(tick)} ORDER BY msg_offset)"
-    placed = derive(arrivals, in_tick=in_tick).join(ticks, tick)
-    return placed.selectExpr("partition_id", "msg_offset", "arrival", "deadline", "ahead + in_tick - 1 AS place")
+    deadlines = _with_deadlines(ticks.selectExpr(*tick, "size(offsets) AS size"), timeout_ms)
+    placed = ticks.join(deadlines, tick).selectExpr("*", "posexplode(offsets) AS (in_tick, msg_offset)")
+    return placed.selectExpr("partition_id", "msg_offset", "arrival", "deadline", "ahead + in_tick AS place")
 
 
 def _with_deadlines(ticks: DataFrame, timeout_ms: int) -> DataFrame:
@@ -112,5 +114,5 @@ def _with_deadlines(ticks: DataFrame, timeout_ms: int) -> DataFrame:
     sliced = derive(ticks, slice=f"explode(sequence({own_slice}, {floor_divide(f'arrival + {2 * timeout_ms}', width)}))")
     pending = f"PARTITION BY partition_id, slice ORDER BY arrival RANGE BETWEEN {timeout_ms - 1} PRECEDING AND CURRENT ROW"
     timed = derive(sliced, deadline=f"min(arrival) OVER ({pending}) + {timeout_ms}")
-    counted = derive(timed, ahead="sum(size) OVER (PARTITION BY partition_id, slice, deadline ORDER BY arrival, block) - size")
+    counted = derive(timed, ahead="sum(size) OVER (PARTITION BY partition_id, slice, deadline ORDER BY arrival, _block) - size")
     return counted.where(f"slice = {own_slice}").drop("slice", "size")

@@ -2,7 +2,7 @@
 
 Three projections follow the mapping's tree:
 
-1. *shape*: every scalar becomes a token, and every list or object an array of its present
+1. *shape*: every scalar stays a token, and every list or object becomes an array of its present
    elements, in which a null stands for an element that should have been an object;
 2. *type*: tokens become values, and whatever does not fit becomes null or leaves its list;
 3. *compare*: a path is a misfit where the shaped tree has something that the typed tree lacks.
@@ -19,64 +19,58 @@ from millrace.functions.coercion import coerce
 from millrace.functions.quoting import identifier, literal, named_struct
 from millrace.mapping import Field, IndexSpec
 from millrace.operators.frames import derive, derive_once
+from millrace.operators.parsing import member
 
-
-def with_members(parsed: DataFrame, spec: IndexSpec) -> DataFrame:
-    """Add ``members``: a struct of the declared top-level values as sent, null unless ``json`` is an object."""
-    return derive(parsed, members=_members(spec.fields, "json"))
-
-
-def member_token(spec: IndexSpec, key: str) -> str:
-    """The token that ``members`` holds under a top-level key; null if it is missing, null or undeclared."""
-    sent = next((_get("members", field) for field in spec.fields if field.name == key), "NULL")
-    return f"CAST({sent} AS string)"
+_PATH_END = "\x1f"
 
 
 def conform(parsed: DataFrame, spec: IndexSpec) -> DataFrame:
-    """Add ``members``, ``doc`` (the typed document) and ``mapping_errors`` (the sorted paths that misfit).
+    """Add ``doc``, the typed document, ``has_misfits``, and ``mapping_errors``, the sorted paths of those.
 
     Missing and null values are null and no error. A lone value stands for a list of one, null
     list elements are dropped, and undeclared keys are ignored.
     """
-    fields = spec.fields
-    rows = derive(with_members(parsed, spec), _shaped=_shape_members(fields, "members"))
-    rows = derive(rows, doc=_type_members(fields, "_shaped"))
-    misfits = _misfits(fields, "_shaped", "doc", prefix="")
-    rows = derive_once(rows, doc="doc", mapping_errors=f"sort_array(array_distinct(array_compact({misfits})))")
-    return rows.drop("_shaped")
+    shaped = named_struct({field.column: _shape(field, member(field.name)) for field in spec.fields})
+    rows = derive_once(parsed, _shaped=shaped)
+    rows = derive_once(rows, doc=_type_members(spec.fields, "_shaped"))
+    rows = derive_once(rows, _misfits=_misfits(spec.fields, "_shaped", "doc", prefix=""))
+    paths = f"sort_array(array_distinct(array_remove(split(_misfits, {literal(_PATH_END)}), '')))"
+    return derive(rows, has_misfits="_misfits != ''", mapping_errors=paths).drop("_shaped", "_misfits")
 
 
 def _get(struct: str, field: Field) -> str:
     return f"{struct}.{identifier(field.column)}"
 
 
-def _members(fields: Sequence[Field], value: str) -> str:
-    """One cast pulls all declared members out of an object: containers as variants, the rest as tokens."""
+def _shape(field: Field, token: str) -> str:
+    if not field.is_container:
+        return token
+    shaped = _objects(field, token) if field.fields else tokens.elements(token)
+    if any(inner.is_container for inner in field.fields):
+        members = named_struct({inner.column: _shape(inner, _get("o", inner)) for inner in field.fields})
+        shaped = f"transform({shaped}, o -> if(o IS NULL, NULL, {members}))"
+    return f"if({token} IS NULL, NULL, {shaped})"
 
-    def struct_of(names: list[str]) -> str:
-        kinds = ("variant" if field.is_container else "string" for field in fields)
-        return f"struct<{', '.join(f'{identifier(name)}: {kind}' for name, kind in zip(names, kinds))}>"
 
-    keys, columns = [field.name for field in fields], [field.column for field in fields]
-    members = f"try_cast({value} AS {struct_of(keys)})"
-    return members if keys == columns else f"CAST({members} AS {struct_of(columns)})"
+def _objects(field: Field, token: str) -> str:
+    """The field's elements as structs of their declared members' tokens."""
+    keys = _token_struct([inner.name for inner in field.fields])
+    columns = _token_struct([inner.column for inner in field.fields])
 
+    def one_object(element: str) -> str:
+        return f"if({tokens.is_object(element)}, {tokens.read(element, keys)}, NULL)"
 
-def _shape_members(fields: Sequence[Field], members: str) -> str:
-    if not any(field.is_container for field in fields):
-        return members
-    shaped = named_struct({field.column: _shape(field, _get(members, field)) for field in fields})
-    return f"if({members} IS NULL, NULL, {shaped})"
+    if field.is_list:
+        # A list is read in one go, and element by element only if something in it is no object.
+        one_by_one = f"transform({tokens.elements(token)}, e -> {one_object('e')})"
+        objects = f"coalesce(array_compact({tokens.read(token, f'array<{keys}>')}), {one_by_one})"
+    else:
+        objects = f"array({one_object(token)})"
+    return objects if keys == columns else f"CAST({objects} AS array<{columns}>)"
 
 
-def _shape(field: Field, sent: str) -> str:
-    if not field.is_container:
-        return sent
-    elements = tokens.elements(sent) if field.is_list else f"array({sent})"
-    shaped = f"transform({elements}, e -> {_members(field.fields, 'e') if field.fields else 'CAST(e AS string)'})"
-    if any(member.is_container for member in field.fields):
-        shaped = f"transform({shaped}, m -> {_shape_members(field.fields, 'm')})"
-    return f"if({tokens.is_present(sent)}, {shaped}, NULL)"
+def _token_struct(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{identifier(name)}: string' for name in names)}>"
 
 
 def _type_members(fields: Sequence[Field], shaped: str) -> str:
@@ -93,17 +87,15 @@ def _type(field: Field, shaped: str) -> str:
 
 
 def _misfits(fields: Sequence[Field], shaped: str, typed: str, prefix: str) -> str:
-    """An array with the path of each misfit at or below ``fields``, padded with nulls."""
-    own, below = [], []
+    """The path of each misfit at or below ``fields``, in one string, which for most documents stays empty."""
+    paths = []
     for field in fields:
         if field.lenient:
             continue
         path, sent, kept = prefix + field.name, _get(shaped, field), _get(typed, field)
         lost = f"array_size({kept}) < array_size({sent})" if field.is_list else f"{kept} IS NULL AND {sent} IS NOT NULL"
-        own.append(f"if({lost}, {literal(path)}, NULL)")
+        paths.append(f"if({lost}, {literal(path + _PATH_END)}, NULL)")
         if field.fields:
             pairs = f"array_compact({sent}), {kept if field.is_list else f'array({kept})'}"
-            inner = _misfits(field.fields, "s", "t", f"{path}.")
-            below.append(f"coalesce(flatten(zip_with({pairs}, (s, t) -> {inner})), array())")
-    paths = [f"CAST(array({', '.join(own)}) AS array<string>)", *below]
-    return f"concat({', '.join(paths)})"
+            paths.append(f"zip_with({pairs}, (s, t) -> {_misfits(field.fields, 's', 't', f'{path}.')})")
+    return f"concat_ws({', '.join([literal(''), *paths])})"

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from millrace.functions import tokens
-from millrace.functions.quoting import literal, string_array
-from millrace.mapping import METADATA_KEYS, IndexSpec
-from millrace.operators.conformance import member_token, with_members
-from millrace.operators.frames import derive, derive_once
+from millrace.functions.quoting import literal, named_struct, string_array
+from millrace.mapping import METADATA_KEYS
+from millrace.operators.frames import derive
+from millrace.operators.parsing import member
+
+_PAIR = f"concat({tokens.json_string('e.key')}, ':', {tokens.json_text('e.value')})"
+
+# A parsed message's object as compact JSON text.
+COMPACT_JSON = f"concat('{{', array_join(transform(map_entries(json), e -> {_PAIR}), ','), '}}')"
 
 
 def normalize(objects: DataFrame) -> DataFrame:
     """Add ``document``, the object as compact JSON, and ``top_keys``, its keys in order.
 
-    Top-level keys keep their order, a repeated key stands once in its first place with its last
-    value, and numbers keep their spelling. Keys of inner objects are sorted.
+    Keys keep their order and numbers their spelling. A repeated top-level key stands once, in its
+    first place with its last value; inner objects keep their keys as sent.
     """
-    return _rewrite(objects, {})
+    return derive(objects, top_keys="map_keys(json)", document=COMPACT_JSON)
 
 
 def stamp(objects: DataFrame) -> DataFrame:
@@ -28,27 +31,23 @@ def stamp(objects: DataFrame) -> DataFrame:
     They take the keys ``METADATA_KEYS``: in place where the object has them, else at its end.
     """
     values = (tokens.of_string("topic"), tokens.of_string("batch_id"), tokens.of_number("processed_time"))
-    return _rewrite(objects, dict(zip(METADATA_KEYS, values)))
+    overrides = " ".join(f"WHEN {literal(key)} THEN {token}" for key, token in zip(METADATA_KEYS, values))
+    keys = f"array_union(map_keys(json), {string_array(METADATA_KEYS)})"
+    stamped = f"map_from_entries(transform({keys}, key -> (key, CASE key {overrides} ELSE json[key] END)))"
+    return normalize(derive(objects, json=stamped))
+
 
+def stamp_valid(documents: DataFrame) -> DataFrame:
+    """What :func:`stamp` gives, for a ``document`` known to lack the metadata keys: it is extended, not parsed again."""
+    metadata = f"to_json({named_struct(dict(zip(METADATA_KEYS, ('topic', 'batch_id', 'processed_time'))))})"
+    return derive(documents, document=f"concat(left(document, length(document) - 1), ',', substring({metadata}, 2))")
 
-def assign_ids(objects: DataFrame, spec: IndexSpec) -> DataFrame:
+
+def assign_ids(objects: DataFrame, id_field: str = "name") -> DataFrame:
     """Add ``id_value`` (the id field if it is a string) and ``doc_id`` (its lower case, or a fallback).
 
     The fallback is the message's position, so a replay overwrites the document instead of adding
     another. Its upper-case prefix keeps it apart from every lower-cased id.
     """
-    rows = derive_once(with_members(objects, spec), id_value=tokens.string_value(member_token(spec, spec.id_field)))
+    rows = derive(objects, id_value=tokens.string_value(member(id_field)))
     return derive(rows, doc_id="coalesce(lower(id_value), concat_ws(':', 'MSG', topic, partition_id, msg_offset))")
-
-
-def _rewrite(objects: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
-    rows = derive_once(
-        objects,
-        top_keys=f"array_union({tokens.keys_in_order('message_text')}, {string_array(overrides)})",
-        _sent="CAST(json AS map<string, variant>)",
-    )
-    value = "_sent[key]"
-    for key, token in overrides.items():
-        value = f"if(key = {literal(key)}, CAST({token} AS variant), {value})"
-    marked = f"to_json(map_from_arrays(top_keys, transform(top_keys, key -> {value})))"
-    return derive(rows, document=tokens.unmark(marked)).drop("_sent")

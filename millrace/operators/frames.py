@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.quoting import identifier, named_struct
+from millrace.functions.quoting import identifier
+
+# Below this much compressed input, starting a task costs about as much as parsing.
+MIN_BYTES_PER_TASK = 400_000
 
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Append columns given as SQL expressions, replacing any of the same names."""
-    return rows.selectExpr(*_others(rows, expressions), *(f"{sql} AS {name}" for name, sql in expressions.items()))
+    replaced = [identifier(column) for column in rows.columns if column in expressions]
+    others = f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"
+    return rows.selectExpr(others, *(f"{sql} AS {name}" for name, sql in expressions.items()))
 
 
 def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Like :func:`derive`, for columns that are costly to compute and likely to be filtered on.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse a payload once per mention. It leaves a filter above the generator that produces
-    its columns, while filters on the other columns still reach the scan.
+    would parse a payload once per mention. It never copies an expression that depends on the
+    task, so each is put behind such a condition that always holds. Filter the source beforehand.
     """
-    return rows.selectExpr(*_others(rows, expressions), f"inline(array({named_struct(expressions)}))")
+    return derive(rows, **{name: f"if(spark_partition_id() >= 0, {sql}, NULL)" for name, sql in expressions.items()})
 
 
 def aggregate(rows: DataFrame, /, *by: str, **expressions: str) -> DataFrame:
@@ -31,17 +36,13 @@ def aggregate(rows: DataFrame, /, *by: str, **expressions: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in expressions.items()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out to all cores if the source has too few splits. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def spread(rows: DataFrame, by: Sequence[str] = ("partition_id", "msg_offset")) -> DataFrame:
+    """Deal out the rows of a source that has fewer splits than there are cores. Large inputs are not shuffled."""
+    size_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size_bytes // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, *by) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling the columns that one lacks with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _others(rows: DataFrame, names: Iterable[str]) -> list[str]:
-    replaced = [identifier(column) for column in rows.columns if column in names]
-    return [f"* EXCEPT ({', '.join(replaced)})"] if replaced else ["*"]

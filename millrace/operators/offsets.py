@@ -51,7 +51,7 @@ def audit(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFra
 def invalid_runs(verdicts: DataFrame, min_length: int) -> DataFrame:
     """The stretches of at least ``min_length`` invalid messages that no valid message interrupts."""
     messages = verdicts.select("partition_id", "msg_offset", "msg_ts", "status").distinct()
-    numbered = with_preceding(messages, ["partition_id"], "msg_offset", run=Total("count", "status = 'valid'"))
+    numbered = with_preceding(messages, ["partition_id"], "msg_offset", run=Total("sum", "if(status = 'valid', 1L, NULL)"))
     runs = aggregate(
         numbered.where("status != 'valid'"),
         *("partition_id", "run"),

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.functions import tokens
+from millrace.functions.quoting import literal
 from millrace.operators.frames import derive, derive_once
 
+# Why a parsed message that has no ``json`` is not an object.
+JSON_FAILURE = f"if({tokens.other_root_type('message_text')} IS NULL, 'malformed', 'not_object')"
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``message_text``: the payload as UTF-8, with U+FFFD for bad bytes and null for a null payload."""
@@ -14,26 +18,24 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add ``message_text``, ``json`` and ``json_keys``.
-
-    ``json`` is the first JSON value as a variant of tokens (see :mod:`millrace.functions.tokens`),
-    and ``json_keys`` its distinct keys, which are null unless it is an object.
+    """Add ``message_text`` and ``json``, which is null unless the payload starts with a strict JSON object.
 
-    This turns on ``spark.sql.variant.allowDuplicateKeys`` in the session. It is the only way to
-    have Spark keep the last value of a repeated key instead of refusing the object.
+    ``json`` maps the object's keys, in the order sent, to tokens (see :mod:`millrace.functions.tokens`).
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = derive(decode(messages), json=tokens.parse("message_text"))
-    return derive_once(parsed, json_keys=tokens.keys("json"))
+    return derive_once(decode(messages), json=tokens.members(tokens.mark("message_text")))
 
 
 def json_objects(messages: DataFrame) -> DataFrame:
     """The parsed messages whose payload is a JSON object, valid or not."""
-    return parse(messages).where("json_keys IS NOT NULL")
+    return parse(messages).where("json IS NOT NULL")
+
+
+def member(key: str) -> str:
+    """The token under a top-level key of a parsed message; null if it is missing or null."""
+    return f"json[{literal(key)}]"
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
     """Add ``root_type`` and ``outcome``, which is 'object', 'not_object' or 'malformed'."""
-    typed = derive(parsed, root_type=tokens.root_type("message_text", "json"))
-    outcome = "CASE WHEN root_type = 'object' THEN 'object' WHEN root_type IS NULL THEN 'malformed' ELSE 'not_object' END"
-    return derive(typed, outcome=outcome)
+    typed = derive(parsed, root_type=f"if(json IS NULL, {tokens.other_root_type('message_text')}, 'object')")
+    return derive(typed, outcome="if(json IS NULL, if(root_type IS NULL, 'malformed', 'not_object'), 'object')")

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from millrace.functions import tokens
 from millrace.functions.clock import utc_day
 from millrace.functions.fields import DocumentFields
-from millrace.functions.quoting import constant, identifier, literal, named_struct, string_array
+from millrace.functions.quoting import constant, literal, named_struct, string_array
 from millrace.mapping import STRING_TYPES, Field, IndexSpec
-from millrace.operators.conformance import conform, with_members
-from millrace.operators.frames import aggregate, derive, derive_once, union_all
+from millrace.operators.conformance import conform
+from millrace.operators.frames import aggregate, derive, union_all
 from millrace.operators.parsing import json_objects
-from millrace.operators.validation import document_id
+from millrace.operators.validation import identify
 
 # HyperLogLog with 2**14 registers: 16 KiB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -32,10 +32,10 @@ def field_profile(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """For each top-level field, the JSON objects in which it is missing, null, misfitting or fitting."""
 
     def state(field: Field) -> str:
-        name, sent = literal(field.name), f"members.{identifier(field.column)}"
+        name = literal(field.name)
         return f"""CASE
-            WHEN NOT array_contains(json_keys, {name}) THEN '0'
-            WHEN NOT {tokens.is_present(sent) if field.is_container else f"{sent} IS NOT NULL"} THEN '1'
+            WHEN NOT map_contains_key(json, {name}) THEN '0'
+            WHEN json[{name}] IS NULL THEN '1'
             WHEN exists(mapping_errors, path -> startswith(path || '.', {name} || '.')) THEN '2' ELSE '3' END"""
 
     # A message's states travel as one digit per field, so dropping repeats shuffles one short row per message.
@@ -53,7 +53,7 @@ def field_profile(messages: DataFrame, spec: IndexSpec) -> DataFrame:
 
 def undeclared_keys(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """One row per message, undeclared ``field_path`` and ``json_type`` there. Only declared objects are entered."""
-    found = f"inline(array_distinct({_undeclared(spec.fields, 'array(json)', prefix='')}))"
+    found = f"inline(array_distinct({_undeclared(spec.fields, 'json', prefix='')}))"
     return json_objects(messages).selectExpr("partition_id", "msg_offset", "msg_ts", found)
 
 
@@ -69,25 +69,23 @@ def summarize_drift(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _undeclared(fields: Sequence[Field], values: str, prefix: str) -> str:
-    """The undeclared keys in and below those of the parsed ``values`` that are objects."""
-    found = named_struct({"field_path": f"{literal(prefix)} || e.key", "json_type": tokens.json_type("string(e.value)")})
+def _undeclared(fields: Sequence[Field], members: str, prefix: str) -> str:
+    """The undeclared keys among an object's ``members`` and in the declared objects below it."""
+    found = named_struct({"field_path": f"{literal(prefix)} || e.key", "json_type": tokens.json_type("e.value")})
     declared = string_array(field.name for field in fields)
-    parts = [f"transform(filter(map_entries(m), e -> NOT array_contains({declared}, e.key)), e -> {found})"]
+    parts = [f"transform(filter(map_entries({members}), e -> NOT array_contains({declared}, e.key)), e -> {found})"]
     for field in fields:
         if field.fields:
-            member = f"m[{literal(field.name)}]"
-            inner = tokens.elements(member) if field.is_list else f"array({member})"
-            parts.append(_undeclared(field.fields, inner, f"{prefix}{field.name}."))
-    objects = f"array_compact(transform({values}, v -> try_cast(v AS map<string, variant>)))"
-    return f"flatten(transform({objects}, m -> concat({', '.join(parts)})))"
+            token = f"{members}[{literal(field.name)}]"
+            elements = tokens.elements(token) if field.is_list else f"array({token})"
+            objects = f"transform(filter({elements}, v -> {tokens.is_object('v')}), v -> {tokens.members('v')})"
+            parts.append(f"flatten(transform({objects}, m -> {_undeclared(field.fields, 'm', f'{prefix}{field.name}.')}))")
+    return f"concat({', '.join(parts)})"
 
 
 def sent_ids(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """``doc_id`` and ``msg_ts`` of every JSON object whose id field is a string, valid or not."""
-    id_only = spec.only(spec.id_field)
-    identified = derive_once(with_members(json_objects(messages), id_only), doc_id=document_id(id_only))
-    return identified.where("doc_id IS NOT NULL").select("doc_id", "msg_ts")
+    return identify(messages, spec).where("doc_id IS NOT NULL").select("doc_id", "msg_ts")
 
 
 def distinct_ids_per_day(ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import aggregate, derive
+from millrace.operators.frames import aggregate, derive, union_all
 from millrace.storage import checkpoint
 
 # A block spans 65,536 offsets, which bounds its messages. A billion offsets make some 15,000 summaries.
@@ -21,10 +21,10 @@ BLOCK_BITS = 16
 
 
 class Total(NamedTuple):
-    """A running aggregate: how many rows meet the condition ``sql``, or its least or greatest value."""
+    """A running aggregate of the expression ``sql``."""
 
-    kind: Literal["count", "min", "max"]
-    sql: str = "true"
+    function: Literal["sum", "min", "max"]
+    sql: str
 
 
 def offset_block(position: str = "msg_offset") -> str:
@@ -36,35 +36,26 @@ def place_in_block(position: str = "msg_offset") -> str:
 
 
 def with_preceding(rows: DataFrame, by: Sequence[str], position: str, **totals: Total) -> DataFrame:
-    """Add each total, taken over the rows of the same ``by`` group at strictly lower ``position``.
+    """Add each total over the rows of the same ``by`` group at strictly lower ``position``; null if there are none.
 
     ``position`` is a whole-number column that few rows of a group share, such as the offset of
-    distinct messages. Pass rows straight from ``distinct()``: they are read twice, and Spark then
-    serves both reads from that one shuffle instead of computing them again.
+    distinct messages. The result keeps each row's ``_block`` and is partitioned by group and block.
+
+    ``rows`` are read twice. If they are costly to compute, pass them straight
+    from ``distinct()``, whose one shuffle then serves both reads of a sum, or from a checkpoint.
     """
-    keys = [*by, "_block"]
-    blocks = derive(rows, _block=offset_block(position))
-    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_rows = f"(PARTITION BY {', '.join(keys)} ORDER BY {place_in_block(position)} {earlier})"
-    earlier_blocks = f"(PARTITION BY {', '.join(by)} ORDER BY _block {earlier})"
-
-    within, summary, carried, combined = {}, {}, {}, {}
-    for name, (kind, sql) in totals.items():
-        carry = f"_carried_{name}"
-        if kind == "count":
-            within[name] = f"count_if({sql}) OVER {earlier_rows}"
-            summary[carry] = f"count_if({sql})"
-            carried[carry] = f"coalesce(sum({carry}) OVER {earlier_blocks}, 0)"
-            combined[name] = f"{name} + {carry}"
-        else:
-            within[name] = f"{kind}({sql}) OVER {earlier_rows}"
-            # Under a plain min or max Catalyst drops the caller's distinct, and the shared shuffle with it.
-            summary[carry] = f"{kind}_by({sql}, {sql})"
-            carried[carry] = f"{kind}({carry}) OVER {earlier_blocks}"
-            combined[name] = f"{'least' if kind == 'min' else 'greatest'}({name}, {carry})"
-
-    carries = derive(aggregate(blocks, *keys, **summary), **carried)
-    return derive(derive(blocks, **within).join(carries, keys), **combined).drop("_block", *carried)
+
+    def before(groups: Sequence[str], order: str) -> dict[str, str]:
+        frame = f"PARTITION BY {', '.join(groups)} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return {name: f"{total.function}({name}) OVER ({frame})" for name, total in totals.items()}
+
+    block = [*by, "_block"]
+    values = {name: total.sql for name, total in totals.items()}
+    placed = derive(rows, _block=offset_block(position), _place=place_in_block(position), **values)
+    summaries = aggregate(placed, *block, **{name: f"{total.function}({name})" for name, total in totals.items()})
+    # What came before a block enters it as one extra row, ahead of its own.
+    carries = derive(summaries, _place="-1L", **before(by, "_block"))
+    return derive(union_all([placed, carries]), **before(block, "_place")).where("_place >= 0").drop("_place")
 
 
 def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -11,26 +11,32 @@ open. With both open every document matches; otherwise one without a value never
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import DocumentFields
-from millrace.functions.quoting import literal, string_array
+from millrace.functions.quoting import literal, named_struct, string_array
 from millrace.mapping import IndexSpec
-from millrace.operators.frames import aggregate, derive, union_all
+from millrace.operators.frames import aggregate, derive, spread, union_all
+from millrace.operators.joins import LookupTable
 from millrace.operators.search import PAGE_SIZE
 
 # Up to this many searches, their cells are broadcast to skip the cells that nobody asks for.
 # A search has fewer than 500 cells, so the broadcast stays below a million short rows.
 MAX_BROADCAST_SEARCHES = 2_000
 
+# From this size on, it pays to rule out hopeless documents before sorting.
+PRUNE_ABOVE_DOCUMENTS = 100_000
+
 _STEP = 4
 _SHIFTS = range(0, 64, _STEP)
 _EVERYTHING = 64
-_CELL = ["_shift", "_cell"]
-_ORDERING = ["_sort_field", "_descending"]
+_CELL = ["_cell", "_shift"]
+_CONTEST = [*_CELL, "_sort_field", "_descending"]
 
 
 def count_hits(documents: DataFrame, spec: IndexSpec, path: str, searches: DataFrame) -> DataFrame:
@@ -61,35 +67,65 @@ def page_hits(
     ).where("_page_size > 0")
     number, longest_page = searches.selectExpr("count(*)", "coalesce(max(_page_size), 0)").first()
 
-    cells = _search_cells(searches)
-    located = _document_cells(documents, spec, path)
-    if number <= MAX_BROADCAST_SEARCHES:
-        located = located.join(F.broadcast(cells.select(*_CELL, *_ORDERING).distinct()), _CELL)
-    else:
-        orderings = [("", False), *((field, descending) for field in sortable for descending in (False, True))]
-        listed = ", ".join(f"({literal(field)}, {descending})" for field, descending in orderings)
-        located = located.selectExpr("*", f"inline(array({listed})) AS ({', '.join(_ORDERING)})")
-
-    def best(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """A constant bound on the rank lets Spark cut every group to one page before the shuffle."""
-        rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {_order(spec, sortable)})"
-        return derive(rows, hit_rank=rank).where(f"hit_rank <= {longest_page}")
-
-    candidates = best(located, [*_CELL, *_ORDERING]).join(cells, [*_CELL, *_ORDERING]).where("hit_rank <= _page_size")
-    hits = best(candidates, ["search_id"]).where("hit_rank <= _page_size")
-    return hits.drop(*_CELL, *_ORDERING, "_page_size")
-
-
-def _order(spec: IndexSpec, sortable: Sequence[str]) -> str:
-    """One ORDER BY for all searches: every key is null except the one that the row's search asks for."""
     fields = DocumentFields(spec.fields)
-    keys = [
-        f"if(_sort_field = {literal(path)} AND _descending = {descending}, {fields.sort_value(path, descending)}, NULL)"
-        f" {'DESC' if descending else 'ASC'} NULLS LAST"
-        for path in sortable
-        for descending in (False, True)
-    ]
-    return ", ".join([*keys, "doc_id"])
+    paging = _Paging({name: _sort_value(fields, name) for name in sortable}, longest_page)
+    cells = _search_cells(searches)
+
+    def contenders(rows: DataFrame) -> DataFrame:
+        located = _document_cells(rows, spec, path)
+        if number <= MAX_BROADCAST_SEARCHES:
+            return located.join(F.broadcast(cells.select(*_CONTEST).distinct()), _CELL)
+        return located.selectExpr("*", paging.every_ordering())
+
+    entered = contenders(spread(documents, ["doc_id"]))
+    if (size := documents.count()) > PRUNE_ABOVE_DOCUMENTS:
+        trial = documents.sample(math.sqrt(PRUNE_ABOVE_DOCUMENTS / size) / 4, seed=0)
+        entered = paging.without_beaten(entered, contenders(trial))
+    candidates = paging.best(entered, _CONTEST).join(cells, _CONTEST).where("hit_rank <= _page_size")
+    return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size").drop(*_CONTEST, "_page_size")
+
+
+@dataclass(frozen=True)
+class _Paging:
+    """Ranks rows that each name their own ordering in ``_sort_field`` and ``_descending``."""
+
+    sort_values: dict[str, str]
+    longest_page: int
+
+    def every_ordering(self) -> str:
+        orderings = [("", False), *((name, descending) for name in self.sort_values for descending in (False, True))]
+        listed = ", ".join(f"({literal(name)}, {descending})" for name, descending in orderings)
+        return f"inline(array({listed})) AS (_sort_field, _descending)"
+
+    def best(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
+        keys = [
+            f"if(_sort_field = {literal(name)} AND {is_asked}, {value}, NULL) {direction} NULLS LAST"
+            for name, value in self.sort_values.items()
+            for is_asked, direction in (("NOT _descending", "ASC"), ("_descending", "DESC"))
+        ]
+        rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join([*keys, 'doc_id'])})"
+        return derive(rows, hit_rank=rank).where(f"hit_rank <= {self.longest_page}")
+
+    def without_beaten(self, rows: DataFrame, trial: DataFrame) -> DataFrame:
+        """Spare the sort every row that a full page of ``trial``, any subset of ``rows``, already ranks ahead of.
+
+        Such a row cannot be on a page, so the result does not depend on the subset.
+        """
+        bar = named_struct({"doc_id": "doc_id"} | {f"v{n}": value for n, value in enumerate(self.sort_values.values())})
+        page_ends = self.best(trial, _CONTEST).where(f"hit_rank = {self.longest_page}")
+        bars = LookupTable(page_ends.selectExpr(*_CONTEST, f"{bar} AS _bar"), *_CONTEST)
+
+        is_beaten = loses_tie = "doc_id > _bar.doc_id"
+        for n, (name, value) in enumerate(self.sort_values.items()):
+            sorts_later = f"{value} IS NULL OR if(_descending, {value} < _bar.v{n}, {value} > _bar.v{n})"
+            on_this_field = f"if({value} <=> _bar.v{n}, {loses_tie}, {sorts_later})"
+            is_beaten = f"if(_sort_field = {literal(name)}, {on_this_field}, {is_beaten})"
+        return bars.attach(rows).where(f"_bar IS NULL OR ({is_beaten}) IS NOT TRUE").drop("_bar")
+
+
+def _sort_value(fields: DocumentFields, path: str) -> str:
+    return f"if(_descending, {fields.sort_value(path, descending=True)}, {fields.sort_value(path)})"
 
 
 def _document_cells(documents: DataFrame, spec: IndexSpec, path: str) -> DataFrame:

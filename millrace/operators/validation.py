@@ -24,15 +24,14 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import tokens
 from millrace.functions.quoting import literal, string_array
-from millrace.mapping import Field, IndexSpec
-from millrace.operators.conformance import conform, member_token, with_members
+from millrace.mapping import IndexSpec
+from millrace.operators.conformance import conform
 from millrace.operators.frames import aggregate, derive, derive_once
-from millrace.operators.parsing import json_objects, parse
+from millrace.operators.parsing import JSON_FAILURE, json_objects, member, parse
 
 MAX_ID_BYTES = 512
 
-_JSON_FAILURE = f"""CASE WHEN json_keys IS NULL
-    THEN if({tokens.root_type("message_text", "json")} IS NULL, 'malformed', 'not_object') END"""
+_ID_FAILURE = f"CASE WHEN doc_id = '' THEN 'empty_id' WHEN octet_length(doc_id) > {MAX_ID_BYTES} THEN 'id_too_long' END"
 
 _STATUS = """CASE
     WHEN reason IS NULL THEN 'valid'
@@ -52,27 +51,20 @@ COUNTER_NAMES = tuple(_COUNTERS)
 
 def validate(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Run the JSON and schema checks, without typing the documents. Adds the verdict and ``doc_id``."""
-    rows = with_members(parse(messages), spec)
-    rows = derive_once(rows, doc_id=document_id(spec), reason=_validation_failure(spec))
-    return derive(rows, status=_STATUS, detail=_validation_detail(spec))
+    return _with_verdict(parse(messages), spec, _validation_failure(spec), _validation_detail(spec))
 
 
 def classify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Run every check. Adds the verdict, ``doc_id``, the typed ``doc`` and its ``mapping_errors``."""
-    rows = derive(conform(parse(messages), spec), doc_id=document_id(spec))
-    misfit = "if(size(mapping_errors) > 0, 'mapping_error', NULL)"
-    reason = f"coalesce({_validation_failure(spec)}, {_id_failure('doc_id')}, {misfit})"
+    reason = f"coalesce({_validation_failure(spec)}, {_ID_FAILURE}, if(has_misfits, 'mapping_error', NULL))"
     detail = f"if(reason = 'mapping_error', array_join(mapping_errors, ', '), {_validation_detail(spec)})"
-    return derive(derive_once(rows, doc_id="doc_id", reason=reason), status=_STATUS, detail=detail)
+    return _with_verdict(conform(parse(messages), spec), spec, reason, detail)
 
 
 def identify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Check only for a JSON object with a usable id, as an index without declared fields does."""
-    id_only = IndexSpec(spec.name, spec.id_field, (Field(spec.id_field),))
-    rows = derive(with_members(parse(messages), id_only), doc_id=document_id(id_only))
-    reason = f"coalesce({_JSON_FAILURE}, if(doc_id IS NULL, 'required_field', {_id_failure('doc_id')}))"
-    detail = f"if(reason = 'required_field', {literal(spec.id_field)}, NULL)"
-    return derive(derive_once(rows, doc_id="doc_id", reason=reason), status=_STATUS, detail=detail)
+    reason = f"CASE WHEN json IS NULL THEN {JSON_FAILURE} WHEN doc_id IS NULL THEN 'required_field' ELSE {_ID_FAILURE} END"
+    return _with_verdict(parse(messages), spec, reason, f"if(reason = 'required_field', {literal(spec.id_field)}, NULL)")
 
 
 def keep_valid(messages: DataFrame, spec: IndexSpec) -> DataFrame:
@@ -92,35 +84,27 @@ def count_outcomes(verdicts: DataFrame, *by: str, **extra: str) -> DataFrame:
 
 def find_unknown_fields(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """The objects with keys outside the allow-list, which ``unknown_keys`` lists in document order."""
-    return derive(json_objects(messages).where(_has_unknown_keys(spec)), unknown_keys=_unknown_keys(spec))
+    return derive(json_objects(messages), unknown_keys=_unknown_keys(spec)).where("size(unknown_keys) > 0")
 
 
 def check_requirements(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """For each object within the allow-list, add its first ``failed_field`` and the ``found_type`` there."""
-    rows = with_members(json_objects(messages).where(f"NOT {_has_unknown_keys(spec)}"), spec)
-    found = " ".join(
-        f"WHEN {literal(key)} THEN {tokens.json_type(member_token(spec, key))}" for key, _ in spec.requirements
-    )
-    return derive(
-        derive(rows, failed_field=_failed_field(spec)),
-        found_type=f"if(NOT array_contains(json_keys, failed_field), 'missing', CASE failed_field {found} END)",
-    )
+    allowed = json_objects(messages).where(f"size({_unknown_keys(spec)}) = 0")
+    found = f"""CASE WHEN map_contains_key(json, failed_field) THEN {tokens.json_type("json[failed_field]")}
+        WHEN failed_field IS NOT NULL THEN 'missing' END"""
+    return derive(derive(allowed, failed_field=_failed_field(spec)), found_type=found)
 
 
-def document_id(spec: IndexSpec) -> str:
-    """The id field of ``members`` in lower case, neither trimmed nor normalised; null unless it is a string."""
-    return f"lower({tokens.string_value(member_token(spec, spec.id_field))})"
-
-
-def _id_failure(doc_id: str) -> str:
-    """The reason why an index refuses this id, or null."""
-    return f"CASE WHEN {doc_id} = '' THEN 'empty_id' WHEN octet_length({doc_id}) > {MAX_ID_BYTES} THEN 'id_too_long' END"
+def _with_verdict(parsed: DataFrame, spec: IndexSpec, reason: str, detail: str) -> DataFrame:
+    """``doc_id`` is the id field in lower case, neither trimmed nor normalised; null unless that is a string."""
+    identified = derive(parsed, doc_id=f"lower({tokens.string_value(member(spec.id_field))})")
+    return derive(derive_once(identified, reason=reason), status=_STATUS, detail=detail)
 
 
 def _validation_failure(spec: IndexSpec) -> str:
     return f"""CASE
-        WHEN json_keys IS NULL THEN {_JSON_FAILURE}
-        WHEN {_has_unknown_keys(spec)} THEN 'unknown_fields'
+        WHEN json IS NULL THEN {JSON_FAILURE}
+        WHEN size({_unknown_keys(spec)}) > 0 THEN 'unknown_fields'
         WHEN {_failed_field(spec)} IS NOT NULL THEN 'required_field' END"""
 
 
@@ -130,17 +114,10 @@ def _validation_detail(spec: IndexSpec) -> str:
         WHEN 'required_field' THEN {_failed_field(spec)} END"""
 
 
-def _has_unknown_keys(spec: IndexSpec) -> str:
-    return f"(size(array_except(json_keys, {string_array(spec.allowed_keys)})) > 0)"
-
-
 def _unknown_keys(spec: IndexSpec) -> str:
-    return f"array_except({tokens.keys_in_order('message_text')}, {string_array(spec.allowed_keys)})"
+    return f"array_except(map_keys(json), {string_array(spec.allowed_keys)})"
 
 
 def _failed_field(spec: IndexSpec) -> str:
-    checks = (
-        f"WHEN {tokens.json_type(member_token(spec, key))} != {literal(expected)} THEN {literal(key)}"
-        for key, expected in spec.requirements
-    )
+    checks = (f"WHEN {tokens.json_type(member(key))} != '{kind}' THEN {literal(key)}" for key, kind in spec.requirements)
     return f"CASE {' '.join(checks)} END"

@@ -27,7 +27,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each country payload is a JSON object, some other JSON value or broken text."""
     parsed = parsing.with_outcome(parsing.parse(messages_of(spark, data_dir, COUNTRIES)))
-    return parsed.selectExpr(*_POSITION, "outcome", "root_type", "array_size(json_keys) AS key_count")
+    return parsed.selectExpr(*_POSITION, "outcome", "root_type", "array_size(map_keys(json)) AS key_count")
 
 
 def check_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the country topic into a quarantine and a clean table, and list why each quarantined row failed."""
     store, run = Store.at(spark, output_dir), Run.at(DEFAULT_PROCESSED_TIME)
-    with screened(topic_of(data_dir, COUNTRIES).read(spark), COUNTRIES, store, run, keep_payload=True) as verdicts:
+    with screened(topic_of(data_dir, COUNTRIES).read(spark), COUNTRIES, store, run, msg_key="msg_key", payload="payload") as verdicts:
         store.table("clean_messages", MESSAGE_SCHEMA).write(run.name, verdicts.where("reason IS NULL"))
     return store.quarantine.read(run.label(COUNTRIES)).selectExpr(
         *_POSITION, "msg_ts", "status", "reason", "detail", f"{tokens.decode('payload')} AS raw_text"
@@ -75,7 +75,7 @@ def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int = DEFAULT_PROCESSED_TIME) -> DataFrame:
     """Each non-empty flower object as JSON with its topic, its batch of five and the processing time set in it."""
-    objects = parsing.json_objects(messages_of(spark, data_dir, FLOWERS)).where("size(json_keys) > 0")
+    objects = parsing.json_objects(messages_of(spark, data_dir, FLOWERS)).where("size(json) > 0")
     batched = with_batch_metadata(batch_by_count(objects.select(*_POSITION, "topic", "payload")), FLOWERS.name, processed_time)
     return documents.stamp(parsing.parse(batched)).selectExpr(
         *_POSITION, "batch_first_offset", "topic AS source_topic", "batch_id", "processed_time", "top_keys", "document"
@@ -84,8 +84,8 @@ def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int
 
 def assign_document_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each non-empty country object: its lower-cased name, or its position if it has none."""
-    objects = parsing.json_objects(messages_of(spark, data_dir, COUNTRIES)).where("size(json_keys) > 0")
-    return documents.assign_ids(objects, COUNTRIES.only("name")).selectExpr(
+    objects = parsing.json_objects(messages_of(spark, data_dir, COUNTRIES)).where("size(json) > 0")
+    return documents.assign_ids(objects, COUNTRIES.id_field).selectExpr(
         *_POSITION,
         "id_value AS name",
         "if(id_value IS NULL, 'fallback', 'name') AS id_source",

@@ -11,6 +11,7 @@ from millrace import storage
 from millrace.catalog import COUNTRIES
 from millrace.functions.quoting import constant, literal
 from millrace.operators import delivery_log
+from millrace.operators.documents import normalize
 from millrace.operators.latency import LatencyModel, timed_attempts
 from millrace.operators.validation import keep_storable, keep_valid
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
@@ -33,7 +34,7 @@ def bulk_actions(
     """Build a bulk request for every five storable country messages, and write the bodies as newline-delimited JSON."""
     store = Store.at(spark, output_dir)
     storable = keep_storable(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    requests = build_requests(storable, COUNTRIES.name, COUNTRIES.name, processed_time).selectExpr(
+    requests = build_requests(normalize(storable), COUNTRIES.name, COUNTRIES.name, processed_time).selectExpr(
         "partition_id",
         "batch_first_offset AS first_offset",
         "array_max(items.msg_offset) AS last_offset",
@@ -62,7 +63,7 @@ def write_bulk(
     endpoint = endpoint or UnreliableEndpoint(_recording_endpoint(store), long_fields=["population"])
     endpoint.create_index(COUNTRIES)
     valid = keep_valid(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    requests = build_requests(valid, COUNTRIES.name, COUNTRIES.name, processed_time)
+    requests = build_requests(normalize(valid), COUNTRIES.name, COUNTRIES.name, processed_time)
     try:
         receipts = deliver(requests, endpoint, store, COUNTRIES.name, retry)
     except DeliveryFailed as failure:

@@ -24,9 +24,9 @@ def conform_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every singer object's ``activeYears`` typed member by member, and its ``socialMedia`` kept open as JSON text."""
     spec = SINGERS.with_fields(Field("socialMedia", "object"))
-    return _typed(messages_of(spark, data_dir, SINGERS), spec, "activeYears", "socialMedia").selectExpr(
-        "* EXCEPT (mapping_errors)", f"sort_array({tokens.keys_in_order('socialMedia')}) AS social_keys", "mapping_errors"
-    )
+    typed = _typed(messages_of(spark, data_dir, SINGERS), spec, "activeYears", "socialMedia")
+    keys = f"sort_array(map_keys({tokens.members(tokens.mark('socialMedia'))}))"
+    return typed.selectExpr("* EXCEPT (mapping_errors)", f"{keys} AS social_keys", "mapping_errors")
 
 
 def conform_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from time import sleep, time_ns
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from millrace.functions.quoting import literal, named_struct
 from millrace.operators.batching import BATCH_SIZE, batch_by_count, with_batch_metadata
 from millrace.operators.delivery_log import MAX_ATTEMPTS
-from millrace.operators.documents import stamp
+from millrace.operators.documents import stamp_valid
 from millrace.operators.frames import aggregate, derive
-from millrace.operators.parsing import parse
 from millrace.sinks.endpoints import Endpoint, Request, Send
 from millrace.sinks.store import Store
 
@@ -61,7 +60,7 @@ class RetryPolicy:
                 errors, failure = [UNREACHABLE] * request.documents, str(error)
             if not any(errors) or request.attempt >= self.max_attempts:
                 return request.attempt, errors, failure
-            time.sleep(request.attempt * self.delay_ms / 1000)
+            sleep(request.attempt * self.delay_ms / 1000)
             request = request._replace(attempt=request.attempt + 1)
 
 
@@ -74,7 +73,7 @@ def build_requests(
     carry: Sequence[str] = (),
     versioned: bool = False,
 ) -> DataFrame:
-    """Turn valid messages with a ``doc_id`` into one row per batch.
+    """Turn valid messages with a ``doc_id`` and a normalised ``document`` into one row per batch.
 
     ``body`` has an index action and a stamped document per message, in offset order, and ``items``
     the matching ``msg_offset``, ``doc_id`` and ``carry`` columns.
@@ -83,12 +82,12 @@ def build_requests(
     ``versioned``, each action carries its message's time as an external version, and the server
     then keeps the newest whatever the order.
     """
-    columns = dict.fromkeys(["partition_id", "msg_offset", "msg_ts", "topic", "payload", "doc_id", *carry])
+    columns = dict.fromkeys(["partition_id", "msg_offset", "msg_ts", "topic", "doc_id", "document", *carry])
     batched = with_batch_metadata(batch_by_count(messages.select(*columns), size), label, processed_time)
     target = {"_index": literal(index_name), "_id": "doc_id"}
     if versioned:
         target |= {"version": "greatest(unix_micros(msg_ts), 0)", "version_type": "'external_gte'"}
-    lines = derive(stamp(parse(batched)), lines=f"concat(to_json({named_struct({'index': named_struct(target)})}), '\\n', document, '\\n')")
+    lines = derive(stamp_valid(batched), lines=f"concat(to_json({named_struct({'index': named_struct(target)})}), '\\n', document, '\\n')")
     requests = aggregate(
         lines,
         *("partition_id", "batch_no", "batch_first_offset", "batch_id"),
@@ -133,7 +132,7 @@ def deliver(
         DeliveryFailed: After writing, if any batch used up its attempts. All its documents count as failed.
     """
     # Named by time rather than by input: a retried micro-batch has to send again, not skip.
-    layer = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    layer = f"{time_ns():020d}-{uuid.uuid4().hex[:8]}"
     sent = derive(send_requests(requests, endpoint, retry), delivery=literal(layer))
     table = store.table(receipts_table(index_name), sent.schema)
     table.write(layer, sent)

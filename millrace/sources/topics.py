@@ -21,6 +21,8 @@ MESSAGE_COLUMNS = tuple(column.split()[0] for column in MESSAGE_SCHEMA.split(","
 # A backlog is worked off in micro-batches of about one full-sized task per core.
 TRIGGER_MESSAGES_PER_CORE = 500_000
 
+KAFKA_FORMAT = "kafka"
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -56,11 +58,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.format("kafka").options(**self._options(spark)).load())
+        return _as_messages(spark.read.format(KAFKA_FORMAT).options(**self._options(spark)).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = {"maxOffsetsPerTrigger": str(TRIGGER_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism)}
-        return _as_messages(spark.readStream.format("kafka").options(**limit | self._options(spark)).load())
+        return _as_messages(spark.readStream.format(KAFKA_FORMAT).options(**limit | self._options(spark)).load())
 
     def _options(self, spark: SparkSession) -> dict[str, str]:
         return {

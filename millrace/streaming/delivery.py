@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from millrace.ingestion import Run, now_ms, screened
 from millrace.mapping import IndexSpec, struct_type
 from millrace.operators.batching import BATCH_SIZE
+from millrace.operators.documents import COMPACT_JSON
 from millrace.operators.versions import latest_per_id
 from millrace.sinks.bulk import RetryPolicy, build_requests, deliver, receipts_table
 from millrace.sinks.endpoints import Endpoint
@@ -40,7 +41,7 @@ def start_delivery(
 
     def send(messages: DataFrame, name: str) -> None:
         run = Run(name, now_ms(), batch_size)
-        with screened(messages, spec, store, run, keep_payload=True) as verdicts:
+        with screened(messages, spec, store, run, document=COMPACT_JSON) as verdicts:
             storable = verdicts.where("reason IS NULL")
             requests = build_requests(
                 storable, spec.name, run.label(spec), run.processed_time, batch_size, ("topic", "doc"), versioned
