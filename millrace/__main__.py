@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from millrace import storage
 from millrace.catalog import find_mapping
 from millrace.mapping import MappingError
 from millrace.operators.batching import BATCH_SIZE
-from millrace.session import build_session
 from millrace.sinks.bulk import RetryPolicy
-from millrace.sinks.endpoints import FolderEndpoint, HttpEndpoint
+from millrace.sinks.endpoints import Endpoint, FolderEndpoint, HttpEndpoint
 from millrace.sinks.store import Store
 from millrace.sources.topics import KafkaTopic, RecordedTopic
 from millrace.streaming.delivery import start_delivery
@@ -34,12 +35,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _endpoint(spark: SparkSession, address: str) -> Endpoint:
+    if address.startswith(("http://", "https://")):
+        return HttpEndpoint(address)
+    return FolderEndpoint(storage.to_uri(spark, address))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if min(options.batch_size, options.max_attempts) < 1:
         parser.error("--batch-size and --max-attempts must be at least 1")
-    spark = build_session()
+    spark = SparkSession.builder.getOrCreate()
     try:
         spec = find_mapping(spark, options.mapping, options.mapping_dir)
     except MappingError as error:
@@ -51,8 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.endpoint is None:
         query = start_ingest(topic, spec, store, interval, options.batch_size)
     else:
-        is_server = options.endpoint.startswith(("http://", "https://"))
-        endpoint = HttpEndpoint(options.endpoint) if is_server else FolderEndpoint(storage.to_uri(spark, options.endpoint))
+        endpoint = _endpoint(spark, options.endpoint)
         retry = RetryPolicy(options.max_attempts, options.retry_delay_ms)
         query = start_delivery(topic, spec, endpoint, store, interval, options.batch_size, retry)
     query.awaitTermination()

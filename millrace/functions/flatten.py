@@ -26,7 +26,8 @@ def flatten_object(text: str) -> Column:
                 paths.append(path.encode(errors="replace"))
                 found.append(token.encode(errors="replace"))
             ends.append(len(paths))
-        pairs = pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(found, pa.string())], ["path", "token"])
+        columns = [pa.array(paths, pa.string()), pa.array(found, pa.string())]
+        pairs = pa.StructArray.from_arrays(columns, ["path", "token"])
         return pa.ListArray.from_arrays(ends, pairs)
 
     return F.arrow_udf(flatten, "array<struct<path: string, token: string>>")(F.expr(tokens.mark(text)))

@@ -16,9 +16,9 @@ from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE, batch_by_count, batch_by_offset, with_batch_metadata
 from millrace.operators.frames import aggregate, derive, spread, union_all
 from millrace.operators.offsets import unread
-from millrace.operators.validation import classify, count_outcomes
+from millrace.operators.validation import IS_VALID, classify, count_outcomes
 from millrace.operators.versions import MESSAGE_ORDER, RECENCY, latest_per_id
-from millrace.sinks.index import Index
+from millrace.sinks.index import Index, index_rows
 from millrace.sinks.store import Store
 from millrace.sources.topics import MESSAGE_COLUMNS
 
@@ -41,6 +41,14 @@ class Run:
     def label(self, spec: IndexSpec) -> str:
         return f"{spec.name}-{self.name}"
 
+    def stamp(self, batched: DataFrame, spec: IndexSpec) -> DataFrame:
+        """Add this run's ``batch_id`` and ``processed_time`` to batched messages."""
+        return with_batch_metadata(batched, self.label(spec), self.processed_time)
+
+    def documents(self, verdicts: DataFrame, spec: IndexSpec) -> DataFrame:
+        """The storable messages as stamped index rows, batched by offset."""
+        return index_rows(self.stamp(batch_by_offset(verdicts.where("reason IS NULL"), self.batch_size), spec))
+
 
 def now_ms() -> int:
     return time.time_ns() // 1_000_000
@@ -75,31 +83,44 @@ def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kep
 def ingest(messages: DataFrame, index: Index, store: Store, run: Run, base: DataFrame | None = None) -> None:
     """Upsert the storable messages, over the rows of ``base`` if given, with one shuffle: that by id."""
     with screened(messages, index.spec, store, run) as verdicts:
-        _upsert(batch_by_offset(verdicts, run.batch_size), index, run, base)
+        index.upsert(run.name, run.documents(verdicts, index.spec), base)
 
 
 def backfill(messages: DataFrame, index: Index, store: Store, run: Run) -> None:
-    """Like :func:`ingest`, with the full batches that reading each partition from its start would give."""
+    """Like :func:`ingest`, with the full batches that reading each partition from its start would give.
+
+    Batches are counted on bare positions and joined to the current documents, so replaced
+    versions are shuffled no more than in an ordinary load.
+    """
+    position = ["partition_id", "msg_offset"]
     with screened(messages, index.spec, store, run) as verdicts:
-        valid = verdicts.where("status IN ('valid', 'unstorable')").select("topic", *MESSAGE_ORDER, "reason", "doc_id", "doc")
-        _upsert(batch_by_count(valid, run.batch_size), index, run)
+        batches = batch_by_count(verdicts.where(IS_VALID).select(*position), run.batch_size)
+        stamps = run.stamp(batches, index.spec).select(*position, "batch_id", "processed_time")
+        current = latest_per_id(index_rows(verdicts.where("reason IS NULL")), deliveries="count(*)")
+        index.load(run.name, current.join(stamps, position))
 
 
 def catch_up(
-    messages: DataFrame, index: Index, store: Store, processed_time: int, start: DataFrame, base: DataFrame | None = None
+    messages: DataFrame,
+    index: Index,
+    store: Store,
+    processed_time: int,
+    start: DataFrame,
+    base: DataFrame | None = None,
 ) -> None:
     """Ingest what lies beyond the positions saved by the last call, then save the new positions.
 
     The first call starts from ``start`` (``partition_id``, ``next_offset``) and takes over the
     documents of ``base``. A crash before the positions are saved means reading those messages again.
     """
-    saved = store.table(f"positions/{Store.folder_name(index.spec.name)}", POSITIONS_SCHEMA)
+    saved = store.index_table("positions", index.spec.name, POSITIONS_SCHEMA)
     earlier = saved.layers()
     if earlier:
         start, base = saved.read(max(earlier)), None
     run = Run(f"catch-up-{len(earlier):010d}-{uuid.uuid4().hex[:8]}", processed_time)
     ingest(unread(messages, start), index, store, run, base)
-    reached = union_all(rows.select(*saved.schema.names) for rows in (start, store.counters.read(run.label(index.spec))))
+    counted = store.counters.read(run.label(index.spec))
+    reached = union_all(rows.select("partition_id", "next_offset") for rows in (start, counted))
     saved.write(run.name, aggregate(reached, "partition_id", next_offset="max(next_offset)"))
 
 
@@ -117,14 +138,10 @@ def recover_rejects(old: Index, new: Index, store: Store, run: Run) -> DataFrame
         against_stored = latest_per_id(recovered, recovered="count(*)").join(
             stored.selectExpr("doc_id", f"{RECENCY} AS stored_at"), "doc_id", "left"
         )
-        action = f"CASE WHEN stored_at IS NULL THEN 'inserted' WHEN {RECENCY} > stored_at THEN 'replaced' ELSE 'superseded' END"
+        action = f"""CASE WHEN stored_at IS NULL THEN 'inserted'
+            WHEN {RECENCY} > stored_at THEN 'replaced' ELSE 'superseded' END"""
         report = derive(against_stored, action=action).select("doc_id", "doc", "recovered", "action")
-        reports = store.table(f"recoveries/{Store.folder_name(new.spec.name)}", report.schema)
+        reports = store.index_table("recoveries", new.spec.name, report.schema)
         with alongside(store.spark, lambda: reports.write(run.name, report)):
-            _upsert(batch_by_offset(verdicts, run.batch_size), new, run, base=stored)
+            new.upsert(run.name, run.documents(verdicts, new.spec), base=stored)
     return reports.read(run.name)
-
-
-def _upsert(batched: DataFrame, index: Index, run: Run, base: DataFrame | None = None) -> None:
-    documents = with_batch_metadata(batched.where("reason IS NULL"), run.label(index.spec), run.processed_time)
-    index.upsert(run.name, documents, base)

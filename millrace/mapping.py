@@ -208,12 +208,13 @@ def _parse_fields(declarations: Any) -> tuple[Field, ...]:
         return ()
     if not isinstance(declarations, dict) or not all(isinstance(entry, dict) for entry in declarations.values()):
         raise MappingError("fields must be declared as an object of objects")
-    return tuple(
-        Field(key, entry.get("type"), _parse_fields(entry.get("properties")), ())
-        if entry.get("type") in OBJECT_TYPES
-        else Field(key, entry.get("type"), (), _parse_fields(entry.get("fields")))
-        for key, entry in declarations.items()
-    )
+    return tuple(_parse_field(name, entry) for name, entry in declarations.items())
+
+
+def _parse_field(name: str, entry: dict[str, Any]) -> Field:
+    kind = entry.get("type")
+    members, sub_fields = _parse_fields(entry.get("properties")), _parse_fields(entry.get("fields"))
+    return Field(name, kind, fields=members) if kind in OBJECT_TYPES else Field(name, kind, sub_fields=sub_fields)
 
 
 def _declarations(fields: Iterable[Field]) -> dict[str, Any]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.clock import floor_divide
 from millrace.functions.quoting import constant, literal
 from millrace.operators.frames import aggregate, derive
-from millrace.operators.running import Total, with_preceding
+from millrace.operators.running import Total, offset_block, with_preceding
 from millrace.storage import checkpoint
 
 BATCH_SIZE = 5
@@ -26,7 +26,8 @@ def number_batches(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """
     ranked = with_preceding(messages.distinct(), ["partition_id"], "msg_offset", _earlier=Total("sum", "1L"))
     earlier = "coalesce(_earlier, 0)"
-    return derive(ranked, batch_no=f"{earlier} DIV {size}", batch_position=f"int({earlier} % {size}) + 1").drop("_earlier", "_block")
+    numbered = derive(ranked, batch_no=f"{earlier} DIV {size}", batch_position=f"int({earlier} % {size}) + 1")
+    return numbered.drop("_earlier", "_block")
 
 
 def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -36,6 +37,18 @@ def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return derive(numbered, batch_size=f"int(count(*) {batch})", batch_first_offset=f"min(msg_offset) {batch}")
 
 
+def batch_within_blocks(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """One row per message, with the ``batch_first_offset`` of batches that start afresh in each block of offsets.
+
+    One short batch per block saves the pass and the shuffle that :func:`batch_by_count` needs to
+    count across blocks. That suits a stream, whose micro-batches end in short batches anyway.
+    """
+    block = "PARTITION BY partition_id, batch_block"
+    rows = derive(messages.distinct(), batch_block=offset_block())
+    rows = derive(rows, batch_no=f"(row_number() OVER ({block} ORDER BY msg_offset) - 1) DIV {size}")
+    return derive(rows, batch_first_offset=f"min(msg_offset) OVER ({block}, batch_no)")
+
+
 def batch_by_offset(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_first_offset``, the start of the run of ``size`` offsets that holds the message.
 
@@ -70,7 +83,7 @@ def batch_by_count_or_timeout(
     placed = derive(_segments(messages, timeout_ms), batch_size=f"explode(array({', '.join(map(str, sizes))}))")
     batches = aggregate(
         derive(placed, chunk="place DIV batch_size"),
-        *("batch_size", "partition_id", "deadline", "chunk"),
+        "batch_size", "partition_id", "deadline", "chunk",
         first_offset="min(msg_offset)",
         last_offset="max(msg_offset)",
         messages="int(count(*))",
@@ -79,7 +92,7 @@ def batch_by_count_or_timeout(
     )
     flushed = "if(messages = batch_size, last_arrival, deadline)"
     return batches.selectExpr(
-        *("batch_size", "partition_id", "first_offset", "last_offset", "messages"),
+        "batch_size", "partition_id", "first_offset", "last_offset", "messages",
         "if(messages = batch_size, 'count', 'timer') AS flushed_by",
         f"timestamp_millis({flushed}) AS flushed_at",
         f"until_deadline_ms - messages * (deadline - {flushed}) AS wait_ms",
@@ -87,7 +100,7 @@ def batch_by_count_or_timeout(
 
 
 def _segments(messages: DataFrame, timeout_ms: int) -> DataFrame:
-    """Give each message its ``arrival``, the ``deadline`` of the next timer, and its ``place`` among those that share it.
+    """Give each message its ``arrival``, the next timer's ``deadline``, and its ``place`` under that deadline.
 
     A *tick* stands for the messages of one offset block that arrive in the same millisecond. The
     timers are worked out on ticks, whose number is bounded by time rather than by traffic.
@@ -111,8 +124,10 @@ def _with_deadlines(ticks: DataFrame, timeout_ms: int) -> DataFrame:
     """
     width = _SLICE_TIMEOUTS * timeout_ms
     own_slice = floor_divide("arrival", width)
-    sliced = derive(ticks, slice=f"explode(sequence({own_slice}, {floor_divide(f'arrival + {2 * timeout_ms}', width)}))")
-    pending = f"PARTITION BY partition_id, slice ORDER BY arrival RANGE BETWEEN {timeout_ms - 1} PRECEDING AND CURRENT ROW"
+    last_slice = floor_divide(f"arrival + {2 * timeout_ms}", width)
+    sliced = derive(ticks, slice=f"explode(sequence({own_slice}, {last_slice}))")
+    in_slice = "PARTITION BY partition_id, slice"
+    pending = f"{in_slice} ORDER BY arrival RANGE BETWEEN {timeout_ms - 1} PRECEDING AND CURRENT ROW"
     timed = derive(sliced, deadline=f"min(arrival) OVER ({pending}) + {timeout_ms}")
-    counted = derive(timed, ahead="sum(size) OVER (PARTITION BY partition_id, slice, deadline ORDER BY arrival, _block) - size")
+    counted = derive(timed, ahead=f"sum(size) OVER ({in_slice}, deadline ORDER BY arrival, _block) - size")
     return counted.where(f"slice = {own_slice}").drop("slice", "size")

@@ -49,11 +49,12 @@ def count_deliveries(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
 
 def item_errors(attempts: DataFrame) -> DataFrame:
     """One row per refused item, with its ``entry_no`` in the request and whether a later attempt followed."""
-    refusing = attempts.where(_HAS_REFUSALS).select("batch_id", "attempt", "index_name", "sent_at", "entries").distinct()
+    columns = ("batch_id", "attempt", "index_name", "sent_at", "entries")
+    refusing = attempts.where(_HAS_REFUSALS).select(*columns).distinct()
     last_attempts = aggregate(attempts, "batch_id", last_attempt="max(attempt)")
     items = refusing.join(last_attempts, "batch_id").selectExpr("*", "posexplode(entries) AS (place, entry)")
     return items.where("entry.error_type IS NOT NULL").selectExpr(
-        *("batch_id", "attempt", "place + 1 AS entry_no", "index_name", "sent_at", "entry.*"),
+        "batch_id", "attempt", "place + 1 AS entry_no", "index_name", "sent_at", "entry.*",
         "attempt = last_attempt AS is_last_attempt",
     )
 
@@ -61,7 +62,7 @@ def item_errors(attempts: DataFrame) -> DataFrame:
 def failed_documents(attempts: DataFrame) -> DataFrame:
     """The ids, within one index's attempts, whose most recent entry was refused or got no answer."""
     entries = attempts.selectExpr("*", "posexplode(entries) AS (place, entry)").selectExpr(
-        *("entry.doc_id", "sent_at", "batch_id", "attempt", "place"),
+        "entry.doc_id", "sent_at", "batch_id", "attempt", "place",
         "coalesce(entry.error_type, if(http_status = 200, NULL, 'request_failed')) AS error_type",
     )
     last = latest_per_id(entries.where("doc_id IS NOT NULL"), order=("sent_at", "batch_id", "attempt", "place"))

@@ -38,7 +38,7 @@ def stamp(objects: DataFrame) -> DataFrame:
 
 
 def stamp_valid(documents: DataFrame) -> DataFrame:
-    """What :func:`stamp` gives, for a ``document`` known to lack the metadata keys: it is extended, not parsed again."""
+    """What :func:`stamp` gives, for a ``document`` known to lack the metadata keys, without parsing it again."""
     metadata = f"to_json({named_struct(dict(zip(METADATA_KEYS, ('topic', 'batch_id', 'processed_time'))))})"
     return derive(documents, document=f"concat(left(document, length(document) - 1), ',', substring({metadata}, 2))")
 

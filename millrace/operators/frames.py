@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,11 +36,11 @@ def aggregate(rows: DataFrame, /, *by: str, **expressions: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in expressions.items()))
 
 
-def spread(rows: DataFrame, by: Sequence[str] = ("partition_id", "msg_offset")) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a source that has fewer splits than there are cores. Large inputs are not shuffled."""
     size_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size_bytes // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, *by) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
+    return rows.repartition(tasks) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -41,13 +41,13 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
     once = messages.select("index_name", *MESSAGE_ORDER, "payload").distinct()
     per_shape = aggregate(
         _shape_entries(_with_shape(once, with_fits=False)),
-        *(*_SHAPE, "field_path", "origin", "messages"),
+        *_SHAPE, "field_path", "origin", "messages",
         first_type="min_by(type, place)",
         is_mixed="count(*) > 1",
     )
     per_type = aggregate(
         per_shape,
-        *(*_FIELD, "first_type"),
+        *_FIELD, "first_type",
         origin="min(origin)",
         total="sum(messages)",
         unmixed="sum(if(is_mixed, 0, messages))",
@@ -97,7 +97,8 @@ def learn_mapping(candidates: DataFrame) -> LearntMapping:
 
 
 def _first_types(entries: DataFrame) -> LookupTable:
-    return LookupTable(aggregate(entries, *_FIELD, field_type="min_by(own_type, origin)", fixed_by="min(origin)"), *_FIELD)
+    firsts = aggregate(entries, *_FIELD, field_type="min_by(own_type, origin)", fixed_by="min(origin)")
+    return LookupTable(firsts, *_FIELD)
 
 
 def _same_rows(left: DataFrame, right: DataFrame) -> bool:
@@ -125,11 +126,13 @@ def _own_type(token: str) -> str:
     return f"""CASE
         WHEN startswith({token}, '|') THEN if({iso_millis(token)} IS NULL, 'text', 'date')
         WHEN endswith({token}, '|') THEN if({token} RLIKE '[.eE]', 'float', 'long')
-        WHEN {token} = '{{}}' THEN 'object' ELSE 'boolean' END"""
+        WHEN {tokens.is_object(token)} THEN 'object' ELSE 'boolean' END"""
 
 
 def _fits(token: str) -> str:
     """All field types that take this value, by the same conversions as in a declared mapping."""
-    tests = [f"if({coerce(token, kind)} IS NULL, NULL, '{kind}')" for kind in ("text", "long", "float", "date", "object")]
-    tests.append(f"if({token} IN ('true', 'false', '|true', '|false'), 'boolean', NULL)")
-    return f"array_compact(array({', '.join(tests)}))"
+    convertible = (f"if({coerce(token, kind)} IS NULL, NULL, '{kind}')" for kind in ("long", "float", "date"))
+    return f"""CASE
+        WHEN {token} RLIKE '^[|]?[-0-9]' THEN array_compact(array('text', {", ".join(convertible)}))
+        WHEN {token} IN ('true', 'false', '|true', '|false') THEN array('text', 'boolean')
+        WHEN {tokens.is_object(token)} THEN array('object') ELSE array('text') END"""

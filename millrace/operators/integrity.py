@@ -52,7 +52,7 @@ def name_collisions(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     spellings = latest_per_id(named, key=(*by, "name"), documents="count(*)")
     groups = aggregate(
         derive(spellings, name_id="lower(name)"),
-        *(*by, "name_id"),
+        *by, "name_id",
         documents="sum(documents)",
         spellings="count(*)",
         surviving_doc_id=f"max_by(doc_id, {RECENCY})",
@@ -62,7 +62,8 @@ def name_collisions(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split_ids(documents: DataFrame) -> DataFrame:
     """The documents whose id equals another's once white space and Unicode form are made uniform."""
-    cleaned = checkpoint(documents.select("doc_id", *MESSAGE_ORDER, canonical_spelling(F.col("doc_id")).alias("clean_id")))
+    clean_id = canonical_spelling(F.col("doc_id")).alias("clean_id")
+    cleaned = checkpoint(documents.select("doc_id", *MESSAGE_ORDER, clean_id))
     groups = aggregate(cleaned, "clean_id", group_size="count(*)", latest_id=f"max_by(doc_id, {RECENCY})")
     members = LookupTable(groups.where("group_size > 1"), "clean_id").attach(cleaned).where("group_size IS NOT NULL")
     return members.selectExpr("doc_id", "clean_id", "group_size", "doc_id = latest_id AS is_latest")
@@ -99,7 +100,7 @@ def _mentions(messages: DataFrame, spec: IndexSpec, links: Sequence[Link]) -> Da
     fields = DocumentFields(spec.fields, element="doc")
     outgoing = {number: link for number, link in enumerate(links) if link.source == spec}
     sent = classify(messages, spec).where("doc_id IS NOT NULL").selectExpr(
-        *("doc_id", "reason IS NULL AS is_stored", *MESSAGE_ORDER),
+        "doc_id", "reason IS NULL AS is_stored", *MESSAGE_ORDER,
         *(f"if(reason IS NULL, {fields[link.path].present}, array()) AS ids_{n}" for n, link in outgoing.items()),
     )
     ids = latest_per_id(sent, order=("is_stored", *MESSAGE_ORDER))

@@ -17,7 +17,7 @@ def summarize_deliveries(messages: DataFrame) -> DataFrame:
     # Distinct offsets are counted as bits, 64 to a word, which shrinks the shuffle as many times.
     words = aggregate(
         derive(messages, word="shiftright(msg_offset, 6)"),
-        *("topic", "partition_id", "word"),
+        "topic", "partition_id", "word",
         deliveries="count(*)",
         messages="bit_count(bit_or(shiftleft(1L, int(msg_offset & 63))))",
         first_offset="min(msg_offset)",
@@ -51,10 +51,11 @@ def audit(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFra
 def invalid_runs(verdicts: DataFrame, min_length: int) -> DataFrame:
     """The stretches of at least ``min_length`` invalid messages that no valid message interrupts."""
     messages = verdicts.select("partition_id", "msg_offset", "msg_ts", "status").distinct()
-    numbered = with_preceding(messages, ["partition_id"], "msg_offset", run=Total("sum", "if(status = 'valid', 1L, NULL)"))
+    valid_before = Total("sum", "if(status = 'valid', 1L, NULL)")
+    numbered = with_preceding(messages, ["partition_id"], "msg_offset", run=valid_before)
     runs = aggregate(
         numbered.where("status != 'valid'"),
-        *("partition_id", "run"),
+        "partition_id", "run",
         first_offset="min(msg_offset)",
         last_offset="max(msg_offset)",
         messages="count(*)",
@@ -85,10 +86,10 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """
     positions = committed_positions(commits)
     cuts = LookupTable(aggregate(positions, "partition_id", cuts="collect_set(next_offset)"), "partition_id")
-    sized = messages.selectExpr("partition_id", "msg_offset", "msg_ts", "coalesce(length(payload), 0) AS bytes").distinct()
+    sized = messages.selectExpr("partition_id", "msg_offset", "msg_ts", "coalesce(length(payload), 0) AS bytes")
     stretches = aggregate(
-        derive(cuts.attach(sized), start="array_max(filter(cuts, cut -> cut <= msg_offset))"),
-        *("partition_id", "start"),
+        derive(cuts.attach(sized.distinct()), start="array_max(filter(cuts, cut -> cut <= msg_offset))"),
+        "partition_id", "start",
         messages="count(*)",
         bytes="sum(bytes)",
         oldest="min(msg_ts)",
@@ -98,7 +99,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     is_unread = "next_offset IS NULL OR start >= next_offset"
     return aggregate(
         per_group.join(positions, ["group_name", "partition_id"], "left"),
-        *("group_name", "partition_id", "next_offset"),
+        "group_name", "partition_id", "next_offset",
         unread_messages=f"sum(if({is_unread}, messages, 0))",
         unread_bytes=f"sum(if({is_unread}, bytes, 0))",
         oldest_unread_ts=f"min(if({is_unread}, oldest, NULL))",
@@ -111,13 +112,10 @@ def with_commit_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Messages and commits are laid on one line by descending offset, where the earliest commit above
     a message is a running minimum. No message is ever paired with a commit.
     """
-    events = union_all(
-        [
-            messages.selectExpr("partition_id", "~msg_offset AS position", "msg_ts"),
-            aggregate(derive(commits, position="~next_offset"), "partition_id", "position", committed_at="min(committed_at)"),
-        ]
-    )
-    covered = with_preceding(events.distinct(), ["partition_id"], "position", covered_at=Total("min", "committed_at"))
+    sent = messages.selectExpr("partition_id", "~msg_offset AS position", "msg_ts").distinct()
+    commits = derive(commits, position="~next_offset")
+    events = union_all([sent, aggregate(commits, "partition_id", "position", committed_at="min(committed_at)")])
+    covered = with_preceding(events, ["partition_id"], "position", covered_at=Total("min", "committed_at"))
     return covered.where("committed_at IS NULL").selectExpr(
         "partition_id", "~position AS msg_offset", "msg_ts", "unix_millis(covered_at) - unix_millis(msg_ts) AS delay_ms"
     )

@@ -61,7 +61,7 @@ def summarize_drift(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per path of :func:`undeclared_keys`: the messages that have it, when, and with which JSON types."""
     return aggregate(
         keys,
-        *(*by, "field_path"),
+        *by, "field_path",
         messages="count(DISTINCT partition_id, msg_offset)",
         first_seen="min(msg_ts)",
         last_seen="max(msg_ts)",
@@ -79,7 +79,8 @@ def _undeclared(fields: Sequence[Field], members: str, prefix: str) -> str:
             token = f"{members}[{literal(field.name)}]"
             elements = tokens.elements(token) if field.is_list else f"array({token})"
             objects = f"transform(filter({elements}, v -> {tokens.is_object('v')}), v -> {tokens.members('v')})"
-            parts.append(f"flatten(transform({objects}, m -> {_undeclared(field.fields, 'm', f'{prefix}{field.name}.')}))")
+            below = _undeclared(field.fields, "m", f"{prefix}{field.name}.")
+            parts.append(f"flatten(transform({objects}, m -> {below}))")
     return f"concat({', '.join(parts)})"
 
 
@@ -98,7 +99,7 @@ def distinct_ids_per_day(ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def string_values(documents: DataFrame, spec: IndexSpec, sub_fields: bool = False) -> DataFrame:
-    """One row per ``doc_id``, ``field_path`` and occurrence of a ``term`` in the string fields, or in their sub-fields."""
+    """A row of ``doc_id``, ``field_path`` and ``term`` for each value of the string fields, or of their sub-fields."""
     listed = [
         f"transform({values.present}, term -> {named_struct({'field_path': literal(path), 'term': 'term'})})"
         for path, values in DocumentFields(spec.fields).paths.items()

@@ -30,7 +30,7 @@ from millrace.operators.search import PAGE_SIZE
 MAX_BROADCAST_SEARCHES = 2_000
 
 # From this size on, it pays to rule out hopeless documents before sorting.
-PRUNE_ABOVE_DOCUMENTS = 100_000
+PRUNE_ABOVE_DOCUMENTS = 50_000
 
 _STEP = 4
 _SHIFTS = range(0, 64, _STEP)
@@ -60,7 +60,7 @@ def page_hits(
     """
     is_sortable = f"coalesce(array_contains({string_array(sortable)}, sort_field), false)"
     searches = searches.selectExpr(
-        *("search_id", "gte", "lte"),
+        "search_id", "gte", "lte",
         f"if({is_sortable}, sort_field, '') AS _sort_field",
         f"{is_sortable} AND sort_order <=> 'desc' AS _descending",
         f"coalesce(page_size, {PAGE_SIZE}) AS _page_size",
@@ -77,12 +77,17 @@ def page_hits(
             return located.join(F.broadcast(cells.select(*_CONTEST).distinct()), _CELL)
         return located.selectExpr("*", paging.every_ordering())
 
-    entered = contenders(spread(documents, ["doc_id"]))
+    def pages(entered: DataFrame) -> DataFrame:
+        candidates = paging.best(entered, _CONTEST).join(cells, _CONTEST).where("hit_rank <= _page_size")
+        return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size")
+
+    entered = contenders(spread(documents))
     if (size := documents.count()) > PRUNE_ABOVE_DOCUMENTS:
-        trial = documents.sample(math.sqrt(PRUNE_ABOVE_DOCUMENTS / size) / 4, seed=0)
-        entered = paging.without_beaten(entered, contenders(trial))
-    candidates = paging.best(entered, _CONTEST).join(cells, _CONTEST).where("hit_rank <= _page_size")
-    return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size").drop(*_CONTEST, "_page_size")
+        # The trial grows with the square root of the index, as does the number of rows that get past its bars.
+        trial = documents.sample(math.sqrt(PRUNE_ABOVE_DOCUMENTS / size) / 10, seed=0)
+        last_hits = pages(contenders(trial)).where("hit_rank = _page_size").drop(*_CONTEST, "_page_size")
+        entered = paging.without_beaten(entered, cells.join(last_hits, "search_id", "left"))
+    return pages(entered).drop(*_CONTEST, "_page_size")
 
 
 @dataclass(frozen=True)
@@ -97,31 +102,35 @@ class _Paging:
         listed = ", ".join(f"({literal(name)}, {descending})" for name, descending in orderings)
         return f"inline(array({listed})) AS (_sort_field, _descending)"
 
-    def best(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
+    def ranked(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         keys = [
             f"if(_sort_field = {literal(name)} AND {is_asked}, {value}, NULL) {direction} NULLS LAST"
             for name, value in self.sort_values.items()
             for is_asked, direction in (("NOT _descending", "ASC"), ("_descending", "DESC"))
         ]
-        rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join([*keys, 'doc_id'])})"
-        return derive(rows, hit_rank=rank).where(f"hit_rank <= {self.longest_page}")
+        order = ", ".join([*keys, "doc_id NULLS LAST"])
+        return derive(rows, hit_rank=f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})")
+
+    def best(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
+        return self.ranked(rows, by).where(f"hit_rank <= {self.longest_page}")
 
-    def without_beaten(self, rows: DataFrame, trial: DataFrame) -> DataFrame:
-        """Spare the sort every row that a full page of ``trial``, any subset of ``rows``, already ranks ahead of.
+    def without_beaten(self, rows: DataFrame, last_hits: DataFrame) -> DataFrame:
+        """Spare the sort every row that, for all searches of its cell, sorts after a full page found in a trial.
 
-        Such a row cannot be on a page, so the result does not depend on the subset.
+        Such a row cannot be on any page, so the result does not depend on which documents were tried.
+        ``last_hits`` has each search's cells with the end of its trial page, or nulls if that was not full.
         """
-        bar = named_struct({"doc_id": "doc_id"} | {f"v{n}": value for n, value in enumerate(self.sort_values.values())})
-        page_ends = self.best(trial, _CONTEST).where(f"hit_rank = {self.longest_page}")
-        bars = LookupTable(page_ends.selectExpr(*_CONTEST, f"{bar} AS _bar"), *_CONTEST)
+        values = {f"v{n}": value for n, value in enumerate(self.sort_values.values())}
+        lowest_bar = f"max_by({named_struct({'doc_id': 'doc_id', **values})}, hit_rank)"
+        bars = LookupTable(aggregate(self.ranked(last_hits, _CONTEST), *_CONTEST, _bar=lowest_bar), *_CONTEST)
 
         is_beaten = loses_tie = "doc_id > _bar.doc_id"
         for n, (name, value) in enumerate(self.sort_values.items()):
             sorts_later = f"{value} IS NULL OR if(_descending, {value} < _bar.v{n}, {value} > _bar.v{n})"
             on_this_field = f"if({value} <=> _bar.v{n}, {loses_tie}, {sorts_later})"
             is_beaten = f"if(_sort_field = {literal(name)}, {on_this_field}, {is_beaten})"
-        return bars.attach(rows).where(f"_bar IS NULL OR ({is_beaten}) IS NOT TRUE").drop("_bar")
+        return bars.attach(rows).where(f"({is_beaten}) IS NOT TRUE").drop("_bar")
 
 
 def _sort_value(fields: DocumentFields, path: str) -> str:
@@ -148,13 +157,15 @@ def _search_cells(searches: DataFrame) -> DataFrame:
         return f"({start} >= gte AND ({start} | (shiftleft(1L, {shift}) - 1)) <= lte)"
 
     is_open = "gte IS NULL AND lte IS NULL"
-    bounded = derive(searches.where(f"NOT ({is_open})"), gte=f"coalesce(gte, {-(2**63)}L)", lte=f"coalesce(lte, {2**63 - 1}L)")
+    bounded = searches.where(f"NOT ({is_open})")
+    bounded = derive(bounded, gte=f"coalesce(gte, {-(2**63)}L)", lte=f"coalesce(lte, {2**63 - 1}L)")
     widths = derive(bounded.where("gte <= lte"), _shift=f"explode(array({', '.join(map(str, _SHIFTS))}))")
     first, last, siblings = "shiftright(gte, _shift)", "shiftright(lte, _shift)", 2**_STEP - 1
     near_ends = f"""array_union(
         sequence({first}, least({first} | {siblings}, {last})),
         sequence(greatest({last} & ~{siblings}, {first}), {last}))"""
     has_parent_within = f"_shift < {_SHIFTS[-1]} AND {within(f'shiftright(_cell, {_STEP})', f'_shift + {_STEP}')}"
-    cells = derive(widths, _cell=f"explode({near_ends})").where(f"{within('_cell', '_shift')} AND NOT ({has_parent_within})")
+    is_widest = f"{within('_cell', '_shift')} AND NOT ({has_parent_within})"
+    cells = derive(widths, _cell=f"explode({near_ends})").where(is_widest)
     everything = derive(searches.where(is_open), _shift=str(_EVERYTHING), _cell="0L")
     return union_all([cells, everything]).drop("gte", "lte")

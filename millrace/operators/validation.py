@@ -31,6 +31,9 @@ from millrace.operators.parsing import JSON_FAILURE, json_objects, member, parse
 
 MAX_ID_BYTES = 512
 
+# Whether a message passed the JSON and schema checks, whatever an index makes of it.
+IS_VALID = "status IN ('valid', 'unstorable')"
+
 _ID_FAILURE = f"CASE WHEN doc_id = '' THEN 'empty_id' WHEN octet_length(doc_id) > {MAX_ID_BYTES} THEN 'id_too_long' END"
 
 _STATUS = """CASE
@@ -41,12 +44,11 @@ _STATUS = """CASE
 
 _COUNTERS = {
     "received": "count(*)",
-    "processed": "count_if(status IN ('valid', 'unstorable'))",
+    "processed": f"count_if({IS_VALID})",
     "invalid_json": "count_if(status = 'invalid_json')",
     "invalid_schema": "count_if(status = 'invalid_schema')",
     "unstorable": "count_if(status = 'unstorable')",
 }
-COUNTER_NAMES = tuple(_COUNTERS)
 
 
 def validate(messages: DataFrame, spec: IndexSpec) -> DataFrame:
@@ -63,8 +65,9 @@ def classify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
 
 def identify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Check only for a JSON object with a usable id, as an index without declared fields does."""
-    reason = f"CASE WHEN json IS NULL THEN {JSON_FAILURE} WHEN doc_id IS NULL THEN 'required_field' ELSE {_ID_FAILURE} END"
-    return _with_verdict(parse(messages), spec, reason, f"if(reason = 'required_field', {literal(spec.id_field)}, NULL)")
+    reason = f"if(json IS NULL, {JSON_FAILURE}, if(doc_id IS NULL, 'required_field', {_ID_FAILURE}))"
+    detail = f"if(reason = 'required_field', {literal(spec.id_field)}, NULL)"
+    return _with_verdict(parse(messages), spec, reason, detail)
 
 
 def keep_valid(messages: DataFrame, spec: IndexSpec) -> DataFrame:
@@ -119,5 +122,7 @@ def _unknown_keys(spec: IndexSpec) -> str:
 
 
 def _failed_field(spec: IndexSpec) -> str:
-    checks = (f"WHEN {tokens.json_type(member(key))} != '{kind}' THEN {literal(key)}" for key, kind in spec.requirements)
+    checks = []
+    for key, expected in spec.requirements:
+        checks.append(f"WHEN {tokens.json_type(member(key))} != {literal(expected)} THEN {literal(key)}")
     return f"CASE {' '.join(checks)} END"

@@ -47,7 +47,8 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     is_later = f"msg_ts > {constant(moment)}"
     values = [identifier(column) for column in versions.columns if column != "doc_id"]
     # Later versions are only counted, so their values need not travel.
-    trimmed = versions.selectExpr("doc_id", *MESSAGE_ORDER, f"if({is_later}, NULL, struct({', '.join(values)})) AS _then")
+    then = f"if({is_later}, NULL, struct({', '.join(values)}))"
+    trimmed = versions.selectExpr("doc_id", *MESSAGE_ORDER, f"{then} AS _then")
     restored = aggregate(
         trimmed.distinct(),
         "doc_id",
@@ -69,7 +70,10 @@ def history(versions: DataFrame) -> DataFrame:
 
     in_block = "OVER (PARTITION BY _block, doc_id ORDER BY _place)"
     rows = derive(
-        blocks, version=f"row_number() {in_block}", _previous=f"lag({content}) {in_block}", valid_to=f"lead(msg_ts) {in_block}"
+        blocks,
+        version=f"row_number() {in_block}",
+        _previous=f"lag({content}) {in_block}",
+        valid_to=f"lead(msg_ts) {in_block}",
     )
     rows = derive(
         rows.join(F.broadcast(_neighbours(blocks, content)), "_block"),

@@ -33,7 +33,8 @@ def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and bytes that each consumer group has yet to read in each partition of the country topic."""
-    return offsets.consumer_lag(topic_of(data_dir, COUNTRIES).read(spark), read_table(spark, data_dir, "offset_commits"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    return offsets.consumer_lag(topic_of(data_dir, COUNTRIES).read(spark), commits)
 
 
 def commit_delay(spark: SparkSession, data_dir: str, group: str = "indexer") -> DataFrame:
@@ -59,13 +60,18 @@ def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that the stored index lacks, holds in a stale version, or holds without a message behind them."""
     stored = read_table(spark, data_dir, "country_index")
     return integrity.compare(documents_of(spark, data_dir, COUNTRIES), stored, COUNTRIES.columns).selectExpr(
-        "doc_id", "state", "differing_fields", "expected.population AS topic_population", "stored.population AS index_population"
+        "doc_id",
+        "state",
+        "differing_fields",
+        "expected.population AS topic_population",
+        "stored.population AS index_population",
     )
 
 
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flowers, products and singers that would overwrite each other if ids were taken from their names."""
-    named = across_indices(spark, lambda spec: documents_of(spark, data_dir, spec, "name"), [FLOWERS, INVENTORY, SINGERS])
+    with_names = (FLOWERS, INVENTORY, SINGERS)
+    named = across_indices(spark, lambda spec: documents_of(spark, data_dir, spec, "name"), with_names)
     return integrity.name_collisions(named, by=["index_name"])
 
 
@@ -86,7 +92,9 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_ids_per_day(ids, by=["index_name"])
 
 
-def payload_size_quantiles(spark: SparkSession, data_dir: str, per_mille: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+def payload_size_quantiles(
+    spark: SparkSession, data_dir: str, per_mille: Sequence[int] = (500, 900, 990, 999)
+) -> DataFrame:
     """Quantiles of the message size on each topic, for choosing batch sizes that keep requests within limits."""
     messages = across_indices(spark, lambda spec: topic_of(data_dir, spec).read(spark))
     return profiling.size_quantiles(messages, per_mille, by=["index_name"])

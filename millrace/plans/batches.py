@@ -20,7 +20,8 @@ from millrace.streaming.runner import read_appended, start_appending
 
 def batch_by_count(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
     """Each message's batch, and its place there, when a partition is cut after every ``size`` messages."""
-    return batching.batch_by_count(_valid(spark, data_dir).select("partition_id", "msg_offset"), size).drop("batch_first_offset")
+    positions = _valid(spark, data_dir).select("partition_id", "msg_offset")
+    return batching.batch_by_count(positions, size).drop("batch_first_offset")
 
 
 def batch_by_count_or_timeout(
@@ -36,7 +37,7 @@ def batch_flush_profile(
     """For each candidate batch size, the requests it would have needed and how long messages would have waited."""
     return aggregate(
         batching.batch_by_count_or_timeout(_valid(spark, data_dir), sizes, timeout_ms),
-        *("batch_size", "flushed_by"),
+        "batch_size", "flushed_by",
         batches="count(*)",
         messages="sum(messages)",
         largest_batch="max(messages)",
@@ -52,7 +53,7 @@ def batch_by_count_stream(
     for topic in replay(topic_of(data_dir, COUNTRIES).read(spark), store.path("replay"), portions):
         start_count_batching(topic, COUNTRIES, store).awaitTermination()
     return full_batches(store).read().selectExpr(
-        *("partition_id", "batch_no"),
+        "partition_id", "batch_no",
         "array_min(items.msg_offset) AS first_offset",
         "array_max(items.msg_offset) AS last_offset",
         "items.doc_id AS doc_ids",
@@ -72,7 +73,7 @@ def batch_by_timeout_stream(
         "array_min(offsets) AS first_offset",
         "array_max(offsets) AS last_offset",
         "size(offsets) AS messages",
-        *("offsets", "doc_ids", "flushed_by", "flushed_at", "longest_wait_ms"),
+        "offsets", "doc_ids", "flushed_by", "flushed_at", "longest_wait_ms",
     )
 
 

@@ -8,7 +8,7 @@ from millrace.catalog import COUNTRIES, FLOWERS
 from millrace.functions import tokens
 from millrace.ingestion import Run, screened
 from millrace.operators import documents, parsing, validation
-from millrace.operators.batching import batch_by_count, with_batch_metadata
+from millrace.operators.batching import batch_by_count
 from millrace.operators.frames import derive_once
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, across_indices, messages_of, topic_of
 from millrace.sinks.store import Store
@@ -34,7 +34,10 @@ def check_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all topics that carry top-level keys which their index does not allow, and those keys."""
     found = across_indices(spark, lambda spec: validation.find_unknown_fields(messages_of(spark, data_dir, spec), spec))
     return found.selectExpr(
-        "index_name", *_POSITION, "array_join(unknown_keys, ', ') AS unknown_fields", "size(unknown_keys) AS unknown_count"
+        "index_name",
+        *_POSITION,
+        "array_join(unknown_keys, ', ') AS unknown_fields",
+        "size(unknown_keys) AS unknown_count",
     )
 
 
@@ -59,7 +62,8 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the country topic into a quarantine and a clean table, and list why each quarantined row failed."""
     store, run = Store.at(spark, output_dir), Run.at(DEFAULT_PROCESSED_TIME)
-    with screened(topic_of(data_dir, COUNTRIES).read(spark), COUNTRIES, store, run, msg_key="msg_key", payload="payload") as verdicts:
+    messages = topic_of(data_dir, COUNTRIES).read(spark)
+    with screened(messages, COUNTRIES, store, run, msg_key="msg_key", payload="payload") as verdicts:
         store.table("clean_messages", MESSAGE_SCHEMA).write(run.name, verdicts.where("reason IS NULL"))
     return store.quarantine.read(run.label(COUNTRIES)).selectExpr(
         *_POSITION, "msg_ts", "status", "reason", "detail", f"{tokens.decode('payload')} AS raw_text"
@@ -76,7 +80,7 @@ def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int = DEFAULT_PROCESSED_TIME) -> DataFrame:
     """Each non-empty flower object as JSON with its topic, its batch of five and the processing time set in it."""
     objects = parsing.json_objects(messages_of(spark, data_dir, FLOWERS)).where("size(json) > 0")
-    batched = with_batch_metadata(batch_by_count(objects.select(*_POSITION, "topic", "payload")), FLOWERS.name, processed_time)
+    batched = Run.at(processed_time).stamp(batch_by_count(objects.select(*_POSITION, "topic", "payload")), FLOWERS)
     return documents.stamp(parsing.parse(batched)).selectExpr(
         *_POSITION, "batch_first_offset", "topic AS source_topic", "batch_id", "processed_time", "top_keys", "document"
     )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import storage
 from millrace.catalog import COUNTRIES
 from millrace.functions.quoting import constant, literal
+from millrace.ingestion import Run
 from millrace.operators import delivery_log
+from millrace.operators.batching import batch_by_count
 from millrace.operators.documents import normalize
 from millrace.operators.latency import LatencyModel, timed_attempts
 from millrace.operators.validation import keep_storable, keep_valid
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
-from millrace.sinks.bulk import DeliveryFailed, RetryPolicy, build_requests, deliver
+from millrace.sinks.bulk import DeliveryFailed, RetryPolicy, build_requests, record_receipts, send_requests
 from millrace.sinks.endpoints import Endpoint, FolderEndpoint, UnreliableEndpoint
 from millrace.sinks.store import Store
 from millrace.sources.tables import read_table, stream_table
@@ -34,11 +36,11 @@ def bulk_actions(
     """Build a bulk request for every five storable country messages, and write the bodies as newline-delimited JSON."""
     store = Store.at(spark, output_dir)
     storable = keep_storable(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    requests = build_requests(normalize(storable), COUNTRIES.name, COUNTRIES.name, processed_time).selectExpr(
+    requests = _requests(storable, processed_time).selectExpr(
         "partition_id",
         "batch_first_offset AS first_offset",
         "array_max(items.msg_offset) AS last_offset",
-        *("items.doc_id AS doc_ids", "batch_id", "body"),
+        "items.doc_id AS doc_ids", "batch_id", "body",
     )
     requests = store.save("bulk_requests", requests)
     # The text writer ends each body with the newline that is taken off here.
@@ -63,13 +65,14 @@ def write_bulk(
     endpoint = endpoint or UnreliableEndpoint(_recording_endpoint(store), long_fields=["population"])
     endpoint.create_index(COUNTRIES)
     valid = keep_valid(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    requests = build_requests(normalize(valid), COUNTRIES.name, COUNTRIES.name, processed_time)
+    sent = send_requests(_requests(valid, processed_time), endpoint, retry)
     try:
-        receipts = deliver(requests, endpoint, store, COUNTRIES.name, retry)
+        receipts = record_receipts(sent, store, COUNTRIES.name)
     except DeliveryFailed as failure:
         log.error("Delivery failed: %s. The receipts are in %s.", failure, store.root)
         receipts = failure.receipts
-    return receipts.select("partition_id", "msg_offset", "doc_id", "batch_first_offset", "attempts", "batch_ok", "error")
+    outcome = ("attempts", "batch_ok", "error")
+    return receipts.select("partition_id", "msg_offset", "doc_id", "batch_first_offset", *outcome)
 
 
 def ingest_to_bulk_endpoint(
@@ -83,7 +86,8 @@ def ingest_to_bulk_endpoint(
     store = Store.at(spark, output_dir)
     topic = topic or topic_of(data_dir, COUNTRIES)
     # A folder keeps every request, so only a real server needs versions to settle their order.
-    query = start_delivery(topic, COUNTRIES, endpoint or _recording_endpoint(store), store, versioned=endpoint is not None)
+    versioned = endpoint is not None
+    query = start_delivery(topic, COUNTRIES, endpoint or _recording_endpoint(store), store, versioned=versioned)
     query.awaitTermination()
     return read_receipts(store, COUNTRIES).selectExpr(
         "partition_id", "msg_offset", "index_name", "doc_id", "doc.*", "topic AS source_topic", "batch_id"
@@ -112,7 +116,8 @@ def redrive_failed_documents(spark: SparkSession, data_dir: str, output_dir: str
     """Write the countries whose last delivery failed, in their current version, to a table for sending again."""
     attempts = read_table(spark, data_dir, "bulk_responses").where(f"index_name = {literal(COUNTRIES.name)}")
     current = documents_of(spark, data_dir, COUNTRIES).select("doc_id", *COUNTRIES.columns)
-    return Store.at(spark, output_dir).save("redrive", delivery_log.failed_documents(attempts).join(current, "doc_id", "left"))
+    found = delivery_log.failed_documents(attempts).join(current, "doc_id", "left")
+    return Store.at(spark, output_dir).save("redrive", found)
 
 
 def bulk_latency_model(
@@ -126,5 +131,10 @@ def bulk_latency_model(
     return LatencyModel.load(spark, path).score(timed.where(f"NOT {is_training}")).drop("sent_at")
 
 
+def _requests(countries: DataFrame, processed_time: int) -> DataFrame:
+    messages = normalize(countries).select("partition_id", "msg_offset", "topic", "doc_id", "document")
+    return build_requests(Run.at(processed_time).stamp(batch_by_count(messages), COUNTRIES), COUNTRIES.name)
+
+
 def _recording_endpoint(store: Store) -> FolderEndpoint:
     return FolderEndpoint(storage.to_uri(store.spark, store.path("endpoint")))

@@ -38,7 +38,7 @@ def ingest_backfill(
     index = store.index(COUNTRIES)
     backfill(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run.at(processed_time))
     return index.read().selectExpr(
-        *("doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, "partition_id"),
+        "doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, "partition_id",
         "bigint(substring_index(batch_id, ':', -1)) AS batch_first_offset",
     )
 
@@ -67,7 +67,8 @@ def resume_from_commits(
     index = store.index(COUNTRIES)
     commits = read_table(spark, data_dir, "offset_commits").where(f"group_name = {literal(group)}")
     existing = read_table(spark, data_dir, "country_index")
-    catch_up(topic_of(data_dir, COUNTRIES).read(spark), index, store, processed_time, committed_positions(commits), existing)
+    messages = topic_of(data_dir, COUNTRIES).read(spark)
+    catch_up(messages, index, store, processed_time, start=committed_positions(commits), base=existing)
     return index.read().select("doc_id", *COUNTRIES.columns, "partition_id", "msg_offset")
 
 
@@ -92,11 +93,12 @@ def ingest_by_mapping(
 
     # These rows are job settings, not data: each one starts a load of its own.
     reports = map_concurrently(spark, load, _usable_mappings(settings.collect()))
-    listed = settings.selectExpr("mapping_type", *(f"0L AS {name}" for name in _LOAD_COUNTS), "bigint(NULL) AS documents")
+    zeros = dict.fromkeys(_LOAD_COUNTS, "0L")
+    listed = derive(settings.select("mapping_type"), **zeros, documents="bigint(NULL)")
     has_run = "count(documents) > 0"
     return aggregate(
         derive(union_all([listed, *reports]), index_name="lower(mapping_type)"),
-        *("mapping_type", "index_name"),
+        "mapping_type", "index_name",
         outcome=f"if({has_run}, 'ok', 'bad_mapping')",
         **{name: f"if({has_run}, sum({name}), NULL)" for name in (*_LOAD_COUNTS, "documents")},
     )
@@ -139,7 +141,7 @@ def ingest_with_inferred_mapping(
     current = latest_per_id(accepted, key=("index_name", "doc_id"))
     documents = with_batch_metadata(batch_by_offset(current), run.name, processed_time).selectExpr(
         *("index_name", "doc_id", f"{tokens.decode('payload')} AS message_text", "topic AS source_topic"),
-        *("concat(index_name, '-', batch_id) AS batch_id", "processed_time", *MESSAGE_ORDER),
+        "concat(index_name, '-', batch_id) AS batch_id", "processed_time", *MESSAGE_ORDER,
     )
     indices = store.table("inferred_indices", documents.schema)
     writes = [

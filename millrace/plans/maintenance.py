@@ -14,12 +14,12 @@ from millrace.functions.clock import utc_day
 from millrace.ingestion import Run, ingest, recover_rejects
 from millrace.mapping import Field
 from millrace.operators import versions
-from millrace.operators.batching import batch_by_offset, with_batch_metadata
 from millrace.operators.frames import derive
 from millrace.operators.hierarchy import resolve_chains
 from millrace.operators.joins import LookupTable
-from millrace.operators.validation import keep_storable
+from millrace.operators.validation import classify, keep_storable
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
+from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.tables import read_table
 from millrace.sources.topics import MESSAGE_COLUMNS
@@ -42,12 +42,12 @@ def compact_index(
     """Lay one increment per day of the country topic over the stored index, then fold the layers into a new index."""
     store, run = Store.at(spark, output_dir), Run.at(processed_time)
     layered = store.index(COUNTRIES)
-    storable = batch_by_offset(keep_storable(messages_of(spark, data_dir, COUNTRIES), COUNTRIES))
-    documents = with_batch_metadata(storable, run.label(COUNTRIES), processed_time)
+    documents = run.documents(classify(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), COUNTRIES)
     with alongside(spark, lambda: layered.load("base", read_table(spark, data_dir, "country_index"))):
         layered.upsert(run.name, derive(documents, day=utc_day("msg_ts")), split_by=["day"])
     compacted = layered.compact_into(store.index_path(f"{run.label(COUNTRIES)}-compacted"))
-    return compacted.read().selectExpr("doc_id", *COUNTRIES.columns, f"{utc_day('msg_ts')} AS layer_day", "dropped_versions")
+    layer_day = f"{utc_day('msg_ts')} AS layer_day"
+    return compacted.read().selectExpr("doc_id", *COUNTRIES.columns, layer_day, "dropped_versions")
 
 
 def reindex_with_new_mapping(
@@ -63,7 +63,8 @@ def reindex_with_new_mapping(
     before = old.read().selectExpr("doc_id", f"{versions.RECENCY} AS before")
     change = f"CASE WHEN before IS NULL THEN 'added' WHEN before < {versions.RECENCY} THEN 'newer' ELSE 'same' END"
     compared = new.read().join(before, "doc_id", "left")
-    return compared.selectExpr("doc_id", "name", "price", "quantity", "partition_id", "msg_offset", f"{change} AS change")
+    columns = ("doc_id", "name", "price", "quantity", "partition_id", "msg_offset")
+    return compared.selectExpr(*columns, f"{change} AS change")
 
 
 def replay_rejects(
@@ -89,20 +90,27 @@ def document_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def index_as_of(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, moment: datetime = RESTORE_POINT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    processed_time: int = DEFAULT_PROCESSED_TIME,
+    moment: datetime = RESTORE_POINT,
 ) -> DataFrame:
-    """Write the countries index as it stood at ``moment``, with the number of later writes that this undoes."""
-    restored = versions.as_of(versions.storable_versions(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), moment)
-    written = Store.at(spark, output_dir).save("restored_index", restored)
-    return written.select("doc_id", *COUNTRIES.columns, "msg_ts", "later_versions")
+    """Write a new countries index as it stood at ``moment``, and show how many later writes that undoes."""
+    run = Run.at(processed_time)
+    documents = run.documents(classify(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), COUNTRIES)
+    location = Store.at(spark, output_dir).index_path(f"{COUNTRIES.name}-as-of-{moment:%Y%m%dT%H%M%S%f%z}")
+    restored = Index(spark, location, COUNTRIES)
+    restored.load(run.name, versions.as_of(documents, moment).withColumnRenamed("later_versions", "dropped_versions"))
+    return restored.read().selectExpr("doc_id", *COUNTRIES.columns, "msg_ts", "dropped_versions AS later_versions")
 
 
 def flatten_singer_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a flat table with one row per song on each album of each current singer."""
     singers = documents_of(spark, data_dir, SINGERS, "name", "albums")
     albums = singers.selectExpr("doc_id", "name", "posexplode(albums) AS (album_place, album)").selectExpr(
-        *("doc_id", "album_place + 1 AS album_no", "name AS singer_name"),
-        *("album.name AS album_name", "album.releaseDate AS release_date", "album.songs"),
+        "doc_id", "album_place + 1 AS album_no", "name AS singer_name",
+        "album.name AS album_name", "album.releaseDate AS release_date", "album.songs",
     )
     songs = albums.selectExpr("*", "posexplode(songs) AS (song_place, song)").selectExpr(
         "doc_id", "album_no", "song_place + 1 AS song_no", "singer_name", "album_name", "release_date", "song.*"
@@ -120,8 +128,8 @@ def enrich_order_items(spark: SparkSession, data_dir: str, output_dir: str | Non
     ]
     orders = documents_of(spark, data_dir, ORDERS, "customer_id", "order_date", "items")
     items = orders.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
-        *("doc_id", "place + 1 AS item_no", "order_date", "item.product_id", "item.quantity", "item.subtotal"),
-        *("lower(item.product_id) AS product_key", "lower(customer_id) AS customer_key"),
+        "doc_id", "place + 1 AS item_no", "order_date", "item.product_id", "item.quantity", "item.subtotal",
+        "lower(item.product_id) AS product_key", "lower(customer_id) AS customer_key",
     )
     for table in map_concurrently(spark, lambda dimension: LookupTable(*dimension), dimensions):
         items = table.attach(items).drop(*table.key)

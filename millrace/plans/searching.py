@@ -10,6 +10,7 @@ from millrace.catalog import COUNTRIES, CUSTOMERS, INDICES, INVENTORY, ORDERS, S
 from millrace.functions.fields import DocumentFields
 from millrace.functions.quoting import literal, string_array
 from millrace.ingestion import Run, ingest
+from millrace.mapping import IndexSpec
 from millrace.operators import saved_searches, search
 from millrace.operators.frames import aggregate, derive, derive_once, union_all
 from millrace.operators.search import PAGE_SIZE, Sort
@@ -50,7 +51,11 @@ def ingest_and_search(
 
 def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index with its number of current documents, the versions they replaced, and its latest message time."""
-    versions = across_indices(spark, lambda spec: storable_versions(messages_of(spark, data_dir, spec), spec, columns=()))
+
+    def positions(spec: IndexSpec) -> DataFrame:
+        return storable_versions(messages_of(spark, data_dir, spec), spec, columns=())
+
+    versions = across_indices(spark, positions)
     ids = aggregate(versions.distinct(), "index_name", "doc_id", versions="count(*)", last_ts="max(msg_ts)")
     every_index = spark.sql(f"SELECT explode({string_array(spec.name for spec in INDICES)}) AS index_name")
     return aggregate(
@@ -65,7 +70,10 @@ def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_all(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
     """The first page of the stored countries index, with the number of all its documents."""
     return search.first_page(read_table(spark, data_dir, "country_index"), COUNTRIES, size=size).selectExpr(
-        "hit_rank", f"{literal(COUNTRIES.name)} AS index_name", "doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, "total_hits"
+        "hit_rank",
+        f"{literal(COUNTRIES.name)} AS index_name",
+        "doc_id", *COUNTRIES.columns, *METADATA_COLUMNS,
+        "total_hits",
     )
 
 
@@ -92,7 +100,10 @@ def list_range_filter(spark: SparkSession, data_dir: str, tags: tuple[str, str]
     fields = DocumentFields(INVENTORY.fields)
     matches = search.range_filter(documents_of(spark, data_dir, INVENTORY, "name", "tags"), INVENTORY, "tags", *tags)
     return matches.selectExpr(
-        "doc_id", "name", f"{fields.values_in_range('tags', *tags)} AS matching_tags", f"{fields.sort_value('tags')} AS sort_tag"
+        "doc_id",
+        "name",
+        f"{fields.values_in_range('tags', *tags)} AS matching_tags",
+        f"{fields.sort_value('tags')} AS sort_tag",
     )
 
 
@@ -111,7 +122,7 @@ def nested_range_filter(
     )
     singers = derive_once(documents_of(spark, data_dir, SINGERS, "name", "albums"), albums=matching_albums)
     return singers.where("size(albums) > 0").selectExpr(
-        *("doc_id", "name", "bigint(size(albums)) AS matching_albums"),
+        "doc_id", "name", "bigint(size(albums)) AS matching_albums",
         f"bigint(size({fields.values_in_range('albums.songs.duration', *seconds)})) AS matching_songs",
     )
 

@@ -83,7 +83,8 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str, output_dir: str |
         if PlannedStop.__name__ not in str(error):
             raise
     start_ingest(whole, COUNTRIES, store).awaitTermination()
-    return store.index(COUNTRIES).read().select("doc_id", *COUNTRIES.columns, "partition_id", "msg_offset", "deliveries")
+    documents = store.index(COUNTRIES).read()
+    return documents.select("doc_id", *COUNTRIES.columns, "partition_id", "msg_offset", "deliveries")
 
 
 def route_topics_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +92,8 @@ def route_topics_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     store = Store.at(spark, output_dir)
     start_routing({spec: topic_of(data_dir, spec) for spec in INDICES}, store).awaitTermination()
     columns = ("doc_id", "source_topic", "partition_id", "msg_offset", "msg_ts")
-    return across_indices(spark, lambda spec: store.index(spec).read().selectExpr(*columns)).select("index_name", *columns)
+    documents = across_indices(spark, lambda spec: store.index(spec).read().selectExpr(*columns))
+    return documents.select("index_name", *columns)
 
 
 def read_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from time import sleep, time_ns
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from millrace.functions.quoting import literal, named_struct
-from millrace.operators.batching import BATCH_SIZE, batch_by_count, with_batch_metadata
 from millrace.operators.delivery_log import MAX_ATTEMPTS
 from millrace.operators.documents import stamp_valid
 from millrace.operators.frames import aggregate, derive
@@ -22,15 +22,15 @@ from millrace.sinks.endpoints import Endpoint, Request, Send
 from millrace.sinks.store import Store
 
 UNREACHABLE = "unreachable"
-DELIVERY_COUNTS_SCHEMA = "index_name string, bulk_success bigint, bulk_failures bigint"
+NOT_SENT = "not_sent"
 
-_OUTCOME = T.StructType(
-    [
-        T.StructField("attempts", T.IntegerType()),
-        T.StructField("errors", T.ArrayType(T.StringType())),
-        T.StructField("request_error", T.StringType()),
-    ]
-)
+
+class Outcome(NamedTuple):
+    """The attempts made for a batch, each item's error in the last one, and why that one failed as a whole."""
+
+    attempts: int
+    errors: list[str | None]
+    request_error: str | None = None
 
 
 class DeliveryFailed(RuntimeError):
@@ -49,102 +49,112 @@ class RetryPolicy:
     max_attempts: int = MAX_ATTEMPTS
     delay_ms: float = 1_000
 
-    def send(self, send: Send, request: Request) -> tuple[int, list[str | None], str | None]:
-        """The attempts made, each item's error in the last one, and why that request failed as a whole."""
+    def send(self, send: Send, request: Request) -> Outcome:
         while True:
             try:
-                errors, failure = send(request), None
-                if len(errors) != request.documents:
-                    raise ConnectionError(f"{len(errors)} answers to {request.documents} documents")
+                outcome = Outcome(request.attempt, send(request))
+                if len(outcome.errors) != request.documents:
+                    raise ConnectionError(f"{len(outcome.errors)} answers to {request.documents} documents")
             except OSError as error:
-                errors, failure = [UNREACHABLE] * request.documents, str(error)
-            if not any(errors) or request.attempt >= self.max_attempts:
-                return request.attempt, errors, failure
+                outcome = Outcome(request.attempt, [UNREACHABLE] * request.documents, str(error))
+            if not any(outcome.errors) or request.attempt >= self.max_attempts:
+                return outcome
             sleep(request.attempt * self.delay_ms / 1000)
             request = request._replace(attempt=request.attempt + 1)
 
 
 def build_requests(
-    messages: DataFrame,
+    batched: DataFrame,
     index_name: str,
-    label: str,
-    processed_time: int,
-    size: int = BATCH_SIZE,
     carry: Sequence[str] = (),
     versioned: bool = False,
+    colocated_by: str = "batch_no",
 ) -> DataFrame:
-    """Turn valid messages with a ``doc_id`` and a normalised ``document`` into one row per batch.
+    """Turn valid, normalised messages with batch metadata into one row per batch.
 
     ``body`` has an index action and a stamped document per message, in offset order, and ``items``
-    the matching ``msg_offset``, ``doc_id`` and ``carry`` columns.
+    the matching ``msg_offset``, ``doc_id`` and ``carry`` columns. ``colocated_by`` names the column
+    that batching shuffled each partition on, which lets Spark reuse that shuffle.
 
     Requests go out in parallel, so an older version of an id can reach the server last. With
     ``versioned``, each action carries its message's time as an external version, and the server
-    then keeps the newest whatever the order.
+    then keeps the newest whatever the order. Only versions of equal time still race.
     """
-    columns = dict.fromkeys(["partition_id", "msg_offset", "msg_ts", "topic", "doc_id", "document", *carry])
-    batched = with_batch_metadata(batch_by_count(messages.select(*columns), size), label, processed_time)
     target = {"_index": literal(index_name), "_id": "doc_id"}
     if versioned:
         target |= {"version": "greatest(unix_micros(msg_ts), 0)", "version_type": "'external_gte'"}
-    lines = derive(stamp_valid(batched), lines=f"concat(to_json({named_struct({'index': named_struct(target)})}), '\\n', document, '\\n')")
+    action = f"to_json({named_struct({'index': named_struct(target)})})"
     requests = aggregate(
-        lines,
-        *("partition_id", "batch_no", "batch_first_offset", "batch_id"),
+        derive(stamp_valid(batched), lines=f"concat({action}, '\\n', document, '\\n')"),
+        "partition_id", colocated_by, "batch_first_offset", "batch_id",
         items=f"sort_array(collect_list(struct({', '.join(['msg_offset', 'doc_id', *carry])})))",
         body="array_join(sort_array(collect_list(struct(msg_offset, lines))).lines, '')",
     )
-    return derive(requests, index_name=literal(index_name))
+    return requests.selectExpr(
+        f"{literal(index_name)} AS index_name", "partition_id", "batch_first_offset", "batch_id", "items", "body"
+    )
 
 
-def send_requests(requests: DataFrame, endpoint: Endpoint, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
+def send_requests(
+    requests: DataFrame, endpoint: Endpoint, retry: RetryPolicy = RetryPolicy(), fail_fast: bool = False
+) -> DataFrame:
     """Send from the executors and give one receipt per item, with ``attempts``, ``batch_ok`` and ``error``.
 
+    With ``fail_fast``, a task leaves its remaining batches unsent once one has failed for good,
+    rather than waiting out the retries of each against a server that is down.
+
     Every action on the result sends again, so write it once and read that. A retried task also
     resends, which is harmless because indexing a document twice gives the same document.
     """
-    outcome_type = to_arrow_type(_OUTCOME)
+    outcome_type = StructType.fromDDL("attempts int, errors array<string>, request_error string")
+    arrow_type = to_arrow_type(outcome_type)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ExitStack() as stack:
-            send = None
+            send, has_given_up = None, False
             for batch in batches:
                 send = send or stack.enter_context(endpoint.connect())
-                parts = (batch["batch_id"], batch["batch_first_offset"], batch["items"].value_lengths(), batch["body"])
-                outcomes = [retry.send(send, Request(*row, attempt=1)) for row in zip(*(p.to_pylist() for p in parts))]
-                yield batch.drop_columns("body").append_column("outcome", pa.array(outcomes, outcome_type))
-
-    schema = T.StructType([*requests.drop("body").schema, T.StructField("outcome", _OUTCOME)])
+                outcomes = []
+                for request in _requests_in(batch):
+                    outcome = Outcome(0, [NOT_SENT] * request.documents) if has_given_up else retry.send(send, request)
+                    has_given_up = fail_fast and any(outcome.errors)
+                    outcomes.append(outcome)
+                yield batch.drop_columns("body").append_column("outcome", pa.array(outcomes, arrow_type))
+
+    schema = StructType([*requests.drop("body").schema, StructField("outcome", outcome_type)])
     items = requests.mapInArrow(send_all, schema).selectExpr(
-        *("index_name", "partition_id", "batch_id", "batch_first_offset", "outcome.attempts", "outcome.request_error"),
+        "* EXCEPT (items, outcome)",
+        "outcome.attempts",
+        "outcome.request_error",
         "size(array_compact(outcome.errors)) = 0 AS batch_ok",
         "inline(arrays_zip(items, outcome.errors)) AS (item, error)",
     )
     return items.selectExpr("* EXCEPT (item)", "item.*")
 
 
-def deliver(
-    requests: DataFrame, endpoint: Endpoint, store: Store, index_name: str, retry: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """Send ``requests``, write receipts and counts to the store, and return the written receipts.
+def _requests_in(batch: pa.RecordBatch) -> Iterator[Request]:
+    columns = (batch["batch_id"], batch["batch_first_offset"], batch["items"].value_lengths(), batch["body"])
+    return map(Request, *(column.to_pylist() for column in columns))
+
+
+def record_receipts(sent: DataFrame, store: Store, index_name: str) -> DataFrame:
+    """Run :func:`send_requests` once, write its receipts and counts to the store, and return the written receipts.
 
     Raises:
         DeliveryFailed: After writing, if any batch used up its attempts. All its documents count as failed.
     """
     # Named by time rather than by input: a retried micro-batch has to send again, not skip.
     layer = f"{time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    sent = derive(send_requests(requests, endpoint, retry), delivery=literal(layer))
-    table = store.table(receipts_table(index_name), sent.schema)
+    sent = derive(sent, delivery=literal(layer))
+    table = store.index_table("receipts", index_name, sent.schema)
     table.write(layer, sent)
 
     receipts = table.read(layer)
-    counts = store.table("delivery_counts", DELIVERY_COUNTS_SCHEMA)
-    counts.write(layer, aggregate(receipts, "index_name", bulk_success="count_if(batch_ok)", bulk_failures="count_if(NOT batch_ok)"))
-    totals = counts.read(layer).first()
+    counts = aggregate(
+        receipts, "index_name", bulk_success="count_if(batch_ok)", bulk_failures="count_if(NOT batch_ok)"
+    )
+    store.delivery_counts.write(layer, counts)
+    totals = store.delivery_counts.read(layer).first()
     if totals and totals.bulk_failures:
         raise DeliveryFailed(totals.bulk_failures, receipts)
     return receipts
-
-
-def receipts_table(index_name: str) -> str:
-    return f"receipts/{Store.folder_name(index_name)}"

@@ -25,7 +25,7 @@ class Request(NamedTuple):
     first_offset: int
     documents: int
     body: str
-    attempt: int
+    attempt: int = 1
 
 
 # Gives each document's error, or None where it was stored. Raises OSError if the whole request fails.

@@ -21,29 +21,32 @@ class Index:
 
     An upsert therefore costs only its own size, and neither late nor repeated messages can undo a
     newer document. :meth:`compact_into` folds the layers when reads have grown slow.
+
+    Besides its fields and metadata, a row has its message's position, ``deliveries`` (the storable
+    rows seen for its id) and ``dropped_versions`` (the stored versions that it has displaced).
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: IndexSpec | None = None):
         """Open the index at ``path``, creating it from ``spec`` if absent. An existing one keeps its own mapping."""
         definition = f"{path}/_mapping.json"
-        stored = storage.write_text_once(spark, definition, spec.to_json()) if spec else storage.read_text(spark, definition)
-        self.spec = IndexSpec.from_json(stored)
-        if spec not in (None, self.spec):
-            log.warning("The index at %s exists with another mapping, which stays in force. Reindex to change it.", path)
+        if spec is None:
+            self.spec = IndexSpec.from_json(storage.read_text(spark, definition))
+        else:
+            self.spec = IndexSpec.from_json(storage.write_text_once(spark, definition, spec.to_json()))
+            if self.spec != spec:
+                log.warning("The index at %s keeps the mapping that it was created with. Reindex to change it.", path)
         self.table = LayeredTable(spark, path, self.spec.table_schema)
 
-    def upsert(self, layer: str, documents: DataFrame, base: DataFrame | None = None, split_by: Sequence[str] = ()) -> None:
-        """Add storable messages that carry batch metadata.
+    def upsert(self, layer: str, rows: DataFrame, base: DataFrame | None = None, split_by: Sequence[str] = ()) -> None:
+        """Add the latest of ``rows`` for each id.
 
         Args:
             layer: Names this write; repeating it under the same name does nothing.
+            rows: Storable messages as given by :func:`index_rows`.
             base: Rows of another index to carry over, except where a newer message replaces them.
-            split_by: Columns of ``documents`` whose values each get an increment of their own.
+            split_by: Further columns of ``rows`` whose values each get an increment of their own.
         """
-        rows = documents.selectExpr(
-            "doc_id", "doc.*", "topic AS source_topic", "batch_id", "processed_time", *MESSAGE_ORDER, *split_by,
-            "1L AS deliveries", "bigint(NULL) AS dropped_versions",
-        )
+        rows = derive(rows, dropped_versions="bigint(NULL)")
         if base is not None:
             rows = union_all([rows, self._as_stored(base)])
         self.table.write(layer, _merge(rows, split_by), split_by)
@@ -60,7 +63,7 @@ class Index:
         return _merge(rows) if is_layered else rows
 
     def compact_into(self, path: str) -> Index:
-        """Write the current documents as a single layer of a new index. This one stays readable throughout."""
+        """Write the current documents as the single layer of a new index. This one stays readable throughout."""
         compacted = Index(self.table.spark, path, self.spec)
         compacted.load("compacted", self.read())
         return compacted
@@ -69,11 +72,16 @@ class Index:
         return derive(rows.to(self.table.schema), dropped_versions="coalesce(dropped_versions, 0)")
 
 
-def _merge(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``deliveries`` counts an id's storable rows, and ``dropped_versions`` its stored versions that lost.
+def index_rows(storable: DataFrame) -> DataFrame:
+    """Storable messages in the columns of an index, including the batch metadata that they have."""
+    metadata = [column for column in ("batch_id", "processed_time") if column in storable.columns]
+    return storable.selectExpr(
+        "doc_id", "doc.*", "topic AS source_topic", *metadata, *MESSAGE_ORDER, "1L AS deliveries"
+    )
 
-    Incoming messages have no ``dropped_versions`` yet and count as one version between them.
-    """
+
+def _merge(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Incoming messages have no ``dropped_versions`` yet, and count as one version between them."""
     return latest_per_id(
         rows,
         key=("doc_id", *by),

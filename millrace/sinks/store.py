@@ -10,15 +10,15 @@ from pyspark.sql.types import StructType
 
 from millrace import storage
 from millrace.mapping import IndexSpec
-from millrace.operators.validation import COUNTER_NAMES
 from millrace.sinks.index import Index
 from millrace.sinks.layers import LayeredTable
 from millrace.sources.topics import MESSAGE_SCHEMA
 
-QUARANTINE_SCHEMA = f"index_name string, {MESSAGE_SCHEMA}, doc_id string, status string, reason string, detail string, mapping_errors array<string>"
-COUNTERS_SCHEMA = "index_name string, partition_id bigint, next_offset bigint, " + ", ".join(
-    f"{name} bigint" for name in COUNTER_NAMES
-)
+QUARANTINE_SCHEMA = f"""index_name string, {MESSAGE_SCHEMA}, doc_id string,
+    status string, reason string, detail string, mapping_errors array<string>"""
+COUNTERS_SCHEMA = """index_name string, partition_id bigint, next_offset bigint,
+    received bigint, processed bigint, invalid_json bigint, invalid_schema bigint, unstorable bigint"""
+DELIVERY_COUNTS_SCHEMA = "index_name string, bulk_success bigint, bulk_failures bigint"
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,11 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    @staticmethod
-    def folder_name(name: str) -> str:
-        """Names can come from data, so they are escaped to stay a single folder inside the store."""
-        return quote(name, safe="").replace(".", "%2E") or "%"
+    def checkpoint(self, job: str) -> str:
+        return self.path(f"checkpoints/{_folder_name(job)}")
 
     def index_path(self, name: str) -> str:
-        return self.path(f"indices/{self.folder_name(name)}")
+        return self.path(f"indices/{_folder_name(name)}")
 
     def index(self, spec: IndexSpec) -> Index:
         return Index(self.spark, self.index_path(spec.name), spec)
@@ -50,11 +48,12 @@ class Store:
     def table(self, name: str, schema: StructType | str) -> LayeredTable:
         return LayeredTable(self.spark, self.path(name), schema)
 
-    def checkpoint(self, job: str) -> str:
-        return self.path(f"checkpoints/{self.folder_name(job)}")
+    def index_table(self, kind: str, index_name: str, schema: StructType | str) -> LayeredTable:
+        """A table of which each index has its own."""
+        return self.table(f"{kind}/{_folder_name(index_name)}", schema)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table that must not exist yet, and return its rows."""
+        """Write a plain Parquet table that must not exist yet, and return its rows."""
         return storage.save(rows, self.path(name))
 
     @property
@@ -66,3 +65,13 @@ class Store:
     def counters(self) -> LayeredTable:
         """The message counts of each write, per index and partition. Sum them for running totals."""
         return self.table("counters", COUNTERS_SCHEMA)
+
+    @property
+    def delivery_counts(self) -> LayeredTable:
+        """The documents delivered and failed in each delivery to a bulk endpoint."""
+        return self.table("delivery_counts", DELIVERY_COUNTS_SCHEMA)
+
+
+def _folder_name(name: str) -> str:
+    """Names can come from data, so they are escaped to stay a single folder inside the store."""
+    return quote(name, safe="").replace(".", "%2E") or "%"

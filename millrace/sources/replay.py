@@ -37,7 +37,9 @@ def replay(messages: DataFrame, folder: str, portions: int) -> list[ReplayedTopi
     Rows are neither changed nor dropped. A folder that already holds a finished replay is reused.
     """
     if not exists(messages.sparkSession, f"{folder}/_SUCCESS"):
-        extents = aggregate(messages, "partition_id", lowest="double(min(msg_offset))", highest="double(max(msg_offset))")
+        extents = aggregate(
+            messages, "partition_id", lowest="double(min(msg_offset))", highest="double(max(msg_offset))"
+        )
         share = "(msg_offset - lowest) / (highest - lowest + 1)"
         numbered = LookupTable(extents, "partition_id").attach(messages)
         numbered = numbered.selectExpr(*MESSAGE_COLUMNS, f"least(int({share} * {portions}), {portions - 1}) AS portion")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sources.tables import stream_parquet
 from millrace.storage import escape_glob
 
-MESSAGE_SCHEMA = "msg_offset bigint, partition_id bigint, topic string, msg_ts timestamp, msg_key string, payload binary"
+MESSAGE_SCHEMA = """msg_offset bigint, partition_id bigint, topic string,
+    msg_ts timestamp, msg_key string, payload binary"""
 MESSAGE_COLUMNS = tuple(column.split()[0] for column in MESSAGE_SCHEMA.split(","))
 
 # A backlog is worked off in micro-batches of about one full-sized task per core.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -34,7 +33,8 @@ _FLUSH_COLUMNS = {
     "flushed_at": "bigint",
     "longest_wait_ms": "bigint",
 }
-_BUFFER_STATE = "seen binary, timers array<bigint>, offsets array<bigint>, doc_ids array<string>, arrivals array<bigint>"
+_BUFFER_STATE = """seen binary, timers array<bigint>,
+    offsets array<bigint>, doc_ids array<string>, arrivals array<bigint>"""
 
 
 def full_batches(store: Store) -> LayeredTable:
@@ -65,19 +65,24 @@ def start_count_batching(
 
 def _continue_batches(messages: DataFrame, last_batches: DataFrame, size: int) -> DataFrame:
     """Each partition's batches from its last one on. Messages up to that one's end are redeliveries."""
-    ends = last_batches.selectExpr("*", "array_max(items.msg_offset) AS seen_up_to").withColumnRenamed("batch_no", "resume_at")
+    ends = last_batches.selectExpr(
+        "partition_id", "items", "batch_no AS resume_at", "array_max(items.msg_offset) AS seen_up_to"
+    )
     fresh = LookupTable(ends.drop("items"), "partition_id").attach(messages)
     is_fresh = "(seen_up_to IS NULL OR msg_offset > seen_up_to)"
-    numbered = number_batches(union_all([fresh.where(is_fresh), ends.selectExpr("* EXCEPT (items)", "inline(items)")]), size)
+    carried = ends.selectExpr("* EXCEPT (items)", "inline(items)")
+    numbered = number_batches(union_all([fresh.where(is_fresh), carried]), size)
     return aggregate(
         derive(numbered, batch_no="batch_no + coalesce(resume_at, 0)"),
-        *("partition_id", "batch_no"),
+        "partition_id", "batch_no",
         items="sort_array(collect_list(struct(msg_offset, doc_id)))",
         has_grown=f"bool_or({is_fresh})",
     )
 
 
-def flush_by_count_or_timeout(messages: DataFrame, size: int = BATCH_SIZE, timeout_ms: int = FLUSH_TIMEOUT_MS) -> DataFrame:
+def flush_by_count_or_timeout(
+    messages: DataFrame, size: int = BATCH_SIZE, timeout_ms: int = FLUSH_TIMEOUT_MS
+) -> DataFrame:
     """A stream of batches, flushed at ``size`` messages ('count') or by the wall clock ('timer').
 
     Every arrival sets a timer that is never cancelled, and any timer flushes a non-empty buffer.

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from millrace.ingestion import Run, now_ms, screened
 from millrace.mapping import IndexSpec, struct_type
-from millrace.operators.batching import BATCH_SIZE
+from millrace.operators.batching import BATCH_SIZE, batch_within_blocks
 from millrace.operators.documents import COMPACT_JSON
-from millrace.operators.versions import latest_per_id
-from millrace.sinks.bulk import RetryPolicy, build_requests, deliver, receipts_table
+from millrace.operators.versions import MESSAGE_ORDER, latest_per_id
+from millrace.sinks.bulk import RetryPolicy, build_requests, record_receipts, send_requests
 from millrace.sinks.endpoints import Endpoint
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
@@ -42,11 +42,10 @@ def start_delivery(
     def send(messages: DataFrame, name: str) -> None:
         run = Run(name, now_ms(), batch_size)
         with screened(messages, spec, store, run, document=COMPACT_JSON) as verdicts:
-            storable = verdicts.where("reason IS NULL")
-            requests = build_requests(
-                storable, spec.name, run.label(spec), run.processed_time, batch_size, ("topic", "doc"), versioned
-            )
-            deliver(requests, endpoint, store, spec.name, retry)
+            storable = verdicts.where("reason IS NULL").select(*MESSAGE_ORDER, "topic", "doc_id", "doc", "document")
+            batched = run.stamp(batch_within_blocks(storable, batch_size), spec)
+            requests = build_requests(batched, spec.name, ("topic", "doc"), versioned, colocated_by="batch_block")
+            record_receipts(send_requests(requests, endpoint, retry, fail_fast=True), store, spec.name)
 
     return start_micro_batches(topic.stream(store.spark), store.checkpoint(f"deliver-{spec.name}"), send, interval)
 
@@ -54,5 +53,5 @@ def start_delivery(
 def read_receipts(store: Store, spec: IndexSpec) -> DataFrame:
     """The latest receipt of every message that :func:`start_delivery` has sent, with its typed ``doc``."""
     schema = StructType.fromDDL(_RECEIPT_SCHEMA).add("doc", struct_type(spec.fields))
-    receipts = store.table(receipts_table(spec.name), schema).read()
+    receipts = store.index_table("receipts", spec.name, schema).read()
     return latest_per_id(receipts, key=("partition_id", "msg_offset"), order=("delivery",)).drop("delivery")

@@ -22,19 +22,22 @@ from millrace.streaming.runner import start_micro_batches
 
 def start_ingest(
     topic: Topic,
-    mapping: IndexSpec | str,
+    mapping: str | IndexSpec | Index,
     store: Store,
     interval: str | None = None,
     batch_size: int = BATCH_SIZE,
     after_write: Callable[[Run], None] | None = None,
 ) -> StreamingQuery:
-    """Stream a topic into the index of a mapping, which may be given by its built-in name.
+    """Stream a topic into the store's index for a mapping, which may be given by its built-in name.
 
     The index is created if absent. Rejected messages go to the store's quarantine and all are
     counted. Spark keeps no state for this job: every micro-batch adds one layer to each table.
-    ``after_write`` is called once those are written, before the progress is recorded.
+    Passing an :class:`Index` continues from the same checkpoint into that one, as after compaction.
+    ``after_write`` is called once the tables are written, before the progress is recorded.
     """
-    index = store.index(find_mapping(store.spark, mapping) if isinstance(mapping, str) else mapping)
+    if isinstance(mapping, str):
+        mapping = find_mapping(store.spark, mapping)
+    index = mapping if isinstance(mapping, Index) else store.index(mapping)
 
     def load(messages: DataFrame, name: str) -> None:
         run = Run(name, now_ms(), batch_size)
@@ -42,7 +45,8 @@ def start_ingest(
         if after_write:
             after_write(run)
 
-    return start_micro_batches(topic.stream(store.spark), store.checkpoint(f"ingest-{index.spec.name}"), load, interval)
+    checkpoint = store.checkpoint(f"ingest-{index.spec.name}")
+    return start_micro_batches(topic.stream(store.spark), checkpoint, load, interval)
 
 
 def start_routing(

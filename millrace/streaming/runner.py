@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
 from millrace.sinks.layers import KeyedTable
 from millrace.sinks.store import Store
 
+# Late rows must count, so no watermark bounds the state. It belongs on disk, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def start_micro_batches(
     stream: DataFrame,
@@ -29,13 +39,14 @@ def start_micro_batches(
     """
     new_id = f"{time.time_ns() // 1_000_000:013d}{uuid.uuid4().hex[:6]}"
     stream_id = storage.write_text_once(stream.sparkSession, f"{checkpoint}/stream-id", new_id)
-    writer = _writer(stream, checkpoint, interval).outputMode(output_mode)
-    return writer.foreachBatch(lambda rows, epoch: handle(rows, f"{stream_id}-{epoch:010d}")).start()
+    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, f"{stream_id}-{epoch:010d}"))
+    return _start(stream.sparkSession, writer.outputMode(output_mode), checkpoint, interval)
 
 
 def start_appending(stream: DataFrame, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
     """Append every row exactly once to the store's Parquet table ``name``."""
-    return _writer(stream, store.checkpoint(name), interval).format("parquet").start(store.path(name))
+    writer = stream.writeStream.format("parquet").option("path", store.path(name))
+    return _start(store.spark, writer, store.checkpoint(name), interval)
 
 
 def read_appended(stream: DataFrame, store: Store, name: str) -> DataFrame:
@@ -57,6 +68,15 @@ def start_updating(
     return start_micro_batches(aggregated, store.checkpoint(name), update, interval, "update"), table
 
 
-def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the state defaults are needed only until then."""
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _STARTING:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_DEFAULTS[key])
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -26,7 +26,9 @@ ODD_VALUES = (
     *map(json.dumps, ("", " ", "12", " 12", "12 ", "12\n", "+12", "012", "-7", "1.", ".5", "1e2", "0x1F", "1d", "١٢")),
     *map(json.dumps, ("NaN", "Infinity", "true", "null", "{}", '{"a":1}', "[1]", "|", "|12", "12|", "|x|", "$1\\")),
     *map(json.dumps, ("d", "g", "ga", "D", 'a": 1, "b', "tab\there", "\x00\x1f\x7f\u2028", "𐐀😀", "\uffff")),
-    *map(json.dumps, ("2025-02-28", "2025-02-29", "2024-02-29", "2025-13-01", "0001-01-01", "0000-12-31", "1582-10-10")),
+    *map(
+        json.dumps, ("2025-02-28", "2025-02-29", "2024-02-29", "2025-13-01", "0001-01-01", "0000-12-31", "1582-10-10")
+    ),
     *map(json.dumps, ("2025-02-28T23:59:59.9999999999Z", "2025-03-01T05:29:59+05:30", "2025-01-31T16:00:00-08:00")),
     *map(json.dumps, ("1969-12-31T23:59:59.9995", "9999-12-31T23:59:59-01:00", "0001-01-01T00:00:00+01:00", "2025")),
     *map(json.dumps, ("2025-02-01 10:00:00", "2025-02-01T10:00", "2025-02-01T25:00:00", "2025-02-01T23:59:60Z")),
@@ -39,9 +41,23 @@ ODD_PAYLOADS = (
     None,
     *(b"", b" \r\n", b"{}", b"[]", b"null", b"true, more", b"42, more", b"12:30", b"-", b"007", b"1e5", b"nope"),
     *(b'"text"', b'"a": 1', b'"{\\"a\\": 1}"', b'[{"a": 1}]', b"[1,]", b"[1 2]", b'{"a": 1,}', b"{'a': 1}", b"{a: 1}"),
-    *(b"{1: 2}", b'{"a" 1}', b'{"a": 01}', b'{"a": 1.}', b'{"a": .5}', b'{"a": +1}', b'{"a": NaN}', b'{"a": -Infinity}'),
+    *(
+        b"{1: 2}",
+        b'{"a" 1}',
+        b'{"a": 01}',
+        b'{"a": 1.}',
+        b'{"a": .5}',
+        b'{"a": +1}',
+        b'{"a": NaN}',
+        b'{"a": -Infinity}',
+    ),
     *(b'{"a": "x\ny"}', b'{"a": "\\q"}', b'{"a": 1 /* c */}', b'{"a": [1}', b'{"a": 1"b"}', b'\x0c{"a": 1}'),
-    *(b'\xef\xbb\xbf{"a": 1}', b"\xed\xa0\x80\xf0\x90\x80\xc0\xaf", b'{"": 1}', b'{"batch_id": 1, "x": 2.50, "batch_id": [3]}'),
+    *(
+        b'\xef\xbb\xbf{"a": 1}',
+        b"\xed\xa0\x80\xf0\x90\x80\xc0\xaf",
+        b'{"": 1}',
+        b'{"batch_id": 1, "x": 2.50, "batch_id": [3]}',
+    ),
     b'{"a": ' * 40 + b"1" + b"}" * 40,
 )
 
@@ -145,7 +161,9 @@ def _topic(chance, spec):
 
 def _payload(chance, spec):
     text = _object(chance, spec.fields, oddness=chance.choice((0, 0, 0.03, 0.4)), id_field=spec.id_field)
-    payload = (chance.choice(("", "", " \n")) + text + chance.choice(("",) * 6 + ("\r\n", ' {"a": 1}', ', "x'))).encode()
+    payload = (
+        chance.choice(("", "", " \n")) + text + chance.choice(("",) * 6 + ("\r\n", ' {"a": 1}', ', "x'))
+    ).encode()
     damage = chance.random()
     if damage < 0.03:
         return payload[: chance.randrange(len(payload))]
@@ -242,7 +260,9 @@ def _commits(chance, messages):
     rows = [(0, "stray", 99, 5, START)]
     for commit_id, (offset, partition, *_) in enumerate(chance.sample(messages, 80), 1):
         name = "archiver" if partition == 2 else chance.choice(("indexer", "indexer", "archiver"))
-        rows.append((commit_id, name, partition, offset + chance.randrange(2), START + timedelta(days=chance.randrange(6))))
+        rows.append(
+            (commit_id, name, partition, offset + chance.randrange(2), START + timedelta(days=chance.randrange(6)))
+        )
     return rows
 
 

@@ -24,7 +24,9 @@ def test_reject_runs(spark, tables):
 def test_reconcile_index(spark, tables):
     stored = {row["doc_id"]: row for row in tables.table("country_index")}
     current = tables.current(COUNTRIES)
-    expected = [(doc_id, "orphan", None, None, row["population"]) for doc_id, row in stored.items() if doc_id not in current]
+    expected = [
+        (doc_id, "orphan", None, None, row["population"]) for doc_id, row in stored.items() if doc_id not in current
+    ]
     for doc_id, m in current.items():
         if doc_id not in stored:
             expected.append((doc_id, "missing", None, m.doc["population"], None))

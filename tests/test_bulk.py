@@ -5,6 +5,7 @@ import socket
 import pytest
 
 from millrace.catalog import COUNTRIES
+from millrace.operators.batching import batch_within_blocks, with_batch_metadata
 from millrace.operators.documents import normalize
 from millrace.operators.validation import keep_valid
 from millrace.sinks import bulk
@@ -44,7 +45,8 @@ def test_a_batch_is_resent_whole_with_growing_waits(monkeypatch, answers, errors
 
 def test_versioned_actions_carry_the_message_time(spark):
     valid = normalize(keep_valid(topic_frame(spark, numbered([country("Peru")])), COUNTRIES))
-    (request,) = records(build_requests(valid, "countries", "label", 1, versioned=True))
+    batched = with_batch_metadata(batch_within_blocks(valid.drop("json")), "label", 1)
+    (request,) = records(build_requests(batched, "countries", versioned=True))
     version = {"version": model.millis(START) * 1000, "version_type": "external_gte"}
     assert json.loads(request["body"].split("\n")[0]) == {"index": {"_index": "countries", "_id": "peru"} | version}
 
@@ -85,7 +87,9 @@ def items(*errors):
 
 
 def test_http_requests_share_a_connection_and_report_refused_items(monkeypatch):
-    refusal, conflict = {"type": "mapper_parsing_exception", "reason": "no"}, {"type": "version_conflict_engine_exception"}
+    refusal, conflict = {
+        "type": "mapper_parsing_exception", "reason": "no"
+    }, {"type": "version_conflict_engine_exception"}
     server = ScriptedServer(monkeypatch, (200, items(None, refusal)), (200, items(conflict, None)))
     with HttpEndpoint("http://search.example:9200/base/", {"X-Tenant": "test"}).connect() as send:
         assert send(REQUEST) == [None, "mapper_parsing_exception: no"]
@@ -111,7 +115,9 @@ def test_a_remote_index_is_created_only_if_absent(monkeypatch):
 
     absent = ScriptedServer(monkeypatch, (404, ""), (200, "{}"))
     endpoint.create_index(COUNTRIES)
-    assert b"PUT /countries " in absent.received and absent.received.endswith(json.dumps(COUNTRIES.to_mapping()).encode())
+    assert b"PUT /countries " in absent.received and absent.received.endswith(
+        json.dumps(COUNTRIES.to_mapping()).encode()
+    )
 
     ScriptedServer(monkeypatch, (404, ""), (403, "forbidden"))
     with pytest.raises(ConnectionError, match="forbidden"):

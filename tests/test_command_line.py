@@ -4,17 +4,11 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from millrace.__main__ import main
-from millrace.session import STREAMING_DEFAULTS
 from millrace.sinks.index import Index
 from millrace.sources import topics
 from tests.support import START, assert_rows, country, numbered, publish
 
 
-@pytest.fixture(autouse=True)
-def restored_settings(settings):
-    settings(dict.fromkeys(STREAMING_DEFAULTS))
-
-
 @pytest.fixture
 def broker(spark, monkeypatch):
     """Replaces Spark's Kafka source by a made-up one with the same columns, which holds one record."""
@@ -45,7 +39,8 @@ def broker(spark, monkeypatch):
 
     class Broker(DataSource):
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+            return """key binary, value binary, topic string, partition int,
+                offset long, timestamp timestamp, timestampType int"""
 
         def reader(self, schema):
             return Table(self.options)

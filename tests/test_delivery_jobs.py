@@ -7,7 +7,6 @@ import numpy as np
 
 from millrace.catalog import COUNTRIES
 from millrace.plans import delivery
-from millrace.sinks.bulk import DELIVERY_COUNTS_SCHEMA
 from tests import model
 from tests.support import assert_rows, records
 
@@ -16,7 +15,9 @@ def actions_in(body):
     """(action, document) for each pair of lines."""
     *lines, rest = body.split("\n")
     assert rest == ""
-    return [(json.loads(action), model.parse(document)) for action, document in zip(lines[::2], lines[1::2], strict=True)]
+    return [
+        (json.loads(action), model.parse(document)) for action, document in zip(lines[::2], lines[1::2], strict=True)
+    ]
 
 
 def text_in(folder, pattern):
@@ -32,7 +33,9 @@ def test_bulk_actions(spark, tables, store):
         assert summary == [*batch[0].position, batch[-1].msg_offset, [m.doc_id for m in batch]]
         stamp = {"batch_id": batch_id, "processed_time": model.Number("1741564800000")}
         assert actions_in(body) == [
-            ({"index": {"_index": "countries", "_id": m.doc_id}}, m.value | {"_source_topic": m.topic} | stamp) for m in batch
+            (
+                {"index": {"_index": "countries", "_id": m.doc_id}}, m.value | {"_source_topic": m.topic} | stamp
+            ) for m in batch
         ]
 
     written = text_in(store.path("bulk_bodies"), "part-*")
@@ -71,16 +74,20 @@ def test_ingest_to_bulk_endpoint(spark, tables, store):
     recorded = actions_in(text_in(store.path("endpoint"), "*.ndjson"))
     sent = [(action["index"]["_id"], document["batch_id"]) for action, document in recorded]
     assert_rows(sent, [(row["doc_id"], row["batch_id"]) for row in receipts])
-    counts = records(store.table("delivery_counts", DELIVERY_COUNTS_SCHEMA).read())
+    counts = records(store.delivery_counts.read())
     assert [sum(row[name] for row in counts) for name in ("bulk_success", "bulk_failures")] == [len(storable), 0]
 
 
 def test_redrive_failed_documents(spark, tables):
     last = {}
-    for row in sorted(tables.table("bulk_responses"), key=lambda row: (row["sent_at"], row["batch_id"], row["attempt"])):
+    for row in sorted(
+        tables.table("bulk_responses"), key=lambda row: (row["sent_at"], row["batch_id"], row["attempt"])
+    ):
         for entry in model.as_list(row["entries"]) if row["index_name"] == "countries" else ():
             unanswered = entry["error_type"] is None and row["http_status"] != 200
-            last[entry["doc_id"]] = (row["batch_id"], row["sent_at"], "request_failed" if unanswered else entry["error_type"])
+            last[entry["doc_id"]] = (
+                row["batch_id"], row["sent_at"], "request_failed" if unanswered else entry["error_type"]
+            )
 
     current = tables.current(COUNTRIES)
     expected = [

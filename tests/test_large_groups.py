@@ -28,7 +28,11 @@ def tiny_blocks(monkeypatch):
 
 
 def timelines(spark, arrivals):
-    rows = [message(None, offset, partition, at) for partition, times in enumerate(arrivals) for offset, at in enumerate(times)]
+    rows = [
+        message(None, offset, partition, at)
+        for partition, times in enumerate(arrivals)
+        for offset, at in enumerate(times)
+    ]
     return topic_frame(spark, rows + rows[::7]), [model.Message(**row) for row in rows]
 
 
@@ -43,7 +47,9 @@ def test_timers_are_never_cancelled_and_go_first(spark):
     }
     batches = batch_by_count_or_timeout(timelines(spark, flushes)[0])
     expected = [(partition, *flush) for partition, own in enumerate(flushes.values()) for flush in own]
-    assert_rows(batches.selectExpr("partition_id", "messages", f"unix_millis(flushed_at) - {model.millis(START)}"), expected)
+    assert_rows(
+        batches.selectExpr("partition_id", "messages", f"unix_millis(flushed_at) - {model.millis(START)}"), expected
+    )
 
 
 def test_random_traffic_is_batched_as_by_a_single_buffer(spark, tiny_blocks):
@@ -53,7 +59,14 @@ def test_random_traffic_is_batched_as_by_a_single_buffer(spark, tiny_blocks):
     frame, messages = timelines(spark, arrivals)
 
     expected = [
-        (size, *batch[0][0].position, batch[-1][0].msg_offset, len(batch), cause, sum(at - arrival for _, arrival in batch))
+        (
+            size,
+            *batch[0][0].position,
+            batch[-1][0].msg_offset,
+            len(batch),
+            cause,
+            sum(at - arrival for _, arrival in batch),
+        )
         for size in (1, 3, 50)
         for cause, at, batch in model.timed_batches(messages, size, timeout_ms=7)
     ]
@@ -71,13 +84,17 @@ def test_random_traffic_is_batched_as_by_a_single_buffer(spark, tiny_blocks):
 def test_the_history_of_an_id_that_spans_many_tasks(spark):
     chance = random.Random(4)
     rows = [
-        message(country(chance.choice("AHHHHHHHHMZ"), chance.randrange(2)), offset, chance.randrange(3), chance.randrange(9))
+        message(
+            country(chance.choice("AHHHHHHHHMZ"), chance.randrange(2)), offset, chance.randrange(3), chance.randrange(9)
+        )
         for offset in range(400)
     ]
     expected = []
     for doc_id, own in model.versions(model.judge(row, COUNTRIES) for row in rows).items():
         for version, (before, m, after) in enumerate(zip([None, *own], own, [*own[1:], None]), 1):
-            expected.append((doc_id, version, m.msg_offset, after and after.msg_ts, bool(before) and before.doc == m.doc))
+            expected.append(
+                (doc_id, version, m.msg_offset, after and after.msg_ts, bool(before) and before.doc == m.doc)
+            )
 
     versions = history(storable_versions(topic_frame(spark, rows * 2), COUNTRIES))
     assert_rows(versions.selectExpr("doc_id", "version", "msg_offset", "valid_to", "change = 'unchanged'"), expected)
@@ -104,11 +121,14 @@ def test_deep_chains_and_long_loops(spark):
     parents = {f"deep-{n}": f"deep-{n - 1}" for n in range(1, 70)} | {"deep-0": None}
     parents |= {f"loop-{n}": f"loop-{(n + 1) % 33}" for n in range(33)} | {"into": "loop-5", "self": "self"}
     parents |= {"orphan": "nobody", "below": "orphan"}
-    assert_rows(resolve_chains(spark.createDataFrame(parents.items(), "doc_id string, parent_id string")), model.chains(parents))
+    assert_rows(
+        resolve_chains(spark.createDataFrame(parents.items(), "doc_id string, parent_id string")), model.chains(parents)
+    )
 
 
 def test_hot_ids_are_found_among_more_ids_than_the_sketch_tracks(spark):
-    doc_id = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 600 IN (1, 2, 4) THEN 'just' WHEN id % 600 IN (5, 7) THEN 'below' END"
+    doc_id = """CASE WHEN id % 3 = 0 THEN 'third'
+        WHEN id % 600 IN (1, 2, 4) THEN 'just' WHEN id % 600 IN (5, 7) THEN 'below' END"""
     writes = spark.range(600_000).selectExpr(f"coalesce({doc_id}, string(id)) AS doc_id")
     found = {row["doc_id"]: row["approx_writes"] for row in records(hot_ids(writes, 0.005))}
     assert found == pytest.approx({"third": 200_000, "just": 3_000}, abs=300)
@@ -130,4 +150,6 @@ def test_a_refused_document_fixes_no_types_even_through_a_chain_of_refusals(spar
 
     types = {"name": "text", "a": "long", "b": "object", "c": "date", "d": "text"}
     assert_rows(fields.select("field_path", "field_type"), types.items())
-    assert_rows(verdicts.where("reason IS NOT NULL").select("msg_offset", "detail"), [(1, "a"), (3, "b"), (5, "c"), (6, "d")])
+    assert_rows(
+        verdicts.where("reason IS NOT NULL").select("msg_offset", "detail"), [(1, "a"), (3, "b"), (5, "c"), (6, "d")]
+    )

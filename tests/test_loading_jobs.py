@@ -95,7 +95,9 @@ def learn_one_by_one(messages):
         else:
             tentative = dict(types)
             values = model.flatten(m.value)
-            conflicts = {p for p, value in values if not fits(value, tentative.setdefault(p, model.inferred_type(value)))}
+            conflicts = {
+                p for p, value in values if not fits(value, tentative.setdefault(p, model.inferred_type(value)))
+            }
             if conflicts:
                 refused.append((m, "mapping_error", sorted(conflicts)))
             else:

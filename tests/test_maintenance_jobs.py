@@ -44,8 +44,12 @@ def test_replay_rejects(spark, tables, store):
     wider = COUNTRIES.with_fields(Field("continent", lenient=True), Field("currency", lenient=True))
     rows, old = tables.rows(COUNTRIES, judged_by=wider), tables.current(COUNTRIES)
     expected = []
-    for doc_id, history in model.versions(m for m in rows if m.is_object and {"continent", "currency"} & set(m.value)).items():
-        action = "inserted" if doc_id not in old else "replaced" if history[-1].order > old[doc_id].order else "superseded"
+    for doc_id, history in model.versions(
+        m for m in rows if m.is_object and {"continent", "currency"} & set(m.value)
+    ).items():
+        action = "inserted" if doc_id not in old else "replaced" if history[-1].order > old[
+            doc_id
+        ].order else "superseded"
         expected.append((doc_id, *history[-1].doc.values(), len(history), action))
 
     assert_rows(maintenance.replay_rejects(spark, tables.dir, store.root), expected)
@@ -101,5 +105,7 @@ def test_enrich_order_items(spark, tables):
 
 
 def test_manager_chains(spark, tables):
-    managers = {m.doc_id: m.doc["manager_id"] and m.doc["manager_id"].lower() for m in tables.current(EMPLOYEES).values()}
+    managers = {
+        m.doc_id: m.doc["manager_id"] and m.doc["manager_id"].lower() for m in tables.current(EMPLOYEES).values()
+    }
     assert_rows(maintenance.manager_chains(spark, tables.dir), model.chains(managers))

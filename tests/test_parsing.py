@@ -22,7 +22,9 @@ JSON_VALUES = st.recursive(
 
 
 @examples(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=5), min_size=5), st.booleans(), st.sampled_from([None, 1]))
+@given(
+    st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=5), min_size=5), st.booleans(), st.sampled_from([None, 1])
+)
 def test_any_object_survives_parsing_and_rewriting(spark, objects, escaped, indent):
     texts = [json.dumps(value, ensure_ascii=escaped, indent=indent) for value in objects]
     rewritten = records(normalize(json_objects(topic_frame(spark, numbered(texts)))).select("document"))

@@ -57,12 +57,25 @@ def test_a_crash_between_the_tables_of_one_micro_batch_doubles_nothing(store, in
     assert_rows(store.counters.read().selectExpr("sum(received)", "sum(processed)"), [(7, 4)])
 
 
+def test_a_stream_continues_into_the_compacted_index(store, inbox):
+    topic, rows = RecordedTopic(str(inbox)), numbered([country("A", 1), country("B", 2), country("A", 3)])
+    publish(inbox, rows[:2])
+    start_ingest(topic, COUNTRIES, store).awaitTermination()
+    compacted = store.index(COUNTRIES).compact_into(store.index_path("compacted"))
+
+    publish(inbox, rows[2:])
+    start_ingest(topic, compacted, store).awaitTermination()
+    assert_rows(compacted.read().select("doc_id", "population", "deliveries"), [("a", 3, 2), ("b", 2, 1)])
+
+
 def test_a_new_checkpoint_does_not_mistake_old_layers_for_its_own(spark, store, inbox):
     publish(inbox, numbered([None]))
     table = store.table("offsets", "msg_offset bigint")
     for job in ("old", "new"):
         stream = RecordedTopic(str(inbox)).stream(spark)
-        start_micro_batches(stream, store.checkpoint(job), lambda rows, name: table.write(name, rows)).awaitTermination()
+        start_micro_batches(
+            stream, store.checkpoint(job), lambda rows, name: table.write(name, rows)
+        ).awaitTermination()
     assert table.read().count() == 2
 
 
@@ -77,24 +90,33 @@ def test_hourly_counts_survive_a_replay_and_take_in_late_rows(spark, store, inbo
 
 def test_a_standing_search_withdraws_documents_and_ignores_late_ones(spark, store, inbox):
     def answer():
-        return streams.standing_search_stream(spark, inbox.parent, store.root, (10, 20)).select("doc_id", "population", "state")
+        return streams.standing_search_stream(
+            spark, inbox.parent, store.root, (10, 20)
+        ).select("doc_id", "population", "state")
 
     publish(inbox, [message(country("A", 10), 10), message(country("B", 99), 11), message(country("C", 20), 12)])
     assert_rows(answer(), [("a", 10, "matching"), ("c", 20, "matching")])
-    publish(inbox, [message(country("A", 21), 13), message(country("B", 15), 14, at_ms=0), message(country("C", 0), 15, at_ms=0)])
+    publish(
+        inbox,
+        [message(country("A", 21), 13), message(country("B", 15), 14, at_ms=0), message(country("C", 0), 15, at_ms=0)],
+    )
     assert_rows(answer(), [("a", 21, "withdrawn"), ("b", 99, "withdrawn"), ("c", 20, "matching")])
 
 
 def test_a_late_attempt_does_not_change_a_batch_state(spark, store, tmp_path):
     for attempt, status in ((2, 200), (1, 503), (2, 200)):
-        logged = spark.sql(f"SELECT 'b' batch_id, {attempt} attempt, {status} http_status, timestamp_seconds({attempt}) sent_at")
+        logged = spark.sql(
+            f"SELECT 'b' batch_id, {attempt} attempt, {status} http_status, timestamp_seconds({attempt}) sent_at"
+        )
         logged.write.mode("append").parquet(str(tmp_path / "bulk_responses.parquet"))
         states = delivery.delivery_status_stream(spark, tmp_path, store.root)
     assert_rows(states.select("state", "last_attempt", "attempts_logged"), [("delivered", 2, 2)])
 
 
 def test_redeliveries_are_recognised_after_a_restart(spark, store, tmp_path):
-    rows = [message("same", offset, partition, at_ms=0) for offset in (-1, 0, 65_535, 65_536, 2**40) for partition in (0, 1)]
+    rows = [
+        message("same", offset, partition, at_ms=0) for offset in (-1, 0, 65_535, 65_536, 2**40) for partition in (0, 1)
+    ]
     for portion in (rows[::3] * 2, rows[::-2], rows):
         publish(tmp_path / "order_messages.parquet", portion)
         log = streams.drop_redeliveries_stream(spark, tmp_path, store.root)
@@ -128,18 +150,21 @@ def test_a_timer_left_from_an_earlier_batch_flushes_a_later_one(spark, store, in
     stop_when_flushed(start_appending(batches, store, "batches", "1 second"), timeout_ms)
 
     flushed = sorted(records(read_appended(batches, store, "batches")), key=lambda row: row["offsets"])
-    assert [(row["offsets"], row["flushed_by"]) for row in flushed] == [([0, 1, 2], "count"), ([3, 4, 5], "count"), ([6], "timer")]
+    assert [(row["offsets"], row["flushed_by"]) for row in flushed] == [
+        ([0, 1, 2], "count"), ([3, 4, 5], "count"), ([6], "timer")
+    ]
     assert (flushed[2]["flushed_at"] - flushed[0]["flushed_at"]).total_seconds() * 1000 >= timeout_ms
 
 
 def test_a_failed_delivery_stops_the_job_and_a_restart_sends_again(store, inbox, tmp_path):
-    publish(inbox, numbered(country(f"n{number}") for number in range(6)))
+    publish(inbox, numbered(country(f"n{number}") for number in range(7)))
     topic, folder = RecordedTopic(str(inbox)), FolderEndpoint((tmp_path / "the endpoint").as_uri())
     options = {"batch_size": 3, "retry": RetryPolicy(delay_ms=0)}
 
-    with pytest.raises(StreamingQueryException, match="3 documents"):
+    with pytest.raises(StreamingQueryException, match="4 documents"):
         start_delivery(topic, COUNTRIES, UnreliableEndpoint(folder), store, **options).awaitTermination()
-    assert_rows(read_receipts(store, COUNTRIES).select("msg_offset", "batch_ok"), [(n, n < 3) for n in range(6)])
+    outcomes = [(1, None)] * 3 + [(3, "unreachable")] * 3 + [(0, "not_sent")]
+    assert_rows(read_receipts(store, COUNTRIES).select("attempts", "error"), outcomes)
 
     start_delivery(topic, COUNTRIES, folder, store, **options).awaitTermination()
-    assert_rows(read_receipts(store, COUNTRIES).select("msg_offset", "batch_ok"), [(n, True) for n in range(6)])
+    assert_rows(read_receipts(store, COUNTRIES).select("msg_offset", "batch_ok"), [(n, True) for n in range(7)])

@@ -76,19 +76,29 @@ def test_saved_searches_on_an_index_large_enough_to_prune(spark, monkeypatch, ma
 
     documents = [(f"{number:04d}", chance.choice((None, None, "a", "b", "é")), population()) for number in range(2000)]
     orderings = [(field, order) for field in (None, "name", "population") for order in ("asc", "desc")]
-    searches = [(number, population(), population(), *chance.choice(orderings), chance.randrange(6)) for number in range(60)]
+    searches = [
+        (number, population(), population(), *chance.choice(orderings), chance.randrange(6)) for number in range(60)
+    ]
 
     counts, hits = [], []
     for number, gte, lte, field, order, size in searches:
-        found = [d for d in documents if all(b is None or d[2] is not None and s * d[2] >= s * b for b, s in ((gte, 1), (lte, -1)))]
+        found = [
+            d
+            for d in documents
+            if all(b is None or d[2] is not None and s * d[2] >= s * b for b, s in ((gte, 1), (lte, -1)))
+        ]
         if column := {"name": 1, "population": 2}.get(field):
-            present = sorted((d for d in found if d[column] is not None), key=lambda d: d[column], reverse=order == "desc")
+            present = sorted(
+                (d for d in found if d[column] is not None), key=lambda d: d[column], reverse=order == "desc"
+            )
             found = present + [d for d in found if d[column] is None]
         counts.append((number, len(found)))
         hits += [(number, rank, d[0]) for rank, d in enumerate(found[:size], 1)]
 
     index = spark.createDataFrame(documents, "doc_id string, name string, population bigint")
-    asked = spark.createDataFrame(searches, "search_id int, gte bigint, lte bigint, sort_field string, sort_order string, page_size int")
+    asked = spark.createDataFrame(
+        searches, "search_id int, gte bigint, lte bigint, sort_field string, sort_order string, page_size int"
+    )
     assert_rows(saved_searches.count_hits(index, COUNTRIES, "population", asked), counts)
     pages = saved_searches.page_hits(index, COUNTRIES, "population", asked, ["name", "population"])
     assert_rows(pages.select("search_id", "hit_rank", "doc_id"), hits)

@@ -62,7 +62,9 @@ def test_nested_range_filter(spark, tables):
 
 
 def test_sort_top_k(spark, tables):
-    rows = sorted((m.doc_id, m.doc["last_name"], m.doc["first_name"], m.doc["email"]) for m in tables.current(CUSTOMERS).values())
+    rows = sorted(
+        (m.doc_id, m.doc["last_name"], m.doc["first_name"], m.doc["email"]) for m in tables.current(CUSTOMERS).values()
+    )
     rows.sort(key=lambda row: (row[2] is not None, row[2] or ""), reverse=True)
     rows.sort(key=lambda row: (row[1] is None, row[1] or ""))
     assert_rows(searching.sort_top_k(spark, tables.dir), [(rank, *row) for rank, row in enumerate(rows[:10], 1)])

@@ -29,7 +29,9 @@ def test_streaming_ingest_fills_index_quarantine_and_counters(spark, tables, sto
         assert batch_id and len(batch) <= 5 and len(times) == 1 and None not in times
 
     rows = tables.rows(spec)
-    rejects = store.quarantine.read().select("partition_id", "msg_offset", "payload", "reason", "detail", "mapping_errors")
+    rejects = store.quarantine.read().select(
+        "partition_id", "msg_offset", "payload", "reason", "detail", "mapping_errors"
+    )
     assert_rows(rejects, [(*m.position, m.payload, m.reason, m.detail, sorted(m.errors)) for m in rows if m.reason])
     counters, seen = records(store.counters.read()), Counter(m.status for m in rows)
     seen.update(received=len(rows), processed=seen["valid"] + seen["unstorable"])
@@ -40,7 +42,9 @@ def test_streaming_ingest_fills_index_quarantine_and_counters(spark, tables, sto
 def test_ingest_stream_restart(spark, tables, store):
     rows = tables.rows(COUNTRIES)
     deliveries = Counter(m.doc_id for m in rows if m.is_storable)
-    expected = [(m.doc_id, *m.doc.values(), *m.position, deliveries[m.doc_id]) for m in tables.current(COUNTRIES).values()]
+    expected = [
+        (m.doc_id, *m.doc.values(), *m.position, deliveries[m.doc_id]) for m in tables.current(COUNTRIES).values()
+    ]
     assert_rows(streams.ingest_stream_restart(spark, tables.dir, store.root), expected)
     assert store.quarantine.read().count() == sum(not m.is_storable for m in rows)
     assert sum(row["received"] for row in records(store.counters.read())) == len(rows)
@@ -48,7 +52,9 @@ def test_ingest_stream_restart(spark, tables, store):
 
 def test_route_topics_stream(spark, tables, store):
     expected = [
-        (spec.name, doc_id, m.topic, *m.position, m.msg_ts) for spec in INDICES for doc_id, m in tables.current(spec).items()
+        (
+            spec.name, doc_id, m.topic, *m.position, m.msg_ts
+        ) for spec in INDICES for doc_id, m in tables.current(spec).items()
     ]
     assert_rows(streams.route_topics_stream(spark, tables.dir, store.root), expected)
     rejects = [(spec.name, m.topic, m.reason) for spec in INDICES for m in tables.rows(spec) if m.reason]
@@ -69,7 +75,9 @@ def test_read_topic(spark, tables, store):
 
 def test_drop_redeliveries_stream(spark, tables, store):
     messages = tables.messages(ORDERS)
-    expected = [(*m.position, m.topic, m.msg_ts, m.msg_key, None if m.payload is None else len(m.payload)) for m in messages]
+    expected = [
+        (*m.position, m.topic, m.msg_ts, m.msg_key, None if m.payload is None else len(m.payload)) for m in messages
+    ]
     assert_rows(streams.drop_redeliveries_stream(spark, tables.dir, store.root), expected)
     log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.path("message_log"))
     assert_rows(log.select("partition_id", "msg_offset", "payload"), [(*m.position, m.payload) for m in messages])
