@@ -10,12 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millrace.concurrency import alongside
+from millrace.concurrency import alongside, map_concurrently
 from millrace.functions.quoting import literal
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE, batch_by_count, batch_by_offset, with_batch_metadata
+from millrace.operators.documents import normalize
 from millrace.operators.frames import aggregate, derive, spread, union_all
+from millrace.operators.inference import learn_mapping
 from millrace.operators.offsets import unread
+from millrace.operators.parsing import parse
 from millrace.operators.validation import IS_VALID, classify, count_outcomes
 from millrace.operators.versions import MESSAGE_ORDER, RECENCY, latest_per_id
 from millrace.sinks.index import Index, index_rows
@@ -100,6 +103,47 @@ def backfill(messages: DataFrame, index: Index, store: Store, run: Run) -> None:
         index.load(run.name, current.join(stamps, position))
 
 
+def ingest_inferring(candidates: DataFrame, store: Store, run: Run) -> DataFrame:
+    """Load identified messages into indices that learn their field types from what they accept.
+
+    Writes the current documents as JSON text to ``inferred_indices``, the types to
+    ``inferred_mappings``, and the refused rows to the quarantine. Returns one row per message: its
+    ``outcome`` ('stored', 'replaced' or 'refused'), why it was refused, and the ``fixed_types``.
+    """
+    fields, verdicts = learn_mapping(candidates)
+    accepted = verdicts.where("reason IS NULL").select("index_name", "doc_id", "topic", "payload", *MESSAGE_ORDER)
+    current = batch_by_offset(latest_per_id(accepted, key=("index_name", "doc_id")), run.batch_size)
+    documents = normalize(parse(with_batch_metadata(current, run.name, run.processed_time))).selectExpr(
+        "index_name", "doc_id", "document",
+        "topic AS source_topic",
+        "concat(index_name, '-', batch_id) AS batch_id",
+        "processed_time", *MESSAGE_ORDER,
+    )
+    indices, layer = store.table("inferred_indices", documents.schema), f"inferred-{run.name}"
+    writes = {
+        indices: documents,
+        store.table("inferred_mappings", fields.schema): fields,
+        store.quarantine: verdicts.where("reason IS NOT NULL"),
+    }
+    map_concurrently(store.spark, lambda table: table.write(layer, writes[table]), writes)
+
+    message = ("index_name", "partition_id", "msg_offset", "msg_ts")
+    facts = [
+        verdicts.select(*message, "doc_id", "reason", "detail"),
+        indices.read(layer).selectExpr(*message, "true AS is_current"),
+        fields.selectExpr(*message, "struct(field_path, field_type) AS fixed"),
+    ]
+    return aggregate(
+        union_all(facts),
+        *message,
+        doc_id="max(doc_id)",
+        outcome="CASE WHEN count(reason) > 0 THEN 'refused' WHEN bool_or(is_current) THEN 'stored' ELSE 'replaced' END",
+        reason="max(reason)",
+        detail="max(detail)",
+        fixed_types="sort_array(collect_list(fixed))",
+    )
+
+
 def catch_up(
     messages: DataFrame,
     index: Index,

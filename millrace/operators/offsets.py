@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import aggregate, derive, union_all
 from millrace.operators.joins import LookupTable
-from millrace.operators.running import Total, with_preceding
+from millrace.operators.running import Total, offset_block, place_in_block, with_preceding
 
 
 def summarize_deliveries(messages: DataFrame) -> DataFrame:
@@ -82,28 +82,39 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every group and partition, the messages and bytes still unread and the oldest one's time.
 
     The groups' positions cut a partition into stretches that each group has read wholly or not at
-    all. Messages are summed per stretch once, instead of being repeated for every group.
+    all. Messages are summed per stretch once, and a group's lag is the total from its position on.
     """
     positions = committed_positions(commits)
-    cuts = LookupTable(aggregate(positions, "partition_id", cuts="collect_set(next_offset)"), "partition_id")
-    sized = messages.selectExpr("partition_id", "msg_offset", "msg_ts", "coalesce(length(payload), 0) AS bytes")
-    stretches = aggregate(
-        derive(cuts.attach(sized.distinct()), start="array_max(filter(cuts, cut -> cut <= msg_offset))"),
+    group_names = commits.agg(F.collect_set("group_name")).scalar()
+    readers = messages.select("partition_id").distinct().withColumn("group_name", F.explode(group_names))
+    readers = derive(readers.join(positions, ["group_name", "partition_id"], "left"), start="next_offset")
+
+    from_here_on = "OVER (PARTITION BY partition_id ORDER BY start DESC NULLS LAST)"
+    lag = union_all([_stretches(messages, positions), readers]).selectExpr(
+        "group_name",
+        "partition_id",
+        "next_offset",
+        f"coalesce(sum(messages) {from_here_on}, 0) AS unread_messages",
+        f"coalesce(sum(bytes) {from_here_on}, 0) AS unread_bytes",
+        f"min(oldest) {from_here_on} AS oldest_unread_ts",
+    )
+    return lag.where("group_name IS NOT NULL")
+
+
+def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Totals per block of offsets, split further wherever a position falls inside the block."""
+    block = ["partition_id", "block"]
+    cuts = aggregate(derive(positions, block=offset_block("next_offset")), *block, cuts="collect_set(next_offset)")
+    sized = messages.selectExpr("partition_id", "msg_offset", "msg_ts", "length(payload) AS bytes").distinct()
+    placed = LookupTable(cuts, *block).attach(derive(sized, block=offset_block()))
+    start = f"coalesce(array_max(filter(cuts, cut -> cut <= msg_offset)), msg_offset - {place_in_block()})"
+    return aggregate(
+        derive(placed, start=start),
         "partition_id", "start",
         messages="count(*)",
         bytes="sum(bytes)",
         oldest="min(msg_ts)",
     )
-    group_names = commits.agg(F.collect_set("group_name")).scalar()
-    per_group = stretches.withColumn("group_name", F.explode(group_names))
-    is_unread = "next_offset IS NULL OR start >= next_offset"
-    return aggregate(
-        per_group.join(positions, ["group_name", "partition_id"], "left"),
-        "group_name", "partition_id", "next_offset",
-        unread_messages=f"sum(if({is_unread}, messages, 0))",
-        unread_bytes=f"sum(if({is_unread}, bytes, 0))",
-        oldest_unread_ts=f"min(if({is_unread}, oldest, NULL))",
-    )
 
 
 def with_commit_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def count_outcomes(verdicts: DataFrame, *by: str, **extra: str) -> DataFrame:
     return aggregate(verdicts, *by, **_COUNTERS, **extra)
 
 
+def summarize_rejects(verdicts: DataFrame, *by: str) -> DataFrame:
+    """Per ``by``, reason and detail: the distinct messages rejected, and when the first and last were sent."""
+    cause = (*by, "status", "reason", "detail")
+    rejects = verdicts.where("reason IS NOT NULL").select(*cause, "partition_id", "msg_offset", "msg_ts").distinct()
+    return aggregate(rejects, *cause, messages="count(*)", first_seen="min(msg_ts)", last_seen="max(msg_ts)")
+
+
 def find_unknown_fields(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """The objects with keys outside the allow-list, which ``unknown_keys`` lists in document order."""
     return derive(json_objects(messages), unknown_keys=_unknown_keys(spec)).where("size(unknown_keys) > 0")

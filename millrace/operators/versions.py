@@ -58,6 +58,18 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return restored.where("_then IS NOT NULL").select("doc_id", "_then.*", "later_versions")
 
 
+def overtaken(versions: DataFrame) -> DataFrame:
+    """The ids and partitions where the version at the highest offset is older than one before it."""
+    last = aggregate(
+        versions,
+        "doc_id", "partition_id",
+        late_offset="max(msg_offset)",
+        late_ts="max_by(msg_ts, msg_offset)",
+        newest_ts="max(msg_ts)",
+    )
+    return last.where("late_ts < newest_ts")
+
+
 def history(versions: DataFrame) -> DataFrame:
     """Add ``version`` (from 1), ``valid_from``, ``valid_to`` and ``change`` to each distinct version.
 

@@ -12,8 +12,8 @@ from millrace.functions.quoting import literal
 from millrace.operators import integrity, offsets, profiling
 from millrace.operators.frames import aggregate, derive
 from millrace.operators.integrity import Link
-from millrace.operators.validation import keep_storable, validate
-from millrace.operators.versions import current_documents
+from millrace.operators.validation import classify, keep_storable, summarize_rejects, validate
+from millrace.operators.versions import MESSAGE_ORDER, current_documents, overtaken, storable_versions
 from millrace.plans.inputs import across_indices, documents_of, messages_of, topic_of
 from millrace.sources.tables import read_table
 
@@ -56,6 +56,18 @@ def reject_runs(spark: SparkSession, data_dir: str, min_length: int = 5) -> Data
     return offsets.invalid_runs(validate(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), min_length)
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages do not reach their index, counted per topic and cause, to show which producer fault to fix first."""
+    columns = (*MESSAGE_ORDER, "status", "reason", "detail")
+    verdicts = across_indices(spark, lambda spec: classify(messages_of(spark, data_dir, spec), spec).select(*columns))
+    return summarize_rejects(verdicts, "index_name")
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries that a consumer writing in offset order would leave stale, because an older version came last."""
+    return overtaken(storable_versions(messages_of(spark, data_dir, COUNTRIES), COUNTRIES, columns=()))
+
+
 def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that the stored index lacks, holds in a stale version, or holds without a message behind them."""
     stored = read_table(spark, data_dir, "country_index")

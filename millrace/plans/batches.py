@@ -14,8 +14,9 @@ from millrace.operators.validation import keep_valid
 from millrace.plans.inputs import messages_of, topic_of
 from millrace.sinks.store import Store
 from millrace.sources.replay import replay
-from millrace.streaming.batching import flush_by_count_or_timeout, full_batches, start_count_batching, stop_when_flushed
+from millrace.streaming.batching import full_batches, start_count_batching
 from millrace.streaming.runner import read_appended, start_appending
+from millrace.streaming.timed_batching import flush_by_count_or_timeout, stop_when_flushed
 
 
 def batch_by_count(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:

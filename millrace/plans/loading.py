@@ -10,16 +10,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from millrace.catalog import COUNTRIES, INDICES, LIST_FIELDS
 from millrace.concurrency import map_concurrently
-from millrace.functions import tokens
 from millrace.functions.quoting import literal
-from millrace.ingestion import Run, backfill, catch_up, ingest
+from millrace.ingestion import Run, backfill, catch_up, ingest, ingest_inferring
 from millrace.mapping import IndexSpec, MappingError
-from millrace.operators.batching import batch_by_offset, with_batch_metadata
 from millrace.operators.frames import aggregate, derive, union_all
-from millrace.operators.inference import learn_mapping
 from millrace.operators.offsets import committed_positions
 from millrace.operators.validation import identify
-from millrace.operators.versions import MESSAGE_ORDER, latest_per_id
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, METADATA_COLUMNS, across_indices, messages_of, topic_of
 from millrace.sinks.store import Store
 from millrace.sources.tables import read_table
@@ -127,32 +123,8 @@ def ingest_with_inferred_mapping(
 
     Any JSON object with a usable id is a candidate. In message order, an accepted one fixes the
     types of its new fields, and one with a value that misfits a fixed type is refused and fixes
-    nothing. Writes ``inferred_mappings``, ``inferred_indices`` and the quarantine.
-
-    Returns one row per message that left a trace in those tables: each ``stored`` current
-    document, and each ``refused`` message with its reason and conflicting paths.
+    nothing. Returns what became of each message, and the types that it fixed.
     """
-    store, run = Store.at(spark, output_dir), Run.at(processed_time)
     columns = (*MESSAGE_COLUMNS, "doc_id", "status", "reason", "detail")
     candidates = across_indices(spark, lambda spec: identify(messages_of(spark, data_dir, spec), spec).select(*columns))
-    fields, verdicts = learn_mapping(candidates)
-
-    accepted = verdicts.where("reason IS NULL").select("index_name", "doc_id", "payload", "topic", *MESSAGE_ORDER)
-    current = latest_per_id(accepted, key=("index_name", "doc_id"))
-    documents = with_batch_metadata(batch_by_offset(current), run.name, processed_time).selectExpr(
-        *("index_name", "doc_id", f"{tokens.decode('payload')} AS message_text", "topic AS source_topic"),
-        "concat(index_name, '-', batch_id) AS batch_id", "processed_time", *MESSAGE_ORDER,
-    )
-    indices = store.table("inferred_indices", documents.schema)
-    writes = [
-        (indices, documents),
-        (store.table("inferred_mappings", fields.schema), fields),
-        (store.quarantine, verdicts.where("reason IS NOT NULL")),
-    ]
-    layer = f"inferred-{run.name}"
-    map_concurrently(spark, lambda write: write[0].write(layer, write[1]), writes)
-
-    message = ("index_name", "partition_id", "msg_offset", "msg_ts", "doc_id")
-    stored = indices.read(layer).selectExpr(*message, "'stored' AS outcome")
-    refused = store.quarantine.read(layer).selectExpr(*message, "'refused' AS outcome", "reason", "detail").distinct()
-    return union_all([stored, refused])
+    return ingest_inferring(candidates, Store.at(spark, output_dir), Run.at(processed_time))

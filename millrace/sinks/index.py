@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
+from millrace.functions.quoting import identifier
 from millrace.mapping import IndexSpec
 from millrace.operators.frames import derive, union_all
 from millrace.operators.versions import MESSAGE_ORDER, latest_per_id
@@ -69,7 +70,9 @@ class Index:
         return compacted
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return derive(rows.to(self.table.schema), dropped_versions="coalesce(dropped_versions, 0)")
+        lacking = (f"NULL AS {identifier(name)}" for name in self.table.schema.names if name not in rows.columns)
+        stored = rows.selectExpr("*", *lacking).to(self.table.schema)
+        return derive(stored, dropped_versions="coalesce(dropped_versions, 0)")
 
 
 def index_rows(storable: DataFrame) -> DataFrame:

@@ -1,18 +1,13 @@
-"""Batching a live stream, with buffers that last from one micro-batch to the next."""
+"""Batching a live stream by count, with unfinished batches that last from one micro-batch to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.concurrency import alongside
 from millrace.mapping import IndexSpec
-from millrace.operators.batching import BATCH_SIZE, FLUSH_TIMEOUT_MS, number_batches
+from millrace.operators.batching import BATCH_SIZE, number_batches
 from millrace.operators.frames import aggregate, derive, spread, union_all
 from millrace.operators.joins import LookupTable
 from millrace.operators.validation import keep_valid
@@ -21,20 +16,9 @@ from millrace.sinks.layers import LayeredTable
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
 from millrace.storage import checkpoint
-from millrace.streaming.redeliveries import SeenOffsets, by_offset_block
 from millrace.streaming.runner import start_micro_batches
 
 _BATCH_SCHEMA = "partition_id bigint, batch_no bigint, items array<struct<msg_offset: bigint, doc_id: string>>"
-_FLUSH_COLUMNS = {
-    "partition_id": "bigint",
-    "offsets": "array<bigint>",
-    "doc_ids": "array<string>",
-    "flushed_by": "string",
-    "flushed_at": "bigint",
-    "longest_wait_ms": "bigint",
-}
-_BUFFER_STATE = """seen binary, timers array<bigint>,
-    offsets array<bigint>, doc_ids array<string>, arrivals array<bigint>"""
 
 
 def full_batches(store: Store) -> LayeredTable:
@@ -78,72 +62,3 @@ def _continue_batches(messages: DataFrame, last_batches: DataFrame, size: int) -
         items="sort_array(collect_list(struct(msg_offset, doc_id)))",
         has_grown=f"bool_or({is_fresh})",
     )
-
-
-def flush_by_count_or_timeout(
-    messages: DataFrame, size: int = BATCH_SIZE, timeout_ms: int = FLUSH_TIMEOUT_MS
-) -> DataFrame:
-    """A stream of batches, flushed at ``size`` messages ('count') or by the wall clock ('timer').
-
-    Every arrival sets a timer that is never cancelled, and any timer flushes a non-empty buffer.
-    Timers fire with the first micro-batch after they are due. Each block of offsets has its own
-    buffer, so a busy partition is shared between tasks at the price of one short batch per block.
-    Repeated deliveries are dropped.
-    """
-
-    def flush(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        packed, timers, *held = state.getOption or (None, [])
-        seen, buffer, flushed = SeenOffsets(packed), list(zip(*held)), []
-
-        if buffer and timers[0] <= now:
-            flushed, buffer = [(buffer, "timer")], []
-        timers = [deadline for deadline in timers if deadline > now]
-
-        arrived = []
-        for new in map(seen.admit, () if state.hasTimedOut else chunks):
-            arrived += [(offset, doc_id, now) for offset, doc_id in zip(new["msg_offset"].tolist(), new["doc_id"])]
-        if arrived:
-            timers.append(now + timeout_ms)
-            buffer += sorted(arrived)
-            full = len(buffer) - len(buffer) % size
-            flushed += [(buffer[start : start + size], "count") for start in range(0, full, size)]
-            buffer = buffer[full:]
-
-        state.update((seen.pack(), timers, *_transpose(buffer)))
-        if buffer:
-            state.setTimeoutDuration(timers[0] - now)
-        if flushed:
-            rows = [(key[0], *_transpose(batch)[:2], cause, now, now - batch[0][2]) for batch, cause in flushed]
-            yield pd.DataFrame(rows, columns=list(_FLUSH_COLUMNS))
-
-    batches = by_offset_block(messages.select("partition_id", "msg_offset", "doc_id")).applyInPandasWithState(
-        flush,
-        ", ".join(f"{name} {kind}" for name, kind in _FLUSH_COLUMNS.items()),
-        _BUFFER_STATE,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    return derive(batches, flushed_at="timestamp_millis(flushed_at)")
-
-
-def _transpose(buffer: list[tuple[int, str, int]]) -> tuple[list, ...]:
-    """A buffer's offsets, ids and arrival times."""
-    return tuple(map(list, zip(*buffer))) if buffer else ([], [], [])
-
-
-def stop_when_flushed(query: StreamingQuery, timeout_ms: int = FLUSH_TIMEOUT_MS) -> None:
-    """Wait until input has ceased and the last timer has fired, then stop. A query with timers never ends by itself."""
-    last_arrival_ms = None
-    try:
-        while not query.awaitTermination(0.1):
-            for progress in query.recentProgress:
-                started_ms = datetime.fromisoformat(progress.timestamp).timestamp() * 1000
-                if progress.numInputRows or last_arrival_ms is None:
-                    # A micro-batch reads the clock at some point before it starts on its rows.
-                    preparation_ms = progress.durationMs["triggerExecution"] - progress.durationMs.get("addBatch", 0)
-                    last_arrival_ms = max(last_arrival_ms or 0, started_ms + preparation_ms)
-                elif started_ms > last_arrival_ms + timeout_ms:
-                    return
-    finally:
-        query.stop()

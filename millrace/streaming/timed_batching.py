@@ -1,0 +1,106 @@
+"""Batching a live stream by count or by the wall clock, so that quiet partitions still deliver."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from millrace.operators.batching import BATCH_SIZE, FLUSH_TIMEOUT_MS
+from millrace.operators.frames import derive
+from millrace.streaming.redeliveries import SeenOffsets, by_offset_block
+
+_FLUSH_SCHEMA = """partition_id bigint, offsets array<bigint>, doc_ids array<string>,
+    flushed_by string, flushed_at bigint, longest_wait_ms bigint"""
+_STATE_SCHEMA = """seen binary, timers array<bigint>,
+    held array<struct<msg_offset: bigint, doc_id: string, arrived_at: bigint>>"""
+
+
+class Flush(NamedTuple):
+    offsets: list[int]
+    doc_ids: list[str]
+    flushed_by: str
+    flushed_at: int
+    longest_wait_ms: int
+
+
+@dataclass
+class Buffer:
+    """The pending timers and the ``held`` (offset, id, arrival) of one group. Times are epoch milliseconds."""
+
+    size: int
+    timeout_ms: int
+    timers: list[int] = field(default_factory=list)
+    held: list[tuple[int, str, int]] = field(default_factory=list)
+
+    def advance(self, now: int, arrivals: Sequence[tuple[int, str]]) -> list[Flush]:
+        """Fire the timers that are due, then take in the (offset, id) pairs that have arrived."""
+        flushes = [self._flush("timer", now)] if self.held and self.timers[0] <= now else []
+        self.timers = [deadline for deadline in self.timers if deadline > now]
+        if arrivals:
+            self.timers.append(now + self.timeout_ms)
+        for offset, doc_id in sorted(arrivals):
+            self.held.append((offset, doc_id, now))
+            if len(self.held) == self.size:
+                flushes.append(self._flush("count", now))
+        return flushes
+
+    def _flush(self, cause: str, now: int) -> Flush:
+        offsets, doc_ids, arrivals = map(list, zip(*self.held))
+        self.held = []
+        return Flush(offsets, doc_ids, cause, now, now - arrivals[0])
+
+
+def flush_by_count_or_timeout(
+    messages: DataFrame, size: int = BATCH_SIZE, timeout_ms: int = FLUSH_TIMEOUT_MS
+) -> DataFrame:
+    """A stream of batches, flushed at ``size`` messages ('count') or by the wall clock ('timer').
+
+    Every arrival sets a timer that is never cancelled, and any timer flushes a non-empty buffer.
+    Timers fire with the first micro-batch after they are due. Each block of offsets has its own
+    buffer, so a busy partition is shared between tasks at the price of one short batch per block.
+    Repeated deliveries are dropped.
+    """
+
+    def flush(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        packed, *pending = state.getOption or (None,)
+        seen, buffer = SeenOffsets(packed), Buffer(size, timeout_ms, *pending)
+        arrivals = []
+        for new in map(seen.admit, () if state.hasTimedOut else chunks):
+            arrivals += zip(new["msg_offset"].tolist(), new["doc_id"])
+
+        now = state.getCurrentProcessingTimeMs()
+        flushes = buffer.advance(now, arrivals)
+        state.update((seen.pack(), buffer.timers, buffer.held))
+        if buffer.held:
+            state.setTimeoutDuration(buffer.timers[0] - now)
+        if flushes:
+            yield pd.DataFrame(flushes).assign(partition_id=key[0])
+
+    batches = by_offset_block(messages.select("partition_id", "msg_offset", "doc_id")).applyInPandasWithState(
+        flush, _FLUSH_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    return derive(batches, flushed_at="timestamp_millis(flushed_at)")
+
+
+def stop_when_flushed(query: StreamingQuery, timeout_ms: int = FLUSH_TIMEOUT_MS) -> None:
+    """Wait until input has ceased and the last timer has fired, then stop. A query with timers never ends by itself."""
+    last_arrival_ms = None
+    try:
+        while not query.awaitTermination(0.1):
+            for progress in query.recentProgress:
+                started_ms = datetime.fromisoformat(progress.timestamp).timestamp() * 1000
+                if progress.numInputRows or last_arrival_ms is None:
+                    # A micro-batch reads the clock at some point before it starts on its rows.
+                    preparation_ms = progress.durationMs["triggerExecution"] - progress.durationMs.get("addBatch", 0)
+                    last_arrival_ms = max(last_arrival_ms or 0, started_ms + preparation_ms)
+                elif started_ms > last_arrival_ms + timeout_ms:
+                    return
+    finally:
+        query.stop()

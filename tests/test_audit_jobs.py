@@ -21,6 +21,25 @@ def test_reject_runs(spark, tables):
     assert_rows(audits.reject_runs(spark, tables.dir), expected)
 
 
+def test_reject_summary(spark, tables):
+    expected = []
+    for spec in INDICES:
+        rejects = (m for m in tables.messages(spec) if m.reason)
+        for cause, same in model.group(rejects, lambda m: (m.status, m.reason, m.detail)).items():
+            expected.append((spec.name, *cause, len(same), min(m.msg_ts for m in same), max(m.msg_ts for m in same)))
+    assert_rows(audits.reject_summary(spark, tables.dir), expected)
+
+
+def test_stale_overwrites(spark, tables):
+    storable = (m for m in tables.messages(COUNTRIES) if m.is_storable)
+    expected = [
+        (*key, arrivals[-1].msg_offset, arrivals[-1].msg_ts, newest)
+        for key, arrivals in model.group(storable, lambda m: (m.doc_id, m.partition_id)).items()
+        if (newest := max(m.msg_ts for m in arrivals)) > arrivals[-1].msg_ts
+    ]
+    assert_rows(audits.stale_overwrites(spark, tables.dir), expected)
+
+
 def test_reconcile_index(spark, tables):
     stored = {row["doc_id"]: row for row in tables.table("country_index")}
     current = tables.current(COUNTRIES)

@@ -84,37 +84,40 @@ def fits(value, kind):
         return False
 
 
-def learn_one_by_one(messages):
-    """Returns the field types, the stored documents and the refusals of a server that sees messages in order."""
-    types, stored, refused = {}, {}, []
+def learn_one_by_one(messages, id_field):
+    """(message, reason, detail, types it fixed) as decided by a server that sees the messages in order."""
+    types = {}
     for m in sorted(messages, key=lambda m: m.order):
-        if m.doc_id is None:
-            refused.append((m, "required_field" if m.is_object else m.reason, []))
+        if not m.is_object:
+            yield m, m.reason, None, {}
+        elif m.doc_id is None:
+            yield m, "required_field", id_field, {}
         elif not 1 <= len(m.doc_id.encode()) <= 512:
-            refused.append((m, "id_too_long" if m.doc_id else "empty_id", []))
+            yield m, "id_too_long" if m.doc_id else "empty_id", None, {}
         else:
-            tentative = dict(types)
-            values = model.flatten(m.value)
-            conflicts = {
-                p for p, value in values if not fits(value, tentative.setdefault(p, model.inferred_type(value)))
-            }
+            new, conflicts = {}, set()
+            for path, value in model.flatten(m.value):
+                if not fits(value, types.get(path) or new.setdefault(path, model.inferred_type(value))):
+                    conflicts.add(path)
             if conflicts:
-                refused.append((m, "mapping_error", sorted(conflicts)))
+                yield m, "mapping_error", ", ".join(sorted(conflicts)), {}
             else:
-                types, stored[m.doc_id] = tentative, m
-    return types, stored, refused
+                types |= new
+                yield m, None, None, new
 
 
 def test_ingest_with_inferred_mapping_equals_a_sequential_load(spark, tables, store):
-    outcomes, mappings = [], []
+    expected, documents = [], {}
     for spec in INDICES:
-        types, stored, refused = learn_one_by_one(tables.messages(spec))
-        mappings += [(spec.name, *entry) for entry in types.items()]
-        outcomes += [(spec.name, *m.position, m.msg_ts, m.doc_id, "stored", None, None) for m in stored.values()]
-        for m, reason, paths in refused:
-            detail = {"required_field": spec.id_field, "mapping_error": ", ".join(paths)}.get(reason)
-            outcomes.append((spec.name, *m.position, m.msg_ts, m.doc_id, "refused", reason, detail))
-
-    assert_rows(loading.ingest_with_inferred_mapping(spark, tables.dir, store.root), outcomes)
-    written = store.table("inferred_mappings", "index_name string, field_path string, field_type string")
-    assert_rows(written.read(), mappings)
+        verdicts = list(learn_one_by_one(tables.messages(spec), spec.id_field))
+        current = {m.doc_id: m for m, reason, *_ in verdicts if not reason}
+        documents |= {(spec.name, doc_id): m.value for doc_id, m in current.items()}
+        for m, reason, detail, fixed in verdicts:
+            outcome = "refused" if reason else "stored" if current[m.doc_id] is m else "replaced"
+            expected.append(
+                (spec.name, *m.position, m.msg_ts, m.doc_id, outcome, reason, detail, sorted(fixed.items()))
+            )
+
+    assert_rows(loading.ingest_with_inferred_mapping(spark, tables.dir, store.root), expected)
+    written = records(store.table("inferred_indices", "index_name string, doc_id string, document string").read())
+    assert {(row["index_name"], row["doc_id"]): model.parse(row["document"]) for row in written} == documents

@@ -1,6 +1,5 @@
 """Streams that are fed in portions, stopped at bad moments and restarted."""
 
-import time
 from pathlib import Path
 
 import pytest
@@ -13,11 +12,12 @@ from millrace.sinks.bulk import RetryPolicy
 from millrace.sinks.endpoints import FolderEndpoint, UnreliableEndpoint
 from millrace.sinks.index import Index
 from millrace.sources.topics import RecordedTopic
-from millrace.streaming.batching import flush_by_count_or_timeout, full_batches, start_count_batching, stop_when_flushed
+from millrace.streaming.batching import full_batches, start_count_batching
 from millrace.streaming.delivery import read_receipts, start_delivery
 from millrace.streaming.ingest import start_ingest
 from millrace.streaming.runner import read_appended, start_appending, start_micro_batches
-from tests.support import assert_rows, country, message, numbered, publish, records
+from millrace.streaming.timed_batching import Buffer, flush_by_count_or_timeout
+from tests.support import assert_rows, country, message, numbered, publish
 
 
 @pytest.fixture
@@ -136,24 +136,26 @@ def test_unfinished_count_batches_wait_through_restarts_and_redeliveries(store,
     assert_rows(emitted, [(0, 0, [0, 1, 2]), (0, 1, [3, 4, 5]), (1, 0, [0, 1, 2])])
 
 
-def test_a_timer_left_from_an_earlier_batch_flushes_a_later_one(spark, store, inbox):
-    timeout_ms = 12_000
+def test_a_timer_left_from_an_earlier_batch_flushes_a_later_one():
+    buffer = Buffer(size=2, timeout_ms=3000)
+    assert buffer.advance(0, [(1, "b"), (0, "a")]) == [([0, 1], ["a", "b"], "count", 0, 0)]
+    assert buffer.advance(2900, [(2, "c")]) == []
+    assert buffer.advance(3000, [(3, "d")]) == [([2], ["c"], "timer", 3000, 100)]
+    assert buffer.advance(5900, []) == [([3], ["d"], "timer", 5900, 2900)]
+    assert buffer.advance(6000, []) == [] == buffer.timers
+
+
+def test_a_timed_buffer_survives_a_restart(spark, store, inbox):
     rows = numbered(country(f"n{number}") for number in range(7))
-    publish(inbox, rows[:4])
-    batches = flush_by_count_or_timeout(keep_valid(RecordedTopic(str(inbox)).stream(spark), COUNTRIES), 3, timeout_ms)
-
-    first_run = start_appending(batches, store, "batches", "1 hour")
-    while first_run.isActive and not first_run.lastProgress:
-        time.sleep(0.1)
-    first_run.stop()
-    publish(inbox, rows[3:])
-    stop_when_flushed(start_appending(batches, store, "batches", "1 second"), timeout_ms)
-
-    flushed = sorted(records(read_appended(batches, store, "batches")), key=lambda row: row["offsets"])
-    assert [(row["offsets"], row["flushed_by"]) for row in flushed] == [
-        ([0, 1, 2], "count"), ([3, 4, 5], "count"), ([6], "timer")
-    ]
-    assert (flushed[2]["flushed_at"] - flushed[0]["flushed_at"]).total_seconds() * 1000 >= timeout_ms
+    for portion in (rows[:4], rows[3:5], rows[2:]):
+        publish(inbox, portion)
+        valid = keep_valid(RecordedTopic(str(inbox)).stream(spark), COUNTRIES)
+        batches = flush_by_count_or_timeout(valid, size=3, timeout_ms=3_600_000)
+        query = start_appending(batches, store, "batches", interval="1000 days")
+        while not query.lastProgress:
+            query.awaitTermination(0.1)
+        query.stop()
+    assert_rows(read_appended(batches, store, "batches").select("offsets"), [([0, 1, 2],), ([3, 4, 5],)])
 
 
 def test_a_failed_delivery_stops_the_job_and_a_restart_sends_again(store, inbox, tmp_path):
