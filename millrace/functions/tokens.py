@@ -12,7 +12,9 @@ Keys are left alone, and broken JSON stays broken.
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Sequence
 
 from millrace.functions.quoting import literal
 
@@ -25,6 +27,8 @@ _SPACE = r"[ \t\r\n]*"
 _NEXT_VALUE = rf'\G((?:[^"\d-]+|"{_STRING_BODY}"\s*:)*+)(?:"({_STRING_BODY})"|({NUMBER})(?!\s*:))'
 _NEXT_TOKEN = rf'\G((?:[^"]+|"{_STRING_BODY}":)*+)(?:(")\|({_STRING_BODY}")|"({NUMBER})\|")'
 
+SEPARATOR = "\x1f"
+
 _SCALAR_ROOTS = {
     "string": r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
     "number": rf"{NUMBER}(?!\d)",
@@ -66,6 +70,18 @@ def members(marked: str) -> str:
     return f"transform(array({read(marked, 'map<string, string>')}), sent -> {distinct})[0]"
 
 
+def plain_values(text: str, keys: Sequence[str]) -> str:
+    """Cut the tokens out of an object with just ``keys``, in order, each holding a number or a string without escapes.
+
+    Gives them joined by ``SEPARATOR``, which none can contain. Any other text comes back unchanged.
+    """
+    value = rf'(?:"([^"\\\x00-\x1f]*)"|({NUMBER}))'
+    pairs = (_SPACE.join(["", re.escape(json.dumps(key, ensure_ascii=False)), ":", value, ""]) for key in keys)
+    whole_text = rf"(?s)^\{{{','.join(pairs)}\}}.*"
+    listed = SEPARATOR.join(f"${2 * number}|${2 * number - 1}" for number in range(1, len(keys) + 1))
+    return f"regexp_replace({text}, {literal(whole_text)}, {literal(listed)})"
+
+
 def elements(token: str) -> str:
     """The tokens of a list's non-null elements, where a lone value is a list of one."""
     return f"array_compact(if(startswith({token}, '['), {read(token, 'array<string>')}, array({token})))"

@@ -15,7 +15,7 @@ from millrace.functions.quoting import literal
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE, batch_by_count, batch_by_offset, with_batch_metadata
 from millrace.operators.documents import normalize
-from millrace.operators.frames import aggregate, derive, spread, union_all
+from millrace.operators.frames import aggregate, cached, derive, spread, union_all
 from millrace.operators.inference import learn_mapping
 from millrace.operators.offsets import unread
 from millrace.operators.parsing import parse
@@ -61,9 +61,8 @@ def now_ms() -> int:
 def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kept: str) -> Iterator[DataFrame]:
     """Check ``messages`` once, quarantine and count them, and lend the verdicts to the block.
 
-    The verdicts are cached with their lineage, so a lost executor only means parsing its share
-    again. To keep the cache small, rejected rows hold only the raw message and storable rows only
-    the typed ``doc``. ``kept`` gives further columns to hold, as SQL expressions.
+    The verdicts are cached meanwhile. To keep that small, rejected rows hold only the raw message
+    and storable rows only the typed ``doc``. ``kept`` gives further columns to hold, as SQL expressions.
     """
     columns = {
         "index_name": literal(spec.name),
@@ -73,14 +72,11 @@ def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kep
         **kept,
     }
     verdicts = classify(spread(messages), spec).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
-    verdicts.persist()
-    try:
+    with cached(verdicts):
         store.quarantine.write(run.label(spec), verdicts.where("reason IS NOT NULL"))
         counts = count_outcomes(verdicts, "index_name", "partition_id", next_offset="try_add(max(msg_offset), 1)")
         with alongside(messages.sparkSession, lambda: store.counters.write(run.label(spec), counts)):
             yield verdicts
-    finally:
-        verdicts.unpersist()
 
 
 def ingest(messages: DataFrame, index: Index, store: Store, run: Run, base: DataFrame | None = None) -> None:

@@ -116,6 +116,10 @@ class IndexSpec:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def is_flat(self) -> bool:
+        return bool(self.fields) and all(field.type in SCALAR_TYPES and not field.repeated for field in self.fields)
+
     @property
     def requirements(self) -> list[tuple[str, str]]:
         """The (key, JSON type) pairs that a message must satisfy, in the order they are checked."""

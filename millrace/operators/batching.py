@@ -119,15 +119,18 @@ def _segments(messages: DataFrame, timeout_ms: int) -> DataFrame:
 def _with_deadlines(ticks: DataFrame, timeout_ms: int) -> DataFrame:
     """Add each tick's ``deadline`` and the number of messages ``ahead`` of it under that deadline.
 
-    The next timer is that of the oldest arrival less than one timeout ago. Ticks that share it
-    lie within one timeout, so a slice needs only the last two timeouts of the slice before.
+    Every tick stands on the time line twice, when it arrives and when its timer fires, so the next
+    timer is a running minimum from the end. That timer was set less than one timeout ago, and ticks
+    that share it lie within one timeout, so a slice needs only the last two timeouts of the one before.
     """
     width = _SLICE_TIMEOUTS * timeout_ms
     own_slice = floor_divide("arrival", width)
     last_slice = floor_divide(f"arrival + {2 * timeout_ms}", width)
     sliced = derive(ticks, slice=f"explode(sequence({own_slice}, {last_slice}))")
+    events = derive(sliced, moment=f"explode(array(arrival, arrival + {timeout_ms}))")
+
     in_slice = "PARTITION BY partition_id, slice"
-    pending = f"{in_slice} ORDER BY arrival RANGE BETWEEN {timeout_ms - 1} PRECEDING AND CURRENT ROW"
-    timed = derive(sliced, deadline=f"min(arrival) OVER ({pending}) + {timeout_ms}")
+    later = f"{in_slice} ORDER BY moment DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    timed = derive(events, deadline=f"min(if(moment > arrival, moment, NULL)) OVER ({later})").where("moment = arrival")
     counted = derive(timed, ahead=f"sum(size) OVER ({in_slice}, deadline ORDER BY arrival, _block) - size")
-    return counted.where(f"slice = {own_slice}").drop("slice", "size")
+    return counted.where(f"slice = {own_slice}").drop("slice", "moment", "size")

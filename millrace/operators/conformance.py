@@ -21,8 +21,6 @@ from millrace.mapping import Field, IndexSpec
 from millrace.operators.frames import derive, derive_once
 from millrace.operators.parsing import member
 
-_PATH_END = "\x1f"
-
 
 def conform(parsed: DataFrame, spec: IndexSpec) -> DataFrame:
     """Add ``doc``, the typed document, ``has_misfits``, and ``mapping_errors``, the sorted paths of those.
@@ -34,7 +32,7 @@ def conform(parsed: DataFrame, spec: IndexSpec) -> DataFrame:
     rows = derive_once(parsed, _shaped=shaped)
     rows = derive_once(rows, doc=_type_members(spec.fields, "_shaped"))
     rows = derive_once(rows, _misfits=_misfits(spec.fields, "_shaped", "doc", prefix=""))
-    paths = f"sort_array(array_distinct(array_remove(split(_misfits, {literal(_PATH_END)}), '')))"
+    paths = f"sort_array(array_distinct(array_remove(split(_misfits, {literal(tokens.SEPARATOR)}), '')))"
     return derive(rows, has_misfits="_misfits != ''", mapping_errors=paths).drop("_shaped", "_misfits")
 
 
@@ -94,7 +92,7 @@ def _misfits(fields: Sequence[Field], shaped: str, typed: str, prefix: str) -> s
             continue
         path, sent, kept = prefix + field.name, _get(shaped, field), _get(typed, field)
         lost = f"array_size({kept}) < array_size({sent})" if field.is_list else f"{kept} IS NULL AND {sent} IS NOT NULL"
-        paths.append(f"if({lost}, {literal(path + _PATH_END)}, NULL)")
+        paths.append(f"if({lost}, {literal(path + tokens.SEPARATOR)}, NULL)")
         if field.fields:
             pairs = f"array_compact({sent}), {kept if field.is_list else f'array({kept})'}"
             paths.append(f"zip_with({pairs}, (s, t) -> {_misfits(field.fields, 's', 't', f'{path}.')})")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several actions. They keep their lineage, so a lost executor's share is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def compute(rows: DataFrame) -> None:
+    """Run a plan for its side effects, such as filling a cache, and discard the rows."""
+    rows.write.format("noop").mode("append").save()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling the columns that one lacks with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

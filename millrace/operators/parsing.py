@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.functions import tokens
-from millrace.functions.quoting import literal
+from millrace.functions.quoting import literal, string_array
+from millrace.mapping import IndexSpec
 from millrace.operators.frames import derive, derive_once
 
 # Why a parsed message that has no ``json`` is not an object.
@@ -17,17 +18,26 @@ def decode(messages: DataFrame) -> DataFrame:
     return derive(messages, message_text=tokens.decode("payload"))
 
 
-def parse(messages: DataFrame) -> DataFrame:
+def parse(messages: DataFrame, spec: IndexSpec | None = None) -> DataFrame:
     """Add ``message_text`` and ``json``, which is null unless the payload starts with a strict JSON object.
 
     ``json`` maps the object's keys, in the order sent, to tokens (see :mod:`millrace.functions.tokens`).
+
+    ``spec`` changes only the cost. If it declares nothing but single values, the objects that list
+    them plainly and in order are taken apart by one pattern, and only the others reach the JSON reader.
     """
-    return derive_once(decode(messages), json=tokens.members(tokens.mark("message_text")))
+    any_object = tokens.members(tokens.mark("message_text"))
+    if spec is None or not spec.is_flat:
+        return derive_once(decode(messages), json=any_object)
+    keys = spec.allowed_keys
+    plain_object = f"map_from_arrays({string_array(keys)}, split(json, {literal(tokens.SEPARATOR)}))"
+    cut = derive_once(decode(messages), json=tokens.plain_values("message_text", keys))
+    return derive_once(cut, json=f"if(json = message_text, {any_object}, {plain_object})")
 
 
-def json_objects(messages: DataFrame) -> DataFrame:
+def json_objects(messages: DataFrame, spec: IndexSpec | None = None) -> DataFrame:
     """The parsed messages whose payload is a JSON object, valid or not."""
-    return parse(messages).where("json IS NOT NULL")
+    return parse(messages, spec).where("json IS NOT NULL")
 
 
 def member(key: str) -> str:

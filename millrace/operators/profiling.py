@@ -40,7 +40,7 @@ def field_profile(messages: DataFrame, spec: IndexSpec) -> DataFrame:
 
     # A message's states travel as one digit per field, so dropping repeats shuffles one short row per message.
     states = f"concat({', '.join(map(state, spec.fields))}) AS states"
-    once = conform(json_objects(messages), spec).selectExpr("partition_id", "msg_offset", states).distinct()
+    once = conform(json_objects(messages, spec), spec).selectExpr("partition_id", "msg_offset", states).distinct()
     no_messages = messages.sparkSession.sql("SELECT 0L AS messages")
     patterns = union_all([aggregate(once, "states", messages="count(*)"), no_messages])
     per_field = patterns.selectExpr("*", f"posexplode({string_array(spec.allowed_keys)}) AS (place, field_name)")
@@ -54,7 +54,7 @@ def field_profile(messages: DataFrame, spec: IndexSpec) -> DataFrame:
 def undeclared_keys(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """One row per message, undeclared ``field_path`` and ``json_type`` there. Only declared objects are entered."""
     found = f"inline(array_distinct({_undeclared(spec.fields, 'json', prefix='')}))"
-    return json_objects(messages).selectExpr("partition_id", "msg_offset", "msg_ts", found)
+    return json_objects(messages, spec).selectExpr("partition_id", "msg_offset", "msg_ts", found)
 
 
 def summarize_drift(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:

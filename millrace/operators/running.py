@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import aggregate, derive, union_all
 from millrace.storage import checkpoint
 
-# A block spans 65,536 offsets, which bounds its messages. A billion offsets make some 15,000 summaries.
-BLOCK_BITS = 16
+# A block spans 16,384 offsets, which bounds its messages. A billion offsets make some 60,000 summaries.
+BLOCK_BITS = 14
 
 
 class Total(NamedTuple):
@@ -41,8 +41,8 @@ def with_preceding(rows: DataFrame, by: Sequence[str], position: str, **totals:
     ``position`` is a whole-number column that few rows of a group share, such as the offset of
     distinct messages. The result keeps each row's ``_block`` and is partitioned by group and block.
 
-    ``rows`` are read twice. If they are costly to compute, pass them straight
-    from ``distinct()``, whose one shuffle then serves both reads of a sum, or from a checkpoint.
+    ``rows`` are read twice. If they are costly to compute, pass them from a checkpoint or, for a
+    sum, straight from ``distinct()``, whose one shuffle then serves both reads.
     """
 
     def before(groups: Sequence[str], order: str) -> dict[str, str]:

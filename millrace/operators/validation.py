@@ -53,21 +53,21 @@ _COUNTERS = {
 
 def validate(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Run the JSON and schema checks, without typing the documents. Adds the verdict and ``doc_id``."""
-    return _with_verdict(parse(messages), spec, _validation_failure(spec), _validation_detail(spec))
+    return _with_verdict(parse(messages, spec), spec, _validation_failure(spec), _validation_detail(spec))
 
 
 def classify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Run every check. Adds the verdict, ``doc_id``, the typed ``doc`` and its ``mapping_errors``."""
     reason = f"coalesce({_validation_failure(spec)}, {_ID_FAILURE}, if(has_misfits, 'mapping_error', NULL))"
     detail = f"if(reason = 'mapping_error', array_join(mapping_errors, ', '), {_validation_detail(spec)})"
-    return _with_verdict(conform(parse(messages), spec), spec, reason, detail)
+    return _with_verdict(conform(parse(messages, spec), spec), spec, reason, detail)
 
 
 def identify(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """Check only for a JSON object with a usable id, as an index without declared fields does."""
     reason = f"if(json IS NULL, {JSON_FAILURE}, if(doc_id IS NULL, 'required_field', {_ID_FAILURE}))"
     detail = f"if(reason = 'required_field', {literal(spec.id_field)}, NULL)"
-    return _with_verdict(parse(messages), spec, reason, detail)
+    return _with_verdict(parse(messages, spec), spec, reason, detail)
 
 
 def keep_valid(messages: DataFrame, spec: IndexSpec) -> DataFrame:
@@ -94,12 +94,12 @@ def summarize_rejects(verdicts: DataFrame, *by: str) -> DataFrame:
 
 def find_unknown_fields(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """The objects with keys outside the allow-list, which ``unknown_keys`` lists in document order."""
-    return derive(json_objects(messages), unknown_keys=_unknown_keys(spec)).where("size(unknown_keys) > 0")
+    return derive(json_objects(messages, spec), unknown_keys=_unknown_keys(spec)).where("size(unknown_keys) > 0")
 
 
 def check_requirements(messages: DataFrame, spec: IndexSpec) -> DataFrame:
     """For each object within the allow-list, add its first ``failed_field`` and the ``found_type`` there."""
-    allowed = json_objects(messages).where(f"size({_unknown_keys(spec)}) = 0")
+    allowed = json_objects(messages, spec).where(f"size({_unknown_keys(spec)}) = 0")
     found = f"""CASE WHEN map_contains_key(json, failed_field) THEN {tokens.json_type("json[failed_field]")}
         WHEN failed_field IS NOT NULL THEN 'missing' END"""
     return derive(derive(allowed, failed_field=_failed_field(spec)), found_type=found)

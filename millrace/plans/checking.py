@@ -26,7 +26,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each country payload is a JSON object, some other JSON value or broken text."""
-    parsed = parsing.with_outcome(parsing.parse(messages_of(spark, data_dir, COUNTRIES)))
+    parsed = parsing.with_outcome(parsing.parse(messages_of(spark, data_dir, COUNTRIES), COUNTRIES))
     return parsed.selectExpr(*_POSITION, "outcome", "root_type", "array_size(map_keys(json)) AS key_count")
 
 
@@ -88,7 +88,7 @@ def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int
 
 def assign_document_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each non-empty country object: its lower-cased name, or its position if it has none."""
-    objects = parsing.json_objects(messages_of(spark, data_dir, COUNTRIES)).where("size(json) > 0")
+    objects = parsing.json_objects(messages_of(spark, data_dir, COUNTRIES), COUNTRIES).where("size(json) > 0")
     return documents.assign_ids(objects, COUNTRIES.id_field).selectExpr(
         *_POSITION,
         "id_value AS name",

@@ -13,7 +13,7 @@ from millrace.functions.quoting import literal
 from millrace.ingestion import Run, ingest, now_ms
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE
-from millrace.operators.frames import derive, union_all
+from millrace.operators.frames import cached, compute, derive, union_all
 from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
@@ -65,11 +65,8 @@ def start_routing(
             ingest(messages.where(f"route = {literal(index.spec.name)}"), index, store, run)
 
         # Cached so that the sources are read once, not once per route.
-        messages.persist()
-        try:
-            messages.write.format("noop").mode("append").save()
+        with cached(messages):
+            compute(messages)
             map_concurrently(messages.sparkSession, load_route, indices)
-        finally:
-            messages.unpersist()
 
     return start_micro_batches(stream, store.checkpoint("routing"), load, interval)

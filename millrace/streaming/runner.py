@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
+from millrace.operators.frames import compute
 from millrace.sinks.layers import KeyedTable
 from millrace.sinks.store import Store
 
@@ -63,7 +64,7 @@ def start_updating(
     def update(changed: DataFrame, layer: str) -> None:
         if not table.update(layer, changed):
             # The rows were written before a crash, but Spark commits its state only by computing them.
-            changed.write.format("noop").mode("append").save()
+            compute(changed)
 
     return start_micro_batches(aggregated, store.checkpoint(name), update, interval, "update"), table
 

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from millrace.functions import tokens
 from millrace.mapping import FIELD_TYPES, Field, IndexSpec
 from millrace.operators.conformance import conform
 from millrace.operators.documents import normalize, stamp, stamp_valid
@@ -31,17 +32,31 @@ def test_any_object_survives_parsing_and_rewriting(spark, objects, escaped, inde
     assert [repr(model.parse(row["document"])) for row in rewritten] == [repr(model.parse(text)) for text in texts]
 
 
-def test_marking_neither_repairs_nor_breaks_damaged_json(spark):
-    """The texts are made up: one object with a few characters changed at random."""
+def damaged(sound_text, number=6000):
+    """Made-up texts: copies of a sound one with a few characters changed at random."""
     chance = random.Random(1)
     texts = []
-    for _ in range(6000):
-        text = list('{"a": [1, -2.5e3, "x\\"y", {"b": null}], "c1": true, "d": "", "e": 0}')
+    for _ in range(number):
+        text = list(sound_text)
         for _ in range(chance.randint(1, 3)):
-            place = chance.randrange(len(text))
-            text[place : place + chance.randrange(3)] = chance.choice(['', *'{}[]":,\\|-+.e01 \t\f'])
+            place = chance.randrange(len(text) + 1)
+            text[place : place + chance.randrange(3)] = chance.choice(["", *'{}[]":,\\|$-+.e01 \t\n\f\x1f'])
         texts.append("".join(text))
+    return texts
+
+
+def test_the_pattern_for_plain_objects_agrees_with_the_json_reader(spark):
+    sent = dict.fromkeys("abcd", 0) | {"e.(f)": "some text", "é $1": -2.5e30}
+    spec = IndexSpec("flat", "a", tuple(map(Field, sent)))
+    messages = topic_frame(spark, numbered([None, *damaged(json.dumps(sent, ensure_ascii=False))]))
 
+    is_cut = f"{tokens.plain_values('message_text', spec.allowed_keys)} != message_text"
+    assert decode(messages).where(is_cut).count() > 100
+    assert records(parse(messages, spec).select("json")) == records(parse(messages).select("json"))
+
+
+def test_marking_neither_repairs_nor_breaks_damaged_json(spark):
+    texts = damaged('{"a": [1, -2.5e3, "x\\"y", {"b": null}], "c1": true, "d": "", "e": 0}')
     outcomes = records(with_outcome(normalize(parse(topic_frame(spark, numbered(texts))))))
     for text, row in zip(texts, outcomes, strict=True):
         assert row["root_type"] == model.json_type(model.parse(text)), text
