@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--mapping-dir", help="folder of <mapping>_mapping.json files (default: the built-in mappings)")
     parser.add_argument("--endpoint", help="send to this http(s) bulk endpoint or folder instead of a Parquet index")
     parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="documents per batch")
+    parser.add_argument("--connections", type=int, help="requests in flight at once (default: one per core)")
     parser.add_argument("--max-attempts", type=int, default=RetryPolicy.max_attempts, help="attempts per request")
     parser.add_argument("--retry-delay-ms", type=int, default=RetryPolicy.delay_ms, help="first wait between attempts")
     parser.add_argument("--interval", default="3 seconds", help="time between micro-batches")
@@ -60,7 +61,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         endpoint = _endpoint(spark, options.endpoint)
         retry = RetryPolicy(options.max_attempts, options.retry_delay_ms)
-        query = start_delivery(topic, spec, endpoint, store, interval, options.batch_size, retry)
+        query = start_delivery(
+            topic, spec, endpoint, store, interval, options.batch_size, retry, connections=options.connections
+        )
     query.awaitTermination()
 
 

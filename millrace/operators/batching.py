@@ -30,21 +30,29 @@ def number_batches(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return numbered.drop("_earlier", "_block")
 
 
-def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Like :func:`number_batches`, and with each batch's ``batch_size`` and ``batch_first_offset``."""
-    batch = "OVER (PARTITION BY partition_id, batch_no)"
+def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:
+    """Like :func:`number_batches`, and with each batch's ``batch_size`` and ``batch_first_offset``.
+
+    ``tasks`` fixes how many tasks the batches end up in. Spark would go by their bytes, which says
+    little about the time it takes to send them.
+    """
     numbered = number_batches(messages, size)
+    if tasks:
+        numbered = numbered.repartition(tasks, "partition_id", "batch_no")
+    batch = "OVER (PARTITION BY partition_id, batch_no)"
     return derive(numbered, batch_size=f"int(count(*) {batch})", batch_first_offset=f"min(msg_offset) {batch}")
 
 
-def batch_within_blocks(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+def batch_within_blocks(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:
     """One row per message, with the ``batch_first_offset`` of batches that start afresh in each block of offsets.
 
     One short batch per block saves the pass and the shuffle that :func:`batch_by_count` needs to
     count across blocks. That suits a stream, whose micro-batches end in short batches anyway.
     """
-    block = "PARTITION BY partition_id, batch_block"
     rows = derive(messages.distinct(), batch_block=offset_block())
+    if tasks:
+        rows = rows.repartition(tasks, "partition_id", "batch_block")
+    block = "PARTITION BY partition_id, batch_block"
     rows = derive(rows, batch_no=f"(row_number() OVER ({block} ORDER BY msg_offset) - 1) DIV {size}")
     return derive(rows, batch_first_offset=f"min(msg_offset) OVER ({block}, batch_no)")
 

@@ -59,6 +59,11 @@ def compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session sizes its shuffles for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling the columns that one lacks with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

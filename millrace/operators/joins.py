@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import derive
+from millrace.operators.frames import derive, shuffle_tasks
 from millrace.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -33,8 +33,7 @@ class LookupTable:
         # The checkpoint pins the row numbers, so a retried task sends each row to the same place.
         rows = checkpoint(derive(rows, _key_hash=key_hash, _salt="xxhash64(monotonically_increasing_id())"))
         hot_hashes = rows.stat.freqItems(["_key_hash"], HOT_SHARE).first()[0]
-        tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        ways = f"if({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {tasks}, 1)"
+        ways = f"if({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {shuffle_tasks(rows)}, 1)"
         dealt = derive(rows, _salt=f"int(pmod(_salt, {ways}))")
         copies = derive(self.rows, _salt=f"explode(sequence(0, {ways} - 1))")
         return dealt.join(copies.hint("merge"), [*self.key, "_salt"], "left").drop("_key_hash", "_salt")

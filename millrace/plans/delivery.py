@@ -14,6 +14,7 @@ from millrace.ingestion import Run
 from millrace.operators import delivery_log
 from millrace.operators.batching import batch_by_count
 from millrace.operators.documents import normalize
+from millrace.operators.frames import shuffle_tasks
 from millrace.operators.latency import LatencyModel, timed_attempts
 from millrace.operators.validation import keep_storable, keep_valid
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
@@ -133,7 +134,8 @@ def bulk_latency_model(
 
 def _requests(countries: DataFrame, processed_time: int) -> DataFrame:
     messages = normalize(countries).select("partition_id", "msg_offset", "topic", "doc_id", "document")
-    return build_requests(Run.at(processed_time).stamp(batch_by_count(messages), COUNTRIES), COUNTRIES.name)
+    batched = batch_by_count(messages, tasks=shuffle_tasks(messages))
+    return build_requests(Run.at(processed_time).stamp(batched, COUNTRIES), COUNTRIES.name)
 
 
 def _recording_endpoint(store: Store) -> FolderEndpoint:

@@ -84,14 +84,18 @@ def build_requests(
     if versioned:
         target |= {"version": "greatest(unix_micros(msg_ts), 0)", "version_type": "'external_gte'"}
     action = f"to_json({named_struct({'index': named_struct(target)})})"
+    lines = f"concat({action}, '\\n', document, '\\n')"
+    item = f"struct({', '.join(['msg_offset', 'doc_id', *carry])})"
     requests = aggregate(
-        derive(stamp_valid(batched), lines=f"concat({action}, '\\n', document, '\\n')"),
+        derive(stamp_valid(batched), entry=f"struct({item} AS item, {lines} AS lines)"),
         "partition_id", colocated_by, "batch_first_offset", "batch_id",
-        items=f"sort_array(collect_list(struct({', '.join(['msg_offset', 'doc_id', *carry])})))",
-        body="array_join(sort_array(collect_list(struct(msg_offset, lines))).lines, '')",
+        entries="sort_array(collect_list(entry))",
     )
     return requests.selectExpr(
-        f"{literal(index_name)} AS index_name", "partition_id", "batch_first_offset", "batch_id", "items", "body"
+        f"{literal(index_name)} AS index_name",
+        "partition_id", "batch_first_offset", "batch_id",
+        "entries.item AS items",
+        "array_join(entries.lines, '') AS body",
     )
 
 

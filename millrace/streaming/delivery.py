@@ -30,20 +30,23 @@ def start_delivery(
     batch_size: int = BATCH_SIZE,
     retry: RetryPolicy = RetryPolicy(),
     versioned: bool = True,
+    connections: int | None = None,
 ) -> StreamingQuery:
     """Send every storable message to ``endpoint`` as an index action, creating the index if absent.
 
     Rejects, counts and receipts go to the store. A batch that uses up its attempts fails the query
-    before its progress is recorded, so a restart sends that micro-batch again. For ``versioned``,
-    see :func:`millrace.sinks.bulk.build_requests`.
+    before its progress is recorded, so a restart sends that micro-batch again. ``connections`` limits
+    the requests in flight, by default to one per core. For ``versioned``, see
+    :func:`millrace.sinks.bulk.build_requests`.
     """
     endpoint.create_index(spec)
+    connections = connections or store.spark.sparkContext.defaultParallelism
 
     def send(messages: DataFrame, name: str) -> None:
         run = Run(name, now_ms(), batch_size)
         with screened(messages, spec, store, run, document=COMPACT_JSON) as verdicts:
             storable = verdicts.where("reason IS NULL").select(*MESSAGE_ORDER, "topic", "doc_id", "doc", "document")
-            batched = run.stamp(batch_within_blocks(storable, batch_size), spec)
+            batched = run.stamp(batch_within_blocks(storable, batch_size, connections), spec)
             requests = build_requests(batched, spec.name, ("topic", "doc"), versioned, colocated_by="batch_block")
             record_receipts(send_requests(requests, endpoint, retry, fail_fast=True), store, spec.name)
 
