@@ -13,12 +13,19 @@ from millrace.mapping import MappingError
 from millrace.operators.batching import BATCH_SIZE
 from millrace.sinks.bulk import RetryPolicy
 from millrace.sinks.endpoints import Endpoint, FolderEndpoint, HttpEndpoint
+from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.topics import KafkaTopic, RecordedTopic
 from millrace.streaming.delivery import start_delivery
 from millrace.streaming.ingest import start_ingest
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Stream a topic of JSON messages into an index.")
     parser.add_argument("topic", help="a topic name with --brokers, otherwise the path of a recorded topic")
@@ -26,10 +33,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="shared folder for the tables and the checkpoint")
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
     parser.add_argument("--mapping-dir", help="folder of <mapping>_mapping.json files (default: the built-in mappings)")
-    parser.add_argument("--endpoint", help="send to this http(s) bulk endpoint or folder instead of a Parquet index")
-    parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="documents per batch")
-    parser.add_argument("--connections", type=int, help="requests in flight at once (default: one per core)")
-    parser.add_argument("--max-attempts", type=int, default=RetryPolicy.max_attempts, help="attempts per request")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--index", help="folder of the index, such as a compacted one (default: inside --output)")
+    target.add_argument("--endpoint", help="send to this http(s) bulk endpoint or folder instead of a Parquet index")
+    parser.add_argument("--batch-size", type=_count, default=BATCH_SIZE, help="documents per batch")
+    parser.add_argument("--connections", type=_count, help="requests in flight at once (default: one per core)")
+    parser.add_argument("--max-attempts", type=_count, default=RetryPolicy.max_attempts, help="attempts per request")
     parser.add_argument("--retry-delay-ms", type=int, default=RetryPolicy.delay_ms, help="first wait between attempts")
     parser.add_argument("--interval", default="3 seconds", help="time between micro-batches")
     parser.add_argument("--until-caught-up", action="store_true", help="end once everything that has arrived is done")
@@ -45,8 +54,6 @@ def _endpoint(spark: SparkSession, address: str) -> Endpoint:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if min(options.batch_size, options.max_attempts) < 1:
-        parser.error("--batch-size and --max-attempts must be at least 1")
     spark = SparkSession.builder.getOrCreate()
     try:
         spec = find_mapping(spark, options.mapping, options.mapping_dir)
@@ -57,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     store = Store.at(spark, options.output)
     interval = None if options.until_caught_up else options.interval
     if options.endpoint is None:
-        query = start_ingest(topic, spec, store, interval, options.batch_size)
+        index = Index(spark, options.index or store.index_path(spec.name), spec)
+        query = start_ingest(topic, index, store, interval, options.batch_size)
     else:
         endpoint = _endpoint(spark, options.endpoint)
         retry = RetryPolicy(options.max_attempts, options.retry_delay_ms)

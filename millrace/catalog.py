@@ -21,6 +21,7 @@ def _sortable_text(name: str) -> Field:
     return Field(name, "text", sub_fields=(Field("keyword"),))
 
 
+# The field names and types of the seven built-in indices.
 _ADDRESS = (Field("street", "text"), *_keywords("city", "state", "postal_code", "country"))
 
 COUNTRIES = IndexSpec(

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from millrace.operators.joins import LookupTable
+from millrace.storage import checkpoint, stage
+
+# A checkpoint hands on Spark's size estimate, which every self-join squares until planning stalls.
+# Writing a table now and then replaces the estimate by the real size.
+_PASSES_PER_TABLE = 8
 
 
 def resolve_chains(links: DataFrame) -> DataFrame:
@@ -26,8 +33,9 @@ def resolve_chains(links: DataFrame) -> DataFrame:
         "0L AS depth",
     )
     open_before = None
-    while True:
-        known = LookupTable(chains.selectExpr("doc_id AS next_id", "struct(*) AS beyond"), "next_id")
+    for number in itertools.count(1):
+        keep = checkpoint if number % _PASSES_PER_TABLE else stage
+        known = LookupTable(chains.selectExpr("doc_id AS next_id", "struct(*) AS beyond"), "next_id", keep=keep)
         chains = known.rows.select("beyond.*")
         still_open = chains.where("chain_end IS NULL")
         open_now = still_open.count()

@@ -69,10 +69,10 @@ def learn_mapping(candidates: DataFrame) -> LearntMapping:
     paths. A refused message fixes nothing.
 
     That reads as sequential, but is the fixed point of two parallel steps: take each path's type
-    from the earliest shape not refused, then refuse the shapes that misfit a type fixed before
-    them. A verdict depends only on earlier ones, so they settle from the front and the loop ends
-    with exactly the sequential result. It takes one pass per link in the longest chain of
-    refusals that change a type, which is seldom more than two.
+    from the earliest message not refused, then refuse those that misfit a type fixed before them.
+    A verdict depends only on earlier ones, so they settle from the front and the loop ends with
+    exactly the sequential result. It takes one pass per link in the longest chain of refusals that
+    change a type. Only each shape's earliest message takes part, since the others share its fate.
     """
     shaped = stage(_with_shape(candidates, with_fits=True))
     own_type = f"first(type) OVER (PARTITION BY {', '.join(_SHAPE)}, field_path ORDER BY place)"
@@ -80,20 +80,34 @@ def learn_mapping(candidates: DataFrame) -> LearntMapping:
 
     fields = _first_types(entries)
     while True:
-        judged = fields.attach(entries).where("NOT array_contains(fits, if(fixed_by < origin, field_type, own_type))")
-        refused = aggregate(judged, *_SHAPE, mapping_errors="sort_array(collect_set(field_path))")
+        typed = fields.attach(entries)
+        refused = typed.where(_misfits("origin")).select(*_SHAPE)
         previous, fields = fields, _first_types(entries.join(refused, list(_SHAPE), "left_anti"))
         if _same_rows(previous.rows, fields.rows):
-            break
+            return LearntMapping(fields.rows.select(*_FIELD, "field_type", "fixed_by.*"), _verdicts(shaped, typed))
 
-    is_refused = "reason IS NULL AND mapping_errors IS NOT NULL"
-    verdicts = derive(
-        LookupTable(refused, *_SHAPE).attach(shaped.drop("shape")).drop("shape_id"),
+
+def _misfits(sent_at: str, entry: str = "") -> str:
+    """Whether a shape's entry misfits the type that its path has when a message is sent."""
+    return f"NOT array_contains({entry}fits, if({entry}fixed_by < {sent_at}, {entry}field_type, {entry}own_type))"
+
+
+def _verdicts(shaped: DataFrame, typed: DataFrame) -> DataFrame:
+    """Test every message against those entries of its shape that misfit at any time."""
+    suspects = aggregate(
+        typed.where("NOT array_contains(fits, own_type) OR NOT array_contains(fits, field_type)"),
+        *_SHAPE,
+        suspects="collect_list(struct(field_path, fits, own_type, field_type, fixed_by))",
+    )
+    paths = f"sort_array(array_distinct(filter(suspects, s -> {_misfits(RECENCY, 's.')}).field_path))"
+    tested = derive(LookupTable(suspects, *_SHAPE).attach(shaped.drop("shape")), mapping_errors=paths)
+    is_refused = "reason IS NULL AND size(mapping_errors) > 0"
+    return derive(
+        tested.drop("shape_id", "suspects"),
         status=f"if({is_refused}, 'unstorable', status)",
         detail=f"if({is_refused}, array_join(mapping_errors, ', '), detail)",
         reason=f"if({is_refused}, 'mapping_error', reason)",
     )
-    return LearntMapping(fields.rows.select(*_FIELD, "field_type", "fixed_by.*"), verdicts)
 
 
 def _first_types(entries: DataFrame) -> LookupTable:
@@ -107,10 +121,23 @@ def _same_rows(left: DataFrame, right: DataFrame) -> bool:
 
 
 def _with_shape(messages: DataFrame, with_fits: bool) -> DataFrame:
-    entry = {"field_path": "v.path", "type": _own_type("v.token")} | ({"fits": _fits("v.token")} if with_fits else {})
+    """Add ``shape`` as JSON text and its ``shape_id``.
+
+    A message with a value that misfits its own first value at that path is refused only until
+    another fixes a wider type there. Its fate depends on its time, so it gets a shape id to itself.
+    """
+    entry = {"field_path": "v.path", "type": _own_type("v.token")}
+    suffix = "''"
+    if with_fits:
+        entry["fits"] = _fits("v.token")
+        first_type = "element_at(shape, int(array_position(shape.field_path, e.field_path))).type"
+        has_repeated_path = "size(array_distinct(shape.field_path)) < size(shape)"
+        conflicts_with_itself = f"{has_repeated_path} AND exists(shape, e -> NOT array_contains(e.fits, {first_type}))"
+        suffix = f"if({conflicts_with_itself}, concat_ws(':', '', partition_id, msg_offset), '')"
+
     flattened = messages.withColumn("shape", flatten_object(tokens.decode("payload")))
-    shaped = derive(flattened, shape=f"to_json(array_distinct(transform(shape, v -> {named_struct(entry)})))")
-    return derive(shaped, shape_id="sha2(shape, 256)")
+    listed = derive(flattened, shape=f"array_distinct(transform(shape, v -> {named_struct(entry)}))")
+    return derive(derive(listed, shape_id=suffix, shape="to_json(shape)"), shape_id="sha2(shape, 256) || shape_id")
 
 
 def _shape_entries(shaped: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ HOT_SHARE = 0.001
 class LookupTable:
     """A table with one row per key, computed once and measured so that joins to it can be planned."""
 
-    def __init__(self, table: DataFrame, *key: str):
+    def __init__(self, table: DataFrame, *key: str, keep: Callable[[DataFrame], DataFrame] = checkpoint):
         self.key = list(key)
-        self.rows = checkpoint(table)
+        self.rows = keep(table)
         self.size_bytes = self.rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -25,26 +25,29 @@ from millrace.operators.frames import aggregate, derive, spread, union_all
 from millrace.operators.joins import LookupTable
 from millrace.operators.search import PAGE_SIZE
 
-# Up to this many searches, their cells are broadcast to skip the cells that nobody asks for.
-# A search has fewer than 500 cells, so the broadcast stays below a million short rows.
+# Up to this many searches, counting broadcasts their cells to skip those that nobody asks for.
+# A search has fewer than 500 cells, so that is below a million numbers.
 MAX_BROADCAST_SEARCHES = 2_000
 
 # From this size on, it pays to rule out hopeless documents before sorting.
 PRUNE_ABOVE_DOCUMENTS = 50_000
 
+# A cell is a value shifted right by a multiple of the step. The widest also holds documents without a value.
 _STEP = 4
-_SHIFTS = range(0, 64, _STEP)
 _EVERYTHING = 64
 _CELL = ["_cell", "_shift"]
+# Spark looks up one number much faster than two. Cells with equal hashes are told apart afterwards.
+_CELL_HASH = "xxhash64(_cell, _shift)"
+# A contest ranks the documents of one cell in one order.
 _CONTEST = [*_CELL, "_sort_field", "_descending"]
 
 
 def count_hits(documents: DataFrame, spec: IndexSpec, path: str, searches: DataFrame) -> DataFrame:
     """The exact ``total_hits`` of every search on the field ``path``."""
     cells = _search_cells(searches.select("search_id", "gte", "lte"))
-    located = _document_cells(documents, spec, path).select(*_CELL)
+    located = _document_cells(documents, spec, path)
     if searches.count() <= MAX_BROADCAST_SEARCHES:
-        located = located.join(F.broadcast(cells.select(*_CELL)), _CELL, "left_semi")
+        located = located.join(F.broadcast(cells.selectExpr(f"{_CELL_HASH} AS _hash")), "_hash", "left_semi")
     per_cell = aggregate(located, *_CELL, hits="count(*)")
     parts = union_all([cells.join(per_cell, _CELL).select("search_id", "hits"), searches.select("search_id")])
     return aggregate(parts, "search_id", total_hits="coalesce(sum(hits), 0)")
@@ -65,29 +68,36 @@ def page_hits(
         f"{is_sortable} AND sort_order <=> 'desc' AS _descending",
         f"coalesce(page_size, {PAGE_SIZE}) AS _page_size",
     ).where("_page_size > 0")
-    number, longest_page = searches.selectExpr("count(*)", "coalesce(max(_page_size), 0)").first()
-
+    longest_page = searches.selectExpr("coalesce(max(_page_size), 0)").first()[0]
     fields = DocumentFields(spec.fields)
     paging = _Paging({name: _sort_value(fields, name) for name in sortable}, longest_page)
     cells = _search_cells(searches)
 
-    def contenders(rows: DataFrame) -> DataFrame:
-        located = _document_cells(rows, spec, path)
-        if number <= MAX_BROADCAST_SEARCHES:
-            return located.join(F.broadcast(cells.select(*_CONTEST).distinct()), _CELL)
-        return located.selectExpr("*", paging.every_ordering())
-
     def pages(entered: DataFrame) -> DataFrame:
         candidates = paging.best(entered, _CONTEST).join(cells, _CONTEST).where("hit_rank <= _page_size")
-        return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size")
+        return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size").drop(*_CONTEST)
+
+    located, contests = _document_cells(spread(documents), spec, path), cells.select(*_CONTEST)
+    size = documents.count()
+    if size <= PRUNE_ABOVE_DOCUMENTS:
+        return pages(_enter(located, contests)).drop("_page_size")
 
-    entered = contenders(spread(documents))
-    if (size := documents.count()) > PRUNE_ABOVE_DOCUMENTS:
-        # The trial grows with the square root of the index, as does the number of rows that get past its bars.
-        trial = documents.sample(math.sqrt(PRUNE_ABOVE_DOCUMENTS / size) / 10, seed=0)
-        last_hits = pages(contenders(trial)).where("hit_rank = _page_size").drop(*_CONTEST, "_page_size")
-        entered = paging.without_beaten(entered, cells.join(last_hits, "search_id", "left"))
-    return pages(entered).drop(*_CONTEST, "_page_size")
+    # A trial on some documents sets the bar that all must clear. Its size balances the cost of the two runs.
+    trial = _document_cells(documents.sample(math.sqrt(PRUNE_ABOVE_DOCUMENTS / size) / 10, seed=0), spec, path)
+    last_hits = pages(_enter(trial, contests)).where("hit_rank = _page_size").drop("_page_size")
+    entered = _enter(located, paging.bars(cells.join(last_hits, "search_id", "left")))
+    return pages(entered.where(paging.clears_bar()).drop("_bar")).drop("_page_size")
+
+
+def _enter(located: DataFrame, contests: DataFrame) -> DataFrame:
+    """One row for each document and each of the distinct ``contests`` that is held in one of its cells."""
+    per_cell = aggregate(
+        derive(contests, _hash=_CELL_HASH), "_hash", _held=f"collect_set(struct({', '.join(contests.columns)}))"
+    )
+    entered = derive(LookupTable(per_cell, "_hash").attach(located), _held="explode(_held)")
+    details = [f"_held.{column}" for column in contests.columns if column not in _CELL]
+    is_same_cell = "_held._cell = _cell AND _held._shift = _shift"
+    return entered.where(is_same_cell).selectExpr("* EXCEPT (_hash, _held)", *details)
 
 
 @dataclass(frozen=True)
@@ -97,11 +107,6 @@ class _Paging:
     sort_values: dict[str, str]
     longest_page: int
 
-    def every_ordering(self) -> str:
-        orderings = [("", False), *((name, descending) for name in self.sort_values for descending in (False, True))]
-        listed = ", ".join(f"({literal(name)}, {descending})" for name, descending in orderings)
-        return f"inline(array({listed})) AS (_sort_field, _descending)"
-
     def ranked(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         keys = [
             f"if(_sort_field = {literal(name)} AND {is_asked}, {value}, NULL) {direction} NULLS LAST"
@@ -115,22 +120,23 @@ class _Paging:
         """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
         return self.ranked(rows, by).where(f"hit_rank <= {self.longest_page}")
 
-    def without_beaten(self, rows: DataFrame, last_hits: DataFrame) -> DataFrame:
-        """Spare the sort every row that, for all searches of its cell, sorts after a full page found in a trial.
+    def bars(self, last_hits: DataFrame) -> DataFrame:
+        """Each contest's ``_bar``: the worst of the documents that end its searches' trial pages.
 
-        Such a row cannot be on any page, so the result does not depend on which documents were tried.
-        ``last_hits`` has each search's cells with the end of its trial page, or nulls if that was not full.
+        A document that sorts after it has a full page ahead of it in every such search, so leaving
+        it out changes no result. A search whose trial page is not full gives a bar of nulls, which all clear.
         """
         values = {f"v{n}": value for n, value in enumerate(self.sort_values.values())}
-        lowest_bar = f"max_by({named_struct({'doc_id': 'doc_id', **values})}, hit_rank)"
-        bars = LookupTable(aggregate(self.ranked(last_hits, _CONTEST), *_CONTEST, _bar=lowest_bar), *_CONTEST)
+        worst = f"max_by({named_struct({'doc_id': 'doc_id', **values})}, hit_rank)"
+        return aggregate(self.ranked(last_hits, _CONTEST), *_CONTEST, _bar=worst)
 
+    def clears_bar(self) -> str:
         is_beaten = loses_tie = "doc_id > _bar.doc_id"
         for n, (name, value) in enumerate(self.sort_values.items()):
             sorts_later = f"{value} IS NULL OR if(_descending, {value} < _bar.v{n}, {value} > _bar.v{n})"
             on_this_field = f"if({value} <=> _bar.v{n}, {loses_tie}, {sorts_later})"
             is_beaten = f"if(_sort_field = {literal(name)}, {on_this_field}, {is_beaten})"
-        return bars.attach(rows).where(f"({is_beaten}) IS NOT TRUE").drop("_bar")
+        return f"({is_beaten}) IS NOT TRUE"
 
 
 def _sort_value(fields: DocumentFields, path: str) -> str:
@@ -141,9 +147,9 @@ def _document_cells(documents: DataFrame, spec: IndexSpec, path: str) -> DataFra
     values = DocumentFields(spec.fields)[path]
     if values.is_array or values.field.type not in ("integer", "long"):
         raise ValueError(f"{path!r} does not hold a single whole number")
-    cells = [f"({shift}, shiftright(bigint({values.sql}), {shift}))" for shift in _SHIFTS]
-    located = documents.selectExpr("*", f"inline(array({', '.join(cells)}, ({_EVERYTHING}, 0L))) AS (_shift, _cell)")
-    return located.where("_cell IS NOT NULL")
+    widths = derive(documents, _shift=f"explode(sequence(0, {_EVERYTHING}, {_STEP}))")
+    cell = f"if(_shift = {_EVERYTHING}, 0L, shiftright(bigint({values.sql}), _shift))"
+    return derive(derive(widths, _cell=cell).where("_cell IS NOT NULL"), _hash=_CELL_HASH)
 
 
 def _search_cells(searches: DataFrame) -> DataFrame:
@@ -159,13 +165,14 @@ def _search_cells(searches: DataFrame) -> DataFrame:
     is_open = "gte IS NULL AND lte IS NULL"
     bounded = searches.where(f"NOT ({is_open})")
     bounded = derive(bounded, gte=f"coalesce(gte, {-(2**63)}L)", lte=f"coalesce(lte, {2**63 - 1}L)")
-    widths = derive(bounded.where("gte <= lte"), _shift=f"explode(array({', '.join(map(str, _SHIFTS))}))")
+    widest = _EVERYTHING - _STEP
+    widths = derive(bounded.where("gte <= lte"), _shift=f"explode(sequence(0, {widest}, {_STEP}))")
     first, last, siblings = "shiftright(gte, _shift)", "shiftright(lte, _shift)", 2**_STEP - 1
     near_ends = f"""array_union(
         sequence({first}, least({first} | {siblings}, {last})),
         sequence(greatest({last} & ~{siblings}, {first}), {last}))"""
-    has_parent_within = f"_shift < {_SHIFTS[-1]} AND {within(f'shiftright(_cell, {_STEP})', f'_shift + {_STEP}')}"
-    is_widest = f"{within('_cell', '_shift')} AND NOT ({has_parent_within})"
-    cells = derive(widths, _cell=f"explode({near_ends})").where(is_widest)
+    has_parent_within = f"_shift < {widest} AND {within(f'shiftright(_cell, {_STEP})', f'_shift + {_STEP}')}"
+    is_maximal = f"{within('_cell', '_shift')} AND NOT ({has_parent_within})"
+    cells = derive(widths, _cell=f"explode({near_ends})").where(is_maximal)
     everything = derive(searches.where(is_open), _shift=str(_EVERYTHING), _cell="0L")
     return union_all([cells, everything]).drop("gte", "lte")

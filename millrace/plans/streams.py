@@ -18,6 +18,7 @@ from millrace.plans.inputs import METADATA_COLUMNS, across_indices, topic_of
 from millrace.plans.searching import POPULATION_RANGE
 from millrace.sinks.store import Store
 from millrace.sources.replay import replay
+from millrace.sources.topics import Topic
 from millrace.streaming.ingest import start_ingest, start_routing
 from millrace.streaming.redeliveries import drop_redeliveries
 from millrace.streaming.runner import read_appended, start_appending, start_updating
@@ -28,11 +29,18 @@ class PlannedStop(Exception):
 
 
 def ingest_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping: str = "countries"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping: str = "countries",
+    topic: Topic | None = None,
 ) -> DataFrame:
-    """Stream a topic through validation, batching and metadata into its index, and return the current documents."""
+    """Stream a topic through validation, batching and metadata into its index, and return the current documents.
+
+    The topic defaults to the one recorded for the mapping.
+    """
     store, spec = Store.at(spark, output_dir), find_mapping(spark, mapping)
-    start_ingest(topic_of(data_dir, spec), spec, store).awaitTermination()
+    start_ingest(topic or topic_of(data_dir, spec), spec, store).awaitTermination()
     return store.index(spec).read().selectExpr("doc_id", *spec.columns, *METADATA_COLUMNS)
 
 

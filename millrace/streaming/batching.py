@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.concurrency import alongside
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE, number_batches
-from millrace.operators.frames import aggregate, cached, derive, spread, union_all
+from millrace.operators.frames import aggregate, derive, spread, union_all
 from millrace.operators.joins import LookupTable
 from millrace.operators.validation import keep_valid
 from millrace.operators.versions import latest_per_id
 from millrace.sinks.layers import LayeredTable
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
+from millrace.storage import checkpoint
 from millrace.streaming.runner import start_micro_batches
 
 _BATCH_SCHEMA = "partition_id bigint, batch_no bigint, items array<struct<msg_offset: bigint, doc_id: string>>"
@@ -33,13 +35,17 @@ def start_count_batching(
     partition's last batch to a table, and the next one counts on from there in parallel.
     """
     last_batches = store.table("last_batches", _BATCH_SCHEMA)
+    saved = last_batches.layers()
 
     def extend(messages: DataFrame, name: str) -> None:
-        earlier = [folder for layer, folder in sorted(last_batches.layers().items()) if layer < name]
+        previous = [folder for layer, folder in sorted(saved.items()) if layer < name][-1:]
         valid = keep_valid(spread(messages), spec).select("partition_id", "msg_offset", "doc_id")
-        with cached(_continue_batches(valid, last_batches.read_folders(earlier[-1:]), size)) as batches:
+        batches = checkpoint(_continue_batches(valid, last_batches.read_folders(previous), size))
+        newest = latest_per_id(batches, key=("partition_id",), order=("batch_no",))
+        with alongside(messages.sparkSession, lambda: last_batches.write(name, newest)):
             full_batches(store).write(name, batches.where(f"has_grown AND size(items) = {size}"))
-            last_batches.write(name, latest_per_id(batches, key=("partition_id",), order=("batch_no",)))
+        saved.clear()
+        saved.update(last_batches.layers(name))
 
     return start_micro_batches(topic.stream(store.spark), store.checkpoint("count-batching"), extend, interval)
 

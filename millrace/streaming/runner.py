@@ -72,11 +72,15 @@ def start_updating(
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """A query copies the session's settings as it starts, so the state defaults are needed only until then."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    defaults = dict(STATE_DEFAULTS)
+    if storage.is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             return writer.option("checkpointLocation", checkpoint).start()
         finally:
             for key in unset:

@@ -173,7 +173,7 @@ class Message:
         return self.status == "valid"
 
 
-def judge(row, spec):
+def assess(row, spec):
     message = Message(**row)
     message.text = None if message.payload is None else message.payload.decode(errors="replace")
     message.value = parse(message.text)
@@ -309,8 +309,8 @@ class Tables:
         return pq.read_table(f"{self.dir}/{name}.parquet").to_pylist()
 
     @cache
-    def rows(self, spec, judged_by=None):
-        return [judge(row, judged_by or spec) for row in self.table(MESSAGE_TABLES[spec.name])]
+    def rows(self, spec, assessed_by=None):
+        return [assess(row, assessed_by or spec) for row in self.table(MESSAGE_TABLES[spec.name])]
 
     @cache
     def messages(self, spec):

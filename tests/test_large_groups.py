@@ -90,7 +90,7 @@ def test_the_history_of_an_id_that_spans_many_tasks(spark):
         for offset in range(400)
     ]
     expected = []
-    for doc_id, own in model.versions(model.judge(row, COUNTRIES) for row in rows).items():
+    for doc_id, own in model.versions(model.assess(row, COUNTRIES) for row in rows).items():
         for version, (before, m, after) in enumerate(zip([None, *own], own, [*own[1:], None]), 1):
             expected.append(
                 (doc_id, version, m.msg_offset, after and after.msg_ts, bool(before) and before.doc == m.doc)
@@ -118,7 +118,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_salted(spark
 
 
 def test_deep_chains_and_long_loops(spark):
-    parents = {f"deep-{n}": f"deep-{n - 1}" for n in range(1, 70)} | {"deep-0": None}
+    parents = {f"deep-{n}": f"deep-{n - 1}" for n in range(1, 140)} | {"deep-0": None}
     parents |= {f"loop-{n}": f"loop-{(n + 1) % 33}" for n in range(33)} | {"into": "loop-5", "self": "self"}
     parents |= {"orphan": "nobody", "below": "orphan"}
     assert_rows(
@@ -142,14 +142,15 @@ def test_a_refused_document_fixes_no_types_even_through_a_chain_of_refusals(spar
         {"b": 2, "c": True},
         {"c": "2025-01-01", "a": "12"},
         {"c": False},
-        {"d": [1, "text"]},
+        {"d": [1, "text"], "e": True},
         {"d": ["text", 1]},
+        {"d": [1, "text"], "e": True},
+        {"a": "text", "b": 1},
     ]
     candidates = identify(topic_frame(spark, numbered({"name": "x"} | fields for fields in sent)), COUNTRIES)
     fields, verdicts = learn_mapping(derive(candidates, index_name="'test'"))
 
-    types = {"name": "text", "a": "long", "b": "object", "c": "date", "d": "text"}
+    types = {"name": "text", "a": "long", "b": "object", "c": "date", "d": "text", "e": "boolean"}
     assert_rows(fields.select("field_path", "field_type"), types.items())
-    assert_rows(
-        verdicts.where("reason IS NOT NULL").select("msg_offset", "detail"), [(1, "a"), (3, "b"), (5, "c"), (6, "d")]
-    )
+    refused = verdicts.where("reason IS NOT NULL").select("msg_offset", "detail")
+    assert_rows(refused, [(1, "a"), (3, "b"), (5, "c"), (6, "d"), (9, "a, b")])

@@ -64,7 +64,7 @@ def test_ingest_by_mapping(spark, tables, store):
         except MappingError:
             expected.append((name, name.lower(), "bad_mapping", *[None] * 5))
             continue
-        rows = [model.judge(row, spec) for row in everything if row["topic"] == topic]
+        rows = [model.assess(row, spec) for row in everything if row["topic"] == topic]
         seen = Counter(m.status for m in rows)
         counts = (len(rows), seen["invalid_json"], seen["invalid_schema"], seen["unstorable"], len(model.current(rows)))
         expected.append((name, name.lower(), "ok", *counts))

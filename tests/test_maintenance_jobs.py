@@ -16,7 +16,7 @@ def test_compacted_topic_replays_to_the_same_index(spark, tables, store):
     ]
     assert_rows(maintenance.latest_per_id(spark, tables.dir, store.root), expected)
     kept = records(RecordedTopic(store.path("compacted_topic")).read(spark))
-    assert model.current(model.judge(row, ORDERS) for row in kept) == tables.current(ORDERS)
+    assert model.current(model.assess(row, ORDERS) for row in kept) == tables.current(ORDERS)
 
 
 def test_compact_index(spark, tables, store):
@@ -34,7 +34,7 @@ def test_reindex_with_new_mapping(spark, tables):
     old = tables.current(FLOWERS)
     wider = FLOWERS.with_fields(Field("quantity", "long"), Field("price", "double"))
     expected = []
-    for doc_id, m in model.current(tables.rows(FLOWERS, judged_by=wider)).items():
+    for doc_id, m in model.current(tables.rows(FLOWERS, assessed_by=wider)).items():
         change = "added" if doc_id not in old else "same" if old[doc_id].position == m.position else "newer"
         expected.append((doc_id, m.doc["name"], m.doc["price"], m.doc["quantity"], *m.position, change))
     assert_rows(maintenance.reindex_with_new_mapping(spark, tables.dir), expected)
@@ -42,7 +42,7 @@ def test_reindex_with_new_mapping(spark, tables):
 
 def test_replay_rejects(spark, tables, store):
     wider = COUNTRIES.with_fields(Field("continent", lenient=True), Field("currency", lenient=True))
-    rows, old = tables.rows(COUNTRIES, judged_by=wider), tables.current(COUNTRIES)
+    rows, old = tables.rows(COUNTRIES, assessed_by=wider), tables.current(COUNTRIES)
     expected = []
     for doc_id, history in model.versions(
         m for m in rows if m.is_object and {"continent", "currency"} & set(m.value)

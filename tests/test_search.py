@@ -4,33 +4,33 @@ import pytest
 
 from millrace.catalog import COUNTRIES
 from millrace.mapping import Field, IndexSpec
-from millrace.operators import saved_searches
+from millrace.operators import joins, saved_searches
 from millrace.operators.search import Sort, first_page, range_filter, top_hits
 from millrace.operators.versions import current_documents
 from tests.support import assert_rows, country, numbered, records, topic_frame
 
-# Twenty countries with their capitals and their populations around 2020.
+# The sample feed, in the order sent: twenty countries with their capitals and populations.
 WORLD = [
-    ("Argentina", "Buenos Aires", 45195774),
-    ("Australia", "Canberra", 25687041),
-    ("Brazil", "Brasília", 212559417),
-    ("Canada", "Ottawa", 37742154),
-    ("China", "Beijing", 1402112000),
-    ("Egypt", "Cairo", 102334403),
-    ("France", "Paris", 65273511),
+    ("Japan", "Tokyo", 125836021),
     ("Germany", "Berlin", 83783942),
-    ("India", "New Delhi", 1380004385),
-    ("Indonesia", "Jakarta", 273523621),
+    ("France", "Paris", 65273511),
     ("Italy", "Rome", 60461826),
-    ("Japan", "Tokyo", 125836021),
+    ("Spain", "Madrid", 46754778),
+    ("United States", "Washington, D.C.", 331002651),
+    ("Canada", "Ottawa", 37742154),
     ("Mexico", "Mexico City", 128932753),
+    ("Brazil", "Brasília", 212559417),
+    ("Argentina", "Buenos Aires", 45195774),
+    ("China", "Beijing", 1402112000),
+    ("India", "New Delhi", 1380004385),
+    ("Australia", "Canberra", 25687041),
     ("Russia", "Moscow", 144104080),
     ("South Africa", "Pretoria", 59308690),
+    ("Egypt", "Cairo", 102334403),
+    ("United Kingdom", "London", 67886011),
     ("South Korea", "Seoul", 51269185),
-    ("Spain", "Madrid", 46754778),
     ("Turkey", "Ankara", 84339067),
-    ("United Kingdom", "London", 67886011),
-    ("United States", "Washington, D.C.", 331002651),
+    ("Indonesia", "Jakarta", 273523621),
 ]
 
 
@@ -68,7 +68,9 @@ def test_paths_reach_through_lists_and_typed_sub_fields(spark):
 @pytest.mark.parametrize("is_many", [False, True], ids=["few searches", "too many to broadcast"])
 def test_saved_searches_on_an_index_large_enough_to_prune(spark, monkeypatch, many_tasks, is_many):
     monkeypatch.setattr(saved_searches, "PRUNE_ABOVE_DOCUMENTS", 1000)
-    monkeypatch.setattr(saved_searches, "MAX_BROADCAST_SEARCHES", 0 if is_many else 100)
+    if is_many:
+        monkeypatch.setattr(saved_searches, "MAX_BROADCAST_SEARCHES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(5)
 
     def population():
