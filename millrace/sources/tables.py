@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.storage import escape_glob
+from millrace.storage import escape_glob, is_file
 
 # Declaring the schemas spares Spark a job that infers them on every read.
 SCHEMAS = {
@@ -45,6 +45,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files_per_tr
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if not is_file(spark, path):
+        return reader.parquet(escape_glob(path))
     # The source takes a lone file only as the match of a pattern.
-    folder, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
+    folder, slash, name = escape_glob(path).rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")

@@ -71,6 +71,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def to_uri(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme spelled out, for code that does not know the default file system."""
     file_system, path = _resolve(spark, location)

@@ -119,8 +119,8 @@ def write_empty_tables(folder):
         pq.write_table(pa.schema(schema).empty_table(), folder / f"{name}.parquet")
 
 
-def write_awkward_tables(folder, seed=7):
-    """Every table is a folder of two files whose rows are in no order."""
+def write_awkward_tables(folder, recorded=None, seed=7):
+    """Every table is a folder of two files whose rows are in no order, mixed with those of the folder ``recorded``."""
     chance = random.Random(seed)
     tables = {MESSAGE_TABLES[spec.name]: _topic(chance, spec) for spec in INDICES}
     tables |= {
@@ -131,6 +131,10 @@ def write_awkward_tables(folder, seed=7):
         "index_mappings": _mappings(),
     }
     for name, rows in tables.items():
+        if recorded:
+            rows += [tuple(row.values()) for row in pq.read_table(recorded / f"{name}.parquet").to_pylist()]
+            if name in ("country_index", "index_mappings"):
+                rows = list({row[0]: row for row in rows}.values())
         chance.shuffle(rows)
         schema = pa.schema(_SCHEMAS[name])
         (folder / f"{name}.parquet").mkdir()
@@ -142,16 +146,16 @@ def write_awkward_tables(folder, seed=7):
 def _topic(chance, spec):
     """Offsets cross block boundaries, go negative and near 64 bits; times tie, run late and jump far ahead."""
     payloads = [_payload(chance, spec) for _ in range(900 if spec.name == "countries" else 250)] + list(ODD_PAYLOADS)
-    offsets = {0: 65_500, 1: -40, 2: 2**62, 7: 0}
+    offsets = {900: 65_500, 901: -40, 902: 2**62, 903: 0}
     clocks = dict.fromkeys(offsets, START)
     rows = []
     for payload in payloads:
-        partition = chance.choice((0, 0, 0, 1, 2, 7))
+        partition = chance.choice((900, 900, 900, 901, 902, 903))
         offsets[partition] += chance.choice((1,) * 12 + (2, 9, 65_536, 10**9))
         clocks[partition] += timedelta(milliseconds=chance.choice((0, 0, 0.4, 1, 5, 90, 700, 1500, 2999, 3000, 9000)))
         clocks[partition] += timedelta(hours=9 * (chance.random() < 0.04))
         sent = clocks[partition] - timedelta(hours=30 * (chance.random() < 0.05))
-        if partition == 7 and chance.random() < 0.03:
+        if partition == 903 and chance.random() < 0.03:
             sent = datetime(chance.choice((1969, 2400)), 12, 31, 23, 59, 59, 999_500, timezone.utc)
         topic = f"feed.{spec.name}" if chance.random() < 0.95 else "feed.mixed"
         row = (offsets[partition], partition, topic, sent, chance.choice((None, "key")), payload)
@@ -161,9 +165,8 @@ def _topic(chance, spec):
 
 def _payload(chance, spec):
     text = _object(chance, spec.fields, oddness=chance.choice((0, 0, 0.03, 0.4)), id_field=spec.id_field)
-    payload = (
-        chance.choice(("", "", " \n")) + text + chance.choice(("",) * 6 + ("\r\n", ' {"a": 1}', ', "x'))
-    ).encode()
+    trailer = chance.choice(("",) * 6 + ("\r\n", ' {"a": 1}', ', "x'))
+    payload = (chance.choice(("", "", " \n")) + text + trailer).encode()
     damage = chance.random()
     if damage < 0.03:
         return payload[: chance.randrange(len(payload))]
@@ -223,7 +226,7 @@ def _searches(chance):
             chance.choice((None, "asc", "desc", "desc", "DESC")),
             chance.choice((None, -1, 0, 1, 3, 7, 1000)),
         )
-        for search_id in range(150)
+        for search_id in range(-150, 0)
     ]
 
 
@@ -232,12 +235,12 @@ def _responses(chance):
     for batch in range(120):
         for attempt in chance.sample((1, 2, 3, 4), chance.randint(1, 3)):
             entries = [
-                (
-                    chance.choice((None, *(name.lower() for name in _IDS))),
-                    chance.choice((None, 200, 400)),
-                    chance.choice((None,) * 6 + ("refused", "")),
-                    chance.choice((None, "because")),
-                )
+                {
+                    "doc_id": chance.choice((None, *(name.lower() for name in _IDS))),
+                    "status": chance.choice((None, 200, 400)),
+                    "error_type": chance.choice((None,) * 6 + ("refused", "")),
+                    "reason": chance.choice((None, "because")),
+                }
                 if chance.random() < 0.95
                 else None
                 for _ in range(chance.randrange(5))
@@ -256,12 +259,12 @@ def _responses(chance):
 
 
 def _commits(chance, messages):
-    """One group never commits on partition 2, and another only on a partition without messages."""
-    rows = [(0, "stray", 99, 5, START)]
+    """One group never commits on partition 902, and another only on a partition without messages."""
+    rows = [(-999, "stray", 999, 5, START)]
     for commit_id, (offset, partition, *_) in enumerate(chance.sample(messages, 80), 1):
-        name = "archiver" if partition == 2 else chance.choice(("indexer", "indexer", "archiver"))
+        name = "archiver" if partition == 902 else chance.choice(("indexer", "indexer", "archiver"))
         rows.append(
-            (commit_id, name, partition, offset + chance.randrange(2), START + timedelta(days=chance.randrange(6)))
+            (-commit_id, name, partition, offset + chance.randrange(2), START + timedelta(days=chance.randrange(6)))
         )
     return rows
 

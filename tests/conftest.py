@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,8 +15,8 @@ from tests.model import Tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
-        help="the data that jobs are checked on: 'awkward', 'empty', or folders under TEST_DATA_DIR",
+        default="mixed",
+        help="the data to check jobs on: folders under TEST_DATA_DIR, awkward, empty, or mixed (awkward and sf0.01)",
     )
 
 
@@ -49,7 +50,11 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def tables(request, data_root, tmp_path_factory):
-    builders = {"awkward": write_awkward_tables, "empty": write_empty_tables}
+    builders = {
+        "awkward": write_awkward_tables,
+        "empty": write_empty_tables,
+        "mixed": partial(write_awkward_tables, recorded=data_root / "sf0.01"),
+    }
     if request.param not in builders:
         return Tables(data_root / request.param)
     folder = tmp_path_factory.mktemp(request.param)

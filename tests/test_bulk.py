@@ -87,9 +87,8 @@ def items(*errors):
 
 
 def test_http_requests_share_a_connection_and_report_refused_items(monkeypatch):
-    refusal, conflict = {
-        "type": "mapper_parsing_exception", "reason": "no"
-    }, {"type": "version_conflict_engine_exception"}
+    refusal = {"type": "mapper_parsing_exception", "reason": "no"}
+    conflict = {"type": "version_conflict_engine_exception"}
     server = ScriptedServer(monkeypatch, (200, items(None, refusal)), (200, items(conflict, None)))
     with HttpEndpoint("http://search.example:9200/base/", {"X-Tenant": "test"}).connect() as send:
         assert send(REQUEST) == [None, "mapper_parsing_exception: no"]
@@ -115,9 +114,8 @@ def test_a_remote_index_is_created_only_if_absent(monkeypatch):
 
     absent = ScriptedServer(monkeypatch, (404, ""), (200, "{}"))
     endpoint.create_index(COUNTRIES)
-    assert b"PUT /countries " in absent.received and absent.received.endswith(
-        json.dumps(COUNTRIES.to_mapping()).encode()
-    )
+    assert b"PUT /countries " in absent.received
+    assert absent.received.endswith(json.dumps(COUNTRIES.to_mapping()).encode())
 
     ScriptedServer(monkeypatch, (404, ""), (403, "forbidden"))
     with pytest.raises(ConnectionError, match="forbidden"):

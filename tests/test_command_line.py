@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from millrace.__main__ import main
@@ -74,7 +75,12 @@ def test_from_a_recorded_topic_to_an_endpoint_by_a_mapping_file(store, tmp_path)
     assert (action["index"]["_index"], action["index"]["_id"], document["hull"]) == ("boats", "h-1", "H-1")
 
 
-def test_an_unknown_mapping_ends_the_command_before_anything_is_created(tmp_path, capsys):
+def test_a_missing_recorded_topic_is_an_error(store, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main([str(tmp_path / "mistyped.parquet"), "countries", "--output", store.root, "--until-caught-up"])
+
+
+def test_an_unknown_mapping_ends_the_command_before_anything_is_created(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["topic", "planets", "--output", str(tmp_path)])
     assert "planets" in capsys.readouterr().err and not any(tmp_path.iterdir())

@@ -32,11 +32,9 @@ def test_bulk_actions(spark, tables, store):
     for (*summary, batch_id, body), (_, batch) in zip(requests, batches, strict=True):
         assert summary == [*batch[0].position, batch[-1].msg_offset, [m.doc_id for m in batch]]
         stamp = {"batch_id": batch_id, "processed_time": model.Number("1741564800000")}
-        assert actions_in(body) == [
-            (
-                {"index": {"_index": "countries", "_id": m.doc_id}}, m.value | {"_source_topic": m.topic} | stamp
-            ) for m in batch
-        ]
+        for (action, document), m in zip(actions_in(body), batch, strict=True):
+            assert action == {"index": {"_index": "countries", "_id": m.doc_id}}
+            assert document == m.value | {"_source_topic": m.topic} | stamp
 
     written = text_in(store.path("bulk_bodies"), "part-*")
     bodies = {batch_id: body for *_, batch_id, body in requests}

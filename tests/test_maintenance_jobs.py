@@ -43,14 +43,12 @@ def test_reindex_with_new_mapping(spark, tables):
 def test_replay_rejects(spark, tables, store):
     wider = COUNTRIES.with_fields(Field("continent", lenient=True), Field("currency", lenient=True))
     rows, old = tables.rows(COUNTRIES, assessed_by=wider), tables.current(COUNTRIES)
+    with_new_keys = (m for m in rows if m.is_object and {"continent", "currency"} & set(m.value))
     expected = []
-    for doc_id, history in model.versions(
-        m for m in rows if m.is_object and {"continent", "currency"} & set(m.value)
-    ).items():
-        action = "inserted" if doc_id not in old else "replaced" if history[-1].order > old[
-            doc_id
-        ].order else "superseded"
-        expected.append((doc_id, *history[-1].doc.values(), len(history), action))
+    for doc_id, history in model.versions(with_new_keys).items():
+        latest = history[-1]
+        action = "inserted" if doc_id not in old else "replaced" if latest.order > old[doc_id].order else "superseded"
+        expected.append((doc_id, *latest.doc.values(), len(history), action))
 
     assert_rows(maintenance.replay_rejects(spark, tables.dir, store.root), expected)
     merged = Index(spark, store.index_path("countries_wide")).read().select("doc_id", *wider.columns)

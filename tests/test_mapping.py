@@ -44,9 +44,8 @@ def test_bad_mappings_are_refused(text):
 def test_the_id_field_is_the_marked_one_or_else_the_name():
     plain = '{"properties": {"code": {"type": "keyword"}, "name": {"type": "text"}}}'
     assert IndexSpec.from_mapping("things", plain).id_field == "name"
-    assert IndexSpec.from_mapping(
-        "things", plain.replace('"keyword"', '"keyword", "id_field": true')
-    ).id_field == "code"
+    marked = plain.replace('"keyword"', '"keyword", "id_field": true')
+    assert IndexSpec.from_mapping("things", marked).id_field == "code"
 
 
 def test_fields_that_would_clash_as_columns_get_a_suffix():

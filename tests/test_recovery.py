@@ -73,9 +73,8 @@ def test_a_new_checkpoint_does_not_mistake_old_layers_for_its_own(spark, store,
     table = store.table("offsets", "msg_offset bigint")
     for job in ("old", "new"):
         stream = RecordedTopic(str(inbox)).stream(spark)
-        start_micro_batches(
-            stream, store.checkpoint(job), lambda rows, name: table.write(name, rows)
-        ).awaitTermination()
+        query = start_micro_batches(stream, store.checkpoint(job), lambda rows, name: table.write(name, rows))
+        query.awaitTermination()
     assert table.read().count() == 2
 
 
@@ -90,9 +89,8 @@ def test_hourly_counts_survive_a_replay_and_take_in_late_rows(spark, store, inbo
 
 def test_a_standing_search_withdraws_documents_and_ignores_late_ones(spark, store, inbox):
     def answer():
-        return streams.standing_search_stream(
-            spark, inbox.parent, store.root, (10, 20)
-        ).select("doc_id", "population", "state")
+        table = streams.standing_search_stream(spark, inbox.parent, store.root, populations=(10, 20))
+        return table.select("doc_id", "population", "state")
 
     publish(inbox, [message(country("A", 10), 10), message(country("B", 99), 11), message(country("C", 20), 12)])
     assert_rows(answer(), [("a", 10, "matching"), ("c", 20, "matching")])

@@ -84,11 +84,8 @@ def test_saved_searches_on_an_index_large_enough_to_prune(spark, monkeypatch, ma
 
     counts, hits = [], []
     for number, gte, lte, field, order, size in searches:
-        found = [
-            d
-            for d in documents
-            if all(b is None or d[2] is not None and s * d[2] >= s * b for b, s in ((gte, 1), (lte, -1)))
-        ]
+        found = [d for d in documents if gte is None or (d[2] is not None and d[2] >= gte)]
+        found = [d for d in found if lte is None or (d[2] is not None and d[2] <= lte)]
         if column := {"name": 1, "population": 2}.get(field):
             present = sorted(
                 (d for d in found if d[column] is not None), key=lambda d: d[column], reverse=order == "desc"

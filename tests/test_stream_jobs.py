@@ -52,9 +52,9 @@ def test_ingest_stream_restart(spark, tables, store):
 
 def test_route_topics_stream(spark, tables, store):
     expected = [
-        (
-            spec.name, doc_id, m.topic, *m.position, m.msg_ts
-        ) for spec in INDICES for doc_id, m in tables.current(spec).items()
+        (spec.name, doc_id, m.topic, *m.position, m.msg_ts)
+        for spec in INDICES
+        for doc_id, m in tables.current(spec).items()
     ]
     assert_rows(streams.route_topics_stream(spark, tables.dir, store.root), expected)
     rejects = [(spec.name, m.topic, m.reason) for spec in INDICES for m in tables.rows(spec) if m.reason]
