@@ -32,6 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("mapping", help="the mapping's name, whose lower case names the index")
     parser.add_argument("--output", required=True, help="shared folder for the tables and the checkpoint")
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
+    parser.add_argument(
+        "--broker-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option of Spark's Kafka source, such as kafka.group.id; may be repeated",
+    )
     parser.add_argument("--mapping-dir", help="folder of <mapping>_mapping.json files (default: the built-in mappings)")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--index", help="folder of the index, such as a compacted one (default: inside --output)")
@@ -60,7 +68,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except MappingError as error:
         parser.error(str(error))
 
-    topic = KafkaTopic(options.topic, options.brokers) if options.brokers else RecordedTopic(options.topic)
+    if options.brokers:
+        topic = KafkaTopic(options.topic, options.brokers, dict(options.broker_option))
+    else:
+        topic = RecordedTopic(options.topic)
     store = Store.at(spark, options.output)
     interval = None if options.until_caught_up else options.interval
     if options.endpoint is None:

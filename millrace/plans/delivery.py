@@ -108,9 +108,9 @@ def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the delivery log as a stream and keep a table with the state of every batch."""
     states = delivery_log.batch_states(stream_table(spark, data_dir, "bulk_responses"))
-    query, table = start_updating(states, Store.at(spark, output_dir), "delivery_status", ["batch_id"])
+    query, table = start_updating(states, Store.at(spark, output_dir), "delivery_status")
     query.awaitTermination()
-    return table.read()
+    return table.read_latest("batch_id")
 
 
 def redrive_failed_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -125,9 +125,9 @@ def hourly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     verdicts = validate(topic_of(data_dir, COUNTRIES).stream(spark), COUNTRIES)
     key = ("topic", "hour_start")
     counts = count_outcomes(derive(verdicts, hour_start=utc_hour("msg_ts")), *key).drop("unstorable")
-    query, table = start_updating(counts, Store.at(spark, output_dir), "hourly_counts", key)
+    query, table = start_updating(counts, Store.at(spark, output_dir), "hourly_counts")
     query.awaitTermination()
-    return table.read()
+    return table.read_latest(*key)
 
 
 def standing_search_stream(
@@ -136,6 +136,6 @@ def standing_search_stream(
     """Keep the answer to a population search current, withdrawing countries that an update moves out of range."""
     versions = storable_versions(topic_of(data_dir, COUNTRIES).stream(spark), COUNTRIES)
     matches = standing_matches(versions, DocumentFields(COUNTRIES.fields).in_range("population", *populations))
-    query, table = start_updating(matches, Store.at(spark, output_dir), "standing_search", ["doc_id"])
+    query, table = start_updating(matches, Store.at(spark, output_dir), "standing_search")
     query.awaitTermination()
-    return table.read().select("doc_id", *COUNTRIES.columns, "state", "first_match_ts")
+    return table.read_latest("doc_id").select("doc_id", *COUNTRIES.columns, "state", "first_match_ts")

@@ -149,7 +149,6 @@ def record_receipts(sent: DataFrame, store: Store, index_name: str) -> DataFrame
     """
     # Named by time rather than by input: a retried micro-batch has to send again, not skip.
     layer = f"{time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    sent = derive(sent, delivery=literal(layer))
     table = store.index_table("receipts", index_name, sent.schema)
     table.write(layer, sent)
 

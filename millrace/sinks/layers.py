@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from millrace import storage
-from millrace.functions.quoting import identifier, literal
+from millrace.functions.quoting import identifier
 from millrace.operators.frames import derive
 from millrace.operators.versions import latest_per_id
 
@@ -48,22 +48,14 @@ class LayeredTable:
         """The rows of all layers finished by now, or of the one called ``name``."""
         return self.read_folders(list(self.layers(name).values()))
 
+    def read_latest(self, *key: str) -> DataFrame:
+        """Each key's row from the layer with the greatest name, for a table whose layers hold a key at most once."""
+        folders = list(self.layers().values())
+        rows = self.read_folders(folders)
+        if len(folders) <= 1:
+            return rows
+        return latest_per_id(derive(rows, _file="_metadata.file_path"), key, ["_file"]).select(*rows.columns)
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*map(storage.escape_glob, folders))
-
-
-class KeyedTable:
-    """A table of one current row per key, fed with the changed rows. Later layer names win."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
-        self.key = key
-        self._changes = LayeredTable(spark, path, T.StructType([*schema, T.StructField("changed_in", T.StringType())]))
-
-    def update(self, layer: str, changed: DataFrame) -> bool:
-        return self._changes.write(layer, derive(changed, changed_in=literal(layer)))
-
-    def read(self) -> DataFrame:
-        folders = list(self._changes.layers().values())
-        rows = self._changes.read_folders(folders)
-        return (rows if len(folders) <= 1 else latest_per_id(rows, self.key, ["changed_in"])).drop("changed_in")

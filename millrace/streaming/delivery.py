@@ -10,7 +10,7 @@ from millrace.ingestion import Run, now_ms, screened
 from millrace.mapping import IndexSpec, struct_type
 from millrace.operators.batching import BATCH_SIZE, batch_within_blocks
 from millrace.operators.documents import COMPACT_JSON
-from millrace.operators.versions import MESSAGE_ORDER, latest_per_id
+from millrace.operators.versions import MESSAGE_ORDER
 from millrace.sinks.bulk import RetryPolicy, build_requests, record_receipts, send_requests
 from millrace.sinks.endpoints import Endpoint
 from millrace.sinks.store import Store
@@ -18,7 +18,7 @@ from millrace.sources.topics import Topic
 from millrace.streaming.runner import start_micro_batches
 
 _RECEIPT_SCHEMA = """partition_id bigint, msg_offset bigint, index_name string, doc_id string, topic string,
-    batch_id string, attempts int, batch_ok boolean, error string, request_error string, delivery string"""
+    batch_id string, attempts int, batch_ok boolean, error string, request_error string"""
 
 
 def start_delivery(
@@ -56,5 +56,4 @@ def start_delivery(
 def read_receipts(store: Store, spec: IndexSpec) -> DataFrame:
     """The latest receipt of every message that :func:`start_delivery` has sent, with its typed ``doc``."""
     schema = StructType.fromDDL(_RECEIPT_SCHEMA).add("doc", struct_type(spec.fields))
-    receipts = store.index_table("receipts", spec.name, schema).read()
-    return latest_per_id(receipts, key=("partition_id", "msg_offset"), order=("delivery",)).drop("delivery")
+    return store.index_table("receipts", spec.name, schema).read_latest("partition_id", "msg_offset")

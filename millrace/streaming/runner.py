@@ -5,14 +5,14 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
 from millrace.operators.frames import compute
-from millrace.sinks.layers import KeyedTable
+from millrace.sinks.layers import LayeredTable
 from millrace.sinks.store import Store
 
 # Late rows must count, so no watermark bounds the state. It belongs on disk, unless the session says otherwise.
@@ -56,13 +56,16 @@ def read_appended(stream: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 def start_updating(
-    aggregated: DataFrame, store: Store, name: str, key: Sequence[str], interval: str | None = None
-) -> tuple[StreamingQuery, KeyedTable]:
-    """Keep the store's table ``name`` equal to a streaming aggregate, writing only the rows that change."""
-    table = KeyedTable(store.spark, store.path(name), aggregated.schema, key)
+    aggregated: DataFrame, store: Store, name: str, interval: str | None = None
+) -> tuple[StreamingQuery, LayeredTable]:
+    """Write the changed rows of a streaming aggregate to the store's table ``name``.
+
+    The table's ``read_latest`` gives the whole aggregate, and each of its layers one micro-batch's changes.
+    """
+    table = store.table(name, aggregated.schema)
 
     def update(changed: DataFrame, layer: str) -> None:
-        if not table.update(layer, changed):
+        if not table.write(layer, changed):
             # The rows were written before a crash, but Spark commits its state only by computing them.
             compute(changed)
 
