@@ -62,7 +62,9 @@ def test_broker_records_become_messages(spark, broker):
 def test_from_a_broker_into_an_index(spark, broker, store):
     source = ["--brokers", broker, "--broker-option", "subscribe", "other"]
     main(["news", "Countries", *source, "--output", store.root, "--until-caught-up"])
-    assert_rows(Index(spark, store.index_path("countries")).read().select("doc_id", "source_topic"), [("peru", "other")])
+    assert_rows(
+        Index(spark, store.index_path("countries")).read().select("doc_id", "source_topic"), [("peru", "other")]
+    )
 
 
 def test_from_a_recorded_topic_to_an_endpoint_by_a_mapping_file(store, tmp_path):
