@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.quoting import named_struct
 from millrace.operators.frames import aggregate, derive
 from millrace.operators.versions import latest_per_id
 
@@ -16,6 +17,20 @@ MAX_ATTEMPTS = 3
 _HAS_REFUSALS = "coalesce(exists(entries, entry -> entry.error_type IS NOT NULL), false)"
 
 
+def last_attempts(receipts: DataFrame) -> DataFrame:
+    """Receipts, one per message, as log rows of each batch's last attempt, so that all of this applies to them too."""
+    error_type = "substring_index(error, ': ', 1)"
+    reason = f"nullif(substring(error, length({error_type}) + 3), '')"
+    entry = named_struct({"doc_id": "doc_id", "status": "int(NULL)", "error_type": error_type, "reason": reason})
+    batches = aggregate(
+        derive(receipts, attempt="attempts", error="if(request_error IS NULL, error, NULL)"),
+        "batch_id", "attempt", "index_name", "sent_at", "request_bytes", "took_ms",
+        http_status="max(if(request_error IS NULL, 200, NULL))",
+        entries=f"sort_array(collect_list(struct(msg_offset, {entry} AS entry)))",
+    )
+    return derive(batches, entries="entries.entry")
+
+
 def batch_states(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per batch with its ``state``: 'delivered', 'failed', or 'pending' while attempts remain.
 
@@ -51,8 +66,8 @@ def item_errors(attempts: DataFrame) -> DataFrame:
     """One row per refused item, with its ``entry_no`` in the request and whether a later attempt followed."""
     columns = ("batch_id", "attempt", "index_name", "sent_at", "entries")
     refusing = attempts.where(_HAS_REFUSALS).select(*columns).distinct()
-    last_attempts = aggregate(attempts, "batch_id", last_attempt="max(attempt)")
-    items = refusing.join(last_attempts, "batch_id").selectExpr("*", "posexplode(entries) AS (place, entry)")
+    highest = aggregate(attempts, "batch_id", last_attempt="max(attempt)")
+    items = refusing.join(highest, "batch_id").selectExpr("*", "posexplode(entries) AS (place, entry)")
     return items.where("entry.error_type IS NOT NULL").selectExpr(
         "batch_id", "attempt", "place + 1 AS entry_no", "index_name", "sent_at", "entry.*",
         "attempt = last_attempt AS is_last_attempt",

@@ -27,8 +27,10 @@ def summarize_deliveries(messages: DataFrame) -> DataFrame:
         null_payloads="count_if(payload IS NULL)",
         payload_bytes="sum(coalesce(length(payload), 0))",
     )
-    merge = {"first_offset": "min", "last_offset": "max", "first_ts": "min", "last_ts": "max"}
-    return aggregate(words, "topic", "partition_id", **{c: f"{merge.get(c, 'sum')}({c})" for c in words.columns[3:]})
+    sums = {name: f"sum({name})" for name in ("deliveries", "messages", "null_payloads", "payload_bytes")}
+    firsts = {name: f"min({name})" for name in ("first_offset", "first_ts")}
+    lasts = {name: f"max({name})" for name in ("last_offset", "last_ts")}
+    return aggregate(words, "topic", "partition_id", **sums, **firsts, **lasts).select(*words.drop("word").columns)
 
 
 def audit(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.functions.fields import DocumentFields
 from millrace.functions.quoting import literal, named_struct, string_array
 from millrace.mapping import IndexSpec
-from millrace.operators.frames import aggregate, derive, spread, union_all
+from millrace.operators.frames import aggregate, derive, shuffle_tasks, spread, union_all
 from millrace.operators.joins import LookupTable
 from millrace.operators.search import PAGE_SIZE
 
@@ -32,6 +32,9 @@ MAX_BROADCAST_SEARCHES = 2_000
 # From this size on, it pays to rule out hopeless documents before sorting.
 PRUNE_ABOVE_DOCUMENTS = 50_000
 
+# By default Spark cuts groups before the shuffle only up to this rank. For longer pages they are salted.
+LONGEST_PAGE_CUT_EARLY = 1_000
+
 # A cell is a value shifted right by a multiple of the step. The widest also holds documents without a value.
 _STEP = 4
 _EVERYTHING = 64
@@ -118,7 +121,11 @@ class _Paging:
 
     def best(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
-        return self.ranked(rows, by).where(f"hit_rank <= {self.longest_page}")
+        on_page = f"hit_rank <= {self.longest_page}"
+        if self.longest_page > LONGEST_PAGE_CUT_EARLY:
+            salted = derive(rows, _salt=f"pmod(xxhash64(doc_id), {shuffle_tasks(rows)})")
+            rows = self.ranked(salted, [*by, "_salt"]).where(on_page).drop("_salt")
+        return self.ranked(rows, by).where(on_page)
 
     def bars(self, last_hits: DataFrame) -> DataFrame:
         """Each contest's ``_bar``: the worst of the documents that end its searches' trial pages.

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from time import sleep, time_ns
+from datetime import datetime, timezone
+from time import monotonic, sleep, time_ns
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,13 +25,21 @@ from millrace.sinks.store import Store
 UNREACHABLE = "unreachable"
 NOT_SENT = "not_sent"
 
+_OUTCOME_SCHEMA = "attempts int, errors array<string>, request_error string, sent_at timestamp, took_ms bigint"
+
 
 class Outcome(NamedTuple):
-    """The attempts made for a batch, each item's error in the last one, and why that one failed as a whole."""
+    """The number of attempts made for a batch, and how the last one went."""
 
     attempts: int
     errors: list[str | None]
-    request_error: str | None = None
+    request_error: str | None
+    sent_at: datetime
+    took_ms: int | None
+
+    @classmethod
+    def not_sent(cls, request: Request) -> Outcome:
+        return cls(0, [NOT_SENT] * request.documents, "an earlier batch failed", datetime.now(timezone.utc), None)
 
 
 class DeliveryFailed(RuntimeError):
@@ -51,12 +60,14 @@ class RetryPolicy:
 
     def send(self, send: Send, request: Request) -> Outcome:
         while True:
+            sent_at, started = datetime.now(timezone.utc), monotonic()
             try:
-                outcome = Outcome(request.attempt, send(request))
-                if len(outcome.errors) != request.documents:
-                    raise ConnectionError(f"{len(outcome.errors)} answers to {request.documents} documents")
+                errors = send(request)
+                if len(errors) != request.documents:
+                    raise ConnectionError(f"{len(errors)} answers to {request.documents} documents")
+                outcome = Outcome(request.attempt, errors, None, sent_at, int(1000 * (monotonic() - started)))
             except OSError as error:
-                outcome = Outcome(request.attempt, [UNREACHABLE] * request.documents, str(error))
+                outcome = Outcome(request.attempt, [UNREACHABLE] * request.documents, str(error), sent_at, None)
             if not any(outcome.errors) or request.attempt >= self.max_attempts:
                 return outcome
             sleep(request.attempt * self.delay_ms / 1000)
@@ -110,7 +121,7 @@ def send_requests(
     Every action on the result sends again, so write it once and read that. A retried task also
     resends, which is harmless because indexing a document twice gives the same document.
     """
-    outcome_type = StructType.fromDDL("attempts int, errors array<string>, request_error string")
+    outcome_type = StructType.fromDDL(_OUTCOME_SCHEMA)
     arrow_type = to_arrow_type(outcome_type)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,20 +131,20 @@ def send_requests(
                 send = send or stack.enter_context(endpoint.connect())
                 outcomes = []
                 for request in _requests_in(batch):
-                    outcome = Outcome(0, [NOT_SENT] * request.documents) if has_given_up else retry.send(send, request)
+                    outcome = Outcome.not_sent(request) if has_given_up else retry.send(send, request)
                     has_given_up = fail_fast and any(outcome.errors)
                     outcomes.append(outcome)
                 yield batch.drop_columns("body").append_column("outcome", pa.array(outcomes, arrow_type))
 
-    schema = StructType([*requests.drop("body").schema, StructField("outcome", outcome_type)])
-    items = requests.mapInArrow(send_all, schema).selectExpr(
+    sized = derive(requests, request_bytes="bigint(octet_length(body))")
+    schema = StructType([*sized.drop("body").schema, StructField("outcome", outcome_type)])
+    items = sized.mapInArrow(send_all, schema).selectExpr(
         "* EXCEPT (items, outcome)",
-        "outcome.attempts",
-        "outcome.request_error",
+        "outcome.*",
         "size(array_compact(outcome.errors)) = 0 AS batch_ok",
         "inline(arrays_zip(items, outcome.errors)) AS (item, error)",
     )
-    return items.selectExpr("* EXCEPT (item)", "item.*")
+    return items.selectExpr("* EXCEPT (item, errors)", "item.*")
 
 
 def _requests_in(batch: pa.RecordBatch) -> Iterator[Request]:

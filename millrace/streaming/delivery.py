@@ -18,7 +18,8 @@ from millrace.sources.topics import Topic
 from millrace.streaming.runner import start_micro_batches
 
 _RECEIPT_SCHEMA = """partition_id bigint, msg_offset bigint, index_name string, doc_id string, topic string,
-    batch_id string, attempts int, batch_ok boolean, error string, request_error string"""
+    batch_id string, attempts int, batch_ok boolean, error string,
+    request_error string, request_bytes bigint, sent_at timestamp, took_ms bigint"""
 
 
 def start_delivery(

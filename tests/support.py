@@ -52,9 +52,11 @@ def topic_frame(spark, rows):
 
 
 def publish(folder: Path, rows):
-    """Add one file to a recorded topic."""
+    """Add one file to a recorded topic. It is written under a hidden name, so no stream sees it half done."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, MESSAGES), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, MESSAGES), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def records(frame: DataFrame):

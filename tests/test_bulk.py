@@ -5,14 +5,16 @@ import socket
 import pytest
 
 from millrace.catalog import COUNTRIES
-from millrace.operators.batching import batch_within_blocks, with_batch_metadata
+from millrace.operators import delivery_log
+from millrace.operators.batching import batch_by_count, batch_within_blocks, with_batch_metadata
 from millrace.operators.documents import normalize
+from millrace.operators.latency import timed_attempts
 from millrace.operators.validation import keep_valid
 from millrace.sinks import bulk
-from millrace.sinks.bulk import RetryPolicy, build_requests
-from millrace.sinks.endpoints import HttpEndpoint, Request
+from millrace.sinks.bulk import DeliveryFailed, RetryPolicy, build_requests, record_receipts, send_requests
+from millrace.sinks.endpoints import FolderEndpoint, HttpEndpoint, Request, UnreliableEndpoint
 from tests import model
-from tests.support import START, country, numbered, records, topic_frame
+from tests.support import START, assert_rows, country, numbered, records, topic_frame
 
 REQUEST = Request("batch", first_offset=0, documents=2, body="é\n", attempt=1)
 STORED = [None, None]
@@ -51,6 +53,21 @@ def test_versioned_actions_carry_the_message_time(spark):
     assert json.loads(request["body"].split("\n")[0]) == {"index": {"_index": "countries", "_id": "peru"} | version}
 
 
+def test_receipts_can_be_analysed_like_the_delivery_log(spark, store, tmp_path):
+    sent = [country("A"), country("B", 2**63), country("C"), country("D"), country("E"), country("F"), country("G")]
+    valid = normalize(keep_valid(topic_frame(spark, numbered(sent)), COUNTRIES)).drop("json")
+    requests = build_requests(with_batch_metadata(batch_by_count(valid, 3), "run", 1), "countries")
+    endpoint = UnreliableEndpoint(FolderEndpoint(tmp_path.as_uri()), long_fields=["population"])
+    with pytest.raises(DeliveryFailed) as failure:
+        record_receipts(send_requests(requests, endpoint, RetryPolicy(delay_ms=0)), store, "countries")
+
+    attempts = delivery_log.last_attempts(failure.value.receipts)
+    assert_rows(delivery_log.count_deliveries(attempts), [("countries", 3, 1, 6, 0, 4)])
+    assert_rows(delivery_log.item_errors(attempts).select("entry_no", "error_type", "reason"), [(2, "bad_value", None)])
+    assert_rows(delivery_log.failed_documents(attempts).select("doc_id"), [(doc_id,) for doc_id in "bdef"])
+    assert_rows(timed_attempts(attempts).select("documents"), [(3,), (1,)])
+
+
 class ScriptedServer:
     """Takes the place of a socket, so that the real HTTP client runs without a network."""
 
@@ -103,7 +120,7 @@ def test_http_requests_share_a_connection_and_report_refused_items(monkeypatch):
 def test_a_failed_http_request_is_tried_again(monkeypatch, failure):
     ScriptedServer(monkeypatch, failure, (200, items(None, None)))
     with HttpEndpoint("http://search.example").connect() as send:
-        assert RetryPolicy(delay_ms=0).send(send, REQUEST) == (2, STORED, None)
+        assert RetryPolicy(delay_ms=0).send(send, REQUEST)[:3] == (2, STORED, None)
 
 
 def test_a_remote_index_is_created_only_if_absent(monkeypatch):

@@ -134,6 +134,26 @@ def test_unfinished_count_batches_wait_through_restarts_and_redeliveries(store,
     assert_rows(emitted, [(0, 0, [0, 1, 2]), (0, 1, [3, 4, 5]), (1, 0, [0, 1, 2])])
 
 
+def test_running_queries_pick_up_new_files(store, inbox):
+    inbox.mkdir()
+    topic, rows = RecordedTopic(str(inbox)), numbered(country("AB"[number % 2], number) for number in range(6))
+    queries = [
+        start_ingest(topic, COUNTRIES, store, interval="100 milliseconds"),
+        start_count_batching(topic, COUNTRIES, store, interval="100 milliseconds"),
+    ]
+    try:
+        for start in (0, 2, 4):
+            publish(inbox, rows[start : start + 2])
+            for query in queries:
+                while sum(progress.numInputRows > 0 for progress in query.recentProgress) <= start // 2:
+                    query.awaitTermination(0.1)
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(store.index(COUNTRIES).read().select("doc_id", "population"), [("a", 4), ("b", 5)])
+    assert_rows(full_batches(store).read().select("items.msg_offset"), [([0, 1, 2, 3, 4],)])
+
+
 def test_a_timer_left_from_an_earlier_batch_flushes_a_later_one():
     buffer = Buffer(size=2, timeout_ms=3000)
     assert buffer.advance(0, [(1, "b"), (0, "a")]) == [([0, 1], ["a", "b"], "count", 0, 0)]

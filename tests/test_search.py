@@ -65,11 +65,12 @@ def test_paths_reach_through_lists_and_typed_sub_fields(spark):
         range_filter(documents, spec, "parts.colour")
 
 
-@pytest.mark.parametrize("is_many", [False, True], ids=["few searches", "too many to broadcast"])
+@pytest.mark.parametrize("is_many", [False, True], ids=["few searches", "many searches and long pages"])
 def test_saved_searches_on_an_index_large_enough_to_prune(spark, monkeypatch, many_tasks, is_many):
     monkeypatch.setattr(saved_searches, "PRUNE_ABOVE_DOCUMENTS", 1000)
     if is_many:
         monkeypatch.setattr(saved_searches, "MAX_BROADCAST_SEARCHES", 0)
+        monkeypatch.setattr(saved_searches, "LONGEST_PAGE_CUT_EARLY", 0)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(5)
 
