@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from millrace.operators.frames import aggregate, derive, union_all
 from millrace.storage import checkpoint
 
-# A block spans 16,384 offsets, which bounds its messages. A billion offsets make some 60,000 summaries.
+# A block spans 16,384 offsets, which bounds its messages.
 BLOCK_BITS = 14
+# The summaries are cut into blocks once more, which leaves one row per 268 million offsets for a single task.
+_LEVELS = 2
 
 
 class Total(NamedTuple):
@@ -44,18 +46,27 @@ def with_preceding(rows: DataFrame, by: Sequence[str], position: str, **totals:
     ``rows`` are read twice. If they are costly to compute, pass them from a checkpoint or, for a
     sum, straight from ``distinct()``, whose one shuffle then serves both reads.
     """
+    valued = derive(rows, **{name: total.sql for name, total in totals.items()})
+    return _scan(valued, by, position, {name: total.function for name, total in totals.items()}, _LEVELS)
+
+
+def _scan(rows: DataFrame, by: Sequence[str], position: str, functions: dict[str, str], levels: int) -> DataFrame:
+    """Replace each column of ``functions`` by its total over the preceding rows, through ``levels`` of blocks."""
 
     def before(groups: Sequence[str], order: str) -> dict[str, str]:
         frame = f"PARTITION BY {', '.join(groups)} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return {name: f"{total.function}({name}) OVER ({frame})" for name, total in totals.items()}
+        return {name: f"{function}({name}) OVER ({frame})" for name, function in functions.items()}
+
+    if levels == 0:
+        return derive(rows, **before(by, position))
 
     block = [*by, "_block"]
-    values = {name: total.sql for name, total in totals.items()}
-    placed = derive(rows, _block=offset_block(position), _place=place_in_block(position), **values)
-    summaries = aggregate(placed, *block, **{name: f"{total.function}({name})" for name, total in totals.items()})
+    placed = derive(rows, _block=offset_block(position), _place=place_in_block(position))
+    summaries = aggregate(placed, *block, **{name: f"{function}({name})" for name, function in functions.items()})
+    carries = _scan(summaries.withColumnRenamed("_block", "_number"), by, "_number", functions, levels - 1)
     # What came before a block enters it as one extra row, ahead of its own.
-    carries = derive(summaries, _place="-1L", **before(by, "_block"))
-    return derive(union_all([placed, carries]), **before(block, "_place")).where("_place >= 0").drop("_place")
+    entering = carries.selectExpr(*by, *functions, "_number AS _block", "-1L AS _place")
+    return derive(union_all([placed, entering]), **before(block, "_place")).where("_place >= 0").drop("_place")
 
 
 def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
