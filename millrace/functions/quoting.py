@@ -34,3 +34,10 @@ def string_array(texts: Iterable[str]) -> str:
 def named_struct(members: Mapping[str, str]) -> str:
     """A struct of the given member names and expressions."""
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in members.items())})"
+
+
+def bind(body: str, /, **values: str) -> str:
+    """``body`` with each of ``values`` computed once under its name. A value may use the names before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -7,7 +7,8 @@ side. Any value read as ``string`` is then a *token* that still says what was se
     JSON      "12"   12.50    true   {"a": 1}     [1]      null
     token     |12    12.50|   true   {"a":"1|"}   ["1|"]   NULL
 
-Keys are left alone, and broken JSON stays broken.
+Keys are left alone, and broken JSON stays broken. An escape for half a surrogate pair is no character,
+and reads as U+FFFD like a bad byte.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import json
 import re
 from collections.abc import Sequence
 
-from millrace.functions.quoting import literal
+from millrace.functions import oversized
+from millrace.functions.quoting import bind, literal
 
 # The grammar of RFC 8259. Atomic and possessive groups keep matching linear and off the stack.
 NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
@@ -26,17 +28,27 @@ _SPACE = r"[ \t\r\n]*"
 # Each match skips punctuation and keys (group 1), then takes one string or number.
 _NEXT_VALUE = rf'\G((?:[^"\d-]+|"{_STRING_BODY}"\s*:)*+)(?:"({_STRING_BODY})"|({NUMBER})(?!\s*:))'
 _NEXT_TOKEN = rf'\G((?:[^"]+|"{_STRING_BODY}":)*+)(?:(")\|({_STRING_BODY}")|"({NUMBER})\|")'
+_NEXT_SCALAR = rf'\G((?:[^"tfn]+|"{_STRING_BODY}":)*+)("{_STRING_BODY}"|true|false|null)'
+
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF = f"(?:{_HIGH_HALF}|{_LOW_HALF})"
+_NEXT_LONE_HALF = rf"\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_HALF})\\.)*+){_HALF}"
+
+_LONGEST_KEY = 50_000
+_LONG_KEY = rf'"(?:[^"\\]|\\.){{{_LONGEST_KEY // 2}}}+{_STRING_BODY}":'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY})"{_STRING_BODY}")*+)"{_STRING_BODY}"'
 
 SEPARATOR = "\x1f"
 
 _SCALAR_ROOTS = {
-    "string": r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "string": oversized.STRICT_STRING,
     "number": rf"{NUMBER}(?!\d)",
     "boolean": "true|false",
     "null": "null",
 }
 
-_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}')"
+_UNLIMITED = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxStringLen", "maxNumLen", "maxNestingDepth"))
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', {_UNLIMITED})"
 
 
 def decode(payload: str) -> str:
@@ -46,7 +58,9 @@ def decode(payload: str) -> str:
 
 def mark(text: str) -> str:
     """JSON text with its strings and numbers rewritten as tokens."""
-    return f"""regexp_replace({text}, {literal(_NEXT_VALUE)}, '$1"$3|$2"')"""
+    mended = f"regexp_replace({text}, {literal(_NEXT_LONE_HALF)}, {literal(r'$1\\ufffd')})"
+    whole = f"if(contains({text}, {literal(r'\u')}), {mended}, {text})"
+    return f"""regexp_replace({whole}, {literal(_NEXT_VALUE)}, '$1"$3|$2"')"""
 
 
 def unmark(token: str) -> str:
@@ -59,15 +73,54 @@ def read(marked: str, schema: str) -> str:
     return f"from_json({marked}, {literal(schema)}, {_STRICT})"
 
 
+def read_declared(token: str, schema: str) -> str:
+    """Like :func:`read`, for structs. Keys too long for the reader are blanked, as no mapping declares them."""
+    blanked = f"""regexp_replace({token}, {literal(_NEXT_LONG_KEY)}, {literal(r'$1"\\u001f"')})"""
+    return read(f"if(octet_length({token}) > {_LONGEST_KEY}, {blanked}, {token})", schema)
+
+
 def members(marked: str) -> str:
     """An object as a map from key to token, in the order sent; null for other values and for broken text.
 
-    The reader keeps every copy of a repeated key. Here it stands once, in its first place with its last value.
+    A repeated key stands once, in its first place with its last value. Neither depth nor length is limited.
     """
-    keys = "array_distinct(map_keys(sent))"
-    last_value = "element_at(map_values(map_filter(sent, (other, token) -> other = key)), -1)"
-    distinct = f"if(size({keys}) = size(sent), sent, map_from_arrays({keys}, transform({keys}, key -> {last_value})))"
-    return f"transform(array({read(marked, 'map<string, string>')}), sent -> {distinct})[0]"
+    listed = read(oversized.top_level_list("marked"), "array<string>")
+    keys, values = (f"filter(listed, (part, i) -> i % 2 = {side})" for side in (0, 1))
+    paired = bind(f"zip_with({keys}, {values}, (key, value) -> struct(key, value))", listed=listed)
+    may_be_oversized = f"octet_length(marked) > {oversized.MIN_CHARS} AND marked RLIKE {literal(f'^{_SPACE}[{{]')}"
+    entries = f"CASE WHEN sent IS NOT NULL THEN map_entries(sent) WHEN {may_be_oversized} THEN {paired} END"
+    has_distinct_keys = "array_size(array_distinct(map_keys(sent))) = array_size(map_keys(sent))"
+    return bind(
+        f"if({has_distinct_keys}, sent, {_without_repeats(entries)})",
+        marked=marked,
+        sent=read("marked", "map<string, string>"),
+    )
+
+
+def _without_repeats(entries: str) -> str:
+    """A map of entries in which keys may repeat. Sorted by key and place, a key's copies stand together."""
+    firsts, lasts = (f"filter(by_key, (e, i) -> NOT (e.key <=> get(by_key, i {step}).key))" for step in ("- 1", "+ 1"))
+    merged = f"zip_with({firsts}, {lasts}, (head, tail) -> struct(head.i, struct(head.key, tail.value) AS entry))"
+    by_key = f"sort_array(transform({entries}, (e, i) -> struct(e.key, i, e.value)))"
+    return bind(f"map_from_entries(sort_array({merged}).entry)", by_key=by_key)
+
+
+def object_token(members: str) -> str:
+    """The token of an object that is given as a map from key to token."""
+    is_scalar = "startswith(e.value, '|') OR endswith(e.value, '|')"
+    pair = f"concat({json_string('e.key')}, ':', if({is_scalar}, {json_string('e.value')}, coalesce(e.value, 'null')))"
+    return f"concat('{{', array_join(transform(map_entries({members}), e -> {pair}), ','), '}}')"
+
+
+def scalars(token: str) -> str:
+    """The tokens of all strings, numbers, booleans and nulls at any depth of a container's token, in order."""
+    found = f"regexp_extract_all({token}, {literal(_NEXT_SCALAR)}, 2)"
+    return read(f"concat('[', array_join({found}, ','), ']')", "array<string>")
+
+
+def frame(token: str) -> str:
+    """A container's token with ``0`` in place of each of its :func:`scalars`."""
+    return f"regexp_replace({token}, {literal(_NEXT_SCALAR)}, {literal(r'$1\0')})"
 
 
 def plain_values(text: str, keys: Sequence[str]) -> str:
@@ -83,8 +136,12 @@ def plain_values(text: str, keys: Sequence[str]) -> str:
 
 
 def elements(token: str) -> str:
-    """The tokens of a list's non-null elements, where a lone value is a list of one."""
-    return f"array_compact(if(startswith({token}, '['), {read(token, 'array<string>')}, array({token})))"
+    """The tokens of a list's non-null elements, where a lone value is a list of one.
+
+    A list with an element that is too deep for the reader to copy is its own only element, which fits no type.
+    """
+    listed = f"if(startswith({token}, '['), {read(token, 'array<string>')}, NULL)"
+    return f"array_compact(coalesce({listed}, array({token})))"
 
 
 def other_root_type(text: str) -> str:
@@ -93,9 +150,9 @@ def other_root_type(text: str) -> str:
     def opens_with(pattern: str) -> str:
         return f"{text} RLIKE {literal(f'^{_SPACE}(?:{pattern})')}"
 
-    scalars = " ".join(f"WHEN {opens_with(pattern)} THEN '{name}'" for name, pattern in _SCALAR_ROOTS.items())
-    is_array = f"{opens_with(re.escape('['))} AND {read(mark(text), 'array<string>')} IS NOT NULL"
-    return f"CASE {scalars} WHEN {is_array} THEN 'array' END"
+    simple = " ".join(f"WHEN {opens_with(pattern)} THEN '{name}'" for name, pattern in _SCALAR_ROOTS.items())
+    is_array = f"{opens_with(re.escape('['))} AND {oversized.top_level_list(mark(text))} IS NOT NULL"
+    return f"CASE {simple} WHEN {is_array} THEN 'array' END"
 
 
 def json_type(token: str) -> str:

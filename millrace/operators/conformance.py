@@ -56,12 +56,12 @@ def _objects(field: Field, token: str) -> str:
     columns = _token_struct([inner.column for inner in field.fields])
 
     def one_object(element: str) -> str:
-        return f"if({tokens.is_object(element)}, {tokens.read(element, keys)}, NULL)"
+        return f"if({tokens.is_object(element)}, {tokens.read_declared(element, keys)}, NULL)"
 
     if field.is_list:
         # A list is read in one go, and element by element only if something in it is no object.
         one_by_one = f"transform({tokens.elements(token)}, e -> {one_object('e')})"
-        objects = f"coalesce(array_compact({tokens.read(token, f'array<{keys}>')}), {one_by_one})"
+        objects = f"coalesce(array_compact({tokens.read_declared(token, f'array<{keys}>')}), {one_by_one})"
     else:
         objects = f"array({one_object(token)})"
     return objects if keys == columns else f"CAST({objects} AS array<{columns}>)"
