@@ -26,10 +26,12 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Like :func:`derive`, for columns that are costly to compute and likely to be filtered on.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse a payload once per mention. It never copies an expression that depends on the
-    task, so each is put behind such a condition that always holds. Filter the source beforehand.
+    would parse a payload once per mention. So the columns are passed through a generator of one row.
+    Filters on them stop there, while those on the source's own columns still reach the scan.
     """
-    return derive(rows, **{name: f"if(spark_partition_id() >= 0, {sql}, NULL)" for name, sql in expressions.items()})
+    computed = derive(rows, **expressions)
+    names = ", ".join(expressions)
+    return computed.selectExpr(f"* EXCEPT ({names})", f"stack(1, {names}) AS ({names})")
 
 
 def aggregate(rows: DataFrame, /, *by: str, **expressions: str) -> DataFrame:
@@ -37,10 +39,14 @@ def aggregate(rows: DataFrame, /, *by: str, **expressions: str) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in expressions.items()))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a table is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a source that has fewer splits than there are cores. Large inputs are not shuffled."""
-    size_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size_bytes // MIN_BYTES_PER_TASK)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and rows.rdd.getNumPartitions() < tasks else rows
 
 

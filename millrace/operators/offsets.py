@@ -11,6 +11,9 @@ from millrace.operators.frames import aggregate, derive, union_all
 from millrace.operators.joins import LookupTable
 from millrace.operators.running import Total, offset_block, place_in_block, with_preceding
 
+# The positions of this many partitions are written into a scan's filter. Any further ones are joined.
+MAX_PUSHED_POSITIONS = 256
+
 
 def summarize_deliveries(messages: DataFrame) -> DataFrame:
     """Per topic and partition: rows, distinct messages, the offsets and times spanned, and payload volume."""
@@ -74,10 +77,19 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return aggregate(commits, "group_name", "partition_id", next_offset=latest)
 
 
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after their partition's ``next_offset``; all of them where there is none."""
-    placed = LookupTable(positions.select("partition_id", "next_offset"), "partition_id").attach(messages)
-    return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+def unread(messages: DataFrame, positions: DataFrame, others: bool = True) -> DataFrame:
+    """The messages at or after their partition's ``next_offset``, and with ``others`` all where there is none.
+
+    The positions become a filter on the scan, which then skips the files and row groups that were read before.
+    """
+    positions = positions.select("partition_id", "next_offset").where("next_offset IS NOT NULL")
+    furthest = positions.orderBy(F.desc("next_offset")).take(MAX_PUSHED_POSITIONS + 1)
+    terms = [f"(partition_id != {partition}L OR msg_offset >= {offset}L)" for partition, offset in furthest]
+    if len(furthest) <= MAX_PUSHED_POSITIONS:
+        listed = ", ".join(f"{partition}L" for partition, _ in furthest) or "NULL"
+        return messages.where(" AND ".join([*terms, "true" if others else f"partition_id IN ({listed})"]))
+    placed = LookupTable(positions, "partition_id", keep=lambda rows: rows).attach(messages.where(" AND ".join(terms)))
+    return placed.where(f"coalesce(msg_offset >= next_offset, {others})").select(*messages.columns)
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
