@@ -1,58 +1,51 @@
-"""Listing the values of a JSON object at any depth, which no fixed nest of Spark expressions can do."""
+"""Listing the paths of a JSON object at any depth, which no fixed nest of Spark expressions can do."""
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Value = TypeVar("Value")
 
-from millrace.functions import tokens
+_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}0]')
 
 
-def flatten_object(text: str) -> Column:
-    """The distinct (``path``, ``token``) pairs of an object's text in document order; none for other text.
+def flatten_frame(frame: str, values: Sequence[Value | None], inner_object: Value) -> Iterator[tuple[str, Value]]:
+    """The path and value of everything in a sound object, in document order.
 
-    A list stands for its elements, nulls are no values, and an inner object is the token ``{}``
-    followed by its members.
+    ``frame`` is the object's text with ``0`` in place of each of ``values``. A list stands for its
+    elements, nulls are no values, and an object is ``inner_object`` followed by its members.
     """
-
-    def flatten(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_constant=_refuse)
-        paths, found, ends = [], [], [0]
-        for marked in texts.to_pylist():
-            for path, token in _values(decoder, marked or ""):
-                paths.append(path.encode(errors="replace"))
-                found.append(token.encode(errors="replace"))
-            ends.append(len(paths))
-        columns = [pa.array(paths, pa.string()), pa.array(found, pa.string())]
-        pairs = pa.StructArray.from_arrays(columns, ["path", "token"])
-        return pa.ListArray.from_arrays(ends, pairs)
-
-    return F.arrow_udf(flatten, "array<struct<path: string, token: string>>")(F.expr(tokens.mark(text)))
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _values(decoder: json.JSONDecoder, marked: str) -> dict[tuple[str, str], None]:
-    try:
-        root, _ = decoder.raw_decode(marked.lstrip(" \t\r\n"))
-    except (ValueError, RecursionError):
-        return {}
-    pending = list(reversed(root.items())) if isinstance(root, dict) else []
-    found = {}
+    pending = list(reversed(_build(frame, values).items()))
     while pending:
         path, value = pending.pop()
-        if isinstance(value, str):
-            found[path, value] = None
-        elif isinstance(value, dict):
-            found[path, "{}"] = None
+        if isinstance(value, dict):
+            yield path, inner_object
             pending += [(f"{path}.{key}", member) for key, member in reversed(value.items())]
         elif isinstance(value, list):
             pending += [(path, element) for element in reversed(value)]
         elif value is not None:
-            found[path, "true" if value else "false"] = None
-    return found
+            yield path, value
+
+
+def _build(frame: str, values: Sequence[Value | None]) -> dict:
+    """Nests the values with a stack of its own, since the standard decoder stops at the recursion limit."""
+    unused, open_containers, key = iter(values), [[]], None
+    for part in _PART.findall(frame):
+        if part[0] == '"':
+            key = json.loads(part) if "\\" in part else part[1:-1]
+        elif part in "]}":
+            closed = open_containers.pop()
+            if len(open_containers) == 1:
+                return closed
+        else:
+            value, parent = next(unused) if part == "0" else {} if part == "{" else [], open_containers[-1]
+            if isinstance(parent, dict):
+                parent[key] = value
+            else:
+                parent.append(value)
+            if part != "0":
+                open_containers.append(value)
+    raise ValueError("the object does not end")

@@ -1,27 +1,31 @@
 """Learning field types from the messages themselves, for indices that declare no fields.
 
-A message's *shape* is the ordered list of its distinct (path, kind of value) pairs. Producers
-send few shapes, so messages are grouped by shape first and everything after works on those groups.
-Inputs carry an ``index_name``, and each index is learnt on its own.
+Messages are grouped by shape (see :mod:`millrace.operators.shapes`) first, and everything after works
+on those groups. Inputs are parsed and carry an ``index_name``, and each index is learnt on its own.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.functions import tokens
-from millrace.functions.coercion import coerce, iso_millis
-from millrace.functions.flatten import flatten_object
-from millrace.functions.quoting import named_struct
-from millrace.operators.frames import aggregate, derive
+from millrace.operators.frames import aggregate, derive, union_all
 from millrace.operators.joins import LookupTable
-from millrace.operators.versions import MESSAGE_ORDER, RECENCY
+from millrace.operators.shapes import shape_entries, type_name, with_shape
+from millrace.operators.versions import RECENCY
 from millrace.storage import checkpoint, stage
 
 _FIELD = ("index_name", "field_path")
 _SHAPE = ("index_name", "shape_id")
+_CLAIMANT = ("index_name", "origin")
+_CLAIMS = "collect_list(struct(field_path, type, fits))"
+
+# So few claims are played in order at once; a parallel pass would cost more than it saves.
+MAX_CLAIMS_WITHOUT_PASS = 200_000
 
 
 class LearntMapping(NamedTuple):
@@ -36,14 +40,17 @@ class LearntMapping(NamedTuple):
     verdicts: DataFrame
 
 
-def infer_field_types(messages: DataFrame) -> DataFrame:
+def infer_field_types(parsed: DataFrame) -> DataFrame:
     """Per index and path: the type of its first value, the messages with a value there, and those that disagree."""
-    once = messages.select("index_name", *MESSAGE_ORDER, "payload").distinct()
+    shaped = with_shape(parsed.where("json IS NOT NULL"), with_fits=False)
+    # A message travels as its position and shape id. The shape goes in a row of its own, once per task.
+    apart = shaped.selectExpr(*_SHAPE, f"stack(2, {RECENCY}, NULL, NULL, shape) AS (origin, shape)").distinct()
+    shapes = aggregate(apart, *_SHAPE, shape="first(shape, true)", origin="min(origin)", messages="count(origin)")
     per_shape = aggregate(
-        _shape_entries(_with_shape(once, with_fits=False)),
+        shape_entries(shapes),
         *_SHAPE, "field_path", "origin", "messages",
         first_type="min_by(type, place)",
-        is_mixed="count(*) > 1",
+        is_mixed="min(type) < max(type)",
     )
     per_type = aggregate(
         per_shape,
@@ -55,7 +62,7 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
     return aggregate(
         per_type,
         *_FIELD,
-        inferred_type="min_by(first_type, origin)",
+        inferred_type=type_name("min_by(first_type, origin)"),
         messages="sum(total)",
         conflicting="sum(total) - min_by(unmixed, origin)",
     )
@@ -67,39 +74,95 @@ def learn_mapping(candidates: DataFrame) -> LearntMapping:
     ``candidates`` come from :func:`millrace.operators.validation.identify`. In message order, one is
     refused if a value does not fit the type of its path, and otherwise fixes the types of its new
     paths. A refused message fixes nothing.
+    """
+    shaped = stage(with_shape(candidates, with_fits=True).drop("json", "message_text"))
+    eligible = derive(shaped.where("reason IS NULL"), origin=RECENCY)
+    shapes = aggregate(eligible, *_SHAPE, shape="first(shape)", origin="min(origin)")
+    per_path = {"type": "min_by(type, place)", "fits": "bit_and(fits)"}
+    entries = stage(aggregate(shape_entries(shapes), *_SHAPE, "origin", "field_path", **per_path))
+    fixed = _fix_types(_claims(entries, eligible)).selectExpr(*_FIELD, "type AS field_type", "origin AS fixed_by")
+    fields = LookupTable(fixed, *_FIELD)
+    named = fields.rows.selectExpr(*_FIELD, f"{type_name('field_type')} AS field_type", "fixed_by.*")
+    return LearntMapping(named, _verdicts(shaped, fields.attach(entries)))
+
+
+def _takes(field_type: str, fits: str = "fits") -> str:
+    return f"(getbit({fits}, {field_type}) = 1)"
+
 
-    That reads as sequential, but is the fixed point of two parallel steps: take each path's type
-    from the earliest message not refused, then refuse those that misfit a type fixed before them.
-    A verdict depends only on earlier ones, so they settle from the front and the loop ends with
-    exactly the sequential result. It takes one pass per link in the longest chain of refusals that
-    change a type. Only each shape's earliest message takes part, since the others share its fate.
+def _claims(entries: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The ``type`` that each message which could fix one claims for each of its paths, and what ``fits`` there.
+
+    Only a shape's earliest message can, since the others share its fate. The exception is a shape with a
+    value that misfits its own first one: that is refused only until another message fixes a wider type.
     """
-    shaped = stage(_with_shape(candidates, with_fits=True))
-    own_type = f"first(type) OVER (PARTITION BY {', '.join(_SHAPE)}, field_path ORDER BY place)"
-    entries = checkpoint(derive(_shape_entries(shaped.where("reason IS NULL")), own_type=own_type))
+    torn = aggregate(entries, *_SHAPE, claims=_CLAIMS, whole=f"every({_takes('type')})")
+    repeats = LookupTable(torn.where("NOT whole").drop("whole"), *_SHAPE).attach(eligible.select(*_SHAPE, "origin"))
+    later = repeats.selectExpr(*_CLAIMANT, "inline(claims)")
+    return checkpoint(later.unionByName(entries.select(*later.columns)).distinct())
+
 
-    fields = _first_types(entries)
-    while True:
-        typed = fields.attach(entries)
-        refused = typed.where(_misfits("origin")).select(*_SHAPE)
-        previous, fields = fields, _first_types(entries.join(refused, list(_SHAPE), "left_anti"))
-        if _same_rows(previous.rows, fields.rows):
-            return LearntMapping(fields.rows.select(*_FIELD, "field_type", "fixed_by.*"), _verdicts(shaped, typed))
+def _fix_types(claims: DataFrame) -> DataFrame:
+    """The claims that fix a type.
 
+    Parallel passes settle all that no conflict touches, for as long as each at least halves the claims.
+    What is left are chains in which each verdict waits for the one before. However long, they take one more pass.
+    """
+    fixed, before = [], math.inf
+    while MAX_CLAIMS_WITHOUT_PASS < (size := claims.count()) <= before / 2:
+        settled, claims = _settle_in_parallel(claims)
+        fixed.append(settled)
+        before = size
+    return union_all([*fixed, _settle_in_order(claims)])
 
-def _misfits(sent_at: str, entry: str = "") -> str:
-    """Whether a shape's entry misfits the type that its path has when a message is sent."""
-    return f"NOT array_contains({entry}fits, if({entry}fixed_by < {sent_at}, {entry}field_type, {entry}own_type))"
+
+def _settle_in_parallel(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first claims of the paths whose first claimant is sure to be accepted, and the claims that stay open.
+
+    A message is sure if it fits every type that is claimed for its paths up to its own time.
+    """
+    firsts = aggregate(claims, *_FIELD, "type", origin="min(origin)")
+    rivals = LookupTable(aggregate(firsts, *_FIELD, rivals="sort_array(collect_list(struct(origin, type)))"), *_FIELD)
+    is_threatened = f"exists(rivals, rival -> rival.origin <= origin AND NOT {_takes('rival.type')})"
+    unsure = rivals.attach(claims).where(is_threatened).select(*_CLAIMANT)
+    leading = rivals.rows.selectExpr(*_FIELD, "rivals[0].origin AS origin", "rivals[0].type AS field_type")
+    settled = checkpoint(leading.join(unsure, list(_CLAIMANT), "left_anti"))
+
+    typed = LookupTable(settled.drop("origin"), *_FIELD).attach(claims)
+    refused = typed.where(f"NOT {_takes('field_type')}").select(*_CLAIMANT)
+    still_open = typed.where("field_type IS NULL").join(refused, list(_CLAIMANT), "left_anti").drop("field_type")
+    return settled.withColumnRenamed("field_type", "type"), checkpoint(still_open)
+
+
+def _settle_in_order(claims: DataFrame) -> DataFrame:
+    """Play each index's open claims in message order. A task streams them and holds only the types fixed so far."""
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {}
+        for batch in batches:
+            fixing = []
+            for row, (index, own) in enumerate(zip(batch["index_name"].to_pylist(), batch["claims"].to_pylist())):
+                new = {(index, c["field_path"]): c["type"] for c in own if (index, c["field_path"]) not in types}
+                if new and all(c["fits"] >> types.get((index, c["field_path"]), c["type"]) & 1 for c in own):
+                    types.update(new)
+                    fixing.append(row)
+            yield batch.take(pa.array(fixing, pa.int32()))
+
+    claimants = aggregate(claims, *_CLAIMANT, claims=_CLAIMS)
+    fixing = claimants.repartition("index_name").sortWithinPartitions(*_CLAIMANT).mapInArrow(play, claimants.schema)
+    accepted = fixing.selectExpr(*_CLAIMANT, "inline(claims)")
+    return aggregate(accepted, *_FIELD, type="min_by(type, origin)", origin="min(origin)")
 
 
 def _verdicts(shaped: DataFrame, typed: DataFrame) -> DataFrame:
     """Test every message against those entries of its shape that misfit at any time."""
     suspects = aggregate(
-        typed.where("NOT array_contains(fits, own_type) OR NOT array_contains(fits, field_type)"),
+        typed.where(f"NOT {_takes('type')} OR NOT {_takes('field_type')}"),
         *_SHAPE,
-        suspects="collect_list(struct(field_path, fits, own_type, field_type, fixed_by))",
+        suspects="collect_list(struct(field_path, fits, type, field_type, fixed_by))",
     )
-    paths = f"sort_array(array_distinct(filter(suspects, s -> {_misfits(RECENCY, 's.')}).field_path))"
+    type_then = f"if(s.fixed_by < {RECENCY}, s.field_type, s.type)"
+    paths = f"sort_array(filter(suspects, s -> NOT {_takes(type_then, 's.fits')}).field_path)"
     tested = derive(LookupTable(suspects, *_SHAPE).attach(shaped.drop("shape")), mapping_errors=paths)
     is_refused = "reason IS NULL AND size(mapping_errors) > 0"
     return derive(
@@ -108,58 +171,3 @@ def _verdicts(shaped: DataFrame, typed: DataFrame) -> DataFrame:
         detail=f"if({is_refused}, array_join(mapping_errors, ', '), detail)",
         reason=f"if({is_refused}, 'mapping_error', reason)",
     )
-
-
-def _first_types(entries: DataFrame) -> LookupTable:
-    firsts = aggregate(entries, *_FIELD, field_type="min_by(own_type, origin)", fixed_by="min(origin)")
-    return LookupTable(firsts, *_FIELD)
-
-
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables without repeated rows are equal."""
-    return aggregate(left.unionByName(right), *left.columns, sides="count(*)").where("sides = 1").isEmpty()
-
-
-def _with_shape(messages: DataFrame, with_fits: bool) -> DataFrame:
-    """Add ``shape`` as JSON text and its ``shape_id``.
-
-    A message with a value that misfits its own first value at that path is refused only until
-    another fixes a wider type there. Its fate depends on its time, so it gets a shape id to itself.
-    """
-    entry = {"field_path": "v.path", "type": _own_type("v.token")}
-    suffix = "''"
-    if with_fits:
-        entry["fits"] = _fits("v.token")
-        first_type = "element_at(shape, int(array_position(shape.field_path, e.field_path))).type"
-        has_repeated_path = "size(array_distinct(shape.field_path)) < size(shape)"
-        conflicts_with_itself = f"{has_repeated_path} AND exists(shape, e -> NOT array_contains(e.fits, {first_type}))"
-        suffix = f"if({conflicts_with_itself}, concat_ws(':', '', partition_id, msg_offset), '')"
-
-    flattened = messages.withColumn("shape", flatten_object(tokens.decode("payload")))
-    listed = derive(flattened, shape=f"array_distinct(transform(shape, v -> {named_struct(entry)}))")
-    return derive(derive(listed, shape_id=suffix, shape="to_json(shape)"), shape_id="sha2(shape, 256) || shape_id")
-
-
-def _shape_entries(shaped: DataFrame) -> DataFrame:
-    """One row per entry of each distinct shape, with the shape's ``messages`` and its earliest one, ``origin``."""
-    shapes = aggregate(shaped, *_SHAPE, shape="first(shape)", origin=f"min({RECENCY})", messages="count(*)")
-    listed = "from_json(shape, 'array<struct<field_path: string, type: string, fits: array<string>>>')"
-    entries = shapes.selectExpr("*", f"posexplode({listed}) AS (place, entry)")
-    return entries.select(*_SHAPE, "origin", "messages", "place", "entry.*")
-
-
-def _own_type(token: str) -> str:
-    """The type that a field takes if this is its first value."""
-    return f"""CASE
-        WHEN startswith({token}, '|') THEN if({iso_millis(token)} IS NULL, 'text', 'date')
-        WHEN endswith({token}, '|') THEN if({token} RLIKE '[.eE]', 'float', 'long')
-        WHEN {tokens.is_object(token)} THEN 'object' ELSE 'boolean' END"""
-
-
-def _fits(token: str) -> str:
-    """All field types that take this value, by the same conversions as in a declared mapping."""
-    convertible = (f"if({coerce(token, kind)} IS NULL, NULL, '{kind}')" for kind in ("long", "float", "date"))
-    return f"""CASE
-        WHEN {token} RLIKE '^[|]?[-0-9]' THEN array_compact(array('text', {", ".join(convertible)}))
-        WHEN {token} IN ('true', 'false', '|true', '|false') THEN array('text', 'boolean')
-        WHEN {tokens.is_object(token)} THEN array('object') ELSE array('text') END"""

@@ -10,7 +10,7 @@ from millrace.mapping import Field, IndexSpec
 from millrace.operators import inference, profiling
 from millrace.operators.conformance import conform
 from millrace.operators.frames import aggregate
-from millrace.operators.parsing import json_objects
+from millrace.operators.parsing import json_objects, parse
 from millrace.plans.inputs import across_indices, documents_of, messages_of, topic_of
 
 
@@ -43,7 +43,8 @@ def conform_multi_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every path on every topic, the type of its first value and how many messages disagree with it."""
-    return inference.infer_field_types(across_indices(spark, lambda spec: topic_of(data_dir, spec).read(spark)))
+    messages = across_indices(spark, lambda spec: topic_of(data_dir, spec).read(spark))
+    return inference.infer_field_types(parse(messages))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

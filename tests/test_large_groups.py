@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from millrace.catalog import COUNTRIES
-from millrace.operators import joins, running
+from millrace.operators import inference, joins, running
 from millrace.operators.batching import batch_by_count, batch_by_count_or_timeout
 from millrace.operators.frames import derive
 from millrace.operators.hierarchy import resolve_chains
@@ -134,6 +134,29 @@ def test_hot_ids_are_found_among_more_ids_than_the_sketch_tracks(spark):
     assert found == pytest.approx({"third": 200_000, "just": 3_000}, abs=300)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Makes even few claims take parallel passes, and lists those."""
+    taken, settle = [], inference._settle_in_parallel
+    monkeypatch.setattr(inference, "MAX_CLAIMS_WITHOUT_PASS", 0)
+    monkeypatch.setattr(inference, "_settle_in_parallel", lambda claims: taken.append(claims) or settle(claims))
+    return taken
+
+
+def learn(spark, sent):
+    candidates = identify(topic_frame(spark, numbered({"name": "x"} | fields for fields in sent)), COUNTRIES)
+    return learn_mapping(derive(candidates, index_name="'test'"))
+
+
+def test_a_chain_of_a_thousand_refusals_takes_few_passes(spark, passes):
+    fields, verdicts = learn(spark, [{"f0": 1}, *({f"f{link}": "text", f"f{link + 1}": 1} for link in range(2000))])
+    assert_rows(verdicts.where("reason IS NOT NULL").select("msg_offset"), zip(range(1, 2001, 2)))
+    types = {"name": "text"} | {f"f{link}": "text" if link % 2 else "long" for link in range(2001)}
+    assert_rows(fields.select("field_path", "field_type"), types.items())
+    assert len(passes) <= 2
+
+
+@pytest.mark.usefixtures("passes")
 def test_a_refused_document_fixes_no_types_even_through_a_chain_of_refusals(spark):
     sent = [
         {"a": 1},
@@ -147,8 +170,7 @@ def test_a_refused_document_fixes_no_types_even_through_a_chain_of_refusals(spar
         {"d": [1, "text"], "e": True},
         {"a": "text", "b": 1},
     ]
-    candidates = identify(topic_frame(spark, numbered({"name": "x"} | fields for fields in sent)), COUNTRIES)
-    fields, verdicts = learn_mapping(derive(candidates, index_name="'test'"))
+    fields, verdicts = learn(spark, sent)
 
     types = {"name": "text", "a": "long", "b": "object", "c": "date", "d": "text", "e": "boolean"}
     assert_rows(fields.select("field_path", "field_type"), types.items())
