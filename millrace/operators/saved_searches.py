@@ -15,14 +15,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import DocumentFields
 from millrace.functions.quoting import literal, named_struct, string_array
 from millrace.mapping import IndexSpec
-from millrace.operators.frames import aggregate, derive, shuffle_tasks, spread, union_all
+from millrace.operators.frames import aggregate, derive, spread, union_all
 from millrace.operators.joins import LookupTable
+from millrace.operators.running import with_rank
 from millrace.operators.search import PAGE_SIZE
 
 # Up to this many searches, counting broadcasts their cells to skip those that nobody asks for.
@@ -32,7 +33,7 @@ MAX_BROADCAST_SEARCHES = 2_000
 # From this size on, it pays to rule out hopeless documents before sorting.
 PRUNE_ABOVE_DOCUMENTS = 50_000
 
-# By default Spark cuts groups before the shuffle only up to this rank. For longer pages they are salted.
+# By default Spark cuts groups before the shuffle only up to this rank. Longer pages are sorted across tasks.
 LONGEST_PAGE_CUT_EARLY = 1_000
 
 # A cell is a value shifted right by a multiple of the step. The widest also holds documents without a value.
@@ -71,13 +72,24 @@ def page_hits(
         f"{is_sortable} AND sort_order <=> 'desc' AS _descending",
         f"coalesce(page_size, {PAGE_SIZE}) AS _page_size",
     ).where("_page_size > 0")
-    longest_page = searches.selectExpr("coalesce(max(_page_size), 0)").first()[0]
     fields = DocumentFields(spec.fields)
-    paging = _Paging({name: _sort_value(fields, name) for name in sortable}, longest_page)
+    sort_values = {name: _sort_value(fields, name) for name in sortable}
+
+    # Long pages are answered apart, so that they do not lift the bound of the others.
+    is_short = f"_page_size <= {LONGEST_PAGE_CUT_EARLY}"
+    short, longest = searches.selectExpr(f"max(if({is_short}, _page_size, 0))", "max(_page_size)").first()
+    kinds = {is_short: short or 0} | ({} if longest == short else {f"NOT {is_short}": longest})
+    return union_all(
+        _pages(documents, spec, path, searches.where(kind), _Paging(sort_values, bound))
+        for kind, bound in kinds.items()
+    )
+
+
+def _pages(documents: DataFrame, spec: IndexSpec, path: str, searches: DataFrame, paging: _Paging) -> DataFrame:
     cells = _search_cells(searches)
 
     def pages(entered: DataFrame) -> DataFrame:
-        candidates = paging.best(entered, _CONTEST).join(cells, _CONTEST).where("hit_rank <= _page_size")
+        candidates = paging.offer(paging.best(entered, _CONTEST), cells)
         return paging.best(candidates, ["search_id"]).where("hit_rank <= _page_size").drop(*_CONTEST)
 
     located, contests = _document_cells(spread(documents), spec, path), cells.select(*_CONTEST)
@@ -111,21 +123,37 @@ class _Paging:
     longest_page: int
 
     def ranked(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        keys = [
-            f"if(_sort_field = {literal(name)} AND {is_asked}, {value}, NULL) {direction} NULLS LAST"
-            for name, value in self.sort_values.items()
-            for is_asked, direction in (("NOT _descending", "ASC"), ("_descending", "DESC"))
-        ]
-        order = ", ".join([*keys, "doc_id NULLS LAST"])
-        return derive(rows, hit_rank=f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})")
+        return rows.withColumn("hit_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*self._order())))
 
     def best(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each group's first rows. A constant bound on the rank lets Spark cut the groups before the shuffle."""
+        """Each group's first rows. A low constant bound on the rank lets Spark cut the groups before the shuffle.
+
+        Beyond that, all groups are sorted together into even ranges, so that a large one spans many tasks.
+        """
         on_page = f"hit_rank <= {self.longest_page}"
-        if self.longest_page > LONGEST_PAGE_CUT_EARLY:
-            salted = derive(rows, _salt=f"pmod(xxhash64(doc_id), {shuffle_tasks(rows)})")
-            rows = self.ranked(salted, [*by, "_salt"]).where(on_page).drop("_salt")
-        return self.ranked(rows, by).where(on_page)
+        if self.longest_page <= LONGEST_PAGE_CUT_EARLY:
+            return self.ranked(rows, by).where(on_page)
+        overall = with_rank(rows, "hit_rank", *by, *self._order())
+        starts = LookupTable(aggregate(overall, *by, _before="min(hit_rank) - 1"), *by)
+        ranked = derive(starts.attach(overall), hit_rank="hit_rank - _before").where(on_page)
+        return derive(ranked.drop("_before"), hit_rank="int(hit_rank)")
+
+    def offer(self, ranked: DataFrame, cells: DataFrame) -> DataFrame:
+        """Give each search the rows of its contests that could be on its own page."""
+        if self.longest_page <= LONGEST_PAGE_CUT_EARLY:
+            return ranked.join(cells, _CONTEST).where("hit_rank <= _page_size")
+        searches = aggregate(cells, *_CONTEST, _asking="collect_list(struct(search_id, _page_size))")
+        asking = LookupTable(searches, *_CONTEST)
+        wanted = "inline(filter(_asking, search -> hit_rank <= search._page_size))"
+        return asking.attach(ranked).selectExpr("* EXCEPT (_asking)", wanted)
+
+    def _order(self) -> list[Column]:
+        keys = [
+            direction(F.expr(f"if(_sort_field = {literal(name)} AND {is_asked}, {value}, NULL)"))
+            for name, value in self.sort_values.items()
+            for is_asked, direction in (("NOT _descending", F.asc_nulls_last), ("_descending", F.desc_nulls_last))
+        ]
+        return [*keys, F.asc_nulls_last("doc_id")]
 
     def bars(self, last_hits: DataFrame) -> DataFrame:
         """Each contest's ``_bar``: the worst of the documents that end its searches' trial pages.

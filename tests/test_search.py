@@ -65,6 +65,19 @@ def test_paths_reach_through_lists_and_typed_sub_fields(spark):
         range_filter(documents, spec, "parts.colour")
 
 
+def test_one_endless_page_is_ranked_without_a_window_over_the_index(spark, many_tasks):
+    index = spark.range(3000).selectExpr("string(id) AS doc_id", "id * 7 % 3000 AS population")
+    columns = ["id AS search_id", "bigint(NULL) AS gte", "bigint(NULL) AS lte"]
+    columns += ["'population' AS sort_field", "'desc' AS sort_order"]
+    asked = spark.range(3).selectExpr(*columns, f"if(id = 0, {2**31 - 1}, int(id)) AS page_size")
+
+    pages = saved_searches.page_hits(index, COUNTRIES, "population", asked, ["population"])
+    expected = [(search, rank, 3000 - rank) for search, size in enumerate((3000, 1, 2)) for rank in range(1, size + 1)]
+    assert_rows(pages.select("search_id", "hit_rank", "population"), expected)
+    plan = pages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("row_number() windowspecdefinition") == plan.count("row_number(), 2") == 2
+
+
 @pytest.mark.parametrize("is_many", [False, True], ids=["few searches", "many searches and long pages"])
 def test_saved_searches_on_an_index_large_enough_to_prune(spark, monkeypatch, many_tasks, is_many):
     monkeypatch.setattr(saved_searches, "PRUNE_ABOVE_DOCUMENTS", 1000)
