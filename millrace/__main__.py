@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from millrace import storage
-from millrace.catalog import find_mapping
 from millrace.mapping import MappingError
-from millrace.operators.batching import BATCH_SIZE
-from millrace.sinks.bulk import RetryPolicy
+from millrace.settings import Settings, find_job
+from millrace.sinks.actions import Action
 from millrace.sinks.endpoints import Endpoint, FolderEndpoint, HttpEndpoint
 from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.topics import KafkaTopic, RecordedTopic
-from millrace.streaming.delivery import start_delivery
+from millrace.streaming.buffers import Trigger
+from millrace.streaming.counters import LiveCounters
+from millrace.streaming.delivery import Delivery
 from millrace.streaming.ingest import start_ingest
 
 
@@ -40,31 +43,40 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("KEY", "VALUE"),
         help="an option of Spark's Kafka source, such as kafka.group.id; may be repeated",
     )
-    parser.add_argument("--mapping-dir", help="folder of <mapping>_mapping.json files (default: the built-in mappings)")
+    parser.add_argument("--mapping-dir", help="folder of <mapping>_mapping.json and <mapping>_settings.toml files")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--index", help="folder of the index, such as a compacted one (default: inside --output)")
     target.add_argument("--endpoint", help="send to this http(s) bulk endpoint or folder instead of a Parquet index")
-    parser.add_argument("--batch-size", type=_count, default=BATCH_SIZE, help="documents per batch")
+    parser.add_argument("--timed", action="store_true", help="hold batches for the endpoint until full or timed out")
+    actions = [action.value for action in Action]
+    parser.add_argument("--action", choices=actions, default=Action.VERSIONED_INDEX.value, help="the bulk action")
     parser.add_argument("--connections", type=_count, help="requests in flight at once (default: one per core)")
-    parser.add_argument("--max-attempts", type=_count, default=RetryPolicy.max_attempts, help="attempts per request")
-    parser.add_argument("--retry-delay-ms", type=int, default=RetryPolicy.delay_ms, help="first wait between attempts")
-    parser.add_argument("--interval", default="3 seconds", help="time between micro-batches")
+    parser.add_argument("--interval", help="time between micro-batches (default: the flush timeout)")
     parser.add_argument("--until-caught-up", action="store_true", help="end once everything that has arrived is done")
+    overrides = parser.add_argument_group("settings", "Each overrides the key of that name in the settings file.")
+    for setting in fields(Settings):
+        form = {"nargs": "*"} if setting.name.endswith("_fields") else {} if setting.default is None else {"type": int}
+        overrides.add_argument(f"--{setting.name.replace('_', '-')}", **form)
     return parser
 
 
-def _endpoint(spark: SparkSession, address: str) -> Endpoint:
+def _endpoint(spark: SparkSession, address: str, settings: Settings) -> Endpoint:
     if address.startswith(("http://", "https://")):
-        return HttpEndpoint(address)
+        return HttpEndpoint(address, {}, settings.connect_timeout_ms / 1000, settings.read_timeout_ms / 1000)
     return FolderEndpoint(storage.to_uri(spark, address))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.timed and options.endpoint is None:
+        parser.error("--timed needs --endpoint")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
+    given = {field.name: value for field in fields(Settings) if (value := getattr(options, field.name)) is not None}
     try:
-        spec = find_mapping(spark, options.mapping, options.mapping_dir)
+        spec, settings = find_job(spark, options.mapping, options.mapping_dir, **given)
     except MappingError as error:
         parser.error(str(error))
 
@@ -73,17 +85,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         topic = RecordedTopic(options.topic)
     store = Store.at(spark, options.output)
-    interval = None if options.until_caught_up else options.interval
+    report = LiveCounters(store, spec).update
+    interval = None if options.until_caught_up else options.interval or f"{settings.flush_timeout_ms} milliseconds"
     if options.endpoint is None:
         index = Index(spark, options.index or store.index_path(spec.name), spec)
-        query = start_ingest(topic, index, store, interval, options.batch_size)
+        start_ingest(topic, index, store, interval, settings.batch_size, report).awaitTermination()
+        return
+
+    endpoint = _endpoint(spark, options.endpoint, settings)
+    trigger = Trigger(settings.batch_size, settings.flush_timeout_ms)
+    delivery = Delivery(topic, spec, endpoint, store, trigger, settings.retry, options.connections, report)
+    if not options.timed:
+        delivery.start(interval, Action(options.action)).awaitTermination()
+    elif options.until_caught_up:
+        delivery.start_timed(Action(options.action)).stop_when_flushed()
     else:
-        endpoint = _endpoint(spark, options.endpoint)
-        retry = RetryPolicy(options.max_attempts, options.retry_delay_ms)
-        query = start_delivery(
-            topic, spec, endpoint, store, interval, options.batch_size, retry, connections=options.connections
-        )
-    query.awaitTermination()
+        delivery.start_timed(Action(options.action)).query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from millrace.concurrency import alongside, map_concurrently
 from millrace.functions.quoting import literal
 from millrace.mapping import IndexSpec
-from millrace.operators.batching import BATCH_SIZE, batch_by_count, batch_by_offset, with_batch_metadata
+from millrace.operators.batching import batch_by_count, batch_by_offset, with_batch_metadata
 from millrace.operators.documents import normalize
 from millrace.operators.frames import aggregate, cached, derive, spread, union_all
 from millrace.operators.inference import learn_mapping
@@ -21,6 +19,7 @@ from millrace.operators.offsets import unread
 from millrace.operators.parsing import parse
 from millrace.operators.validation import IS_VALID, classify, count_outcomes
 from millrace.operators.versions import MESSAGE_ORDER, RECENCY, latest_per_id
+from millrace.runs import Run, pending_loads
 from millrace.sinks.index import Index, index_rows
 from millrace.sinks.store import Store
 from millrace.sources.topics import MESSAGE_COLUMNS
@@ -28,35 +27,6 @@ from millrace.sources.topics import MESSAGE_COLUMNS
 POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
 
-@dataclass(frozen=True)
-class Run:
-    """One load. Its ``name`` names the layers it writes, so a rerun under that name only finishes what is missing."""
-
-    name: str
-    processed_time: int
-    batch_size: int = BATCH_SIZE
-
-    @classmethod
-    def at(cls, processed_time: int) -> Run:
-        """The run that belongs to a scheduled time, in epoch milliseconds."""
-        return cls(f"run-{processed_time}", processed_time)
-
-    def label(self, spec: IndexSpec) -> str:
-        return f"{spec.name}-{self.name}"
-
-    def stamp(self, batched: DataFrame, spec: IndexSpec) -> DataFrame:
-        """Add this run's ``batch_id`` and ``processed_time`` to batched messages."""
-        return with_batch_metadata(batched, self.label(spec), self.processed_time)
-
-    def documents(self, verdicts: DataFrame, spec: IndexSpec) -> DataFrame:
-        """The storable messages as stamped index rows, batched by offset."""
-        return index_rows(self.stamp(batch_by_offset(verdicts.where("reason IS NULL"), self.batch_size), spec))
-
-
-def now_ms() -> int:
-    return time.time_ns() // 1_000_000
-
-
 @contextmanager
 def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kept: str) -> Iterator[DataFrame]:
     """Check ``messages`` once, quarantine and count them, and lend the verdicts to the block.
@@ -73,16 +43,25 @@ def screened(messages: DataFrame, spec: IndexSpec, store: Store, run: Run, **kep
     }
     verdicts = classify(spread(messages), spec).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
     with cached(verdicts):
-        store.quarantine.write(run.label(spec), verdicts.where("reason IS NOT NULL"))
+        layer = run.label(spec)
+        store.quarantine.write(layer, verdicts.where("reason IS NOT NULL"), version=run.version)
         counts = count_outcomes(verdicts, "index_name", "partition_id", next_offset="try_add(max(msg_offset), 1)")
-        with alongside(messages.sparkSession, lambda: store.counters.write(run.label(spec), counts)):
+        with alongside(messages.sparkSession, lambda: store.counters.write(layer, counts, version=run.version)):
             yield verdicts
 
 
 def ingest(messages: DataFrame, index: Index, store: Store, run: Run, base: DataFrame | None = None) -> None:
     """Upsert the storable messages, over the rows of ``base`` if given, with one shuffle: that by id."""
     with screened(messages, index.spec, store, run) as verdicts:
-        index.upsert(run.name, run.documents(verdicts, index.spec), base)
+        index.upsert(run.name, run.documents(verdicts, index.spec), base, version=run.version)
+
+
+def ingest_new(
+    messages: DataFrame, index: Index, store: Store, processed_time: int, base: DataFrame | None = None
+) -> None:
+    """:func:`ingest` those rows of a whole topic that no earlier call has. The first also takes over ``base``."""
+    for run, rows in pending_loads(messages, store, index.spec.name, processed_time):
+        ingest(rows, index, store, run, base if run.is_first_load else None)
 
 
 def backfill(messages: DataFrame, index: Index, store: Store, run: Run) -> None:
@@ -96,7 +75,7 @@ def backfill(messages: DataFrame, index: Index, store: Store, run: Run) -> None:
         batches = batch_by_count(verdicts.where(IS_VALID).select(*position), run.batch_size)
         stamps = run.stamp(batches, index.spec).select(*position, "batch_id", "processed_time")
         current = latest_per_id(index_rows(verdicts.where("reason IS NULL")), deliveries="count(*)")
-        index.load(run.name, current.join(stamps, position))
+        index.load(run.name, current.join(stamps, position), run.version)
 
 
 def ingest_inferring(candidates: DataFrame, store: Store, run: Run) -> DataFrame:
@@ -115,18 +94,18 @@ def ingest_inferring(candidates: DataFrame, store: Store, run: Run) -> DataFrame
         "concat(index_name, '-', batch_id) AS batch_id",
         "processed_time", *MESSAGE_ORDER,
     )
-    indices, layer = store.table("inferred_indices", documents.schema), f"inferred-{run.name}"
+    indices = store.table("inferred_indices", documents.schema)
     writes = {
         indices: documents,
         store.table("inferred_mappings", fields.schema): fields,
         store.quarantine: verdicts.where("reason IS NOT NULL"),
     }
-    map_concurrently(store.spark, lambda table: table.write(layer, writes[table]), writes)
+    map_concurrently(store.spark, lambda table: table.write(run.name, writes[table], version=run.version), writes)
 
     message = ("index_name", "partition_id", "msg_offset", "msg_ts")
     facts = [
         verdicts.select(*message, "doc_id", "reason", "detail"),
-        indices.read(layer).selectExpr(*message, "true AS is_current"),
+        indices.read(run.name).selectExpr(*message, "true AS is_current"),
         fields.selectExpr(*message, "struct(field_path, field_type) AS fixed"),
     ]
     return aggregate(
@@ -182,6 +161,6 @@ def recover_rejects(old: Index, new: Index, store: Store, run: Run) -> DataFrame
             WHEN {RECENCY} > stored_at THEN 'replaced' ELSE 'superseded' END"""
         report = derive(against_stored, action=action).select("doc_id", "doc", "recovered", "action")
         reports = store.index_table("recoveries", new.spec.name, report.schema)
-        with alongside(store.spark, lambda: reports.write(run.name, report)):
-            new.upsert(run.name, run.documents(verdicts, new.spec), base=stored)
+        with alongside(store.spark, lambda: reports.write(run.name, report, version=run.version)):
+            new.upsert(run.name, run.documents(verdicts, new.spec), base=stored, version=run.version)
     return reports.read(run.name)

@@ -42,7 +42,7 @@ BOOKKEEPING = T.StructType(
 
 
 class MappingError(ValueError):
-    """A mapping file is unreadable, declares no fields or uses an unknown type."""
+    """A mapping file is unreadable, declares no fields or uses an unknown type, or its settings make no sense."""
 
 
 @dataclass(frozen=True)
@@ -93,24 +93,29 @@ class Field:
 class IndexSpec:
     """Everything that decides which messages enter an index and what they become there.
 
-    The top-level fields are also the allow-list. The id field must always be a JSON string; each
-    of ``required`` must be a JSON number if it is declared numeric and a JSON string otherwise.
+    The top-level fields are also the allow-list, unless ``allowed`` gives another. The id field must
+    always be a JSON string; each of ``required`` must be a JSON number if it is declared numeric and
+    a JSON string otherwise.
     """
 
     name: str
     id_field: str
     fields: tuple[Field, ...]
     required: tuple[str, ...] = ()
+    allowed: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", self.name.lower())
         own_fields = (field for field in self.fields if field.name not in METADATA_KEYS)
         object.__setattr__(self, "fields", _with_columns(own_fields, reserved=("doc_id", *BOOKKEEPING.names)))
         object.__setattr__(self, "required", tuple(self.required))
+        if self.allowed is not None:
+            own_keys = (key for key in self.allowed if key not in METADATA_KEYS)
+            object.__setattr__(self, "allowed", tuple(dict.fromkeys(own_keys)))
 
     @property
     def allowed_keys(self) -> list[str]:
-        return [field.name for field in self.fields]
+        return [field.name for field in self.fields] if self.allowed is None else list(self.allowed)
 
     @property
     def columns(self) -> list[str]:
@@ -118,7 +123,8 @@ class IndexSpec:
 
     @property
     def is_flat(self) -> bool:
-        return bool(self.fields) and all(field.type in SCALAR_TYPES and not field.repeated for field in self.fields)
+        is_single = (field.type in SCALAR_TYPES and not field.repeated for field in self.fields)
+        return bool(self.allowed_keys) and all(is_single)
 
     @property
     def requirements(self) -> list[tuple[str, str]]:

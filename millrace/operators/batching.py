@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.clock import floor_divide
 from millrace.functions.quoting import constant, literal
-from millrace.operators.frames import aggregate, derive
-from millrace.operators.running import Total, offset_block, with_preceding
+from millrace.operators.frames import aggregate, derive, union_all
+from millrace.operators.running import Total, with_preceding
 from millrace.storage import checkpoint
 
 BATCH_SIZE = 5
@@ -19,42 +19,60 @@ FLUSH_TIMEOUT_MS = 3_000
 _SLICE_TIMEOUTS = 64
 
 
-def number_batches(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """One row per message, with ``batch_no`` (from 0 in each partition) and ``batch_position`` (from 1).
+def with_place(messages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add each distinct message's ``place`` (from 0) in its partition. The rows stay grouped by their ``_block``."""
+    ranked = with_preceding(messages, ["partition_id"], "msg_offset", tasks, place=Total("sum", "1L"))
+    return derive(ranked, place="coalesce(place, 0)")
 
-    Messages fill batches of ``size`` in offset order. Every column is shuffled, so select first.
+
+def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """One row per message, where messages fill batches of ``size`` in offset order.
+
+    Adds ``batch_no`` (from 0 in each partition), ``batch_position`` (from 1), ``batch_size`` and
+    ``batch_first_offset``. Every column is shuffled, so select first.
     """
-    ranked = with_preceding(messages.distinct(), ["partition_id"], "msg_offset", _earlier=Total("sum", "1L"))
-    earlier = "coalesce(_earlier, 0)"
-    numbered = derive(ranked, batch_no=f"{earlier} DIV {size}", batch_position=f"int({earlier} % {size}) + 1")
-    return numbered.drop("_earlier", "_block")
+    batches = derive(collect_batches(messages, size), batch_size="size(items)")
+    rows = batches.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, item)").select("*", "item.*")
+    added = ("batch_no", "place + 1 AS batch_position", "batch_size", "batch_first_offset")
+    return rows.selectExpr(*messages.columns, *added)
 
 
-def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:
-    """Like :func:`number_batches`, and with each batch's ``batch_size`` and ``batch_first_offset``.
+def collect_batches(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:
+    """One row per batch of :func:`batch_by_count`, with the other columns of its messages as ``items``.
 
     ``tasks`` fixes how many tasks the batches end up in. Spark would go by their bytes, which says
     little about the time it takes to send them.
     """
-    numbered = number_batches(messages, size)
-    if tasks:
-        numbered = numbered.repartition(tasks, "partition_id", "batch_no")
-    batch = "OVER (PARTITION BY partition_id, batch_no)"
-    return derive(numbered, batch_size=f"int(count(*) {batch})", batch_first_offset=f"min(msg_offset) {batch}")
+    numbered = derive(with_place(messages.distinct(), tasks), batch_no=f"place DIV {size}")
+    return derive(gather_batches(numbered, _item_columns(messages), size), batch_first_offset="items[0].msg_offset")
 
 
-def batch_within_blocks(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:
-    """One row per message, with the ``batch_first_offset`` of batches that start afresh in each block of offsets.
+def gather_batches(
+    numbered: DataFrame, columns: Sequence[str], size: int, parts: DataFrame | None = None, **extras: str
+) -> DataFrame:
+    """One row per ``batch_no`` of rows from :func:`with_place`, with their ``columns`` as sorted ``items``.
 
-    One short batch per block saves the pass and the shuffle that :func:`batch_by_count` needs to
-    count across blocks. That suits a stream, whose micro-batches end in short batches anyway.
+    A batch is built where its block lies. Only those that a block's edge cuts are shuffled again, along
+    with any further ``parts`` of batches, whose other columns are combined by the aggregates ``extras``.
     """
-    rows = derive(messages.distinct(), batch_block=offset_block())
-    if tasks:
-        rows = rows.repartition(tasks, "partition_id", "batch_block")
-    block = "PARTITION BY partition_id, batch_block"
-    rows = derive(rows, batch_no=f"(row_number() OVER ({block} ORDER BY msg_offset) - 1) DIV {size}")
-    return derive(rows, batch_first_offset=f"min(msg_offset) OVER ({block}, batch_no)")
+    batch, items = ["partition_id", "batch_no"], f"sort_array(collect_list(struct({', '.join(columns)})))"
+    in_blocks = aggregate(numbered, *batch, "_block", items=items).drop("_block")
+    cut = union_all([in_blocks.where(f"size(items) < {size}"), *([] if parts is None else [parts])])
+    mended = aggregate(cut, *batch, items="sort_array(flatten(collect_list(items)))", **extras)
+    return union_all([in_blocks.where(f"size(items) = {size}"), mended])
+
+
+def batch_in_any_order(rows: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Like :func:`collect_batches`, but repeats stay and a batch is any rows of a partition that lie together."""
+    in_order = rows.sortWithinPartitions("partition_id", "msg_offset")
+    lots = derive(in_order, lot=f"monotonically_increasing_id() DIV {size}")
+    items = f"sort_array(collect_list(struct({', '.join(_item_columns(rows))})))"
+    batches = aggregate(lots.repartition(tasks, "lot"), "partition_id", "lot", items=items)
+    return derive(batches.drop("lot"), batch_first_offset="items[0].msg_offset")
+
+
+def _item_columns(messages: DataFrame) -> list[str]:
+    return ["msg_offset", *(column for column in messages.columns if column not in ("partition_id", "msg_offset"))]
 
 
 def batch_by_offset(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.quoting import named_struct
 from millrace.operators.frames import aggregate, derive
+from millrace.operators.running import Total, with_preceding, with_rank
 from millrace.operators.versions import latest_per_id
 
 MAX_ATTEMPTS = 3
@@ -82,3 +83,29 @@ def failed_documents(attempts: DataFrame) -> DataFrame:
     )
     last = latest_per_id(entries.where("doc_id IS NOT NULL"), order=("sent_at", "batch_id", "attempt", "place"))
     return last.where("error_type IS NOT NULL").select("doc_id", "batch_id", "sent_at", "error_type")
+
+
+def outages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The unbroken stretches of unanswered attempts, over all indices, in which some batch used up its attempts.
+
+    Attempts are numbered in time order across tasks. Those with equally many answered ones before them
+    form a stretch, together with the answer that ends it.
+    """
+    order = ("sent_at", "batch_id", "attempt")
+    once = attempts.selectExpr(*order, "http_status <=> 200 AS answered", "array_size(entries) AS documents").distinct()
+    numbered = derive(with_rank(once, "position", *order), log="0")
+    placed = with_preceding(numbered, ["log"], "position", stretch=Total("sum", "if(answered, 1L, NULL)"))
+    down, exhausted = "FILTER (WHERE NOT answered)", f"FILTER (WHERE NOT answered AND attempt >= {max_attempts})"
+    stretches = aggregate(
+        placed,
+        "stretch",
+        started_at=f"min(sent_at) {down}",
+        last_down_at=f"max(sent_at) {down}",
+        recovered_at="max(sent_at) FILTER (WHERE answered)",
+        requests=f"count(*) {down}",
+        batches="count(DISTINCT if(answered, NULL, batch_id))",
+        exhausted_requests=f"count(*) {exhausted}",
+        failed_documents=f"coalesce(sum(documents) {exhausted}, 0)",
+    )
+    found = with_rank(stretches.where("exhausted_requests > 0"), "outage_no", "stretch")
+    return found.select("outage_no", *stretches.columns[1:])

@@ -33,14 +33,14 @@ def stamp(objects: DataFrame) -> DataFrame:
     values = (tokens.of_string("topic"), tokens.of_string("batch_id"), tokens.of_number("processed_time"))
     overrides = " ".join(f"WHEN {literal(key)} THEN {token}" for key, token in zip(METADATA_KEYS, values))
     keys = f"array_union(map_keys(json), {string_array(METADATA_KEYS)})"
-    stamped = f"map_from_entries(transform({keys}, key -> (key, CASE key {overrides} ELSE json[key] END)))"
-    return normalize(derive(objects, json=stamped))
+    entries = f"zip_with({keys}, map_values(json), (key, sent) -> (key, CASE key {overrides} ELSE sent END))"
+    return normalize(derive(objects, json=f"map_from_entries({entries})"))
 
 
-def stamp_valid(documents: DataFrame) -> DataFrame:
+def stamped(document: str, topic: str = "topic") -> str:
     """What :func:`stamp` gives, for a ``document`` known to lack the metadata keys, without parsing it again."""
-    metadata = f"to_json({named_struct(dict(zip(METADATA_KEYS, ('topic', 'batch_id', 'processed_time'))))})"
-    return derive(documents, document=f"concat(left(document, length(document) - 1), ',', substring({metadata}, 2))")
+    metadata = f"to_json({named_struct(dict(zip(METADATA_KEYS, (topic, 'batch_id', 'processed_time'))))})"
+    return f"concat(left({document}, length({document}) - 1), ',', substring({metadata}, 2))"
 
 
 def assign_ids(objects: DataFrame, id_field: str = "name") -> DataFrame:

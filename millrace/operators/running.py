@@ -37,20 +37,25 @@ def place_in_block(position: str = "msg_offset") -> str:
     return f"({position} & {(1 << BLOCK_BITS) - 1})"
 
 
-def with_preceding(rows: DataFrame, by: Sequence[str], position: str, **totals: Total) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, by: Sequence[str], position: str, tasks: int | None = None, **totals: Total
+) -> DataFrame:
     """Add each total over the rows of the same ``by`` group at strictly lower ``position``; null if there are none.
 
     ``position`` is a whole-number column that few rows of a group share, such as the offset of
-    distinct messages. The result keeps each row's ``_block`` and is partitioned by group and block.
+    distinct messages. The result keeps each row's ``_block`` and is partitioned by group and block,
+    into ``tasks`` parts if given.
 
     ``rows`` are read twice. If they are costly to compute, pass them from a checkpoint or, for a
     sum, straight from ``distinct()``, whose one shuffle then serves both reads.
     """
     valued = derive(rows, **{name: total.sql for name, total in totals.items()})
-    return _scan(valued, by, position, {name: total.function for name, total in totals.items()}, _LEVELS)
+    return _scan(valued, by, position, {name: total.function for name, total in totals.items()}, _LEVELS, tasks)
 
 
-def _scan(rows: DataFrame, by: Sequence[str], position: str, functions: dict[str, str], levels: int) -> DataFrame:
+def _scan(
+    rows: DataFrame, by: Sequence[str], position: str, functions: dict[str, str], levels: int, tasks: int | None = None
+) -> DataFrame:
     """Replace each column of ``functions`` by its total over the preceding rows, through ``levels`` of blocks."""
 
     def before(groups: Sequence[str], order: str) -> dict[str, str]:
@@ -66,7 +71,9 @@ def _scan(rows: DataFrame, by: Sequence[str], position: str, functions: dict[str
     carries = _scan(summaries.withColumnRenamed("_block", "_number"), by, "_number", functions, levels - 1)
     # What came before a block enters it as one extra row, ahead of its own.
     entering = carries.selectExpr(*by, *functions, "_number AS _block", "-1L AS _place")
-    return derive(union_all([placed, entering]), **before(block, "_place")).where("_place >= 0").drop("_place")
+    together = union_all([placed, entering])
+    together = together.repartition(tasks, *block) if tasks else together
+    return derive(together, **before(block, "_place")).where("_place >= 0").drop("_place")
 
 
 def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

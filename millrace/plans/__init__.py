@@ -3,6 +3,7 @@
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write take an ``output_dir``
 and otherwise use a new folder under ``spark.checkpoint.dir``. Streaming jobs work off what the
 topic holds and return the table they maintain; called again with the same ``output_dir``, they
-continue from their checkpoint. Loads into an index skip what an earlier run with the same
-``processed_time`` has finished, and jobs that write a plain table refuse to replace it.
+continue from their checkpoint. Called again, a load takes in only the rows that are new, and a job
+that rebuilds a table replaces it if its input has changed. Jobs that write a plain table refuse to
+replace it.
 """

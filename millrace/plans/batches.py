@@ -14,9 +14,8 @@ from millrace.operators.validation import keep_valid
 from millrace.plans.inputs import messages_of, topic_of
 from millrace.sinks.store import Store
 from millrace.sources.replay import replay
-from millrace.streaming.batching import full_batches, start_count_batching
-from millrace.streaming.runner import read_appended, start_appending
-from millrace.streaming.timed_batching import flush_by_count_or_timeout, stop_when_flushed
+from millrace.streaming.batching import count_batches, start_count_batching, start_timed_batching, timed_batches
+from millrace.streaming.buffers import Trigger
 
 
 def batch_by_count(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -51,9 +50,9 @@ def batch_by_count_stream(
 ) -> DataFrame:
     """Replay the topic in portions, restarting the stream for each, and return the full batches it emitted."""
     store = Store.at(spark, output_dir)
-    for topic in replay(topic_of(data_dir, COUNTRIES).read(spark), store.path("replay"), portions):
+    for topic in replay(topic_of(data_dir, COUNTRIES).read(spark), store, portions):
         start_count_batching(topic, COUNTRIES, store).awaitTermination()
-    return full_batches(store).read().selectExpr(
+    return count_batches(store).selectExpr(
         "partition_id", "batch_no",
         "array_min(items.msg_offset) AS first_offset",
         "array_max(items.msg_offset) AS last_offset",
@@ -66,15 +65,18 @@ def batch_by_timeout_stream(
 ) -> DataFrame:
     """Batch the stream by count or wall-clock timer until nothing is left buffered, and return the batches."""
     store = Store.at(spark, output_dir)
-    valid = keep_valid(topic_of(data_dir, COUNTRIES).stream(spark), COUNTRIES)
-    batches = flush_by_count_or_timeout(valid, timeout_ms=timeout_ms)
-    stop_when_flushed(start_appending(batches, store, "flushed_batches", interval="500 milliseconds"), timeout_ms)
-    return read_appended(batches, store, "flushed_batches").selectExpr(
+    topic, trigger = topic_of(data_dir, COUNTRIES), Trigger(timeout_ms=timeout_ms)
+    start_timed_batching(topic, COUNTRIES, store, trigger).stop_when_flushed()
+    return timed_batches(store).selectExpr(
         "partition_id",
-        "array_min(offsets) AS first_offset",
-        "array_max(offsets) AS last_offset",
-        "size(offsets) AS messages",
-        "offsets", "doc_ids", "flushed_by", "flushed_at", "longest_wait_ms",
+        "array_min(items.msg_offset) AS first_offset",
+        "array_max(items.msg_offset) AS last_offset",
+        "size(items) AS messages",
+        "items.msg_offset AS offsets",
+        "items.doc_id AS doc_ids",
+        "flushed_by",
+        "timestamp_millis(flushed_ms) AS flushed_at",
+        "flushed_ms - items[0].arrived_ms AS longest_wait_ms",
     )
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.catalog import COUNTRIES, FLOWERS
 from millrace.functions import tokens
-from millrace.ingestion import Run, screened
+from millrace.ingestion import screened
 from millrace.operators import documents, parsing, validation
 from millrace.operators.batching import batch_by_count
 from millrace.operators.frames import derive_once
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, across_indices, messages_of, topic_of
+from millrace.runs import Run
 from millrace.sinks.store import Store
 from millrace.sources.topics import MESSAGE_SCHEMA
 
@@ -61,10 +62,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the country topic into a quarantine and a clean table, and list why each quarantined row failed."""
-    store, run = Store.at(spark, output_dir), Run.at(DEFAULT_PROCESSED_TIME)
-    messages = topic_of(data_dir, COUNTRIES).read(spark)
+    store, messages = Store.at(spark, output_dir), topic_of(data_dir, COUNTRIES).read(spark)
+    run = Run.rebuilding("split", messages, DEFAULT_PROCESSED_TIME)
+    clean = store.table("clean_messages", MESSAGE_SCHEMA)
     with screened(messages, COUNTRIES, store, run, msg_key="msg_key", payload="payload") as verdicts:
-        store.table("clean_messages", MESSAGE_SCHEMA).write(run.name, verdicts.where("reason IS NULL"))
+        clean.write(run.name, verdicts.where("reason IS NULL"), version=run.version)
     return store.quarantine.read(run.label(COUNTRIES)).selectExpr(
         *_POSITION, "msg_ts", "status", "reason", "detail", f"{tokens.decode('payload')} AS raw_text"
     )
@@ -73,14 +75,15 @@ def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None
 def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid country row as compact JSON in the key order sent, with the values read back from that text."""
     rewritten = documents.normalize(validation.keep_valid(messages_of(spark, data_dir, COUNTRIES), COUNTRIES))
-    read_back = derive_once(rewritten, values="from_json(document, 'name string, capital string, population double')")
+    read_back = derive_once(rewritten, values=tokens.read("document", "name string, capital string, population double"))
     return read_back.selectExpr(*_POSITION, "document", "array_join(top_keys, ',') AS key_order", "values.*")
 
 
 def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int = DEFAULT_PROCESSED_TIME) -> DataFrame:
     """Each non-empty flower object as JSON with its topic, its batch of five and the processing time set in it."""
     objects = parsing.json_objects(messages_of(spark, data_dir, FLOWERS)).where("size(json) > 0")
-    batched = Run.at(processed_time).stamp(batch_by_count(objects.select(*_POSITION, "topic", "payload")), FLOWERS)
+    numbered = batch_by_count(objects.select(*_POSITION, "topic", "payload"))
+    batched = Run("stamp", processed_time).stamp(numbered, FLOWERS)
     return documents.stamp(parsing.parse(batched)).selectExpr(
         *_POSITION, "batch_first_offset", "topic AS source_topic", "batch_id", "processed_time", "top_keys", "document"
     )

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import storage
 from millrace.catalog import COUNTRIES
-from millrace.functions.quoting import constant, literal
-from millrace.ingestion import Run
+from millrace.functions.quoting import constant, literal, named_struct
 from millrace.operators import delivery_log
-from millrace.operators.batching import batch_by_count
+from millrace.operators.batching import collect_batches
 from millrace.operators.documents import normalize
 from millrace.operators.frames import shuffle_tasks
 from millrace.operators.latency import LatencyModel, timed_attempts
 from millrace.operators.validation import keep_storable, keep_valid
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
+from millrace.runs import Run
 from millrace.sinks.bulk import DeliveryFailed, RetryPolicy, build_requests, record_receipts, send_requests
 from millrace.sinks.endpoints import Endpoint, FolderEndpoint, UnreliableEndpoint
 from millrace.sinks.store import Store
+from millrace.sources.replay import replay
 from millrace.sources.tables import read_table, stream_table
 from millrace.sources.topics import Topic
-from millrace.streaming.delivery import read_receipts, start_delivery
+from millrace.streaming.buffers import Trigger
+from millrace.streaming.counters import LiveCounters, Reading
+from millrace.streaming.delivery import Delivery
 from millrace.streaming.runner import start_updating
 
 log = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ def bulk_actions(
     """Build a bulk request for every five storable country messages, and write the bodies as newline-delimited JSON."""
     store = Store.at(spark, output_dir)
     storable = keep_storable(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    requests = _requests(storable, processed_time).selectExpr(
+    requests = _requests(storable, Run("bulk", processed_time)).selectExpr(
         "partition_id",
         "batch_first_offset AS first_offset",
         "array_max(items.msg_offset) AS last_offset",
@@ -65,10 +68,10 @@ def write_bulk(
     retry = RetryPolicy() if endpoint else RetryPolicy(delay_ms=0)
     endpoint = endpoint or UnreliableEndpoint(_recording_endpoint(store), long_fields=["population"])
     endpoint.create_index(COUNTRIES)
-    valid = keep_valid(messages_of(spark, data_dir, COUNTRIES), COUNTRIES)
-    sent = send_requests(_requests(valid, processed_time), endpoint, retry)
+    valid, run = keep_valid(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), Run("bulk", processed_time)
+    sent = send_requests(_requests(valid, run), endpoint, retry)
     try:
-        receipts = record_receipts(sent, store, COUNTRIES.name)
+        receipts = record_receipts(sent, store, COUNTRIES.name, run.label(COUNTRIES))
     except DeliveryFailed as failure:
         log.error("Delivery failed: %s. The receipts are in %s.", failure, store.root)
         receipts = failure.receipts
@@ -85,16 +88,65 @@ def ingest_to_bulk_endpoint(
 ) -> DataFrame:
     """Stream a country topic to a bulk endpoint, by default a recording folder, and return the receipts."""
     store = Store.at(spark, output_dir)
-    topic = topic or topic_of(data_dir, COUNTRIES)
-    # A folder keeps every request, so only a real server needs versions to settle their order.
-    versioned = endpoint is not None
-    query = start_delivery(topic, COUNTRIES, endpoint or _recording_endpoint(store), store, versioned=versioned)
-    query.awaitTermination()
-    return read_receipts(store, COUNTRIES).selectExpr(
+    job = Delivery(topic or topic_of(data_dir, COUNTRIES), COUNTRIES, endpoint or _recording_endpoint(store), store)
+    job.start().awaitTermination()
+    return job.receipts().selectExpr(
         "partition_id", "msg_offset", "index_name", "doc_id", "doc.*", "topic AS source_topic", "batch_id"
     )
 
 
+def ingest_with_timed_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    endpoint: FolderEndpoint | None = None,
+    trigger: Trigger = Trigger(),
+) -> DataFrame:
+    """Feed an endpoint from the count-or-timer trigger, and return the receipts with whether it holds each version."""
+    store = Store.at(spark, output_dir)
+    endpoint = endpoint or _recording_endpoint(store)
+    job = Delivery(topic or _in_portions(data_dir, store), COUNTRIES, endpoint, store, trigger)
+    job.start_timed().stop_when_flushed()
+
+    position = ["partition_id", "msg_offset"]
+    documents = endpoint.documents(spark).where(f"index_name = {literal(COUNTRIES.name)}")
+    held = documents.selectExpr(*position, "true AS held")
+    return job.receipts().join(held, position, "left").selectExpr(
+        *position, "doc_id", "doc.*", "arrived_ms", "flushed_by", "batch_id", "processed_time",
+        "held IS NOT NULL AS is_current",
+    )
+
+
+def live_counters_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    endpoint: Endpoint | None = None,
+) -> DataFrame:
+    """Stream every valid country row to an endpoint, and return the six counters as they were reported on the way.
+
+    The default endpoint is a folder that refuses what no index could store, and is retried without waits.
+    Batches that fail for good do not stop the stream; they are logged as an error at its end.
+    """
+    store, readings = Store.at(spark, output_dir), []
+    counters = LiveCounters(store, COUNTRIES, readings.append)
+    retry = RetryPolicy() if endpoint else RetryPolicy(delay_ms=0)
+    endpoint = endpoint or UnreliableEndpoint(_recording_endpoint(store), long_fields=["population"], longest_outage=0)
+    topic = topic or _in_portions(data_dir, store)
+    job = Delivery(topic, COUNTRIES, endpoint, store, retry=retry, after_write=counters.update)
+    job.start_unchecked().awaitTermination()
+    if not readings:
+        counters.update()
+    if failures := counters.latest.bulk_failures:
+        log.error("Delivery failed for %d documents. The receipts are in %s.", failures, store.root)
+
+    listed = (named_struct(dict(zip(Reading._fields, map(constant, reading)))) for reading in readings)
+    reported = spark.sql(f"SELECT array({', '.join(listed)}) AS readings")
+    return reported.selectExpr("inline(slice(readings, -1, 1))", "readings")
+
+
 def bulk_item_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item that the server refused, with its batch, attempt and reason."""
     return delivery_log.item_errors(read_table(spark, data_dir, "bulk_responses"))
@@ -105,12 +157,17 @@ def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_log.count_deliveries(read_table(spark, data_dir, "bulk_responses"))
 
 
+def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server's outages that outlasted the retries, with their length and the documents they cost."""
+    return delivery_log.outages(read_table(spark, data_dir, "bulk_responses"))
+
+
 def delivery_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the delivery log as a stream and keep a table with the state of every batch."""
     states = delivery_log.batch_states(stream_table(spark, data_dir, "bulk_responses"))
-    query, table = start_updating(states, Store.at(spark, output_dir), "delivery_status")
+    query, table = start_updating(states, Store.at(spark, output_dir), "delivery_status", ["batch_id"])
     query.awaitTermination()
-    return table.read_latest("batch_id")
+    return table.read()
 
 
 def redrive_failed_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,10 +189,15 @@ def bulk_latency_model(
     return LatencyModel.load(spark, path).score(timed.where(f"NOT {is_training}")).drop("sent_at")
 
 
-def _requests(countries: DataFrame, processed_time: int) -> DataFrame:
+def _requests(countries: DataFrame, run: Run) -> DataFrame:
     messages = normalize(countries).select("partition_id", "msg_offset", "topic", "doc_id", "document")
-    batched = batch_by_count(messages, tasks=shuffle_tasks(messages))
-    return build_requests(Run.at(processed_time).stamp(batched, COUNTRIES), COUNTRIES.name)
+    batches = collect_batches(messages, tasks=shuffle_tasks(messages))
+    return build_requests(run.stamp(batches, COUNTRIES), COUNTRIES.name)
+
+
+def _in_portions(data_dir: str, store: Store, portions: int = 3) -> Topic:
+    whole = replay(topic_of(data_dir, COUNTRIES).read(store.spark), store, portions)[-1]
+    return whole.in_micro_batches(store.spark, portions)
 
 
 def _recording_endpoint(store: Store) -> FolderEndpoint:

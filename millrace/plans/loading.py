@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from millrace.catalog import COUNTRIES, INDICES, LIST_FIELDS
 from millrace.concurrency import map_concurrently
 from millrace.functions.quoting import literal
-from millrace.ingestion import Run, backfill, catch_up, ingest, ingest_inferring
+from millrace.ingestion import backfill, catch_up, ingest_inferring, ingest_new
 from millrace.mapping import IndexSpec, MappingError
 from millrace.operators.frames import aggregate, derive, union_all
 from millrace.operators.offsets import committed_positions
 from millrace.operators.validation import identify
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, METADATA_COLUMNS, across_indices, messages_of, topic_of
+from millrace.runs import Run
 from millrace.sinks.store import Store
 from millrace.sources.tables import read_table
 from millrace.sources.topics import MESSAGE_COLUMNS
@@ -32,7 +33,8 @@ def ingest_backfill(
     """Rebuild the countries index from the topic's whole history, with batch metadata that a rerun reproduces."""
     store = Store.at(spark, output_dir)
     index = store.index(COUNTRIES)
-    backfill(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run.at(processed_time))
+    messages = topic_of(data_dir, COUNTRIES).read(spark)
+    backfill(messages, index, store, Run.rebuilding("backfill", messages, processed_time))
     return index.read().selectExpr(
         "doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, "partition_id",
         "bigint(substring_index(batch_id, ':', -1)) AS batch_first_offset",
@@ -46,9 +48,10 @@ def upsert_into(
     store = Store.at(spark, output_dir)
     index = store.index(COUNTRIES)
     existing = read_table(spark, data_dir, "country_index")
-    ingest(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run.at(processed_time), base=existing)
-    action = "CASE WHEN msg_offset IS NULL THEN 'kept' WHEN dropped_versions > 0 THEN 'replaced' ELSE 'inserted' END"
-    return index.read().selectExpr("doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, f"{action} AS action")
+    ingest_new(topic_of(data_dir, COUNTRIES).read(spark), index, store, processed_time, base=existing)
+    merged = index.read().join(existing.selectExpr("doc_id", "true AS existed"), "doc_id", "left")
+    action = "CASE WHEN msg_offset IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'inserted' END"
+    return merged.selectExpr("doc_id", *COUNTRIES.columns, *METADATA_COLUMNS, f"{action} AS action")
 
 
 def resume_from_commits(
@@ -75,15 +78,14 @@ def ingest_by_mapping(
 
     A bad mapping is refused before anything is created for it, and does not hold up the others.
     """
-    store, run = Store.at(spark, output_dir), Run.at(processed_time)
-    messages = union_all(topic_of(data_dir, spec).read(spark) for spec in INDICES)
+    store, messages = Store.at(spark, output_dir), _all_topics(spark, data_dir)
     settings = read_table(spark, data_dir, "index_mappings")
 
     def load(job: tuple[Row, IndexSpec]) -> DataFrame:
         setting, spec = job
         index = store.index(spec)
-        ingest(messages.where(f"topic = {literal(setting.topic)}"), index, store, run)
-        counts = store.counters.read(run.label(spec)).select(*_LOAD_COUNTS)
+        ingest_new(messages.where(f"topic = {literal(setting.topic)}"), index, store, processed_time)
+        counts = store.counters.read().where(f"index_name = {literal(spec.name)}").select(*_LOAD_COUNTS)
         report = union_all([counts, index.read().selectExpr("count(*) AS documents")])
         return derive(report, mapping_type=literal(setting.mapping_type))
 
@@ -125,6 +127,11 @@ def ingest_with_inferred_mapping(
     types of its new fields, and one with a value that misfits a fixed type is refused and fixes
     nothing. Returns what became of each message, and the types that it fixed.
     """
-    columns = (*MESSAGE_COLUMNS, "doc_id", "status", "reason", "detail")
+    columns = (*MESSAGE_COLUMNS, "json", "doc_id", "status", "reason", "detail")
     candidates = across_indices(spark, lambda spec: identify(messages_of(spark, data_dir, spec), spec).select(*columns))
-    return ingest_inferring(candidates, Store.at(spark, output_dir), Run.at(processed_time))
+    run = Run.rebuilding("inferred", _all_topics(spark, data_dir), processed_time)
+    return ingest_inferring(candidates, Store.at(spark, output_dir), run)
+
+
+def _all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(topic_of(data_dir, spec).read(spark) for spec in INDICES)

@@ -11,14 +11,15 @@ from millrace.catalog import COUNTRIES, CUSTOMERS, EMPLOYEES, FLOWERS, INVENTORY
 from millrace.concurrency import alongside, map_concurrently
 from millrace.functions import tokens
 from millrace.functions.clock import utc_day
-from millrace.ingestion import Run, ingest, recover_rejects
+from millrace.ingestion import ingest_new, recover_rejects
 from millrace.mapping import Field
 from millrace.operators import versions
-from millrace.operators.frames import derive
+from millrace.operators.frames import aggregate, cached, derive
 from millrace.operators.hierarchy import resolve_chains
 from millrace.operators.joins import LookupTable
 from millrace.operators.validation import classify, keep_storable
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, documents_of, messages_of, topic_of
+from millrace.runs import Run
 from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.tables import read_table
@@ -30,8 +31,13 @@ RESTORE_POINT = datetime(2025, 3, 6, 12, tzinfo=timezone.utc)
 def latest_per_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the order topic to each id's last storable message. Replaying the result builds the same index."""
     storable = keep_storable(messages_of(spark, data_dir, ORDERS), ORDERS).select(*MESSAGE_COLUMNS, "doc_id")
-    kept = versions.latest_per_id(storable.distinct(), versions="count(*)").select(*storable.columns, "versions")
-    return Store.at(spark, output_dir).save("compacted_topic", kept).selectExpr(
+    with cached(storable):
+        # Versions are counted on bare positions, so only each task's latest payloads are shuffled.
+        positions = storable.select("doc_id", "partition_id", "msg_offset").distinct()
+        counts = aggregate(positions, "doc_id", versions="count(*)")
+        kept = versions.latest_per_id(storable).join(counts, "doc_id").select(*storable.columns, "versions")
+        compacted = Store.at(spark, output_dir).save("compacted_topic", kept)
+    return compacted.selectExpr(
         "doc_id", "partition_id", "msg_offset", "msg_ts", f"{tokens.decode('payload')} AS raw_text", "versions"
     )
 
@@ -40,12 +46,13 @@ def compact_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, processed_time: int = DEFAULT_PROCESSED_TIME
 ) -> DataFrame:
     """Lay one increment per day of the country topic over the stored index, then fold the layers into a new index."""
-    store, run = Store.at(spark, output_dir), Run.at(processed_time)
+    store = Store.at(spark, output_dir)
+    run = Run.rebuilding("increments", topic_of(data_dir, COUNTRIES).read(spark), processed_time)
     layered = store.index(COUNTRIES)
     documents = run.documents(classify(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), COUNTRIES)
     with alongside(spark, lambda: layered.load("base", read_table(spark, data_dir, "country_index"))):
-        layered.upsert(run.name, derive(documents, day=utc_day("msg_ts")), split_by=["day"])
-    compacted = layered.compact_into(store.index_path(f"{run.label(COUNTRIES)}-compacted"))
+        layered.upsert(run.name, derive(documents, day=utc_day("msg_ts")), split_by=["day"], version=run.version)
+    compacted = layered.compact_into(store.index_path(f"{COUNTRIES.name}-compacted"))
     layer_day = f"{utc_day('msg_ts')} AS layer_day"
     return compacted.read().selectExpr("doc_id", *COUNTRIES.columns, layer_day, "dropped_versions")
 
@@ -54,11 +61,11 @@ def reindex_with_new_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, processed_time: int = DEFAULT_PROCESSED_TIME
 ) -> DataFrame:
     """Replay the flower topic into a second index with wider number types, and show which documents that gains."""
-    store, run = Store.at(spark, output_dir), Run.at(processed_time)
+    store = Store.at(spark, output_dir)
     wider = FLOWERS.with_fields(Field("quantity", "long"), Field("price", "double"), name="flowers_wide")
     old, new = store.index(FLOWERS), store.index(wider)
     messages = topic_of(data_dir, FLOWERS).read(spark)
-    map_concurrently(spark, lambda index: ingest(messages, index, store, run), [old, new])
+    map_concurrently(spark, lambda index: ingest_new(messages, index, store, processed_time), [old, new])
 
     before = old.read().selectExpr("doc_id", f"{versions.RECENCY} AS before")
     change = f"CASE WHEN before IS NULL THEN 'added' WHEN before < {versions.RECENCY} THEN 'newer' ELSE 'same' END"
@@ -75,9 +82,10 @@ def replay_rejects(
     new_keys: Sequence[str] = ("continent", "currency"),
 ) -> DataFrame:
     """Ingest the country topic, then allow ``new_keys`` and recover the quarantined messages that now pass."""
-    store, run = Store.at(spark, output_dir), Run.at(processed_time)
+    store, messages = Store.at(spark, output_dir), topic_of(data_dir, COUNTRIES).read(spark)
     old = store.index(COUNTRIES)
-    ingest(topic_of(data_dir, COUNTRIES).read(spark), old, store, run)
+    ingest_new(messages, old, store, processed_time)
+    run = Run.rebuilding("recovery", messages, processed_time, *new_keys)
     wider = COUNTRIES.with_fields(*(Field(key, lenient=True) for key in new_keys), name="countries_wide")
     return recover_rejects(old, store.index(wider), store, run).select("doc_id", "doc.*", "recovered", "action")
 
@@ -97,12 +105,14 @@ def index_as_of(
     moment: datetime = RESTORE_POINT,
 ) -> DataFrame:
     """Write a new countries index as it stood at ``moment``, and show how many later writes that undoes."""
-    run = Run.at(processed_time)
+    store, name = Store.at(spark, output_dir), f"{COUNTRIES.name}-as-of-{moment:%Y%m%dT%H%M%S%f%z}"
+    run = Run.rebuilding("restore", topic_of(data_dir, COUNTRIES).read(spark), processed_time)
     documents = run.documents(classify(messages_of(spark, data_dir, COUNTRIES), COUNTRIES), COUNTRIES)
-    location = Store.at(spark, output_dir).index_path(f"{COUNTRIES.name}-as-of-{moment:%Y%m%dT%H%M%S%f%z}")
-    restored = Index(spark, location, COUNTRIES)
-    restored.load(run.name, versions.as_of(documents, moment).withColumnRenamed("later_versions", "dropped_versions"))
-    return restored.read().selectExpr("doc_id", *COUNTRIES.columns, "msg_ts", "dropped_versions AS later_versions")
+    then = versions.as_of(documents, moment)
+    report = store.index_table("restores", name, then.schema)
+    report.write(run.name, then, version=run.version)
+    Index(spark, store.index_path(name), COUNTRIES).load(run.name, report.read(), run.version)
+    return report.read().select("doc_id", *COUNTRIES.columns, "msg_ts", "later_versions")
 
 
 def flatten_singer_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

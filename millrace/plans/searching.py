@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.catalog import COUNTRIES, CUSTOMERS, INDICES, INVENTORY, ORDERS, SINGERS
 from millrace.functions.fields import DocumentFields
 from millrace.functions.quoting import literal, string_array
-from millrace.ingestion import Run, ingest
+from millrace.ingestion import ingest_new
 from millrace.mapping import IndexSpec
 from millrace.operators import saved_searches, search
 from millrace.operators.frames import aggregate, derive, derive_once, union_all
@@ -43,7 +43,7 @@ def ingest_and_search(
     """From raw messages to an answer: index the country topic, then search it by population, sorted by capital."""
     store = Store.at(spark, output_dir)
     index = store.index(COUNTRIES)
-    ingest(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run.at(DEFAULT_PROCESSED_TIME))
+    ingest_new(topic_of(data_dir, COUNTRIES).read(spark), index, store, DEFAULT_PROCESSED_TIME)
     matches = search.range_filter(index.read(), COUNTRIES, "population", *populations)
     page = search.first_page(matches, COUNTRIES, [Sort("capital.keyword")])
     return page.select("hit_rank", "doc_id", *COUNTRIES.columns, "total_hits")

@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def statement(job: str) -> str:
-    """The SQL for the job of this name, over views named after the tables."""
-    return (files("millrace.plans") / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+def statement(job: str, package: str = "millrace.plans") -> str:
+    """The SQL for the job of this name in ``package``, over views named after the tables."""
+    return (files(package) / "sql" / f"{job}.sql").read_text(encoding="utf-8")

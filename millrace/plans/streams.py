@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.catalog import COUNTRIES, INDICES, ORDERS, find_mapping
 from millrace.functions.clock import utc_hour
 from millrace.functions.fields import DocumentFields
-from millrace.ingestion import Run
+from millrace.functions.quoting import identifier
 from millrace.operators.frames import derive
 from millrace.operators.offsets import summarize_deliveries
 from millrace.operators.search import standing_matches
@@ -16,13 +18,17 @@ from millrace.operators.validation import count_outcomes, validate
 from millrace.operators.versions import storable_versions
 from millrace.plans.inputs import METADATA_COLUMNS, across_indices, topic_of
 from millrace.plans.searching import POPULATION_RANGE
+from millrace.runs import Run
+from millrace.settings import find_job
 from millrace.sinks.store import Store
 from millrace.sources.replay import replay
 from millrace.sources.topics import Topic
 from millrace.streaming.ingest import start_ingest, start_routing
-from millrace.streaming.redeliveries import drop_redeliveries
+from millrace.streaming.redeliveries import message_log, start_logging_once
 from millrace.streaming.runner import read_appended, start_appending, start_updating
 
+EXAMPLE_MAPPINGS = f"file:{Path(__file__).with_name('mappings')}"
+
 
 class PlannedStop(Exception):
     """Ends a recovery drill's first run at the worst moment: after a write, before its progress is recorded."""
@@ -74,6 +80,25 @@ def ingest_singers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest_stream(spark, data_dir, output_dir, "singers")
 
 
+def ingest_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping: str = "census",
+    mapping_dir: str = EXAMPLE_MAPPINGS,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Stream a topic, by default that of the countries, into the index that a mapping and its settings file describe.
+
+    Returns the current documents with the fields that the settings allow.
+    """
+    store, (spec, settings) = Store.at(spark, output_dir), find_job(spark, mapping, mapping_dir)
+    start_ingest(topic or topic_of(data_dir, COUNTRIES), spec, store, batch_size=settings.batch_size).awaitTermination()
+    index = store.index(spec)
+    allowed = (identifier(field.column) for field in index.spec.fields if field.name in index.spec.allowed_keys)
+    return index.read().select("doc_id", *allowed, *METADATA_COLUMNS)
+
+
 def ingest_stream_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: crash the country ingest half-way through the topic, restart it, and return the index.
 
@@ -84,7 +109,7 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str, output_dir: str |
         raise PlannedStop(run.name)
 
     store = Store.at(spark, output_dir)
-    first_half, whole = replay(topic_of(data_dir, COUNTRIES).read(spark), store.path("replay"), portions=2)
+    first_half, whole = replay(topic_of(data_dir, COUNTRIES).read(spark), store, portions=2)
     try:
         start_ingest(first_half, COUNTRIES, store, after_write=crash).awaitTermination()
     except StreamingQueryException as error:
@@ -113,9 +138,9 @@ def read_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def drop_redeliveries_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each order message to a log exactly once, however late its repeats come."""
-    store, stream = Store.at(spark, output_dir), drop_redeliveries(topic_of(data_dir, ORDERS).stream(spark))
-    start_appending(stream, store, "message_log").awaitTermination()
-    return read_appended(stream, store, "message_log").selectExpr(
+    store = Store.at(spark, output_dir)
+    start_logging_once(topic_of(data_dir, ORDERS), store).awaitTermination()
+    return message_log(store).read().selectExpr(
         "partition_id", "msg_offset", "topic", "msg_ts", "msg_key", "length(payload) AS payload_bytes"
     )
 
@@ -125,9 +150,9 @@ def hourly_counts_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     verdicts = validate(topic_of(data_dir, COUNTRIES).stream(spark), COUNTRIES)
     key = ("topic", "hour_start")
     counts = count_outcomes(derive(verdicts, hour_start=utc_hour("msg_ts")), *key).drop("unstorable")
-    query, table = start_updating(counts, Store.at(spark, output_dir), "hourly_counts")
+    query, table = start_updating(counts, Store.at(spark, output_dir), "hourly_counts", key)
     query.awaitTermination()
-    return table.read_latest(*key)
+    return table.read()
 
 
 def standing_search_stream(
@@ -136,6 +161,6 @@ def standing_search_stream(
     """Keep the answer to a population search current, withdrawing countries that an update moves out of range."""
     versions = storable_versions(topic_of(data_dir, COUNTRIES).stream(spark), COUNTRIES)
     matches = standing_matches(versions, DocumentFields(COUNTRIES.fields).in_range("population", *populations))
-    query, table = start_updating(matches, Store.at(spark, output_dir), "standing_search")
+    query, table = start_updating(matches, Store.at(spark, output_dir), "standing_search", ["doc_id"])
     query.awaitTermination()
-    return table.read_latest("doc_id").select("doc_id", *COUNTRIES.columns, "state", "first_match_ts")
+    return table.read().select("doc_id", *COUNTRIES.columns, "state", "first_match_ts")

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from time import monotonic, sleep, time_ns
+from time import monotonic, sleep
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from millrace.functions.quoting import literal, named_struct
+from millrace.functions.quoting import literal
 from millrace.operators.delivery_log import MAX_ATTEMPTS
-from millrace.operators.documents import stamp_valid
+from millrace.operators.documents import stamped
 from millrace.operators.frames import aggregate, derive
+from millrace.sinks.actions import Action
 from millrace.sinks.endpoints import Endpoint, Request, Send
+from millrace.sinks.layers import LayeredTable
 from millrace.sinks.store import Store
 
 UNREACHABLE = "unreachable"
@@ -75,38 +77,19 @@ class RetryPolicy:
 
 
 def build_requests(
-    batched: DataFrame,
-    index_name: str,
-    carry: Sequence[str] = (),
-    versioned: bool = False,
-    colocated_by: str = "batch_no",
+    batches: DataFrame, index_name: str, action: Action = Action.INDEX, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn valid, normalised messages with batch metadata into one row per batch.
+    """Give each stamped batch its ``body``, with two lines for each of its ``items``, and keep the columns ``keep``.
 
-    ``body`` has an index action and a stamped document per message, in offset order, and ``items``
-    the matching ``msg_offset``, ``doc_id`` and ``carry`` columns. ``colocated_by`` names the column
-    that batching shuffled each partition on, which lets Spark reuse that shuffle.
-
-    Requests go out in parallel, so an older version of an id can reach the server last. With
-    ``versioned``, each action carries its message's time as an external version, and the server
-    then keeps the newest whatever the order. Only versions of equal time still race.
+    An item is a valid message with its ``topic``, ``doc_id`` and normalised ``document``, which moves into the body.
     """
-    target = {"_index": literal(index_name), "_id": "doc_id"}
-    if versioned:
-        target |= {"version": "greatest(unix_micros(msg_ts), 0)", "version_type": "'external_gte'"}
-    action = f"to_json({named_struct({'index': named_struct(target)})})"
-    lines = f"concat({action}, '\\n', document, '\\n')"
-    item = f"struct({', '.join(['msg_offset', 'doc_id', *carry])})"
-    requests = aggregate(
-        derive(stamp_valid(batched), entry=f"struct({item} AS item, {lines} AS lines)"),
-        "partition_id", colocated_by, "batch_first_offset", "batch_id",
-        entries="sort_array(collect_list(entry))",
-    )
-    return requests.selectExpr(
+    lines = action.lines(index_name, "item", stamped("item.document", "item.topic"))
+    others = (f"item.{name}" for name in batches.schema["items"].dataType.elementType.names if name != "document")
+    return batches.selectExpr(
         f"{literal(index_name)} AS index_name",
-        "partition_id", "batch_first_offset", "batch_id",
-        "entries.item AS items",
-        "array_join(entries.lines, '') AS body",
+        "partition_id", "batch_first_offset", "batch_id", "processed_time", *keep,
+        f"transform(items, item -> struct({', '.join(others)})) AS items",
+        f"array_join(transform(items, item -> {lines}), '') AS body",
     )
 
 
@@ -152,22 +135,26 @@ def _requests_in(batch: pa.RecordBatch) -> Iterator[Request]:
     return map(Request, *(column.to_pylist() for column in columns))
 
 
-def record_receipts(sent: DataFrame, store: Store, index_name: str) -> DataFrame:
-    """Run :func:`send_requests` once, write its receipts and counts to the store, and return the written receipts.
+def receipts_table(store: Store, index_name: str, schema: StructType) -> LayeredTable:
+    return store.index_table("receipts", index_name, schema, key=("partition_id", "msg_offset"))
+
+
+def record_receipts(sent: DataFrame, store: Store, index_name: str, layer: str) -> DataFrame:
+    """Run :func:`send_requests` once, write its receipts and counts as ``layer``, and return the written receipts.
 
     Raises:
         DeliveryFailed: After writing, if any batch used up its attempts. All its documents count as failed.
     """
-    # Named by time rather than by input: a retried micro-batch has to send again, not skip.
-    layer = f"{time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    table = store.index_table("receipts", index_name, sent.schema)
-    table.write(layer, sent)
+    # Always a new version: a retried micro-batch has to send again, and its outcome replaces the earlier one.
+    version = uuid.uuid4().hex[:8]
+    table = receipts_table(store, index_name, sent.schema)
+    table.write(layer, sent, version=version)
 
     receipts = table.read(layer)
     counts = aggregate(
         receipts, "index_name", bulk_success="count_if(batch_ok)", bulk_failures="count_if(NOT batch_ok)"
     )
-    store.delivery_counts.write(layer, counts)
+    store.delivery_counts.write(layer, counts, version=version)
     totals = store.delivery_counts.read(layer).first()
     if totals and totals.bulk_failures:
         raise DeliveryFailed(totals.bulk_failures, receipts)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import http.client
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from decimal import ROUND_DOWN, Context, Decimal
 from typing import NamedTuple, Protocol
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.mapping import IndexSpec
 from millrace.operators.validation import MAX_ID_BYTES
+from millrace.sinks.actions import UPDATE_START, id_and_document, kept_documents
+from millrace.storage import escape_glob
 
 
 class Request(NamedTuple):
@@ -68,8 +73,8 @@ class HttpEndpoint:
         if status != 200:
             raise ConnectionError(f"HTTP {status} {answer}")
         try:
-            return [_item_error(item["index"]) for item in json.loads(answer)["items"]]
-        except (ValueError, LookupError, TypeError) as error:
+            return [_item_error(item.get("update") or item["index"]) for item in json.loads(answer)["items"]]
+        except (ValueError, LookupError, TypeError, AttributeError) as error:
             raise ConnectionError(f"not a bulk response: {answer}") from error
 
     def _connection(self) -> http.client.HTTPConnection:
@@ -131,6 +136,11 @@ class FolderEndpoint:
 
             yield send
 
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """The one document that each id has after the keep-latest actions received so far, as on a server."""
+        updates = spark.read.option("lineSep", f"\n{UPDATE_START}").text(escape_glob(unquote(self.uri)))
+        return kept_documents(updates.withColumn("value", F.regexp_replace("value", f"^{re.escape(UPDATE_START)}", "")))
+
     def _folder(self) -> tuple[fs.FileSystem, str]:
         file_system, folder = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         file_system.create_dir(folder)
@@ -165,7 +175,7 @@ class UnreliableEndpoint:
                     raise ConnectionError("planned outage")
                 lines = request.body.split("\n")
                 items = list(zip(lines[0::2], lines[1::2]))
-                errors = [self._refusal(parse(action)["index"]["_id"], parse(document)) for action, document in items]
+                errors = [self._refusal(*id_and_document(*map(parse, item))) for item in items]
                 kept = [f"{action}\n{document}\n" for (action, document), error in zip(items, errors) if error is None]
                 outcomes = iter(store(request._replace(documents=len(kept), body="".join(kept))) if kept else ())
                 return [error or next(outcomes) for error in errors]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,52 +23,69 @@ class Index:
     """Each upsert adds a layer, and reading keeps every id's latest message across the layers.
 
     An upsert therefore costs only its own size, and neither late nor repeated messages can undo a
-    newer document. :meth:`compact_into` folds the layers when reads have grown slow.
+    newer document. A stream's layers are folded as it runs, and :meth:`compact_into` leaves a single one.
 
     Besides its fields and metadata, a row has its message's position, ``deliveries`` (the storable
     rows seen for its id) and ``dropped_versions`` (the stored versions that it has displaced).
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: IndexSpec | None = None):
-        """Open the index at ``path``, creating it from ``spec`` if absent. An existing one keeps its own mapping."""
+        """Open the index at ``path``, creating it from ``spec`` if absent. An existing one keeps its own mapping.
+
+        Which keys are allowed or required is no part of that, and follows ``spec`` if its mapping is the same.
+        """
         definition = f"{path}/_mapping.json"
         if spec is None:
             self.spec = IndexSpec.from_json(storage.read_text(spark, definition))
         else:
             self.spec = IndexSpec.from_json(storage.write_text_once(spark, definition, spec.to_json()))
-            if self.spec != spec:
+            if replace(self.spec, allowed=spec.allowed, required=spec.required) == spec:
+                self.spec = spec
+            else:
                 log.warning("The index at %s keeps the mapping that it was created with. Reindex to change it.", path)
-        self.table = LayeredTable(spark, path, self.spec.table_schema)
-
-    def upsert(self, layer: str, rows: DataFrame, base: DataFrame | None = None, split_by: Sequence[str] = ()) -> None:
+        self.table = LayeredTable(spark, path, self.spec.table_schema, combine=_merge)
+
+    def upsert(
+        self,
+        layer: str,
+        rows: DataFrame,
+        base: DataFrame | None = None,
+        split_by: Sequence[str] = (),
+        version: str = "",
+    ) -> None:
         """Add the latest of ``rows`` for each id.
 
         Args:
-            layer: Names this write; repeating it under the same name does nothing.
+            layer: Names this write; repeating it under the same name and ``version`` does nothing.
             rows: Storable messages as given by :func:`index_rows`.
             base: Rows of another index to carry over, except where a newer message replaces them.
             split_by: Further columns of ``rows`` whose values each get an increment of their own.
+            version: A layer of this name in another version is replaced.
         """
         rows = derive(rows, dropped_versions="bigint(NULL)")
         if base is not None:
             rows = union_all([rows, self._as_stored(base)])
-        self.table.write(layer, _merge(rows, split_by), split_by)
+        self.table.write(layer, _merge(rows, split_by), split_by, version)
 
-    def load(self, layer: str, rows: DataFrame) -> None:
+    def load(self, layer: str, rows: DataFrame, version: str = "") -> None:
         """Add rows with distinct ids as they are. Rows without a message position are older than any message."""
-        self.table.write(layer, self._as_stored(rows))
+        self.table.write(layer, self._as_stored(rows), version=version)
 
     def read(self) -> DataFrame:
         """The current documents. A lone layer is read as it is, so filters reach its files."""
         folders = list(self.table.layers().values())
         rows = self.table.read_folders(folders)
-        is_layered = len(folders) > 1 or any(storage.glob(self.table.spark, folder, "*=*") for folder in folders)
-        return _merge(rows) if is_layered else rows
+        has_increments = len(folders) == 1 and storage.glob(self.table.spark, folders[0], "*=*")
+        return _merge(rows) if has_increments else rows
 
     def compact_into(self, path: str) -> Index:
-        """Write the current documents as the single layer of a new index. This one stays readable throughout."""
+        """Write the current documents as the single layer of the index at ``path``. This one stays readable throughout.
+
+        Compacting into the same place again replaces that layer if this index has changed since.
+        """
         compacted = Index(self.table.spark, path, self.spec)
-        compacted.load("compacted", self.read())
+        contents = hashlib.sha256(repr(self.table.layers()).encode()).hexdigest()[:16]
+        compacted.load("compacted", self.read(), version=contents)
         return compacted
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:

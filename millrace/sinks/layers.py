@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from os.path import commonprefix
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,51 +14,129 @@ from pyspark.sql import types as T
 
 from millrace import storage
 from millrace.functions.quoting import identifier
-from millrace.operators.frames import derive
+from millrace.operators.frames import derive, estimated_bytes
 from millrace.operators.versions import latest_per_id
 
+FOLDED_FILE_BYTES = 128 * 1024 * 1024
+
+_NUMBERED = re.compile(r"(?s)(?P<series>.+)-(?P<number>[0-9]{10})")
+
+# The names of the nested folders that lead to a layer.
+Place = tuple[str, ...]
+
+
+def numbered_layer(series: str, number: int) -> str:
+    """The name of one of a series of layers that are written in the order of their numbers."""
+    return f"{series}-{number:010d}"
+
 
 class LayeredTable:
-    """A folder of ``layer=<name>/attempt=<random>`` folders, each written by one Spark job.
+    """A folder of ``layer=<name>/attempt=<number>`` folders, each written by one Spark job.
 
-    A layer exists once an attempt carries Spark's ``_SUCCESS`` marker. Readers never see a half
+    A layer is its last attempt that carries Spark's ``_SUCCESS`` marker. Readers never see a half
     written one, a micro-batch replayed after a crash skips what it had finished, and nothing is
     ever overwritten or renamed, which also holds on object stores.
+
+    Numbered layers are filed by their digits: number 1234 lies at ``<series>/4/1/2/3/4``, after the
+    count of digits. Once a series has moved past a branch of that tree, the branch's layers are
+    *folded* into one at its root, and readers stop there. So they list and open at most nine layers
+    per digit, and a crash during a fold leaves only an unfinished attempt.
+
+    With a ``key``, a later layer's row replaces an earlier one's. ``combine`` names another way to merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        key: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._combine = (lambda rows: _latest_by_layer(rows, key)) if key else combine
 
     def layers(self, name: str | None = None) -> dict[str, str]:
-        """The folder of each finished layer, or of just the one called ``name``, by layer name."""
-        pattern = "*" if name is None else quote(name, safe="")
-        markers = storage.glob(self.spark, self.path, f"layer={pattern}/attempt=*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {unquote(folder.split("/")[-2].removeprefix("layer=")): folder for folder in folders}
-
-    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> bool:
-        """Add ``rows`` as the layer ``name``, in one sub-folder per value of ``split_by``. False if it exists."""
-        if self.layers(name):
-            return False
-        writer = rows.selectExpr(*map(identifier, self.schema.names), *split_by).write.partitionBy(*split_by)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/layer={quote(name, safe='')}/attempt={uuid.uuid4().hex}")
+        """The folders that make up the table, or just that of the layer ``name``, by name and in that order.
+
+        A fold goes by the greatest number that it can hold.
+        """
+        if name is None:
+            return dict(sorted((_name(place), folder) for place, folder in self._below(())))
+        markers = storage.glob(self.spark, self._folder(_place(name)), "attempt=*/_SUCCESS")
+        return {name: marker.removesuffix("/_SUCCESS") for marker in markers}
+
+    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), version: str = "") -> bool:
+        """Add ``rows`` as the layer ``name``, in one sub-folder per value of ``split_by``.
+
+        Does nothing and returns False if the layer exists in this ``version``. One of another version is replaced.
+        """
+        attempt = 0
+        for folder in self.layers(name).values():
+            number, _, held = folder.rpartition("/attempt=")[2].split("-", 2)
+            if unquote(held) == version:
+                return False
+            attempt = int(number) + 1
+        self._fold_before(_place(name))
+        self._write(_place(name), rows, split_by, attempt, version)
         return True
 
     def read(self, name: str | None = None) -> DataFrame:
-        """The rows of all layers finished by now, or of the one called ``name``."""
+        """The rows of the table as it stands now, or of the layer ``name``. A lone layer is read as it is."""
         return self.read_folders(list(self.layers(name).values()))
 
-    def read_latest(self, *key: str) -> DataFrame:
-        """Each key's row from the layer with the greatest name, for a table whose layers hold a key at most once."""
-        folders = list(self.layers().values())
-        rows = self.read_folders(folders)
-        if len(folders) <= 1:
-            return rows
-        return latest_per_id(derive(rows, _file="_metadata.file_path"), key, ["_file"]).select(*rows.columns)
-
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(storage.escape_glob, folders))
+        rows = reader.parquet(*map(storage.escape_glob, folders))
+        return self._combine(rows) if self._combine and len(folders) > 1 else rows
+
+    def _folder(self, place: Place) -> str:
+        return "/".join([self.path, *(f"layer={quote(step, safe='')}" for step in place)])
+
+    def _below(self, place: Place) -> Iterator[tuple[Place, str]]:
+        """The finished layers under ``place`` that no fold covers, in order."""
+        markers = storage.glob(self.spark, self._folder(place), "layer=*/attempt=*/_SUCCESS")
+        finished = {marker.split("/")[-3]: marker.removesuffix("/_SUCCESS") for marker in markers}
+        for path in storage.glob(self.spark, self._folder(place), "layer=*"):
+            step = path.rpartition("/")[2]
+            inner = (*place, unquote(step.removeprefix("layer=")))
+            yield from [(inner, finished[step])] if step in finished else self._below(inner)
+
+    def _fold_before(self, place: Place) -> None:
+        """Fold every branch that leaves the way to ``place`` on the side of the lower numbers."""
+
+        def branch(layer: tuple[Place, str]) -> Place:
+            return layer[0][: len(commonprefix([layer[0], place])) + 1]
+
+        has_several_digits = len(place) > 3
+        for root, layers in groupby(list(self._below(place[:1])) if has_several_digits else (), branch):
+            places, folders = zip(*layers)
+            if root < place and places != (root,):
+                rows = self.read_folders(folders)
+                files = estimated_bytes(rows) // FOLDED_FILE_BYTES + 1
+                self._write(root, rows if self._combine else rows.coalesce(files))
+
+    def _write(
+        self, place: Place, rows: DataFrame, split_by: Sequence[str] = (), attempt: int = 0, version: str = ""
+    ) -> None:
+        writer = rows.selectExpr(*map(identifier, self.schema.names), *split_by).write.partitionBy(*split_by)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._folder(place)}/attempt={attempt:06d}-{uuid.uuid4().hex}-{quote(version, safe='')}")
+
+
+def _place(name: str) -> Place:
+    if not (match := _NUMBERED.fullmatch(name)):
+        return (name,)
+    digits = str(int(match["number"]))
+    return match["series"], f"{len(digits):x}", *digits
+
+
+def _name(place: Place) -> str:
+    series, *steps = place
+    return numbered_layer(series, int("".join(steps[1:]).ljust(int(steps[0], 16), "9"))) if steps else series
+
+
+def _latest_by_layer(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_per_id(derive(rows, _file="_metadata.file_path"), key, ["_file"]).select(*rows.columns)

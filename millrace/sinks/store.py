@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -45,12 +46,12 @@ class Store:
     def index(self, spec: IndexSpec) -> Index:
         return Index(self.spark, self.index_path(spec.name), spec)
 
-    def table(self, name: str, schema: StructType | str) -> LayeredTable:
-        return LayeredTable(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> LayeredTable:
+        return LayeredTable(self.spark, self.path(name), schema, key)
 
-    def index_table(self, kind: str, index_name: str, schema: StructType | str) -> LayeredTable:
-        """A table of which each index has its own."""
-        return self.table(f"{kind}/{_folder_name(index_name)}", schema)
+    def index_table(self, kind: str, owner: str, schema: StructType | str, key: Sequence[str] = ()) -> LayeredTable:
+        """A table of which each index, or each job, has its own."""
+        return self.table(f"{kind}/{_folder_name(owner)}", schema, key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a plain Parquet table that must not exist yet, and return its rows."""

@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import storage
 from millrace.operators.frames import aggregate
 from millrace.operators.joins import LookupTable
+from millrace.runs import now_ms, pending_loads
+from millrace.sinks.store import Store
 from millrace.sources.topics import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from millrace.storage import escape_glob, exists
 
 
 @dataclass(frozen=True)
 class ReplayedTopic:
-    """A replayed topic of which the first ``arrived`` portions have come in.
+    """A replayed topic of which the ``arrived`` portions, sub-folders of ``folder``, have come in.
 
-    The files of a portion are in no order, so the stream sets no size limit that could split one.
+    The files of a portion are in no order, so by default the stream sets no limit that could split one.
     """
 
     folder: str
-    arrived: int
+    arrived: tuple[str, ...]
+    max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        portions = spark.read.schema(f"{MESSAGE_SCHEMA}, portion int").parquet(escape_glob(self.folder))
-        return portions.where(f"portion < {self.arrived}").drop("portion")
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(*map(storage.escape_glob, self._files(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        numbers = ",".join(map(str, range(self.arrived)))
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{escape_glob(self.folder)}/portion={{{numbers}}}")
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": self.max_files_per_trigger}
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**{k: v for k, v in options.items() if v})
+        return reader.parquet(f"{storage.escape_glob(self.folder)}/{self._pattern}")
 
+    def in_micro_batches(self, spark: SparkSession, count: int) -> ReplayedTopic:
+        """The same messages for one running query, in about ``count`` micro-batches and in no particular order."""
+        return replace(self, max_files_per_trigger=math.ceil(len(self._files(spark)) / count))
 
-def replay(messages: DataFrame, folder: str, portions: int) -> list[ReplayedTopic]:
+    @property
+    def _pattern(self) -> str:
+        return f"{{{','.join(self.arrived)}}}"
+
+    def _files(self, spark: SparkSession) -> list[str]:
+        return storage.glob(spark, self.folder, f"{self._pattern}/*.parquet")
+
+
+def replay(messages: DataFrame, store: Store, portions: int) -> list[ReplayedTopic]:
     """Cut every partition into equal offset ranges and return the topic as it stands after each.
 
-    Rows are neither changed nor dropped. A folder that already holds a finished replay is reused.
+    Rows are neither changed nor dropped. What the store has replayed before has arrived from the start,
+    and only the rows added since are cut up.
     """
-    if not exists(messages.sparkSession, f"{folder}/_SUCCESS"):
-        extents = aggregate(
-            messages, "partition_id", lowest="double(min(msg_offset))", highest="double(max(msg_offset))"
-        )
-        share = "(msg_offset - lowest) / (highest - lowest + 1)"
-        numbered = LookupTable(extents, "partition_id").attach(messages)
-        numbered = numbered.selectExpr(*MESSAGE_COLUMNS, f"least(int({share} * {portions}), {portions - 1}) AS portion")
-        numbered.write.partitionBy("portion").parquet(folder)
-    return [ReplayedTopic(folder, arrived) for arrived in range(1, portions + 1)]
+    table = store.table("replay", MESSAGE_SCHEMA)
+    for run, rows in pending_loads(messages, store, "replay", now_ms()):
+        extents = aggregate(rows, "partition_id", lowest="double(min(msg_offset))", highest="double(max(msg_offset))")
+        portion = f"least(int((msg_offset - lowest) / (highest - lowest + 1) * {portions}), {portions - 1}) AS portion"
+        numbered = LookupTable(extents, "partition_id").attach(rows).selectExpr(*MESSAGE_COLUMNS, portion)
+        # Not a numbered layer: a stream would take a fold's files for new messages.
+        table.write(f"{run.name}-portions", numbered, split_by=["portion"])
+
+    *earlier, last = ("/".join(folder.split("/")[-2:]) for folder in table.layers().values())
+    parts = [*(f"{layer}/portion=*" for layer in earlier), *(f"{last}/portion={number}" for number in range(portions))]
+    return [ReplayedTopic(table.path, tuple(parts[: len(earlier) + count])) for count in range(1, portions + 1)]

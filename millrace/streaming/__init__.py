@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each ``start_*`` function returns a running query with a durable checkpoint.
 
 With an ``interval`` such as ``"1 second"`` a query runs until it is stopped. Without one it works
-off what has arrived and ends.
+off what has arrived and ends. One with timers always runs until it is stopped.
 """

@@ -1,67 +1,106 @@
-"""Batching a live stream by count, with unfinished batches that last from one micro-batch to the next."""
+"""Batching a live stream by count, or also by the wall clock so that quiet partitions still deliver."""
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.concurrency import alongside
 from millrace.mapping import IndexSpec
-from millrace.operators.batching import BATCH_SIZE, number_batches
-from millrace.operators.frames import aggregate, derive, spread, union_all
-from millrace.operators.joins import LookupTable
+from millrace.operators.batching import BATCH_SIZE
+from millrace.operators.frames import spread
 from millrace.operators.validation import keep_valid
-from millrace.operators.versions import latest_per_id
-from millrace.sinks.layers import LayeredTable
+from millrace.runs import now_ms
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
-from millrace.storage import checkpoint
-from millrace.streaming.runner import start_micro_batches
+from millrace.streaming.buffers import Buffers, Trigger
+from millrace.streaming.runner import start_micro_batches, with_heartbeat
+
+# How often a query with timers looks at the clock and the topic.
+TICK = "200 milliseconds"
+
+_ITEM = "msg_offset bigint, doc_id string"
+_BY_COUNT, _BY_TIMER = "count-batching", "timed-batching"
 
-_BATCH_SCHEMA = "partition_id bigint, batch_no bigint, items array<struct<msg_offset: bigint, doc_id: string>>"
 
+@dataclass(frozen=True)
+class TimedQuery:
+    """A running query with timers. It never ends by itself."""
 
-def full_batches(store: Store) -> LayeredTable:
-    """The table that :func:`start_count_batching` appends to."""
-    return store.table("batches", _BATCH_SCHEMA)
+    query: StreamingQuery
+    _is_idle: threading.Event
+
+    def stop_when_flushed(self) -> None:
+        """Wait until no input is left and every buffer is empty, then stop. Raises if the query fails first."""
+        self._is_idle.clear()
+        try:
+            while not self.query.awaitTermination(0.05):
+                if self._is_idle.is_set() and self._has_caught_up():
+                    return
+        finally:
+            self.query.stop()
+
+    def _has_caught_up(self) -> bool:
+        """A micro-batch without rows is not enough, since it may have read an empty file."""
+        topic = self.query.lastProgress.sources[0]
+        return topic.startOffset == topic.endOffset
 
 
 def start_count_batching(
     topic: Topic, spec: IndexSpec, store: Store, interval: str | None = None, size: int = BATCH_SIZE
 ) -> StreamingQuery:
-    """Append a batch whenever a partition has ``size`` more valid messages. They must come in offset order.
-
-    Keyed state would give a whole partition to one task. Instead every micro-batch saves each
-    partition's last batch to a table, and the next one counts on from there in parallel.
-    """
-    last_batches = store.table("last_batches", _BATCH_SCHEMA)
-    saved = last_batches.layers()
+    """Append a batch whenever a partition has ``size`` more valid messages. Repeated deliveries are dropped."""
+    buffers = Buffers(store, _BY_COUNT, _ITEM, Trigger(size, timeout_ms=None))
 
     def extend(messages: DataFrame, name: str) -> None:
-        previous = [folder for layer, folder in sorted(saved.items()) if layer < name][-1:]
-        valid = keep_valid(spread(messages), spec).select("partition_id", "msg_offset", "doc_id")
-        batches = checkpoint(_continue_batches(valid, last_batches.read_folders(previous), size))
-        newest = latest_per_id(batches, key=("partition_id",), order=("batch_no",))
-        with alongside(messages.sparkSession, lambda: last_batches.write(name, newest)):
-            full_batches(store).write(name, batches.where(f"has_grown AND size(items) = {size}"))
-        saved.clear()
-        saved.update(last_batches.layers(name))
-
-    return start_micro_batches(topic.stream(store.spark), store.checkpoint("count-batching"), extend, interval)
-
-
-def _continue_batches(messages: DataFrame, last_batches: DataFrame, size: int) -> DataFrame:
-    """Each partition's batches from its last one on. Messages up to that one's end are redeliveries."""
-    ends = last_batches.selectExpr(
-        "partition_id", "items", "batch_no AS resume_at", "array_max(items.msg_offset) AS seen_up_to"
-    )
-    fresh = LookupTable(ends.drop("items"), "partition_id").attach(messages)
-    is_fresh = "(seen_up_to IS NULL OR msg_offset > seen_up_to)"
-    carried = ends.selectExpr("* EXCEPT (items)", "inline(items)")
-    numbered = number_batches(union_all([fresh.where(is_fresh), carried]), size)
-    return aggregate(
-        derive(numbered, batch_no="batch_no + coalesce(resume_at, 0)"),
-        "partition_id", "batch_no",
-        items="sort_array(collect_list(struct(msg_offset, doc_id)))",
-        has_grown=f"bool_or({is_fresh})",
-    )
+        buffers.advance(_valid_ids(messages, spec), name, now_ms())
+
+    return start_micro_batches(topic.stream(store.spark), store.checkpoint(_BY_COUNT), extend, interval)
+
+
+def count_batches(store: Store) -> DataFrame:
+    """What :func:`start_count_batching` has emitted."""
+    return Buffers(store, _BY_COUNT, _ITEM).flushed()
+
+
+def start_timed_batching(topic: Topic, spec: IndexSpec, store: Store, trigger: Trigger = Trigger()) -> TimedQuery:
+    """Like :func:`start_count_batching`, but a timer also flushes a buffer that is not full."""
+    buffers = Buffers(store, _BY_TIMER, _ITEM, trigger)
+
+    def extend(messages: DataFrame, name: str, now: int) -> None:
+        buffers.advance(_valid_ids(messages, spec), name, now)
+
+    return start_with_timers(topic.stream(store.spark), store.checkpoint(_BY_TIMER), buffers, extend)
+
+
+def timed_batches(store: Store) -> DataFrame:
+    """What :func:`start_timed_batching` has emitted."""
+    return Buffers(store, _BY_TIMER, _ITEM).flushed()
+
+
+def start_with_timers(
+    stream: DataFrame, checkpoint: str, buffers: Buffers, handle: Callable[[DataFrame, str, int], None]
+) -> TimedQuery:
+    """Call ``handle(rows, name, now)``, which advances ``buffers``, whenever there is input or a timer is due."""
+    is_idle, deadline = threading.Event(), None
+    is_starting = True
+
+    def tick(messages: DataFrame, name: str) -> None:
+        nonlocal deadline, is_starting
+        now = now_ms()
+        # The first micro-batch may be the replay of one that flushed by timer and then failed.
+        if is_starting or (deadline is not None and deadline <= now) or not messages.isEmpty():
+            is_idle.clear()
+            handle(messages, name, now)
+            deadline, is_starting = buffers.next_deadline(), False
+        elif deadline is None:
+            is_idle.set()
+
+    return TimedQuery(start_micro_batches(with_heartbeat(stream), checkpoint, tick, TICK), is_idle)
+
+
+def _valid_ids(messages: DataFrame, spec: IndexSpec) -> DataFrame:
+    return keep_valid(spread(messages), spec).select("partition_id", "msg_offset", "doc_id")

@@ -1,60 +1,136 @@
-"""Streaming a topic to a bulk endpoint, at least once."""
+"""Streaming a topic to a bulk endpoint, at least once. Rejects, counts and receipts go to the store."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.ingestion import Run, now_ms, screened
+from millrace.ingestion import screened
 from millrace.mapping import IndexSpec, struct_type
-from millrace.operators.batching import BATCH_SIZE, batch_within_blocks
+from millrace.operators.batching import batch_in_any_order, collect_batches
 from millrace.operators.documents import COMPACT_JSON
-from millrace.operators.versions import MESSAGE_ORDER
-from millrace.sinks.bulk import RetryPolicy, build_requests, record_receipts, send_requests
+from millrace.operators.frames import derive
+from millrace.operators.validation import IS_VALID
+from millrace.runs import Run, now_ms
+from millrace.sinks import bulk
+from millrace.sinks.actions import Action
+from millrace.sinks.bulk import DeliveryFailed, RetryPolicy
 from millrace.sinks.endpoints import Endpoint
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
+from millrace.streaming.batching import TimedQuery, start_with_timers
+from millrace.streaming.buffers import Buffers, Trigger
 from millrace.streaming.runner import start_micro_batches
 
+_ITEM_SCHEMA = "msg_offset bigint, msg_ts timestamp, topic string, doc_id string, document string"
 _RECEIPT_SCHEMA = """partition_id bigint, msg_offset bigint, index_name string, doc_id string, topic string,
-    batch_id string, attempts int, batch_ok boolean, error string,
-    request_error string, request_bytes bigint, sent_at timestamp, took_ms bigint"""
-
-
-def start_delivery(
-    topic: Topic,
-    spec: IndexSpec,
-    endpoint: Endpoint,
-    store: Store,
-    interval: str | None = None,
-    batch_size: int = BATCH_SIZE,
-    retry: RetryPolicy = RetryPolicy(),
-    versioned: bool = True,
-    connections: int | None = None,
-) -> StreamingQuery:
-    """Send every storable message to ``endpoint`` as an index action, creating the index if absent.
-
-    Rejects, counts and receipts go to the store. A batch that uses up its attempts fails the query
-    before its progress is recorded, so a restart sends that micro-batch again. ``connections`` limits
-    the requests in flight, by default to one per core. For ``versioned``, see
-    :func:`millrace.sinks.bulk.build_requests`.
+    batch_id string, processed_time bigint, arrived_ms bigint, flushed_by string, attempts int, batch_ok boolean,
+    error string, request_error string, request_bytes bigint, sent_at timestamp, took_ms bigint"""
+
+# Batches and sends the checked messages of one micro-batch.
+_Sender = Callable[[DataFrame, Run], None]
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Sends the messages of ``topic`` to the index of ``spec`` at ``endpoint``, which is created if absent.
+
+    Attributes:
+        connections: The most requests in flight, by default one per core.
+        after_write: Called when a micro-batch has been sent, before its progress is recorded.
     """
-    endpoint.create_index(spec)
-    connections = connections or store.spark.sparkContext.defaultParallelism
 
-    def send(messages: DataFrame, name: str) -> None:
-        run = Run(name, now_ms(), batch_size)
-        with screened(messages, spec, store, run, document=COMPACT_JSON) as verdicts:
-            storable = verdicts.where("reason IS NULL").select(*MESSAGE_ORDER, "topic", "doc_id", "doc", "document")
-            batched = run.stamp(batch_within_blocks(storable, batch_size, connections), spec)
-            requests = build_requests(batched, spec.name, ("topic", "doc"), versioned, colocated_by="batch_block")
-            record_receipts(send_requests(requests, endpoint, retry, fail_fast=True), store, spec.name)
+    topic: Topic
+    spec: IndexSpec
+    endpoint: Endpoint
+    store: Store
+    trigger: Trigger = Trigger()
+    retry: RetryPolicy = RetryPolicy()
+    connections: int | None = None
+    after_write: Callable[[Run], None] | None = None
+
+    def start(self, interval: str | None = None, action: Action = Action.VERSIONED_INDEX) -> StreamingQuery:
+        """Send each micro-batch's storable messages at once, so a partition's last batch may be short.
+
+        A batch that uses up its attempts fails the query before its progress is recorded, so a restart
+        sends that micro-batch again.
+        """
+
+        def send(verdicts: DataFrame, run: Run) -> None:
+            batches = collect_batches(self._items(verdicts.where("reason IS NULL")), run.batch_size, self._tasks)
+            self._send(run.stamp(batches, self.spec), run, action)
+
+        return self._start(send, interval)
+
+    def start_timed(self, action: Action = Action.KEEP_LATEST) -> TimedQuery:
+        """Hold storable messages until a partition's batch is full or a timer fires. Repeats are not sent again.
+
+        Buffers and timers survive a restart, and a failure has the same effect as in :meth:`start`.
+        """
+        job = f"deliver-timed-{self.spec.name}"
+        buffers = Buffers(self.store, job, self._item_schema, self.trigger)
+
+        def send(verdicts: DataFrame, run: Run) -> None:
+            flushed = buffers.advance(self._items(verdicts.where("reason IS NULL")), run.name, run.processed_time)
+            stamped = run.stamp(derive(flushed, batch_first_offset="items[0].msg_offset"), self.spec)
+            batches = derive(stamped, processed_time="flushed_ms").repartition(self._tasks, "batch_id")
+            self._send(batches, run, action, keep=["flushed_by"])
+
+        self.endpoint.create_index(self.spec)
+        stream, checkpoint = self.topic.stream(self.store.spark), self.store.checkpoint(job)
+        return start_with_timers(stream, checkpoint, buffers, partial(self._handle, send))
+
+    def start_unchecked(self, interval: str | None = None, action: Action = Action.VERSIONED_INDEX) -> StreamingQuery:
+        """Send every valid row, repeats included, and leave it to the endpoint to refuse ids and values.
+
+        A batch that uses up its attempts is counted and shows in the receipts, but does not stop the query.
+        """
+
+        def send(verdicts: DataFrame, run: Run) -> None:
+            batches = batch_in_any_order(self._items(verdicts.where(IS_VALID)), run.batch_size, self._tasks)
+            with suppress(DeliveryFailed):
+                self._send(run.stamp(batches, self.spec), run, action, fail_fast=False)
+
+        return self._start(send, interval)
+
+    def receipts(self) -> DataFrame:
+        """The latest receipt of every message, with its typed ``doc``. Only timed ones have arrivals and causes."""
+        schema = StructType.fromDDL(_RECEIPT_SCHEMA).add("doc", struct_type(self.spec.fields))
+        return bulk.receipts_table(self.store, self.spec.name, schema).read()
+
+    @property
+    def _tasks(self) -> int:
+        return self.connections or self.store.spark.sparkContext.defaultParallelism
+
+    @property
+    def _item_schema(self) -> StructType:
+        return StructType.fromDDL(_ITEM_SCHEMA).add("doc", struct_type(self.spec.fields))
+
+    def _items(self, verdicts: DataFrame) -> DataFrame:
+        return verdicts.select("partition_id", *self._item_schema.names)
 
-    return start_micro_batches(topic.stream(store.spark), store.checkpoint(f"deliver-{spec.name}"), send, interval)
+    def _start(self, send: _Sender, interval: str | None) -> StreamingQuery:
+        self.endpoint.create_index(self.spec)
+        stream, checkpoint = self.topic.stream(self.store.spark), self.store.checkpoint(f"deliver-{self.spec.name}")
+        return start_micro_batches(stream, checkpoint, partial(self._handle, send), interval)
 
+    def _handle(self, send: _Sender, messages: DataFrame, name: str, now: int | None = None) -> None:
+        run = Run(name, now or now_ms(), self.trigger.size)
+        document = f"if({IS_VALID}, {COMPACT_JSON}, NULL)"
+        with screened(messages, self.spec, self.store, run, document=document) as verdicts:
+            send(verdicts, run)
+        if self.after_write:
+            self.after_write(run)
 
-def read_receipts(store: Store, spec: IndexSpec) -> DataFrame:
-    """The latest receipt of every message that :func:`start_delivery` has sent, with its typed ``doc``."""
-    schema = StructType.fromDDL(_RECEIPT_SCHEMA).add("doc", struct_type(spec.fields))
-    return store.index_table("receipts", spec.name, schema).read_latest("partition_id", "msg_offset")
+    def _send(
+        self, batches: DataFrame, run: Run, action: Action, keep: Sequence[str] = (), fail_fast: bool = True
+    ) -> None:
+        requests = bulk.build_requests(batches, self.spec.name, action, keep).coalesce(self._tasks)
+        sent = bulk.send_requests(requests, self.endpoint, self.retry, fail_fast)
+        bulk.record_receipts(sent, self.store, self.spec.name, run.label(self.spec))

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.catalog import find_mapping
 from millrace.concurrency import map_concurrently
 from millrace.functions.quoting import literal
-from millrace.ingestion import Run, ingest, now_ms
+from millrace.ingestion import ingest
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE
 from millrace.operators.frames import cached, compute, derive, union_all
+from millrace.runs import Run, now_ms
 from millrace.sinks.index import Index
 from millrace.sinks.store import Store
 from millrace.sources.topics import Topic
@@ -31,7 +32,8 @@ def start_ingest(
     """Stream a topic into the store's index for a mapping, which may be given by its built-in name.
 
     The index is created if absent. Rejected messages go to the store's quarantine and all are
-    counted. Spark keeps no state for this job: every micro-batch adds one layer to each table.
+    counted. Spark keeps no state for this job: every micro-batch adds one layer to each table,
+    and every tenth folds earlier ones, so the tables stay quick to read.
     Passing an :class:`Index` continues from the same checkpoint into that one, as after compaction.
     ``after_write`` is called once the tables are written, before the progress is recorded.
     """

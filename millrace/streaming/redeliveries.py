@@ -1,74 +1,60 @@
-"""Dropping repeated deliveries from a stream, however late they come.
+"""Telling first deliveries from repeated ones, however late either comes.
 
 No watermark can bound this, and ``dropDuplicates`` would keep a state row for every message ever
-seen. Offsets are nearly dense, so here the state is one compressed bit per offset, in a row per
-block of offsets. Blocks also spread a busy partition over many tasks.
+seen. Offsets are nearly dense, so here the memory is a table with one bit per offset, 64 to a row.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from millrace.operators.frames import aggregate, cached, derive, union_all
+from millrace.operators.offsets import unread
+from millrace.sinks.layers import LayeredTable
+from millrace.sinks.store import Store
+from millrace.sources.topics import MESSAGE_SCHEMA, Topic
+from millrace.streaming.runner import start_micro_batches
 
-from millrace.operators.frames import derive
-from millrace.operators.running import offset_block, place_in_block
+_WORD = ["partition_id", "msg_offset"]
+_WORD_START = "msg_offset & ~63L"
+_BIT = "shiftleft(1L, int(msg_offset & 63))"
 
 
 class SeenOffsets:
-    """The offsets of one block that have passed."""
+    """The offsets that a job has met. Each micro-batch adds its new ones, as ``bits`` from ``msg_offset`` on."""
 
-    def __init__(self, packed: bytes | None = None):
-        bits = np.frombuffer(zlib.decompress(packed) if packed else b"", np.uint8)
-        self._seen = np.unpackbits(bits).astype(bool)
+    def __init__(self, store: Store, job: str):
+        self._table = store.index_table("seen", job, "partition_id bigint, msg_offset bigint, bits bigint")
 
-    def admit(self, rows: pd.DataFrame) -> pd.DataFrame:
-        """The first row of each message that is new, which from now on counts as seen."""
-        rows = rows.drop_duplicates("_place")
-        places = rows["_place"].to_numpy(np.int64)
-        self._seen = np.pad(self._seen, (0, max(0, places.max(initial=0) + 1 - len(self._seen))))
-        is_new = ~self._seen[places]
-        self._seen[places] = True
-        return rows[is_new]
+    def first_deliveries(self, messages: DataFrame, name: str) -> DataFrame:
+        """One row for each message that the micro-batch ``name`` is the first to bring. A replay gets the same rows.
 
-    def pack(self) -> bytes:
-        return zlib.compress(np.packbits(self._seen).tobytes())
+        ``messages`` are read three times, so cache them. The table is read only from their lowest offsets on.
+        """
+        words = aggregate(derive(messages, bits=_BIT, msg_offset=_WORD_START), *_WORD, bits="bit_or(bits)")
+        if folders := list(self._table.layers().values()):
+            lowest = aggregate(messages, "partition_id", next_offset=f"min({_WORD_START})")
+            known = unread(self._table.read_folders(folders), lowest).withColumnRenamed("bits", "known")
+            words = aggregate(union_all([words, known]), *_WORD, bits="bit_or(bits) & ~coalesce(bit_or(known), 0L)")
+        self._table.write(name, words.where("bits != 0"))
 
+        new = self._table.read(name).toDF("partition_id", "_word", "_bits")
+        marked = derive(messages.distinct(), _word=_WORD_START).join(new, ["partition_id", "_word"])
+        return marked.where(f"_bits & {_BIT} != 0").select(*messages.columns)
 
-def by_offset_block(messages: DataFrame) -> GroupedData:
-    """Group by partition and block, with each row's ``_place`` in its block.
 
-    Copies that lie close together are dropped before the shuffle, so a storm of redeliveries of
-    one message does not land on one task.
-    """
+def message_log(store: Store) -> LayeredTable:
+    """The table that :func:`start_logging_once` appends to."""
+    return store.table("message_log", MESSAGE_SCHEMA)
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_copy = batch.select(["partition_id", "msg_offset"]).to_pandas().duplicated()
-            yield batch.filter(pa.array(~is_copy, pa.bool_()))
 
-    thinned = messages.mapInArrow(drop_nearby_copies, messages.schema)
-    return derive(thinned, _block=offset_block(), _place=place_in_block()).groupBy("partition_id", "_block")
+def start_logging_once(topic: Topic, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Append the first delivery of each message to the store's message log."""
+    seen = SeenOffsets(store, "message-log")
 
+    def append(messages: DataFrame, name: str) -> None:
+        with cached(messages):
+            message_log(store).write(name, seen.first_deliveries(messages, name))
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """A stream with the first delivery of each message."""
-    # Times cross into pandas as numbers, since its timestamps end in the year 2262.
-    plain = derive(messages, msg_ts="unix_micros(msg_ts)")
-    columns = plain.columns
-
-    def first_deliveries(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = SeenOffsets(*state.getOption or ())
-        for chunk in chunks:
-            yield seen.admit(chunk)[columns]
-        state.update((seen.pack(),))
-
-    firsts = by_offset_block(plain).applyInPandasWithState(
-        first_deliveries, plain.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
-    )
-    return derive(firsts, msg_ts="timestamp_micros(msg_ts)").select(*messages.columns)
+    return start_micro_batches(topic.stream(store.spark), store.checkpoint("message-log"), append, interval)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
 from millrace.operators.frames import compute
-from millrace.sinks.layers import LayeredTable
+from millrace.sinks.layers import LayeredTable, numbered_layer
 from millrace.sinks.store import Store
 
 # Late rows must count, so no watermark bounds the state. It belongs on disk, unless the session says otherwise.
@@ -40,10 +40,16 @@ def start_micro_batches(
     """
     new_id = f"{time.time_ns() // 1_000_000:013d}{uuid.uuid4().hex[:6]}"
     stream_id = storage.write_text_once(stream.sparkSession, f"{checkpoint}/stream-id", new_id)
-    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, f"{stream_id}-{epoch:010d}"))
+    writer = stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, numbered_layer(stream_id, epoch)))
     return _start(stream.sparkSession, writer.outputMode(output_mode), checkpoint, interval)
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch at every trigger, even an empty one. Spark skips those without input."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+
+
 def start_appending(stream: DataFrame, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
     """Append every row exactly once to the store's Parquet table ``name``."""
     writer = stream.writeStream.format("parquet").option("path", store.path(name))
@@ -56,13 +62,13 @@ def read_appended(stream: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 def start_updating(
-    aggregated: DataFrame, store: Store, name: str, interval: str | None = None
+    aggregated: DataFrame, store: Store, name: str, key: Sequence[str], interval: str | None = None
 ) -> tuple[StreamingQuery, LayeredTable]:
     """Write the changed rows of a streaming aggregate to the store's table ``name``.
 
-    The table's ``read_latest`` gives the whole aggregate, and each of its layers one micro-batch's changes.
+    The table gives the whole aggregate, one row per ``key``, and each of its layers one micro-batch's changes.
     """
-    table = store.table(name, aggregated.schema)
+    table = store.table(name, aggregated.schema, key)
 
     def update(changed: DataFrame, layer: str) -> None:
         if not table.write(layer, changed):

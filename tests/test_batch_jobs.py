@@ -44,13 +44,12 @@ def test_batch_by_count_stream(spark, tables):
     assert_rows(batches.batch_by_count_stream(spark, tables.dir), expected)
 
 
-def test_batch_by_timeout_stream_delivers_every_message_once(spark, tables):
-    flushed = records(batches.batch_by_timeout_stream(spark, tables.dir))
-    delivered = [(row["partition_id"], *item) for row in flushed for item in zip(row["offsets"], row["doc_ids"])]
-    assert_rows(delivered, [(*m.position, m.doc_id) for m in valid(tables)])
-    for row in flushed:
-        assert row["offsets"] == sorted(row["offsets"])
-        if row["flushed_by"] == "count":
-            assert row["messages"] == 5
-        else:
-            assert 0 < row["messages"] < 5 and row["longest_wait_ms"] >= 3000
+def test_batch_by_timeout_stream(spark, tables):
+    expected = []
+    for _, batch in model.count_batches(valid(tables)):
+        cause = "count" if len(batch) == 5 else "timer"
+        expected.append((batch[0].partition_id, [m.msg_offset for m in batch], [m.doc_id for m in batch], cause))
+    flushed = batches.batch_by_timeout_stream(spark, tables.dir)
+    assert_rows(flushed.select("partition_id", "offsets", "doc_ids", "flushed_by"), expected)
+    for row in records(flushed):
+        assert row["longest_wait_ms"] == 0 if row["flushed_by"] == "count" else row["longest_wait_ms"] >= 3000

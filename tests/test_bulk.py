@@ -6,15 +6,16 @@ import pytest
 
 from millrace.catalog import COUNTRIES
 from millrace.operators import delivery_log
-from millrace.operators.batching import batch_by_count, batch_within_blocks, with_batch_metadata
+from millrace.operators.batching import collect_batches, with_batch_metadata
 from millrace.operators.documents import normalize
 from millrace.operators.latency import timed_attempts
 from millrace.operators.validation import keep_valid
 from millrace.sinks import bulk
+from millrace.sinks.actions import Action
 from millrace.sinks.bulk import DeliveryFailed, RetryPolicy, build_requests, record_receipts, send_requests
 from millrace.sinks.endpoints import FolderEndpoint, HttpEndpoint, Request, UnreliableEndpoint
 from tests import model
-from tests.support import START, assert_rows, country, numbered, records, topic_frame
+from tests.support import START, assert_rows, country, message, numbered, records, topic_frame
 
 REQUEST = Request("batch", first_offset=0, documents=2, body="é\n", attempt=1)
 STORED = [None, None]
@@ -45,21 +46,36 @@ def test_a_batch_is_resent_whole_with_growing_waits(monkeypatch, answers, errors
     assert slept == waits
 
 
-def test_versioned_actions_carry_the_message_time(spark):
-    valid = normalize(keep_valid(topic_frame(spark, numbered([country("Peru")])), COUNTRIES))
-    batched = with_batch_metadata(batch_within_blocks(valid.drop("json")), "label", 1)
-    (request,) = records(build_requests(batched, "countries", versioned=True))
-    version = {"version": model.millis(START) * 1000, "version_type": "external_gte"}
+def requests_for(spark, rows, size, action=Action.INDEX):
+    valid = normalize(keep_valid(topic_frame(spark, rows), COUNTRIES))
+    items = valid.select("partition_id", "msg_offset", "msg_ts", "topic", "doc_id", "document")
+    return build_requests(with_batch_metadata(collect_batches(items, size), "run", 1), "countries", action)
+
+
+def test_versioned_actions_carry_the_time_and_then_the_partition(spark):
+    (request,) = records(requests_for(spark, [message(country("Peru"), 0, partition=3)], 5, Action.VERSIONED_INDEX))
+    version = {"version": model.millis(START) * 1000 * 2048 + 3, "version_type": "external_gte"}
     assert json.loads(request["body"].split("\n")[0]) == {"index": {"_index": "countries", "_id": "peru"} | version}
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_an_endpoint_keeps_the_latest_of_tied_messages_in_any_order(spark, tmp_path, backwards):
+    places = [(9, 0, 5), (2, 1, 5), (3, 1, 5), (4, 1, 4)]
+    rows = [message(country('"order":[\n', offset), offset, partition, at_ms) for offset, partition, at_ms in places]
+    endpoint = FolderEndpoint((tmp_path / "the endpoint").as_uri())
+    with endpoint.connect() as send:
+        for row in sorted(records(requests_for(spark, rows, 1, Action.KEEP_LATEST)), key=str, reverse=backwards):
+            send(Request(row["batch_id"], row["batch_first_offset"], 1, row["body"]))
+    (held,) = records(endpoint.documents(spark))
+    assert (held["doc_id"], held["msg_offset"], json.loads(held["document"])["population"]) == ('"order":[\n', 3, 3)
+
+
 def test_receipts_can_be_analysed_like_the_delivery_log(spark, store, tmp_path):
     sent = [country("A"), country("B", 2**63), country("C"), country("D"), country("E"), country("F"), country("G")]
-    valid = normalize(keep_valid(topic_frame(spark, numbered(sent)), COUNTRIES)).drop("json")
-    requests = build_requests(with_batch_metadata(batch_by_count(valid, 3), "run", 1), "countries")
+    requests = requests_for(spark, numbered(sent), 3)
     endpoint = UnreliableEndpoint(FolderEndpoint(tmp_path.as_uri()), long_fields=["population"])
     with pytest.raises(DeliveryFailed) as failure:
-        record_receipts(send_requests(requests, endpoint, RetryPolicy(delay_ms=0)), store, "countries")
+        record_receipts(send_requests(requests, endpoint, RetryPolicy(delay_ms=0)), store, "countries", "run")
 
     attempts = delivery_log.last_attempts(failure.value.receipts)
     assert_rows(delivery_log.count_deliveries(attempts), [("countries", 3, 1, 6, 0, 4)])

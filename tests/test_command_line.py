@@ -78,6 +78,57 @@ def test_from_a_recorded_topic_to_an_endpoint_by_a_mapping_file(store, tmp_path)
     assert (action["index"]["_index"], action["index"]["_id"], document["hull"]) == ("boats", "h-1", "H-1")
 
 
+BOATS_MAPPING = """{"properties": {"hull": {"type": "keyword"}, "colors": {"type": "keyword"},
+    "lengths": {"type": "double"}, "year": {"type": "integer"}, "owner": {"type": "text"}}}"""
+BOATS_SETTINGS = """
+id_field = "hull"
+allowed_fields = ["hull", "colors", "lengths", "year", "note"]
+required_fields = ["year"]
+list_fields = ["colors", "lengths"]
+batch_size = 2
+"""
+
+
+@pytest.fixture
+def boats(store, tmp_path):
+    """The arguments for a topic of boats with its own mapping and settings."""
+    (tmp_path / "boats_mapping.json").write_text(BOATS_MAPPING)
+    (tmp_path / "boats_settings.toml").write_text(BOATS_SETTINGS)
+    sent = [
+        {"hull": "A", "year": 1, "colors": ["red", "blue"], "lengths": 2.5, "note": {}},
+        {"hull": "B", "year": 2, "owner": "someone"},
+        {"hull": "C"},
+    ]
+    publish(tmp_path / "topic", numbered(sent))
+    options = ["--mapping-dir", str(tmp_path), "--output", store.root, "--until-caught-up"]
+    return [str(tmp_path / "topic"), "boats", *options]
+
+
+def test_a_settings_file_gives_the_allowed_required_and_list_fields(spark, store, boats, caplog):
+    main(boats)
+    index = Index(spark, store.index_path("boats")).read()
+    assert_rows(index.select("doc_id", "colors", "lengths"), [("a", ["red", "blue"], [2.5])])
+    rejects = store.quarantine.read().select("reason", "detail")
+    assert_rows(rejects, [("unknown_fields", "owner"), ("required_field", "year")])
+    assert "received=3, processed=1, invalid_json=0, invalid_schema=2" in caplog.text
+
+
+def test_options_override_the_settings_file_of_a_timed_delivery(spark, boats, tmp_path, caplog):
+    main([*boats, "--endpoint", str(tmp_path / "sent"), "--timed", "--flush-timeout-ms", "50", "--required-fields"])
+    assert "processed=2, invalid_json=0, invalid_schema=1, bulk_success=2" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["batchsize = 3", "batch_size = 0", 'list_fields = "colors"', 'list_fields = ["keel"]', "allowed_fields = []", "["],
+)
+def test_bad_settings_end_the_command_before_anything_is_created(spark, boats, tmp_path, line):
+    (tmp_path / "boats_settings.toml").write_text(f'id_field = "hull"\n{line}')
+    with pytest.raises(SystemExit):
+        main(boats)
+    assert not (tmp_path / "store").exists()
+
+
 def test_a_missing_recorded_topic_is_an_error(store, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         main([str(tmp_path / "mistyped.parquet"), "countries", "--output", store.root, "--until-caught-up"])

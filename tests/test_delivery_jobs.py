@@ -72,10 +72,55 @@ def test_ingest_to_bulk_endpoint(spark, tables, store):
     recorded = actions_in(text_in(store.path("endpoint"), "*.ndjson"))
     sent = [(action["index"]["_id"], document["batch_id"]) for action, document in recorded]
     assert_rows(sent, [(row["doc_id"], row["batch_id"]) for row in receipts])
+    assert all(action["index"]["version_type"] == "external_gte" for action, _ in recorded)
     counts = records(store.delivery_counts.read())
     assert [sum(row[name] for row in counts) for name in ("bulk_success", "bulk_failures")] == [len(storable), 0]
 
 
+def test_ingest_with_timed_delivery(spark, tables, store):
+    storable, current = [m for m in tables.messages(COUNTRIES) if m.is_storable], tables.current(COUNTRIES)
+    result = delivery.ingest_with_timed_delivery(spark, tables.dir, store.root)
+    expected = [(*m.position, m.doc_id, *m.doc.values(), current[m.doc_id].position == m.position) for m in storable]
+    assert_rows(result.drop("arrived_ms", "flushed_by", "batch_id", "processed_time"), expected)
+
+    # Whenever the portions arrived, the batches must be those that a single buffer would have made of them.
+    receipts = sorted(records(result), key=lambda row: (row["arrived_ms"], row["msg_offset"]))
+    arrivals = [
+        model.Message(place, row["partition_id"], "", model.EPOCH + row["arrived_ms"] * model.MILLISECOND, None, None)
+        for place, row in enumerate(receipts)
+    ]
+    requests = model.group(receipts, lambda row: row["batch_id"])
+    for cause, due_ms, batch in model.timed_batches(arrivals):
+        rows = [receipts[m.msg_offset] for m, _ in batch]
+        assert requests[rows[0]["batch_id"]] == rows
+        ((flushed_by, sent_ms),) = {(row["flushed_by"], row["processed_time"]) for row in rows}
+        assert flushed_by == cause and sent_ms >= due_ms
+
+    recorded = actions_in(text_in(store.path("endpoint"), "*.ndjson"))
+    sent = (update["script"]["params"]["document"] for _, update in recorded)
+    stamps = [(document["batch_id"], int(document["processed_time"].text)) for document in sent]
+    assert_rows(stamps, [(row["batch_id"], row["processed_time"]) for row in receipts])
+
+
+def test_live_counters_stream(spark, tables, store, caplog):
+    rows = tables.rows(COUNTRIES)
+    seen = Counter(m.status for m in rows)
+    (totals,) = records(delivery.live_counters_stream(spark, tables.dir, store.root))
+    readings = totals.pop("readings")
+
+    processed = seen["valid"] + seen["unstorable"]
+    assert list(totals.values())[:4] == [len(rows), processed, seen["invalid_json"], seen["invalid_schema"]]
+    assert totals["bulk_success"] + totals["bulk_failures"] == processed
+    assert seen["unstorable"] <= totals["bulk_failures"] <= 5 * seen["unstorable"]
+    assert ("Delivery failed" in caplog.text) == bool(seen["unstorable"])
+
+    assert readings[-1] == totals and len(readings) > (len(rows) > 10)
+    for before, reading in zip(readings[:1] + readings, readings):
+        assert all(reading[name] >= before[name] for name in totals)
+        assert reading["received"] == reading["processed"] + reading["invalid_json"] + reading["invalid_schema"]
+    assert_rows(delivery.live_counters_stream(spark, tables.dir, store.root).drop("readings"), [totals])
+
+
 def test_redrive_failed_documents(spark, tables):
     last = {}
     for row in sorted(

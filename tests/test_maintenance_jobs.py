@@ -1,4 +1,5 @@
 from datetime import datetime, timezone
+from pathlib import Path
 
 from millrace.catalog import COUNTRIES, CUSTOMERS, EMPLOYEES, FLOWERS, INVENTORY, ORDERS, SINGERS
 from millrace.mapping import Field
@@ -66,13 +67,16 @@ def test_document_history(spark, tables):
     assert_rows(maintenance.document_history(spark, tables.dir), expected)
 
 
-def test_index_as_of(spark, tables):
+def test_index_as_of(spark, tables, store):
     expected = [
         (doc_id, *earlier[-1].doc.values(), earlier[-1].msg_ts, len(history) - len(earlier))
         for doc_id, history in model.versions(tables.rows(COUNTRIES)).items()
         if (earlier := [m for m in history if m.msg_ts <= datetime(2025, 3, 6, 12, tzinfo=timezone.utc)])
     ]
-    assert_rows(maintenance.index_as_of(spark, tables.dir), expected)
+    assert_rows(maintenance.index_as_of(spark, tables.dir, store.root), expected)
+    (restored,) = Path(store.root).glob("indices/*")
+    displaced = Index(spark, str(restored)).read().select("doc_id", "dropped_versions")
+    assert_rows(displaced, [(row[0], 0) for row in expected])
 
 
 def test_flatten_singer_songs(spark, tables):

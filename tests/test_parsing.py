@@ -5,10 +5,10 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from millrace.functions import tokens
+from millrace.functions import oversized, tokens
 from millrace.mapping import FIELD_TYPES, Field, IndexSpec
 from millrace.operators.conformance import conform
-from millrace.operators.documents import normalize, stamp, stamp_valid
+from millrace.operators.documents import normalize, stamp, stamped
 from millrace.operators.frames import derive
 from millrace.operators.parsing import decode, json_objects, parse, with_outcome
 from tests import model
@@ -63,6 +63,16 @@ def test_marking_neither_repairs_nor_breaks_damaged_json(spark):
         assert row["root_type"] != "object" or model.parse(row["document"]) == model.parse(text), text
 
 
+def test_the_way_for_oversized_text_agrees_with_the_json_reader(spark):
+    texts = damaged('{"a": [1, [], "x\\"]:", {"b": null, "{": {}}], "c\\n": true, "d": {"e": [-2.5e3]}} ]')
+    marked = derive(decode(topic_frame(spark, numbered(texts))), marked=tokens.mark("message_text"))
+    listed = tokens.read(oversized.top_level_list("marked"), "array<string>")
+    by_reader = tokens.read("marked", "map<string, string>")
+    entries = f"flatten(transform(map_entries({by_reader}), e -> array(e.key, e.value)))"
+    compared = marked.where("startswith(message_text, '{')").selectExpr(f"{listed} AS listed", f"{entries} AS entries")
+    assert_rows(compared.selectExpr("count(listed) > 300", "count_if(NOT listed <=> entries)"), [(True, 0)])
+
+
 def test_each_ill_formed_byte_sequence_becomes_one_replacement_character(spark):
     chance = random.Random(2)
     edges = b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
@@ -98,4 +108,4 @@ def test_every_type_takes_exactly_the_values_it_should(spark):
 def test_the_short_way_to_stamp_valid_documents_agrees_with_the_general_one(spark):
     objects = json_objects(topic_frame(spark, numbered([country("é}"), country('"', 1.5, "𐐀")])))
     batched = derive(objects, batch_id="'b\"1'", processed_time="5L")
-    assert_rows(stamp_valid(normalize(batched)).select("document"), records(stamp(batched).select("document")))
+    assert_rows(normalize(batched).selectExpr(stamped("document")), records(stamp(batched).select("document")))

@@ -6,10 +6,13 @@ import pytest
 
 from millrace.catalog import COUNTRIES, INDICES
 from millrace.concurrency import map_concurrently
-from millrace.ingestion import Run, ingest, screened
+from millrace.ingestion import ingest, screened
+from millrace.operators import offsets
 from millrace.operators.search import range_filter
-from millrace.plans import audits, batches, checking, searching
+from millrace.plans import audits, batches, checking, schemas, searching
 from millrace.plans.inputs import topic_of
+from millrace.runs import Run
+from tests.support import assert_rows, records
 
 
 @pytest.fixture
@@ -51,14 +54,55 @@ def test_offset_jobs_do_not_read_payloads(spark, data_dir, job):
 
 def test_a_search_on_a_compact_index_is_pushed_into_the_scan(spark, data_dir, store):
     index = store.index(COUNTRIES)
-    ingest(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run.at(1))
+    ingest(topic_of(data_dir, COUNTRIES).read(spark), index, store, Run("run", 1))
     plan = final_plan(range_filter(index.read(), COUNTRIES, "population", gte=5).select("doc_id"))
     assert "GreaterThanOrEqual(population,5)" in plan and "Exchange" not in plan
 
 
 def test_concurrent_loads_each_read_their_cached_verdicts(spark, data_dir, store):
     def reads_cache(spec):
-        with screened(topic_of(data_dir, spec).read(spark), spec, store, Run.at(1)) as verdicts:
+        with screened(topic_of(data_dir, spec).read(spark), spec, store, Run("run", 1)) as verdicts:
             return "InMemoryTableScan" in final_plan(verdicts.where("reason IS NULL").select("doc_id"))
 
     assert all(map_concurrently(spark, reads_cache, INDICES[:3]))
+
+
+def test_a_filter_on_the_source_reaches_the_scan_through_parsing(spark, data_dir):
+    assert "EqualTo(partition_id,0)" in final_plan(checking.keep_valid(spark, data_dir).where("partition_id = 0"))
+
+
+@pytest.mark.parametrize("most_pushed", [256, 0])
+def test_committed_positions_are_pushed_into_the_scan(spark, data_dir, monkeypatch, most_pushed):
+    monkeypatch.setattr(offsets, "MAX_PUSHED_POSITIONS", most_pushed)
+    messages = topic_of(data_dir, COUNTRIES).read(spark).select("partition_id", "msg_offset")
+    rows = [tuple(row.values()) for row in records(messages)]
+    positions = dict(sorted(dict(rows[: len(rows) // 2]).items())[:2])
+
+    unread = offsets.unread(messages, spark.createDataFrame(positions.items(), "partition_id long, next_offset long"))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(msg_offset", final_plan(unread))
+    assert_rows(unread, [(part, offset) for part, offset in rows if offset >= positions.get(part, offset)])
+
+
+def shuffles(frame):
+    """The column types and the number of rows of each shuffle that computing ``frame`` ran."""
+    frame.collect()
+    pending, found = [frame._jdf.queryExecution().executedPlan().executedPlan()], {}
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found[node.id()] = node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        is_stage = node.nodeName().endswith("QueryStage")
+        pending += [node.plan()] if is_stage else map(children.apply, range(children.size()))
+    return found.values()
+
+
+def test_documents_cross_two_shuffles_on_their_way_into_batches(spark, data_dir):
+    stamped = checking.add_ingest_metadata(spark, data_dir)
+    moved = [rows for columns, rows in shuffles(stamped) if "payload" in columns]
+    assert sum(rows > stamped.count() / 4 for rows in moved) == 2
+
+
+def test_inferring_types_shuffles_no_payload(spark, data_dir):
+    moved = [columns for columns, _ in shuffles(schemas.infer_field_types(spark, data_dir))]
+    assert moved and not re.search("payload|json|text", " ".join(moved))

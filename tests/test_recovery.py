@@ -1,22 +1,24 @@
 """Streams that are fed in portions, stopped at bad moments and restarted."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace import storage
 from millrace.catalog import COUNTRIES
-from millrace.operators.validation import keep_valid
 from millrace.plans import delivery, streams
 from millrace.sinks.bulk import RetryPolicy
 from millrace.sinks.endpoints import FolderEndpoint, UnreliableEndpoint
 from millrace.sinks.index import Index
+from millrace.sinks.layers import numbered_layer
 from millrace.sources.topics import RecordedTopic
-from millrace.streaming.batching import full_batches, start_count_batching
-from millrace.streaming.delivery import read_receipts, start_delivery
+from millrace.streaming.batching import count_batches, start_count_batching, start_timed_batching, timed_batches
+from millrace.streaming.buffers import Buffers, Trigger
+from millrace.streaming.delivery import Delivery
 from millrace.streaming.ingest import start_ingest
-from millrace.streaming.runner import read_appended, start_appending, start_micro_batches
-from millrace.streaming.timed_batching import Buffer, flush_by_count_or_timeout
+from millrace.streaming.runner import start_micro_batches
 from tests.support import assert_rows, country, message, numbered, publish
 
 
@@ -33,7 +35,7 @@ def forget_last_progress(store):
 
 
 def test_a_crash_between_the_tables_of_one_micro_batch_doubles_nothing(store, inbox, monkeypatch):
-    def crash(*_):
+    def crash(*_, **__):
         raise OSError("made-up disk failure")
 
     topic = RecordedTopic(str(inbox), max_files_per_trigger=1)
@@ -130,10 +132,20 @@ def test_unfinished_count_batches_wait_through_restarts_and_redeliveries(store,
         publish(inbox, portion)
         start_count_batching(RecordedTopic(str(inbox)), COUNTRIES, store, size=3).awaitTermination()
         forget_last_progress(store)
-    emitted = full_batches(store).read().select("partition_id", "batch_no", "items.msg_offset")
+    emitted = count_batches(store).select("partition_id", "batch_no", "items.msg_offset")
     assert_rows(emitted, [(0, 0, [0, 1, 2]), (0, 1, [3, 4, 5]), (1, 0, [0, 1, 2])])
 
 
+def test_a_late_first_delivery_is_batched_and_no_checkpoint_is_left_behind(store, inbox, monkeypatch):
+    rows = numbered(country(f"n{number}") for number in range(10))
+    monkeypatch.delattr(storage, "shared_folder")
+    for portion in (rows[4:], rows[:6]):
+        publish(inbox, portion)
+        start_count_batching(RecordedTopic(str(inbox)), COUNTRIES, store).awaitTermination()
+    emitted = count_batches(store).select("batch_no", "items.msg_offset")
+    assert_rows(emitted, [(0, [4, 5, 6, 7, 8]), (1, [9, 0, 1, 2, 3])])
+
+
 def test_running_queries_pick_up_new_files(store, inbox):
     inbox.mkdir()
     topic, rows = RecordedTopic(str(inbox)), numbered(country("AB"[number % 2], number) for number in range(6))
@@ -151,40 +163,57 @@ def test_running_queries_pick_up_new_files(store, inbox):
         for query in queries:
             query.stop()
     assert_rows(store.index(COUNTRIES).read().select("doc_id", "population"), [("a", 4), ("b", 5)])
-    assert_rows(full_batches(store).read().select("items.msg_offset"), [([0, 1, 2, 3, 4],)])
+    assert_rows(count_batches(store).select("items.msg_offset"), [([0, 1, 2, 3, 4],)])
 
 
-def test_a_timer_left_from_an_earlier_batch_flushes_a_later_one():
-    buffer = Buffer(size=2, timeout_ms=3000)
-    assert buffer.advance(0, [(1, "b"), (0, "a")]) == [([0, 1], ["a", "b"], "count", 0, 0)]
-    assert buffer.advance(2900, [(2, "c")]) == []
-    assert buffer.advance(3000, [(3, "d")]) == [([2], ["c"], "timer", 3000, 100)]
-    assert buffer.advance(5900, []) == [([3], ["d"], "timer", 5900, 2900)]
-    assert buffer.advance(6000, []) == [] == buffer.timers
+def test_buffers_and_timers_last_from_step_to_step(spark, store):
+    def advance(step, now, offsets):
+        # New objects each time, as after a restart.
+        buffers = Buffers(store, "job", "msg_offset bigint", Trigger(size=2, timeout_ms=3000))
+        arrivals = topic_frame(spark, [message(None, offset) for offset in offsets * 2])
+        arrivals, layer = arrivals.select("partition_id", "msg_offset"), numbered_layer("stream", 8 + step)
+        return buffers.advance(arrivals, layer, now).select("items.msg_offset", "flushed_by", "flushed_ms")
 
+    assert_rows(advance(0, 0, [1, 0]), [([0, 1], "count", 0)])
+    assert_rows(advance(1, 2900, [2, 1]), [])
+    # The timer of the first batch was never cancelled, and fires before what arrives at that moment.
+    for now in (3000, 9999):
+        assert_rows(advance(2, now, [3]), [([2], "timer", 3000)])
+    assert_rows(advance(3, 5900, []), [([3], "timer", 5900)])
 
-def test_a_timed_buffer_survives_a_restart(spark, store, inbox):
-    rows = numbered(country(f"n{number}") for number in range(7))
-    for portion in (rows[:4], rows[3:5], rows[2:]):
-        publish(inbox, portion)
-        valid = keep_valid(RecordedTopic(str(inbox)).stream(spark), COUNTRIES)
-        batches = flush_by_count_or_timeout(valid, size=3, timeout_ms=3_600_000)
-        query = start_appending(batches, store, "batches", interval="1000 days")
-        while not query.lastProgress:
-            query.awaitTermination(0.1)
-        query.stop()
-    assert_rows(read_appended(batches, store, "batches").select("offsets"), [([0, 1, 2],), ([3, 4, 5],)])
+
+def test_timed_batches_do_not_depend_on_where_offsets_lie(store, inbox):
+    offsets = [range(16_382, 16_387), range(0, 100_000, 20_000), range(2**40 - 7, 2**40 + 13)]
+    publish(inbox, [message(country("A"), offset, part, 0) for part, own in enumerate(offsets) for offset in own])
+    start_timed_batching(RecordedTopic(str(inbox)), COUNTRIES, store).stop_when_flushed()
+    expected = [(list(own[start : start + 5]), "count") for own in offsets for start in range(0, len(own), 5)]
+    assert_rows(timed_batches(store).select("items.msg_offset", "flushed_by"), expected)
 
 
 def test_a_failed_delivery_stops_the_job_and_a_restart_sends_again(store, inbox, tmp_path):
     publish(inbox, numbered(country(f"n{number}") for number in range(7)))
     topic, folder = RecordedTopic(str(inbox)), FolderEndpoint((tmp_path / "the endpoint").as_uri())
-    options = {"batch_size": 3, "retry": RetryPolicy(delay_ms=0)}
+    job = Delivery(topic, COUNTRIES, folder, store, Trigger(size=3), RetryPolicy(delay_ms=0), connections=1)
 
     with pytest.raises(StreamingQueryException, match="4 documents"):
-        start_delivery(topic, COUNTRIES, UnreliableEndpoint(folder), store, **options).awaitTermination()
+        replace(job, endpoint=UnreliableEndpoint(folder)).start().awaitTermination()
     outcomes = [(1, None)] * 3 + [(3, "unreachable")] * 3 + [(0, "not_sent")]
-    assert_rows(read_receipts(store, COUNTRIES).select("attempts", "error"), outcomes)
+    assert_rows(job.receipts().select("attempts", "error"), outcomes)
+
+    job.start().awaitTermination()
+    assert_rows(job.receipts().select("msg_offset", "batch_ok"), [(n, True) for n in range(7)])
+
+
+def test_a_timer_batch_that_fails_is_sent_again_unchanged_after_a_restart(spark, store, inbox, tmp_path):
+    publish(inbox, numbered(country(f"n{number}") for number in range(4)))
+    topic, folder = RecordedTopic(str(inbox)), FolderEndpoint((tmp_path / "endpoint").as_uri())
+    job = Delivery(topic, COUNTRIES, folder, store, Trigger(size=3, timeout_ms=100), RetryPolicy(delay_ms=0))
+
+    with pytest.raises(StreamingQueryException, match="1 documents"):
+        replace(job, endpoint=UnreliableEndpoint(folder)).start_timed().stop_when_flushed()
+    stamps = job.receipts().select("msg_offset", "flushed_by", "batch_id", "processed_time")
+    expected = [(*row, True) for row in stamps.collect()]
 
-    start_delivery(topic, COUNTRIES, folder, store, **options).awaitTermination()
-    assert_rows(read_receipts(store, COUNTRIES).select("msg_offset", "batch_ok"), [(n, True) for n in range(7)])
+    job.start_timed().stop_when_flushed()
+    assert_rows(job.receipts().select(*stamps.columns, "batch_ok"), expected)
+    assert folder.documents(spark).count() == 4

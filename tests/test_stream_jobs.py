@@ -3,8 +3,10 @@ from collections import Counter
 import pytest
 
 from millrace.catalog import COUNTRIES, CUSTOMERS, EMPLOYEES, FLOWERS, INDICES, INVENTORY, ORDERS, SINGERS
+from millrace.mapping import Field, IndexSpec
 from millrace.plans import streams
 from millrace.sources.topics import MESSAGE_SCHEMA
+from millrace.streaming.redeliveries import message_log
 from tests import model
 from tests.support import assert_rows, records
 
@@ -39,6 +41,19 @@ def test_streaming_ingest_fills_index_quarantine_and_counters(spark, tables, sto
         assert sum(row[name] for row in counters) == seen[name]
 
 
+def test_ingest_with_settings(spark, tables, store):
+    types = {"name": "text", "capital": "text", "population": "long"}
+    types |= {"continent": "keyword", "zone": "keyword", "census_date": "date"}
+    fields = tuple(Field(name, kind, repeated=name == "zone") for name, kind in types.items())
+    rows = tables.rows(COUNTRIES, assessed_by=IndexSpec("census", "name", fields, ("name", "population")))
+
+    index = streams.ingest_with_settings(spark, tables.dir, store.root)
+    expected = [(doc_id, *m.doc.values(), m.topic) for doc_id, m in model.current(rows).items()]
+    assert_rows(index.dropna(subset=["batch_id", "processed_time"]).drop("batch_id", "processed_time"), expected)
+    rejects = store.quarantine.read().select("partition_id", "msg_offset", "reason")
+    assert_rows(rejects, [(*m.position, m.reason) for m in rows if m.reason])
+
+
 def test_ingest_stream_restart(spark, tables, store):
     rows = tables.rows(COUNTRIES)
     deliveries = Counter(m.doc_id for m in rows if m.is_storable)
@@ -79,7 +94,7 @@ def test_drop_redeliveries_stream(spark, tables, store):
         (*m.position, m.topic, m.msg_ts, m.msg_key, None if m.payload is None else len(m.payload)) for m in messages
     ]
     assert_rows(streams.drop_redeliveries_stream(spark, tables.dir, store.root), expected)
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.path("message_log"))
+    log = message_log(store).read()
     assert_rows(log.select("partition_id", "msg_offset", "payload"), [(*m.position, m.payload) for m in messages])
 
 
