@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from millrace.sinks.store import Store
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.columns import check_columns_of_all_jobs
 from tests.model import Tables
 
 
@@ -20,6 +21,10 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure():
+    check_columns_of_all_jobs()
+
+
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
