@@ -13,7 +13,7 @@ from millrace.llm.folding import BLANK, Folder
 from millrace.llm.frames import Columns, drop_rows, map_column, map_portions, row_key, stage, whole_text
 from millrace.llm.qgram_filter import PassageIndex
 from millrace.llm.ragged import Ragged, offsets_of, ranges
-from millrace.operators.frames import aggregate, union_all
+from millrace.operators.frames import aggregate, derive, union_all
 
 
 @dataclass(frozen=True)
@@ -36,21 +36,21 @@ class MatchRules:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """For every row ``doc_id``, ``contaminated``, ``n_items`` and its ``matches`` in ``benchmark`` (``item_id``, ``text``).
+    """For every row ``doc_id``, ``contaminated``, ``n_items`` and its ``matches`` among the items of ``benchmark``.
 
-    A match gives the ``item_id``, how many of its ``passages`` were found and their fewest ``edits``,
-    in order of id. Texts are never shuffled.
+    Items have ``item_id`` and ``text``. A match gives the id, how many of the item's ``passages`` were
+    found and their fewest ``edits``, in order of id. Texts are never shuffled.
 
     Null or empty texts match nothing on either side, and long ones are searched whole. Edits exactly
     at the budget match, and items with equal text all do. Null ids and repeated documents pass through,
     and a repeated item counts once. An empty benchmark leaves all clean, an empty corpus gives an empty
     result, and other columns are ignored.
     """
-    items = aggregate(_find_passages(docs, benchmark, rules), "row_key", "item_id", passages="count(*)", edits="min(edits)")
+    passages = _find_passages(docs, benchmark, rules)
+    items = aggregate(passages, "row_key", "item_id", passages="count(*)", edits="min(edits)")
     listed = aggregate(items, "row_key", matches="sort_array(collect_list(struct(item_id, passages, edits)))")
-    rows = docs.select("doc_id", row_key()).join(listed, "row_key", "left")
-    found = "coalesce(matches, array())"
-    return rows.selectExpr("doc_id", "matches IS NOT NULL AS contaminated", f"size({found}) AS n_items", f"{found} AS matches")
+    rows = derive(docs.select("doc_id", row_key()).join(listed, "row_key", "left"), matches="nvl(matches, array())")
+    return rows.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

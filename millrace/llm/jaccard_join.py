@@ -83,7 +83,8 @@ class JaccardJoin:
         """
         links = self._links(spanning=False).selectExpr("explode(array(node, other)) AS node", "struct(*) AS link")
         nodes = self._nodes.select("node", "first_id", "n_shingles")
-        named = derive(join_salted(links, nodes, "node", deal_by="link"), ends="sort_array(array(link.node, link.other))")
+        named = join_salted(links, nodes, "node", deal_by="link")
+        named = derive(named, ends="sort_array(array(link.node, link.other))")
         jaccard = "max(link.overlap) / (min(n_shingles) + max(n_shingles) - max(link.overlap))"
         return aggregate(named, "ends", left_id="min(first_id)", right_id="max(first_id)", jaccard=jaccard).drop("ends")
 
@@ -117,9 +118,13 @@ class JaccardJoin:
     def _sets_of(self, seats: DataFrame) -> DataFrame:
         """The packed ``shingles`` of each seated ``node``. They are made again, as few texts need them."""
         words = self._words
+
+        def pack(portion: pa.Array) -> Columns:
+            return [shingle_sets(Ragged.of_bytes(portion), words).to_binary()]
+
         seated = self._nodes.select("node", "key").join(seats.selectExpr(f"entry DIV {BANDS} AS node"), "node", "semi")
         texts = self._texts.select("key", "text").dropDuplicates(["key"]).join(seated, "key").drop("key")
-        return map_column(texts, lambda part: [shingle_sets(Ragged.of_bytes(part), words).to_binary()], "shingles binary")
+        return map_column(texts, pack, "shingles binary")
 
 
 def _sign(texts: DataFrame, words: int, threshold: Threshold) -> DataFrame:
@@ -148,7 +153,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     postings = entries.selectExpr("entry", "explode(signatures) AS signature")
     shared = stage(count_by(postings, "signature").where("n > 1"))
     hits = join_salted(postings, shared, "signature", deal_by="entry", counts=shared)
-    listed = aggregate(hits, "entry", shared="sort_array(collect_list(struct(n, signature))).signature", weight="sum(n)")
+    rare_first = "sort_array(collect_list(struct(n, signature))).signature"
+    listed = aggregate(hits, "entry", shared=rare_first, weight="sum(n)")
     probing = derive(listed.join(entries.select("entry", "spare"), "entry"), n_probes="size(shared) - spare")
     return probing.where("n_probes > 0").drop("spare")
 
@@ -158,7 +164,8 @@ def _choose_leaders(candidates: DataFrame) -> DataFrame:
     ties = candidates.selectExpr("entry", "weight", "n_probes", "posexplode(shared) AS (place, signature)")
     heads = aggregate(ties, "signature", n="count(*)", head="max(struct(weight, entry))")
     headed = join_salted(ties, heads.drop("n"), "signature", deal_by="entry", counts=heads)
-    return aggregate(headed, "entry", leader="max(head).entry", probes="collect_list(if(place < n_probes, signature, NULL))")
+    probes = "collect_list(if(place < n_probes, signature, NULL))"
+    return aggregate(headed, "entry", leader="max(head).entry", probes=probes)
 
 
 def _cell_capacity(entry: str) -> str:
@@ -190,7 +197,8 @@ def _followers(seats: DataFrame, sets: DataFrame, threshold: Threshold) -> DataF
 def _plan_tiles(seats: DataFrame) -> DataFrame:
     """Which ``node`` goes to which ``tile``, and whether to its far side. An odd ``camp`` is one of followers."""
     camps = derive(count_by(seats, "camp"), cells=f"int(ceil(n / {_cell_capacity('(camp DIV 2)')}))")
-    placed = join_salted(seats.select("entry", "camp", "probes"), camps.drop("n"), "camp", deal_by="entry", counts=camps)
+    seats = seats.select("entry", "camp", "probes")
+    placed = join_salted(seats, camps.drop("n"), "camp", deal_by="entry", counts=camps)
     probes = stage(placed.drop("salt")).selectExpr("entry", "camp", "cells", "explode(probes) AS signature")
 
     present = count_by(probes, "signature", "camp", "cells").toDF("signature", "far_camp", "far_cells", "holders")
@@ -199,7 +207,8 @@ def _plan_tiles(seats: DataFrame) -> DataFrame:
     visits = meetings.select("entry", "camp", "cells", "far_camp", "far_cells").distinct()
     visits = derive(visits, far_cell="explode(sequence(0, far_cells - 1))")
     visits = derive(visits, home="array(camp, pmod(hash(entry), cells))", far="array(far_camp, far_cell)")
-    return visits.selectExpr(f"entry DIV {BANDS} AS node", "sort_array(array(home, far)) AS tile", "home > far AS across")
+    tiled = derive(visits, node=f"entry DIV {BANDS}", tile="sort_array(array(home, far))", across="home > far")
+    return tiled.select("node", "tile", "across")
 
 
 def _compare(visits: DataFrame, sets: DataFrame, threshold: Threshold, spanning: bool) -> DataFrame:
@@ -214,4 +223,5 @@ def _compare(visits: DataFrame, sets: DataFrame, threshold: Threshold, spanning:
     members = "sort_array(collect_list(struct(node, across, shingles)))"
     two_sided = "tile[0] = tile[1] OR (bool_or(across) AND NOT bool_and(across))"
     tiles = aggregate(visits.join(sets, "node"), "tile", members=members, size="sum(length(shingles))", full=two_sided)
-    return map_portions(tiles.where("full").select("members", "size"), compare, "node long, other long, overlap long", "size")
+    tiles = tiles.where("full").select("members", "size")
+    return map_portions(tiles, compare, "node long, other long, overlap long", "size")

@@ -1,4 +1,4 @@
-"""Quality rules: two fixed ones, then robust multivariate outliers per language and source. No Python runs on executors."""
+"""Quality rules from built-in expressions: two fixed ones, then robust outliers per language and source."""
 
 from __future__ import annotations
 

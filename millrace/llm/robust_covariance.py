@@ -88,7 +88,8 @@ class RobustCovariance:
             for i, j in product(range(size), repeat=2)
         )
         centre = f"array({', '.join(f's{i}' for i in range(size))}) AS centre"
-        solved = means.selectExpr("scope", "n", "before", centre, f"inline(array({_invert(f'array({covariance})', size)}))")
+        inverse = _invert(f"array({covariance})", size)
+        solved = means.selectExpr("scope", "n", "before", centre, f"inline(array({inverse}))")
         return derive(solved, moving=f"before - log_det > {TOLERANCE}").drop("before")
 
 

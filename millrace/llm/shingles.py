@@ -76,7 +76,8 @@ class Threshold:
         sizes = sets.lengths[filled]
         own_band = _binary_digits(sizes)
         band_counts = _binary_digits(sizes + self._most_differences(sizes)) - own_band + 1
-        rows, sizes, bands = np.repeat(filled, band_counts), np.repeat(sizes, band_counts), ranges(own_band, band_counts)
+        rows, bands = np.repeat(filled, band_counts), ranges(own_band, band_counts)
+        sizes = sets.lengths[rows]
 
         # Some more parts than the band's largest set lists, so that no set need list its emptiest ones.
         parts = self._listed((1 << bands) - 1) * 5 // 4 + 8

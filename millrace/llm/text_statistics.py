@@ -32,7 +32,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         word_chars="length(joined)",
         n_symbols=f"regexp_count(joined, {literal(SYMBOL)})",
         n_dup_lines="size(lines) - size(array_distinct(lines))",
-        n_repeat_words="size(array_distinct(flatten(transform(repeated, start -> array(start, start + 1, start + 2)))))",
+        n_repeat_words="size(array_distinct(flatten(transform(repeated, at -> array(at, at + 1, at + 2)))))",
         n_letters=rf"length(regexp_replace(joined, {literal(r'[^\p{L}\p{M}]+')}, ''))",
         n_capitals=rf"regexp_count(joined, {literal(r'\p{Lu}')})",
     )

@@ -33,7 +33,9 @@ def exact_overlap(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first))
 
 
-def tile_links(sets: Ragged, across: np.ndarray, threshold: Threshold, spanning: bool) -> Iterator[tuple[int, int, int]]:
+def tile_links(
+    sets: Ragged, across: np.ndarray, threshold: Threshold, spanning: bool
+) -> Iterator[tuple[int, int, int]]:
     """The linked pairs of a tile and their overlaps.
 
     The sets marked ``across`` are compared with the others; if none is marked, all with each other.

@@ -114,7 +114,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the chance of being toxic, of every row, from its whole text alone and without a shuffle.
+    """``doc_id`` and ``score``, the chance of being toxic, of every row, from its whole text and without a shuffle.
 
     A null or empty text scores like any text without a telling word, and equal texts score alike. Null ids
     and repeated rows pass through, an empty table gives an empty result, and other columns are ignored.
@@ -157,4 +157,5 @@ def _learn_lexicon(worded: DataFrame, max_terms: int) -> Lexicon:
     surprise = "{0} * ln(greatest({0}, 1) / (toxic + clean) / {1}D)".format
     tested = derive(telling, g=f"2 * ({surprise('toxic', share)} + {surprise('clean', 1 - share)})")
     best = tested.where(f"g >= {MIN_G}").orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
-    return Lexicon(best["term"].combine_chunks(), best["toxic"].to_numpy(), best["clean"].to_numpy(), all_toxic, all_clean)
+    toxic, clean = best["toxic"].to_numpy(), best["clean"].to_numpy()
+    return Lexicon(best["term"].combine_chunks(), toxic, clean, all_toxic, all_clean)

@@ -43,7 +43,7 @@ class Rule(NamedTuple):
 
 
 def with_host_and_path(rows: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns with ``host`` (A-Z in lower case) and ``path`` of ``url``. Without ``://`` both are empty."""
+    """The ``kept`` columns with ``host`` (A-Z in lower case) and ``path`` of ``url``; empty without ``://``."""
     host, path = (F.regexp_extract(whole_text("url"), URL_PARTS, group) for group in (1, 2))
     return rows.select(*kept, F.translate(host, UPPER_CASE, UPPER_CASE.lower()).alias("host"), path.alias("path"))
 
@@ -97,7 +97,7 @@ def judge_urls(pages: DataFrame, model: np.ndarray, rules: Sequence[Rule] = (),
 
 def _best_rule(rules: Sequence[Rule]) -> Column:
     fits = []
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=lambda one: (len(one.host + one.path), len(one.host), one.verdict), reverse=True):
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {rule.verdict}")
         on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
