@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.folding import BLANK, Folder
-from millrace.llm.frames import Columns, drop_rows, map_column, map_portions, row_key, stage, whole_text
+from millrace.llm.frames import Columns, drop_rows, join_salted, map_column, map_portions, row_key, stage, whole_text
 from millrace.llm.qgram_filter import PassageIndex
 from millrace.llm.ragged import Ragged, offsets_of, ranges
 from millrace.operators.frames import aggregate, derive, union_all
@@ -20,15 +20,15 @@ from millrace.operators.frames import aggregate, derive, union_all
 class MatchRules:
     """What counts as containing an item. Only letters, digits and word breaks are compared, in lower case.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, and a shorter item is one
-    passage. It is found where a passage occurs with edits in at most ``edit_rate`` of its characters.
+    An item is cut into passages of ``passage_chars``, some thirteen words, that overlap by half; a shorter
+    item is one passage. It is found where one occurs with edits in at most ``edit_rate`` of its characters.
     An item of under ``min_chars`` cannot be told from chance and matches nothing.
 
     The other two only affect the cost: ``q`` is the filter's gram length, and ``index_chars`` bounds
     the index that every task receives. A larger benchmark takes one pass over the corpus per share.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 80
     edit_rate: float = 0.1
     min_chars: int = 32
     q: int = 8
@@ -75,7 +75,8 @@ def _find_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) ->
 
         return stage(map_portions(texts, search, "row_key binary, passage string, edits int").distinct())
 
-    return union_all(map(search_share, range(shares))).join(passages, "passage").drop("passage")
+    hits = union_all(map(search_share, range(shares)))
+    return join_salted(hits, passages, "passage", deal_by="row_key").drop("passage", "salt")
 
 
 def _cut_passages(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
