@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import keep_uncontaminated
-from millrace.llm.encoding import encode_documents
+from millrace.llm.encoding import decode_documents, encode_documents
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.quality import keep_good_documents
 from millrace.llm.secret_scan import redact_secrets
@@ -46,9 +46,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, packed ``token_ids`` and ``n_tokens`` of every row. A null or empty text has no tokens."""
-    encoded = encode_documents(use_all_cores(docs), tokenizer_file("word_bpe_49k.json"))
-    return encoded.withColumn("n_tokens", F.expr("length(token_ids) DIV 4"))
+    """``doc_id``, packed ``token_ids``, ``n_tokens`` and a digest of the text that the ids decode to, for every row.
+
+    A null or empty text has no tokens. Other columns are left behind.
+    """
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return decode_documents(encode_documents(use_all_cores(docs), tokenizer), tokenizer).selectExpr(
+        "doc_id", "token_ids", "length(token_ids) DIV 4 AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
