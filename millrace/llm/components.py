@@ -11,7 +11,7 @@ from millrace.operators.frames import aggregate
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the numbers ``node`` and ``other``, each ``node`` with the least ``root`` it can reach.
 
-    Roots themselves have no row. Every round is written to the shared folder, and none gathers a node's links.
+    Roots themselves have no row. Every step is written to the shared folder, and none gathers a node's links.
     """
     edges = stage(_downward(links))
     while not _are_stars(edges):

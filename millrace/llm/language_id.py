@@ -32,7 +32,7 @@ def train_languages(
     """An automaton for each ``lang``, from one excerpt each of up to ``excerpts`` of its texts.
 
     Texts and places are chosen by hash, so the same table gives the same model. The three parameters
-    bound what reaches the driver and the model, which takes about 2 MB per language by default. Rows
+    bound what is collected and the model, which takes about 2 MB per language by default. Rows
     without a language or without a letter teach nothing.
     """
     usable = labelled.select("doc_id", "lang", whole_text()).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
@@ -76,6 +76,6 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton])
 
 
 def _code_lengths(automaton: SuffixAutomaton, lanes: list[Lanes]) -> np.ndarray:
-    """A phrase is named by its place in the reference and its length, for which a byte is allowed."""
+    """A phrase is named by its place in the sample and its length, for which a byte is allowed."""
     counter = PhraseCounter(automaton)
-    return np.concatenate([counter.count(part) for part in lanes]) * (np.log2(automaton.reference_bytes + 1) + 8)
+    return np.concatenate([counter.count(part) for part in lanes]) * (np.log2(automaton.sample_bytes + 1) + 8)

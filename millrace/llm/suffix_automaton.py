@@ -31,14 +31,14 @@ class Lanes:
 
 
 class SuffixAutomaton:
-    """The smallest automaton that reads exactly the substrings of ``reference`` (Blumer et al., 1985).
+    """The smallest automaton that reads exactly the substrings of ``sample`` (Blumer et al., 1985).
 
     It is kept as a list of at most three transitions per byte, which is what travels to the executors.
     """
 
-    def __init__(self, reference: bytes):
+    def __init__(self, sample: bytes):
         moves, link, depth, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in sample:
             state, last = last, len(moves)
             moves.append({})
             link.append(0)
@@ -59,7 +59,7 @@ class SuffixAutomaton:
             while state >= 0 and moves[state].get(byte) == known:
                 moves[state][byte], state = clone, link[state]
 
-        self.reference_bytes, self.states = len(reference), len(moves)
+        self.sample_bytes, self.states = len(sample), len(moves)
         listed = [(state, byte, target) for state, row in enumerate(moves) for byte, target in row.items()]
         self.transitions = np.array(listed, np.int32).reshape(-1, 3)
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.frames import MIN_BYTES_PER_TASK
+from millrace.operators.frames import MIN_BYTES_PER_TASK, estimated_bytes
 from millrace.sources.tables import table_path
 from millrace.storage import escape_glob
 
@@ -22,7 +22,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a small table of few files, which one task would otherwise work through. Others stay as they are."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size_bytes = estimated_bytes(table)
     tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
     is_cramped = size_bytes < cores * SMALL_BYTES_PER_CORE and 0 < 2 * len(table.inputFiles()) <= tasks
     return table.repartition(tasks) if is_cramped else table

@@ -94,7 +94,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of all rows that have a label. Copies of a text count once per label.
 
-    The driver receives only the ``max_terms`` best attested terms and a histogram. Without any labelled
+    Only the ``max_terms`` best attested terms and a histogram are collected. Without any labelled
     row, every score is 0.5.
     """
     examples = labelled.where("toxic IS NOT NULL").select(whole_text(), F.expr("int(boolean(toxic)) AS toxic"))

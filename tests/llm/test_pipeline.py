@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 import pytest
 import tokenizers
@@ -48,8 +50,12 @@ def test_each_stage_works_on_what_the_one_before_kept(run):
     masked = f"{prose(54)} [REDACTED] end"
     assert_rows(cleaned[-1].where("doc_id = 54").select("text", "n_chars"), [(masked, len(masked))])
     tokenizer = tokenizers.Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
-    ids = [(row["doc_id"], tokenizer.encode(row["text"]).ids) for row in records(cleaned[-1])]
-    assert_rows(encoded, [(doc_id, np.array(own, "<u4").tobytes(), len(own)) for doc_id, own in ids])
+    expected = []
+    for row in records(cleaned[-1]):
+        ids = tokenizer.encode(row["text"]).ids
+        decoded = hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest()
+        expected.append((row["doc_id"], np.array(ids, "<u4").tobytes(), len(ids), decoded))
+    assert_rows(encoded, expected)
 
 
 def test_an_empty_corpus(run):

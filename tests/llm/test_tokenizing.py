@@ -76,12 +76,12 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(name, chunk_bytes):
 def test_a_window_grows_until_its_edges_agree():
     def encode(texts):
         """A made-up encoding with one token that spans several words."""
-        rounds.append(texts)
+        calls.append(texts)
         return [packed(list(text.replace(b" b c d", b"#"))) for text in texts]
 
-    rounds, chunks = [], [b"v w x y z a b c", b" d e f v w x y z"]
+    calls, chunks = [], [b"v w x y z a b c", b" d e f v w x y z"]
     (repaired,) = repair_joins([ChunkedText(chunks, [packed(list(chunk)) for chunk in chunks])], encode)
-    assert repaired == packed(list(b"v w x y z a# e f v w x y z")) and len(rounds) > 1
+    assert repaired == packed(list(b"v w x y z a# e f v w x y z")) and len(calls) > 1
 
 
 def test_an_insertion_leaves_distant_chunks_alone():
