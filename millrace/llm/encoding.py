@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from millrace.llm.chunks import ChunkedText, repair_joins, split_chunks
 from millrace.llm.frames import Columns, join_salted, map_column, map_portions, stage, whole_text
@@ -34,15 +35,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | Path, chunk_bytes: i
     def assemble(portion: pa.RecordBatch) -> Columns:
         offered = portion["offers"].flatten()
         shared = dict(zip(offered.field("chunk").to_pylist(), offered.field("ids").to_pylist()))
-        chunked = split_chunks(Ragged.of_bytes(portion["text"]), chunk_bytes)
+        chunked = split_chunks(_decompress(portion["text"]), chunk_bytes)
         ids = {chunk: shared.get(xxh3_128_digest(chunk)) for chunks in chunked for chunk in chunks}
         own = [chunk for chunk, known in ids.items() if known is None]
         ids.update(zip(own, tokenizer.encode(own)))
         drafts = [ChunkedText(chunks, [ids[chunk] for chunk in chunks]) for chunks in chunked]
         return [portion["doc_id"], repair_joins(drafts, tokenizer.encode)]
 
-    supplied = texts.join(_shared_chunks(texts, tokenizer, chunk_bytes), "address", "left")
-    return map_portions(supplied, assemble, StructType([texts.schema["doc_id"]]).add("token_ids", "binary"))
+    supplied = _compressed(texts).join(_shared_chunks(texts, tokenizer, chunk_bytes), "address", "left")
+    return map_portions(supplied, assemble, StructType([texts.schema["doc_id"]]).add("token_ids", "binary"), "size")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -74,7 +75,7 @@ def _shared_chunks(texts: DataFrame, tokenizer: Tokenizer, chunk_bytes: int) ->
 
     def encode_owned(portion: pa.RecordBatch) -> Columns:
         owned = set(portion["owned"].flatten().to_pylist())
-        chunks = (chunk for text in split_chunks(Ragged.of_bytes(portion["text"]), chunk_bytes) for chunk in text)
+        chunks = (chunk for text in split_chunks(_decompress(portion["text"]), chunk_bytes) for chunk in text)
         found = {fingerprint: chunk for chunk in chunks if (fingerprint := xxh3_128_digest(chunk)) in owned}
         return [list(found), tokenizer.encode(list(found.values()))]
 
@@ -84,7 +85,21 @@ def _shared_chunks(texts: DataFrame, tokenizer: Tokenizer, chunk_bytes: int) ->
     census = aggregate(uses, "chunk", n="count(*)", address="min(address)", last="max(address)")
     shared = stage(census.where("address != last").drop("last"))
 
-    owners = texts.join(aggregate(shared, "address", owned="collect_list(chunk)"), "address").dropDuplicates(["address"])
-    encoded = stage(map_portions(owners, encode_owned, "chunk binary, ids binary"))
+    owners = _compressed(texts).join(aggregate(shared, "address", owned="collect_list(chunk)"), "address")
+    encoded = stage(map_portions(owners.dropDuplicates(["address"]), encode_owned, "chunk binary, ids binary", "size"))
     offers = join_salted(uses, encoded, "chunk", deal_by="address", counts=shared)
     return aggregate(offers, "address", offers="collect_list(struct(chunk, ids))")
+
+
+def _compressed(texts: DataFrame) -> DataFrame:
+    """Compress each ``text`` for a shuffle, whose own codec leaves prose half as large again, and note its ``size``."""
+
+    def compress(portion: pa.Array) -> Columns:
+        data = Ragged.of_bytes(portion)
+        return [list(map(ZstdCompressor(level=1).compress, data)), data.lengths]
+
+    return map_column(texts, compress, "text binary, size long")
+
+
+def _decompress(texts: pa.Array) -> Ragged:
+    return Ragged.of_bytes(list(map(ZstdDecompressor().decompress, texts.to_pylist())))
