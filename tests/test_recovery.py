@@ -19,7 +19,7 @@ from millrace.streaming.buffers import Buffers, Trigger
 from millrace.streaming.delivery import Delivery
 from millrace.streaming.ingest import start_ingest
 from millrace.streaming.runner import start_micro_batches
-from tests.support import assert_rows, country, message, numbered, publish
+from tests.support import assert_rows, country, message, numbered, publish, topic_frame
 
 
 @pytest.fixture
