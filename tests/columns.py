@@ -199,7 +199,9 @@ def _checked(job, columns):
     @wraps(job)
     def run(*arguments, **options):
         result = job(*arguments, **options)
-        assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+        # A job may call another with a different mapping, and so with different columns.
+        if inspect.currentframe().f_back.f_globals["__name__"] != job.__module__:
+            assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString(), job.__name__
         return result
 
     return run
