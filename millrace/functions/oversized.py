@@ -30,7 +30,8 @@ def top_level_list(marked: str) -> str:
 
     Null if the container is malformed at any depth.
     """
-    places = "transform(pieces, (piece, i) -> struct(i, right(piece, 1) IN ('[', '{') AS opens, piece))"
+    pieces = f"regexp_extract_all({marked}, {literal(_PIECE)}, 0)"
+    places = f"transform({pieces}, (piece, i) -> struct(i, right(piece, 1) IN ('[', '{{') AS opens, piece))"
     # A piece's level is the number of brackets open before its own, which its place among its kind gives away.
     rest = "p.i, p.opens, p.piece"
     opening = f"transform(filter(places, p -> p.opens), (p, k) -> struct(2 * k - p.i AS level, {rest}))"
@@ -46,7 +47,6 @@ def top_level_list(marked: str) -> str:
     listed = f"array_join(sort_array(transform(by_level, p -> struct(p.i, {_rewritten('p')} AS text))).text, '')"
     return bind(
         f"if({is_sound}, {listed}, NULL)",
-        pieces=f"regexp_extract_all({marked}, {literal(_PIECE)}, 0)",
         places=places,
         levelled=f"concat({opening}, {closing})",
         last=end,

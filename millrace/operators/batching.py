@@ -29,12 +29,12 @@ def batch_by_count(messages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """One row per message, where messages fill batches of ``size`` in offset order.
 
     Adds ``batch_no`` (from 0 in each partition), ``batch_position`` (from 1), ``batch_size`` and
-    ``batch_first_offset``. Every column is shuffled, so select first.
+    ``batch_first_offset``. Every column is shuffled three times; for wide rows use :func:`collect_batches`.
     """
-    batches = derive(collect_batches(messages, size), batch_size="size(items)")
-    rows = batches.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, item)").select("*", "item.*")
-    added = ("batch_no", "place + 1 AS batch_position", "batch_size", "batch_first_offset")
-    return rows.selectExpr(*messages.columns, *added)
+    placed, batch = with_place(messages.distinct()), "OVER (PARTITION BY partition_id, batch_no)"
+    numbered = derive(placed, batch_no=f"place DIV {size}", batch_position=f"int(place % {size}) + 1")
+    sized = derive(numbered, batch_size=f"int(count(*) {batch})", batch_first_offset=f"min(msg_offset) {batch}")
+    return sized.drop("place", "_block")
 
 
 def collect_batches(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | None = None) -> DataFrame:

@@ -29,9 +29,8 @@ def conform(parsed: DataFrame, spec: IndexSpec) -> DataFrame:
     list elements are dropped, and undeclared keys are ignored.
     """
     shaped = named_struct({field.column: _shape(field, member(field.name)) for field in spec.fields})
-    rows = derive_once(parsed, _shaped=shaped)
-    rows = derive_once(rows, doc=_type_members(spec.fields, "_shaped"))
-    rows = derive_once(rows, _misfits=_misfits(spec.fields, "_shaped", "doc", prefix=""))
+    rows = derive(derive_once(parsed, _shaped=shaped), doc=_type_members(spec.fields, "_shaped"))
+    rows = derive_once(rows, _misfits=_misfits(spec.fields, "_shaped", "doc", prefix=""), doc="doc")
     paths = f"sort_array(array_distinct(array_remove(split(_misfits, {literal(tokens.SEPARATOR)}), '')))"
     return derive(rows, has_misfits="_misfits != ''", mapping_errors=paths).drop("_shaped", "_misfits")
 

@@ -31,7 +31,7 @@ def parse(messages: DataFrame, spec: IndexSpec | None = None) -> DataFrame:
         return derive_once(decode(messages), json=any_object)
     keys = spec.allowed_keys
     plain_object = f"map_from_arrays({string_array(keys)}, split(json, {literal(tokens.SEPARATOR)}))"
-    cut = derive_once(decode(messages), json=tokens.plain_values("message_text", keys))
+    cut = derive(decode(messages), json=tokens.plain_values("message_text", keys))
     return derive_once(cut, json=f"if(json = message_text, {any_object}, {plain_object})")
 
 

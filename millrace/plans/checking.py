@@ -8,7 +8,7 @@ from millrace.catalog import COUNTRIES, FLOWERS
 from millrace.functions import tokens
 from millrace.ingestion import screened
 from millrace.operators import documents, parsing, validation
-from millrace.operators.batching import batch_by_count
+from millrace.operators.batching import collect_batches
 from millrace.operators.frames import derive_once
 from millrace.plans.inputs import DEFAULT_PROCESSED_TIME, across_indices, messages_of, topic_of
 from millrace.runs import Run
@@ -82,8 +82,8 @@ def normalize_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_ingest_metadata(spark: SparkSession, data_dir: str, processed_time: int = DEFAULT_PROCESSED_TIME) -> DataFrame:
     """Each non-empty flower object as JSON with its topic, its batch of five and the processing time set in it."""
     objects = parsing.json_objects(messages_of(spark, data_dir, FLOWERS)).where("size(json) > 0")
-    numbered = batch_by_count(objects.select(*_POSITION, "topic", "payload"))
-    batched = Run("stamp", processed_time).stamp(numbered, FLOWERS)
+    batches = collect_batches(objects.select(*_POSITION, "topic", "payload"))
+    batched = Run("stamp", processed_time).stamp(batches, FLOWERS).selectExpr("* EXCEPT (items)", "inline(items)")
     return documents.stamp(parsing.parse(batched)).selectExpr(
         *_POSITION, "batch_first_offset", "topic AS source_topic", "batch_id", "processed_time", "top_keys", "document"
     )
