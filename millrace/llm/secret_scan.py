@@ -73,8 +73,8 @@ def find_secrets(text: str) -> list[Finding]:
 
 
 def _scan(texts: pa.Array) -> list[list[Finding]]:
-    suspects = pc.if_else(pc.match_substring_regex(texts, ANY_SIGN), texts, None)
-    return [find_secrets(text) if text else [] for text in suspects.to_pylist()]
+    has_sign = pc.match_substring_regex(texts, ANY_SIGN).to_pylist()
+    return [find_secrets(text.as_py()) if is_suspect else [] for text, is_suspect in zip(texts, has_sign)]
 
 
 def _base(text: str) -> Iterator[Finding]:

@@ -1,6 +1,14 @@
 import pytest
 
+from millrace.llm import frames
+
 
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def short_portions(monkeypatch):
+    """Ends a portion after eight rows, so that small inputs too are worked on as slices, as large ones are."""
+    monkeypatch.setattr(frames, "ROW_OVERHEAD_BYTES", frames.PORTION_BYTES // 8)

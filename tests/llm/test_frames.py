@@ -17,7 +17,8 @@ def test_a_hot_key_is_dealt_over_many_tasks_and_loses_no_row(spark, many_tasks):
     assert max(Counter(row["task"] for row in joined).values()) < 2000
 
 
-def test_a_task_works_in_portions_of_bounded_size(spark):
+def test_a_task_works_in_portions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.undo()
     texts = spark.range(100, numPartitions=1).selectExpr("id", "repeat('x', if(id = 50, 5000, 100)) AS text")
     sizes = map_column(texts, lambda portion: [[len(portion)] * len(portion)], "rows int", portion_bytes=1000)
     assert_rows(sizes.selectExpr("count(*)", "max(rows) <= 10"), [(100, True)])
