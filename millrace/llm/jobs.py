@@ -106,8 +106,8 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, labelled: DataFrame | No
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
     """The toxicity of every document once disguises are undone, learnt from the labels that are not held out."""
     docs = _documents(spark, data_dir)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"), train_character_model(docs))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    model = train_toxicity(docs, labels, train_character_model(docs))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", _held_out(), "score", predicted)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.llm.character_model import CharacterModel, split_words
 from millrace.llm.deobfuscation import Restorer
 from millrace.llm.folding import Folder
-from millrace.llm.frames import Columns, digest, map_column, map_portions, stage, whole_text
+from millrace.llm.frames import Columns, digest, map_column, map_portions, sample_per_class, stage, whole_text
 from millrace.llm.logistic import SparseRows, fit_logistic, sigmoid
 from millrace.llm.ragged import ranges, runs
 from millrace.operators.frames import aggregate, derive
@@ -90,14 +90,22 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
 
 
 def train_toxicity(
-    labelled: DataFrame, characters: CharacterModel, max_terms: int = 50_000, penalty: float = 0.1
+    docs: DataFrame,
+    labels: DataFrame,
+    characters: CharacterModel,
+    max_labels: int = 500_000,
+    max_terms: int = 50_000,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of all rows that have a label. Copies of a text count once per label.
+    """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks. Copies count once per label.
 
-    Only the ``max_terms`` best attested terms and a histogram are collected. Without any labelled
-    row, every score is 0.5.
+    Up to ``max_labels`` labels, chosen by hash, are sent to the documents, so the corpus is not shuffled.
+    Only the ``max_terms`` best attested terms and a histogram are collected. Null ids and labels teach
+    nothing, and without any labelled document every score is 0.5.
     """
-    examples = labelled.where("toxic IS NOT NULL").select(whole_text(), F.expr("int(boolean(toxic)) AS toxic"))
+    usable = labels.selectExpr("doc_id", "int(boolean(toxic)) AS toxic", "0 AS pool").dropna()
+    chosen = sample_per_class(usable, "pool", F.xxhash64("doc_id", "toxic"), max_labels, max_classes=1)
+    examples = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     different = examples.withColumn("key", digest("text")).dropDuplicates(["key", "toxic"]).drop("key")
     read = _Reader(characters)
     worded = stage(map_column(different, lambda texts: [read(texts)], "words array<string>"))
