@@ -11,7 +11,10 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 from millrace.llm.character_model import ORDER, WORD_START, CharacterModel
+from millrace.llm.ragged import CharacterTable
 
 # The letters that leetspeak writes with each sign. A star hides a vowel.
 LOOKALIKES = {
@@ -56,6 +59,8 @@ SUSPECT = re.compile(
 )
 DOUBLE = re.compile(r"(.)(?=\1)")
 
+IS_LETTER, IS_SIGN = 1, 2
+
 REMEMBERED = 100_000
 
 
@@ -63,7 +68,7 @@ class Restorer:
     """Undoes leetspeak (``1d10t``), spacing (``i d i o t``, ``i.d.i.o.t``) and repetition (``idiooot``)."""
 
     def __init__(self, model: CharacterModel):
-        self._model = model
+        self._model, self._kinds = model, CharacterTable(_kind)
         self._cost: Callable[[str], float] | None = None
         self._restored: Callable[[str], str] | None = None
 
@@ -71,7 +76,28 @@ class Restorer:
         """The text in lower case, with every suspect stretch replaced by its likeliest reading."""
         if self._restored is None:
             self._cost, self._restored = lru_cache(REMEMBERED)(self._model.cost), lru_cache(REMEMBERED)(self._restore)
-        return SUSPECT.sub(lambda match: self._restored(match[0]), text.lower())
+        text, parts, done = text.lower(), [], 0
+        for start in self._possible_starts(text):
+            if start >= done and (match := SUSPECT.match(text, start)):
+                parts += [text[done:start], self._restored(match[0])]
+                done = match.end()
+        return "".join([*parts, text[done:]])
+
+    def _possible_starts(self, text: str) -> list[int]:
+        """The starts of the few words that have a sign or an odd double, or are one of two lone characters in a row."""
+        padded = f"{WORD_START}{text} "
+        points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+        kinds = self._kinds(points)
+        starts, ends = (np.flatnonzero((kinds[1:] > 0) != (kinds[:-1] > 0)) + 1).reshape(-1, 2).T
+        is_lone = ends - starts == 1
+        suspects = is_lone & np.roll(is_lone, -1)
+        suspects[np.searchsorted(ends, np.flatnonzero(kinds == IS_SIGN))] = True
+
+        double_ends = np.flatnonzero((points[1:] == points[:-1]) & (kinds[1:] == IS_LETTER)) + 2
+        words = np.searchsorted(ends, double_ends)
+        grams = zip(np.maximum(double_ends - ORDER, starts[words]).tolist(), double_ends.tolist())
+        suspects[words[[self._cost(padded[start:end].rjust(ORDER)) > ODD_DOUBLE_COST for start, end in grams]]] = True
+        return (starts[suspects] - len(WORD_START)).tolist()
 
     def _restore(self, written: str) -> str:
         if written.isalpha():
@@ -103,6 +129,10 @@ class Restorer:
         return "".join(reversed(letters)).strip()
 
 
+def _kind(character: str) -> int:
+    return IS_SIGN if character in LOOKALIKES else IS_LETTER if re.match(LETTER, character) else 0
+
+
 def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each written character its readings and their costs. A reading is a letter, a word break or nothing."""
     last_letter = max(place for place, character in enumerate(written) if character.isalpha())
