@@ -79,9 +79,11 @@ def _repeated_spans(texts: DataFrame, width: int, anchor_sizes: Sequence[int]) -
         crowds = stage(members.where(crowded).selectExpr("piece AS key", "data"))
         found.append(_repeated_spans(crowds, width, anchor_sizes[1:]))
 
-    by_piece = union_all(found).withColumnRenamed("key", "piece")
+    # Merged first, so that a piece with many copies hands each of them a few spans and not one per window.
+    by_piece = _merge_spans(union_all(found)).withColumnRenamed("key", "piece")
     placed = join_salted(pieces.select("piece", "key", "offset"), by_piece, "piece", deal_by="key", counts=distinct)
-    return stage(placed.selectExpr("key", "offset + start AS start", "offset + end AS end"))
+    spans = placed.selectExpr("key", "offset", "inline(spans)")
+    return stage(spans.selectExpr("key", "offset + start AS start", "offset + end AS end"))
 
 
 def _pieces_with_shared_anchors(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
