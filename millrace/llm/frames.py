@@ -25,6 +25,9 @@ ROW_OVERHEAD_BYTES = 32
 MAX_HOT_KEYS = 4096
 ROWS_PER_SALT = 64
 
+# Some 64 MB as a hash table.
+MAX_BROADCAST_KEYS = 500_000
+
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -53,9 +56,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def drop_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, except those whose ``key`` is a ``row_key`` of ``unwanted``."""
+    """``docs`` with all their columns, except those whose ``key`` is a ``row_key`` of ``unwanted``.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are sent to the documents. Only beyond that are the documents shuffled.
+    """
     name = unused_name(docs, "row_key")
     keys = stage(unwanted.select(F.col("row_key").alias(name)).distinct())
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
     return docs.withColumn(name, key).join(keys, name, "left_anti").drop(name)
 
 
