@@ -15,12 +15,15 @@ from millrace.llm.qgram_filter import PassageIndex
 from millrace.llm.ragged import Ragged, offsets_of, ranges
 from millrace.operators.frames import aggregate, derive, union_all
 
+# A long item is indexed in pieces, so that it can be spread over shares.
+PASSAGES_PER_PIECE = 512
+
 
 @dataclass(frozen=True)
 class MatchRules:
     """What counts as containing an item. Only letters, digits and word breaks are compared, in lower case.
 
-    An item is cut into passages of ``passage_chars``, some thirteen words, that overlap by half; a shorter
+    Any ``passage_chars`` of an item in a row, some thirteen words, are a passage, wherever they start; a shorter
     item is one passage. It is found where one occurs with edits in at most ``edit_rate`` of its characters.
     An item of under ``min_chars`` cannot be told from chance and matches nothing.
 
@@ -47,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     result, and other columns are ignored.
     """
     passages = _find_passages(docs, benchmark, rules)
-    items = aggregate(passages, "row_key", "item_id", passages="count(*)", edits="min(edits)")
+    items = aggregate(passages, "row_key", "item_id", passages="sum(passages)", edits="min(edits)")
     listed = aggregate(items, "row_key", matches="sort_array(collect_list(struct(item_id, passages, edits)))")
     rows = derive(docs.select("doc_id", row_key()).join(listed, "row_key", "left"), matches="nvl(matches, array())")
     return rows.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
@@ -59,39 +62,40 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 
 
 def _find_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """``row_key``, ``item_id`` and ``edits``, once for each passage of an item that a document contains."""
-    passages = stage(_cut_passages(benchmark, rules))
-    distinct = passages.select("passage").distinct()
-    shares = (distinct.agg(F.sum(F.length("passage"))).first()[0] or 0) // rules.index_chars + 1
+    """``row_key``, ``item_id``, the ``passages`` found and their fewest ``edits``, once for each quoted piece."""
+    pieces = stage(_cut_pieces(benchmark, rules))
+    distinct = pieces.select("piece").distinct()
+    shares = (distinct.agg(F.sum(F.length("piece"))).first()[0] or 0) // rules.index_chars + 1
     texts = docs.select(row_key(), whole_text())
 
     def search_share(share: int) -> DataFrame:
-        wanted = distinct.where(F.pmod(F.hash("passage"), shares) == share).toArrow()["passage"].combine_chunks()
-        index, fold = PassageIndex(Ragged.of_bytes(wanted).code_points(), rules.q, rules.edit_rate), Folder("LMN")
+        wanted = distinct.where(F.pmod(F.hash("piece"), shares) == share).toArrow()["piece"].combine_chunks()
+        index = PassageIndex(Ragged.of_bytes(wanted).code_points(), rules.q, rules.edit_rate, rules.passage_chars)
+        fold = Folder("LMN")
 
         def search(portion: pa.RecordBatch) -> Columns:
-            rows, found, edits = index.search(fold(portion["text"])).T
-            return [portion["row_key"].take(rows), wanted.take(found), edits]
+            rows, found, passages, edits = index.search_items(fold(portion["text"])).T
+            return [portion["row_key"].take(rows), wanted.take(found), passages, edits]
 
-        return stage(map_portions(texts, search, "row_key binary, passage string, edits int").distinct())
+        return stage(map_portions(texts, search, "row_key binary, piece string, passages int, edits int").distinct())
 
     hits = union_all(map(search_share, range(shares)))
-    return join_salted(hits, passages, "passage", deal_by="row_key").drop("passage", "salt")
+    return join_salted(hits, pieces, "piece", deal_by="row_key").drop("piece", "salt")
 
 
-def _cut_passages(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    fold, stride = Folder("LMN"), max(1, rules.passage_chars // 2)
+def _cut_pieces(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """``item_id`` and ``piece``. The pieces of an item overlap so that each of its passages lies in exactly one."""
+    fold, step = Folder("LMN"), PASSAGES_PER_PIECE
 
     def cut(texts: pa.Array) -> Columns:
         items = fold(texts)
         items = items.where((items.values != BLANK) | ~items.edges()[1:])
-        widths = np.minimum(items.lengths, rules.passage_chars)
-        last_starts = items.lengths - widths
-        counts = np.where(items.lengths < rules.min_chars, 0, -(-last_starts // stride) + 1)
-        rows = np.repeat(np.arange(len(items)), counts)
-        starts = items.offsets[rows] + np.minimum(ranges(0, counts) * stride, last_starts[rows])
-        passages = Ragged(items.values[ranges(starts, widths[rows])], offsets_of(widths[rows]))
-        return [pa.LargeListArray.from_arrays(offsets_of(counts), passages.utf8().to_binary())]
-
-    listed = map_column(benchmark.select("item_id", whole_text()), cut, "passages array<string>")
-    return listed.select("item_id", F.explode("passages").alias("passage")).distinct()
+        last_starts = np.maximum(items.lengths - rules.passage_chars, 0)
+        counts = np.where(items.lengths < rules.min_chars, 0, last_starts // step + 1)
+        rows, starts = np.repeat(np.arange(len(items)), counts), ranges(0, counts) * step
+        widths = np.minimum(items.lengths[rows] - starts, step + rules.passage_chars - 1)
+        pieces = Ragged(items.values[ranges(items.offsets[rows] + starts, widths)], offsets_of(widths))
+        return [pa.LargeListArray.from_arrays(offsets_of(counts), pieces.utf8().to_binary())]
+
+    listed = map_column(benchmark.select("item_id", whole_text()), cut, "pieces array<string>")
+    return listed.selectExpr("item_id", "posexplode(pieces) AS (place, piece)").distinct().drop("place")

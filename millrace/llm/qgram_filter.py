@@ -2,8 +2,12 @@
 
 By the q-gram lemma, an occurrence of a passage of ``m`` characters with at most ``k`` edits keeps at
 least ``m + 1 - q(k + 1)`` of its q-grams, and these lie on ``k + 1`` neighbouring diagonals of the
-passage-by-text matrix. Diagonals are binned ``k + 1`` wide and a band is two neighbouring bins, so
+item-by-text matrix. Diagonals are binned ``k + 1`` wide and a band is two neighbouring bins, so
 bands overlap and one of them holds the whole occurrence. The filter therefore loses nothing.
+
+A passage starts at every character of an item, so an item's q-grams are indexed once and the bound
+slides along each band. The lemma holds for any gram length: long grams find few bands, and short
+ones then rule out the passages that share only a phrase with the text.
 """
 
 from __future__ import annotations
@@ -15,93 +19,172 @@ import numpy as np
 from millrace.llm.hashing import window_hashes
 from millrace.llm.ragged import Ragged, offsets_of, ranges, runs
 
-# Bounds on what is held at a time: pairs of equal q-grams, and bands under alignment.
+# Bounds on what is held at a time: pairs of equal q-grams, characters along bands, and bands under alignment.
 HITS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 17
 BANDS_AT_ONCE = 1 << 13
 
 
 class PassageIndex:
-    """The q-grams of ``passages``, rows of code points, each of which may be edited in ``edit_rate`` of its length."""
-
-    def __init__(self, passages: Ragged, q: int, edit_rate: float):
-        self._passages, self._q = passages, q
-        self._budgets = np.floor(passages.lengths * edit_rate + 1e-9).astype(np.int64)
-        self._needed = passages.lengths + 1 - q * (self._budgets + 1)
+    """The passages of ``items``, rows of code points, each of which may be edited in ``edit_rate`` of its length.
+
+    Every stretch of ``passage_chars`` is a passage. A shorter item, or any if no length is given, is one.
+    Passages are numbered by item and then by start.
+    """
+
+    def __init__(self, items: Ragged, q: int, edit_rate: float, passage_chars: int | None = None):
+        self._items, self._q = items.with_values(items.values.astype(np.int32)), q
+        self._longest = int(items.lengths.max(initial=0))
+        self._widths = np.minimum(items.lengths, passage_chars or self._longest)
+        self._first_passages = offsets_of(items.lengths - self._widths + 1)
+        self._budgets = np.floor(self._widths * edit_rate + 1e-9).astype(np.int64)
+        self._needed = self._widths + 1 - q * (self._budgets + 1)
         if (self._needed < 1).any():
             raise ValueError(f"edits at a rate of {edit_rate} can spoil all {q}-grams of a passage; lower either")
         self._bin_width = int(self._budgets.max(initial=0)) + 1
-        self._longest = int(passages.lengths.max(initial=0))
+        self._widest = int(self._widths.max(initial=0))
 
         # A hash table without keys: a collision only adds a hit, and alignment has the last word.
-        grams = ranges(passages.offsets[:-1], passages.lengths - q + 1)
+        grams = ranges(items.offsets[:-1], items.lengths - q + 1)
         self._bits = len(grams).bit_length() + 3
-        slots = self._slots(passages.values)[grams]
+        slots = self._slots(items.values)[grams]
         grams = grams[np.argsort(slots, kind="stable")]
         self._slot_offsets = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
-        self._gram_passage = passages.row_at(grams).astype(np.int32)
-        self._gram_place = (grams - passages.offsets[self._gram_passage]).astype(np.int32)
+        self._gram_item = items.row_at(grams).astype(np.int32)
+        self._gram_place = (grams - items.offsets[self._gram_item]).astype(np.int32)
 
     def search(self, texts: Ragged) -> np.ndarray:
         """One row of (text, passage, fewest edits) for each passage that occurs in a text within its budget."""
-        # Blank space around each text keeps any band from touching two. Its value matches no character.
-        margin = self._longest + 2 * self._bin_width
+        # Blank space around each text keeps the band of any passage from touching two. Its value matches no character.
+        margin = self._widest + 2 * self._bin_width
         starts = texts.offsets[:-1] + margin * np.arange(1, len(texts) + 1)
         spaced = np.zeros(len(texts.values) + margin * (len(texts) + 1), np.int32)
         spaced[ranges(starts, texts.lengths)] = texts.values
 
-        found = [np.empty((0, 3), np.int64)]
-        for passages, diagonals in self._dense_bands(spaced):
-            edits = self._align(spaced, passages, diagonals)
-            rows = np.searchsorted(starts, diagonals + margin, "left") - 1
-            found.append(np.column_stack([rows, passages, edits])[edits <= self._budgets[passages]])
-        found = np.unique(np.concatenate(found), axis=0)
-        return found[runs(found[:, 0] * len(self._passages) + found[:, 1])[0]]
+        found, passages = [np.empty(0, np.int64)], self._first_passages[-1]
+        for items, diagonals, places in self._candidates(spaced):
+            edits = self._align(spaced, items, diagonals, places)
+            rows = np.searchsorted(starts, diagonals + places + margin, "left") - 1
+            pairs = rows * passages + self._first_passages[items] + places
+            found.append(_distinct((pairs * self._bin_width + edits)[edits <= self._budgets[items]]))
+        pairs, edits = np.divmod(np.sort(np.concatenate(found)), self._bin_width)
+        best = runs(pairs)[0]
+        return np.column_stack([*np.divmod(pairs[best], passages), edits[best]])
+
+    def search_items(self, texts: Ragged) -> np.ndarray:
+        """One row of (text, item, passages found, their fewest edits) for each item with a passage in a text."""
+        rows, passages, edits = self.search(texts).T
+        items = np.searchsorted(self._first_passages, passages, "right") - 1
+        firsts, counts = runs(rows * len(self._items) + items)
+        return np.column_stack([rows[firsts], items[firsts], counts, np.minimum.reduceat(edits, firsts)])
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         hashes = window_hashes(points, self._q)
         hashes ^= hashes >> np.uint64(32)
         return (hashes & np.uint64((1 << self._bits) - 1)).view(np.int64)
 
-    def _dense_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands that hold as many q-grams as the lemma asks for."""
+    def _candidates(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The item, the first diagonal of the band and the start in the item of each passage worth aligning."""
+        for bands in self._dense_bands(text):
+            for first, size in _batches(bands[-1] + self._widest, CHARS_AT_ONCE):
+                passages = self._dense_passages(text, *bands[:, first : first + size])
+                for start in range(0, passages.shape[1], BANDS_AT_ONCE):
+                    yield passages[:, start : start + BANDS_AT_ONCE]
+
+    def _dense_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The bands in which some passage has as many q-grams as the lemma asks for.
+
+        Each is an item, a first diagonal, and the first and number of a run of starts that covers those passages.
+        """
         slots = self._slots(text)
         firsts = self._slot_offsets[slots]
         counts = self._slot_offsets[slots + 1] - firsts
         positions = np.flatnonzero((counts > 0) & (text[: len(slots)] != 0))
-        bins = len(text) // self._bin_width + 2
-        for first, size in zip(*runs(offsets_of(counts[positions])[:-1] // HITS_AT_ONCE)):
+        bins = (len(text) + self._longest) // self._bin_width + 2
+        for first, size in _batches(counts[positions], HITS_AT_ONCE):
             # Each stretch runs on far enough to hold any occurrence that begins in it.
-            reach = positions[first + size - 1] + self._longest + self._bin_width
+            reach = positions[first + size - 1] + self._widest + self._bin_width
             stretch = positions[first : np.searchsorted(positions, reach)]
             grams = ranges(firsts[stretch], counts[stretch])
             places = self._gram_place[grams]
-            cells = self._gram_passage[grams].astype(np.int64) * bins
-            cells += (np.repeat(stretch, counts[stretch]) - places) // self._bin_width
+            cells = self._gram_item[grams].astype(np.int64) * bins
+            # Diagonals are shifted so that none is negative.
+            cells += (np.repeat(stretch + self._longest, counts[stretch]) - places) // self._bin_width
 
-            # A q-gram of a passage counts once per bin, however often periodic text repeats it.
-            hits = np.sort(cells * self._longest + places)
-            cells = hits[runs(hits)[0]] // self._longest
+            # A q-gram of an item counts once per bin, however often periodic text repeats it.
+            hits = _distinct(cells * self._longest + places)
+            cells = hits // self._longest
             cell_starts, filled = runs(cells)
             cells = cells[cell_starts]
             needed = self._needed[cells // bins]
             with_next = filled + np.append(np.where(cells[1:] == cells[:-1] + 1, filled[1:], 0), 0)
             bands = np.union1d(cells[with_next >= needed], cells[filled >= needed] - 1)
-            for start in range(0, len(bands), BANDS_AT_ONCE):
-                some = bands[start : start + BANDS_AT_ONCE]
-                yield some // bins, some % bins * self._bin_width
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+            bands, starts, sizes = self._dense_starts(hits, bands, bands // bins)
+            yield np.stack([bands // bins, bands % bins * self._bin_width - self._longest, starts, sizes])
+
+    def _dense_starts(self, hits: np.ndarray, bands: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bands with enough hits inside one passage, the first such start, and the starts up to the last."""
+        begins, ends = np.searchsorted(hits, np.stack([bands, bands + 2]) * self._longest)
+        owners = np.repeat(np.arange(len(bands)), ends - begins)
+        places = hits[ranges(begins, ends - begins)] % self._longest
+        owners, places = np.divmod(_distinct(owners * self._longest + places), self._longest)
+
+        # A passage whose first hit is a given one must reach on to the hit that completes the bound.
+        items = items[owners]
+        completing = np.arange(len(places)) + self._needed[items] - 1
+        lowest = np.maximum(places.take(completing, mode="clip") + self._q - self._widths[items], 0)
+        highest = np.minimum(places, self._items.lengths[items] - self._widths[items])
+        dense = np.flatnonzero((completing < np.searchsorted(owners, owners, "right")) & (lowest <= highest))
+        firsts, sizes = runs(owners[dense])
+        firsts, lasts = dense[firsts], dense[firsts + sizes - 1]
+        return bands[owners[firsts]], lowest[firsts], highest[lasts] - lowest[firsts] + 1
+
+    def _dense_passages(
+        self, text: np.ndarray, items: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Item, diagonal and start of those passages along the bands that also meet the bound for short grams."""
+        q, across = max(1, self._q // 2), 2 * self._bin_width
+        lengths = sizes + self._widths[items] + across
+        wanted = self._items.values.take(ranges(self._items.offsets[items] + starts, lengths), mode="clip")[:-across]
+        written = text.take(ranges(diagonals + starts, lengths), mode="clip")
+        kept = np.zeros(len(wanted) - q + 1, bool)
+        for shift in range(across):
+            same = wanted == written[shift : shift + len(wanted)]
+            for _ in range(q - 1):
+                same = same[:-1] & same[1:]
+            kept |= same
+
+        kept_before, offsets = offsets_of(kept), offsets_of(lengths)
+        firsts, grams = ranges(offsets[:-1], sizes), self._widths[items] - q + 1
+        held = kept_before[firsts + np.repeat(grams, sizes)] - kept_before[firsts]
+        firsts = firsts[held >= np.repeat(grams - q * self._budgets[items], sizes)]
+        bands = np.searchsorted(offsets, firsts, "right") - 1
+        return np.stack([items[bands], diagonals[bands], starts[bands] + firsts - offsets[bands]])
+
+    def _align(self, text: np.ndarray, items: np.ndarray, diagonals: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The fewest edits that turn each passage into any stretch of the text without leaving its band."""
-        lengths, starts = self._passages.lengths[passages], self._passages.offsets[passages]
-        across = np.arange(2 * self._bin_width, dtype=np.int32)[:, None]
-        regions = text.take(diagonals + np.arange(self._longest + len(across))[:, None], mode="clip")
-        costs = np.zeros((len(across), len(passages)), np.int32)
-        edits = np.empty(len(passages), np.int64)
+        lengths, starts, across = self._widths[items], self._items.offsets[items] + places, 2 * self._bin_width
+        regions = text.take(diagonals + places + np.arange(self._widest + across)[:, None], mode="clip")
+        costs = np.zeros((across, len(items)), np.min_scalar_type(self._widest + across))
+        edits = np.empty(len(items), np.int64)
+        # Any run of insertions is a sum of these.
+        skips = [1 << power for power in range((across - 1).bit_length())]
         for place in range(lengths.max()):
-            wanted = self._passages.values.take(starts + place, mode="clip")
-            replaced = costs + (regions[place : place + len(across)] != wanted)
-            np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
-            costs = np.minimum.accumulate(replaced - across) + across
-            complete = lengths == place + 1
-            edits[complete] = costs[:, complete].min(axis=0)
+            wanted = self._items.values.take(starts + place, mode="clip")
+            before, costs = costs, costs + (regions[place : place + across] != wanted)
+            np.minimum(costs[:-1], before[1:] + 1, out=costs[:-1])
+            for skip in skips:
+                np.minimum(costs[skip:], costs[:-skip] + skip, out=costs[skip:])
+            if (complete := lengths == place + 1).any():
+                edits[complete] = costs.min(axis=0)[complete]
         return edits
+
+
+def _batches(sizes: np.ndarray, at_once: int) -> Iterator[tuple[int, int]]:
+    """The first and number of consecutive rows whose sizes add up to about ``at_once``."""
+    return zip(*runs(offsets_of(sizes)[:-1] // at_once))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[runs(values)[0]]

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from millrace.llm import jobs, qgram_filter
+from millrace.llm import decontamination, jobs, qgram_filter
 from millrace.llm.decontamination import MatchRules, find_contamination, keep_uncontaminated
 from millrace.llm.qgram_filter import PassageIndex
 from millrace.llm.ragged import Ragged
@@ -49,6 +49,52 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     assert index.search(Ragged.of_bytes(texts).code_points()).tolist() == expected
 
 
+@pytest.mark.parametrize("at_once", [1 << 20, 50])
+def test_passages_at_every_start_equal_brute_force(monkeypatch, at_once):
+    for bound in ("HITS_AT_ONCE", "CHARS_AT_ONCE", "BANDS_AT_ONCE"):
+        monkeypatch.setattr(qgram_filter, bound, at_once)
+    chance = random.Random(at_once)
+    items = ["".join(chance.choices("abcd", k=size)) for size in (150, 12, 20, 21, 45)] + ["ab" * 15]
+    texts = [items[0][-20:], "", "ab" * 30]
+    for item in items * 8:
+        start = chance.randrange(max(1, len(item) - 20))
+        texts.append(damaged(item[start : start + chance.randrange(16, 40)], chance.randrange(6), chance))
+    passages = [item[start : start + 20] for item in items for start in range(max(1, len(item) - 19))]
+    expected = [
+        [row, number, edits]
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+        if (edits := brute_force.fewest_edits(passage, text)) <= len(passage) * 15 // 100
+    ]
+    index = PassageIndex(Ragged.of_bytes(items).code_points(), q=4, edit_rate=0.15, passage_chars=20)
+    assert index.search(Ragged.of_bytes(texts).code_points()).tolist() == expected
+
+
+def test_a_quote_is_found_wherever_in_the_item_it_starts(spark):
+    folded = LONG_ITEM.replace(".", "")
+    verbatim = [folded[start : start + 80] for start in range(len(folded) - 79)]
+    # Made-up misprints that use up the whole budget.
+    misprinted = ["".join("7" if place % 10 == 5 else one for place, one in enumerate(quote)) for quote in verbatim]
+    docs = numbered(f"0{quote}0" for quote in verbatim + misprinted)
+    found = find_contamination(documents(spark, docs), benchmark(spark, [(2, LONG_ITEM)]))
+    assert_rows(found.select("doc_id", "matches.edits"), enumerate([[0]] * len(verbatim) + [[8]] * len(verbatim)))
+
+
+def test_each_passage_counts_once_across_the_pieces_of_an_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_PIECE", 7)
+    chance = random.Random(12)
+    item = "".join(chance.choices("abcdefgh", k=101))
+    passages = [item[start : start + 80] for start in range(len(item) - 79)]
+    texts = [item, item * 2, *passages, *(damaged(passage, chance.randrange(6, 14), chance) for passage in passages)]
+    expected = []
+    for text in texts:
+        close = [edits for passage in passages if (edits := brute_force.fewest_edits(passage, text)) <= 8]
+        expected.append(([len(close)], [min(close)]) if close else ([], []))
+    found = find_contamination(documents(spark, numbered(texts)), benchmark(spark, [(1, item)]))
+    found = found.select("doc_id", "matches.passages", "matches.edits")
+    assert_rows(found, [(doc_id, *match) for doc_id, match in enumerate(expected)])
+
+
 def test_a_budget_that_the_lemma_cannot_cover_is_refused():
     with pytest.raises(ValueError, match="lower either"):
         PassageIndex(Ragged.of_bytes([LONG_ITEM]).code_points(), q=8, edit_rate=0.2)
