@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millrace.llm.frames import drop_rows, row_key, stage, whole_text
+from millrace.llm.frames import digest, drop_rows, row_key, stage, whole_text
 from millrace.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from millrace.llm.text_statistics import COUNTS, text_statistics
 from millrace.operators.frames import aggregate, derive
@@ -47,8 +47,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """For every row ``doc_id``, the text statistics, ``base_failed``, ``kept`` and the robust ``distance``.
 
     A null or empty text has no words and fails the base rules; long texts are counted whole. Null is
-    a language or source like any other. Copies count once in an estimate, so that a flood of them
-    cannot become the norm, and equal statistics get equal verdicts. The distance is null if the base
+    a language or source like any other. Each different text counts once in an estimate, so that a flood
+    of copies cannot become the norm, and equal statistics get equal verdicts. The distance is null if the base
     rules fail or the whole table has too few peers; in the second case the document is kept. Null ids and
     repeated rows pass through, an empty table gives an empty result, and other columns are ignored.
     """
@@ -61,14 +61,17 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    counted = text_statistics(docs.select("doc_id", "lang", "source", row_key("lang", "source"), whole_text()))
+    keys = row_key("lang", "source"), digest(whole_text()).alias("text_key")
+    counted = text_statistics(docs.select("doc_id", "lang", "source", *keys, whole_text()))
     failed = f"n_words < {max(1, rules.min_words)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     rows = stage(derive(counted, base_failed=failed, row="monotonically_increasing_id()"))
 
     features = [f"int(round({value} * {STEPS / spread}D)) AS {name}" for name, (value, spread) in FEATURES.items()]
-    vectors = rows.where("NOT base_failed").selectExpr("row", f"posexplode({SCOPES}) AS (width, scope)", *features)
-    different = stage(vectors.select("scope", *FEATURES).distinct())
-    estimates = RobustCovariance(different, FEATURES, ridge=STEPS**2, min_rows=rules.min_peers)
+    passed = rows.where("NOT base_failed")
+    vectors = passed.selectExpr("row", "text_key", f"posexplode({SCOPES}) AS (width, scope)", *features)
+    different = vectors.select("scope", "text_key", *FEATURES).distinct()
+    weighted = stage(aggregate(different, "scope", *FEATURES, texts="count(*)"))
+    estimates = RobustCovariance(weighted, FEATURES, ridge=STEPS**2, min_rows=rules.min_peers, weight="texts")
 
     nearest = aggregate(estimates.distances(vectors), "row", squared="min_by(squared_distance, width)")
     limit = chi_squared_quantile(1 - rules.false_alarms, len(FEATURES))

@@ -39,12 +39,13 @@ class RobustCovariance:
 
     ``columns`` hold whole numbers, so that their sums do not depend on the order of rows. ``ridge`` is
     added to every variance, which keeps an estimate invertible where half a group agrees exactly.
+    A row stands for as many equal vectors as the SQL expression ``weight`` says, a positive whole number.
     """
 
-    def __init__(self, vectors: DataFrame, columns: Sequence[str], ridge: float, min_rows: int = 1):
-        self._columns, self._ridge = list(columns), float(ridge)
-        medians = ", ".join(f"median({column})" for column in columns)
-        starts = aggregate(vectors, "scope", n="count(*)", centre=f"array({medians})").where(f"n >= {min_rows}")
+    def __init__(self, vectors: DataFrame, columns: Sequence[str], ridge: float, min_rows: int = 1, weight: str = "1"):
+        self._columns, self._ridge, self._weight = list(columns), float(ridge), weight
+        medians = ", ".join(f"percentile({column}, 0.5, {weight})" for column in columns)
+        starts = aggregate(vectors, "scope", n=f"sum({weight})", centre=f"array({medians})").where(f"n >= {min_rows}")
         identity = ", ".join(f"{(i == j) / self._ridge}D" for i, j in product(columns, repeat=2))
         self.models = stage(derive(starts, precision=f"array({identity})", log_det="double('inf')", moving="true"))
         self._count = self.models.count()
@@ -77,7 +78,8 @@ class RobustCovariance:
         for i, j in combinations_with_replacement(range(size), 2):
             terms[f"s{i}_{j}"] = f"double({columns[i]}) * {columns[j]}"
         measured = derive(self._measure(vectors, models), shell=_shell("squared_distance"), before="log_det")
-        shells = aggregate(measured, "scope", "n", "before", "shell", **{k: f"sum({v})" for k, v in terms.items()})
+        sums = {name: f"sum({term} * ({self._weight}))" for name, term in terms.items()}
+        shells = aggregate(measured, "scope", "n", "before", "shell", **sums)
         shells = derive(shells, inside="sum(weight) OVER (PARTITION BY scope ORDER BY shell) - weight").where(chosen)
         means = aggregate(shells, "scope", "n", "before", **{name: f"sum({name}) / sum(weight)" for name in terms})
 

@@ -48,6 +48,27 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark, monkeypatch, max_
     assert estimates.distances(vectors).where("squared_distance > 25").count() == 2000
 
 
+def test_a_weight_counts_like_that_many_rows(spark):
+    chance = random.Random(10)
+    rows = [(0, chance.randrange(100), chance.randrange(100), chance.randint(5, 20)) for _ in range(10)]
+    rows += [(0, chance.randrange(500, 600), chance.randrange(100), 1) for _ in range(15)]
+    weighted = spark.createDataFrame(rows, "scope long, x int, y int, times int")
+    repeated = weighted.selectExpr("scope", "x", "y", "explode(sequence(1, times))")
+
+    [model] = records(RobustCovariance(weighted, ["x", "y"], ridge=1, min_rows=30, weight="times").models)
+    [expected] = records(RobustCovariance(repeated, ["x", "y"], ridge=1, min_rows=30).models)
+    assert model == expected and model["centre"][0] < 100
+
+
+def test_different_texts_with_equal_statistics_all_count(spark):
+    chance, words = random.Random(14), prose(0).split()
+    reordered = numbered(" ".join(chance.sample(words, len(words))) for _ in range(120))
+    # Made-up junk, with fewer texts than the rest but more varied statistics.
+    junk = numbered((priced(prose(seed)) for seed in range(40)), start=200)
+    verdicts = assess_quality(documents(spark, reordered + junk)).select("doc_id", "kept")
+    assert_rows(verdicts, [(row[0], True) for row in reordered] + [(row[0], False) for row in junk])
+
+
 def test_documents_are_judged_against_their_own_language_and_source(spark):
     normal = numbered(prose(seed) for seed in range(80))
     shop = numbered((priced(prose(seed)) for seed in range(100, 140)), source="shop", start=100)
