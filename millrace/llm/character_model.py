@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import math
+import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.llm.folding import BLANK, Folder
-from millrace.llm.frames import Columns, map_portions, portions, whole_text
+from millrace.llm.frames import Columns, map_portions, portions, stage, whole_text
 from millrace.llm.hashing import window_hashes
 from millrace.llm.ragged import Ragged, offsets_of, ranges
+from millrace.operators.frames import aggregate
 
 # A character is predicted from the ORDER - 1 before it. Blanks stand before a word, and one ends it.
 ORDER = 4
@@ -27,6 +34,10 @@ UNSEEN = 1 / 256
 # The n-grams of this much text are added up before they are shuffled.
 BYTES_PER_TALLY = 16 << 20
 
+# A stored model is read in pages of this many rows, some 1 MB in memory. A task keeps the latest and rereads others.
+ROWS_PER_PAGE = 20_000
+PAGES_KEPT = 128
+
 
 class CharacterModel:
     """Witten-Bell interpolation of all orders up to ``ORDER``, from the counts of the longest n-grams."""
@@ -43,13 +54,59 @@ class CharacterModel:
         """The negative logarithm of the chance of the last character after the others."""
         chance = UNSEEN
         for start in reversed(range(len(gram))):
-            if choices := self._choices.get(context := gram[start:-1]):
-                chance = (self._counts.get(gram[start:], 0) + choices * chance) / (self._totals[context] + choices)
+            total, choices = self._followers(gram[start:-1])
+            if choices:
+                chance = (self._count(gram[start:]) + choices * chance) / (total + choices)
         return -math.log(chance)
 
+    def _count(self, gram: str) -> int:
+        return self._counts[gram]
+
+    def _followers(self, context: str) -> tuple[int, int]:
+        """How many characters were seen after ``context``, and how many different ones."""
+        return self._totals[context], self._choices[context]
+
+
+class StoredCharacterModel(CharacterModel):
+    """The same model from a table of ``gram`` and ``n``, kept sorted in the shared folder and read page by page."""
+
+    def __init__(self, counts: DataFrame):
+        suffixes = counts.selectExpr(f"explode(transform(sequence(1, {ORDER}), at -> substr(gram, at))) AS gram", "n")
+        # Each n-gram is listed under itself and adds to the row of its context.
+        entries = aggregate(suffixes, "gram", n="sum(n)").selectExpr(
+            "stack(2, gram, n, 0L, 0L, left(gram, length(gram) - 1), 0L, n, 1L) AS (gram, n, total, choices)"
+        )
+        table = stage(aggregate(entries, "gram", n="sum(n)", total="sum(total)", choices="sum(choices)"))
+
+        spark = counts.sparkSession
+        folder = storage.run_folder(spark, "characters")
+        table.orderBy("gram").write.option("maxRecordsPerFile", ROWS_PER_PAGE).parquet(folder)
+        written = spark.read.parquet(storage.escape_glob(folder)).selectExpr("_metadata.file_name AS file", "gram")
+        pages = aggregate(written, "file", gram="min(gram)").toArrow().sort_by("gram")
+        self._folder = storage.to_uri(spark, folder)
+        self._files, self._first_grams = pages["file"].to_pylist(), pages["gram"].to_pylist()
+
+    def _count(self, gram: str) -> int:
+        return self._row(gram)[0]
+
+    def _followers(self, context: str) -> tuple[int, int]:
+        return self._row(context)[1:]
+
+    def _row(self, gram: str) -> tuple[int, int, int]:
+        if page := bisect_right(self._first_grams, gram):
+            grams, numbers = _read_page(f"{self._folder}/{self._files[page - 1]}")
+            row = grams.searchsorted(gram, "right") - 1
+            if str(grams[row]) == gram:
+                return tuple(numbers[row].tolist())
+        return 0, 0, 0
+
 
 def train_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
-    """Count the n-grams of every word of every ``text``. The model keeps the ``max_grams`` most frequent."""
+    """Count the n-grams of every word of every ``text``. The model keeps them all.
+
+    Up to ``max_grams`` different ones are sent to every task. More stay in the shared folder, which the
+    tasks must then be able to open through Arrow. The costs are the same either way.
+    """
     fold = Folder("LM")
 
     def tally(batch: pa.RecordBatch) -> Columns:
@@ -58,8 +115,11 @@ def train_character_model(docs: DataFrame, max_grams: int = 200_000) -> Characte
         return [totals["gram"].combine_chunks(), totals["n_sum"].combine_chunks()]
 
     tallies = map_portions(docs.select(whole_text()), tally, "gram string, n long", portion_bytes=BYTES_PER_TALLY)
-    totals = tallies.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    return CharacterModel(dict(zip(totals["gram"].to_pylist(), totals["n"].to_pylist())))
+    totals = stage(tallies.groupBy("gram").agg(F.sum("n").alias("n")))
+    if totals.count() > max_grams:
+        return StoredCharacterModel(totals)
+    counts = totals.toArrow()
+    return CharacterModel(dict(zip(counts["gram"].to_pylist(), counts["n"].to_pylist())))
 
 
 def split_words(folded: Ragged) -> pa.LargeListArray:
@@ -70,6 +130,15 @@ def split_words(folded: Ragged) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(np.searchsorted(starts, folded.offsets), words.view(pa.large_string()))
 
 
+@lru_cache(PAGES_KEPT)
+def _read_page(uri: str) -> tuple[np.ndarray, np.ndarray]:
+    # Hadoop and Arrow have different names for the S3 scheme.
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with file_system.open_input_file(path) as file:
+        grams, *numbers = pq.ParquetFile(file).read(use_threads=False).columns
+    return np.array(grams.to_pylist(), f"U{ORDER}"), np.column_stack([column.to_numpy() for column in numbers])
+
+
 def _count_grams(folded: Ragged) -> pa.Table:
     spellings, frequencies = pc.value_counts(split_words(folded).flatten()).flatten()
     words = Ragged.of_bytes(spellings).code_points()
