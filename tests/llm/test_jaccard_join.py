@@ -13,7 +13,8 @@ from millrace.llm.tiles import exact_overlap, overlap_bounds, parity_bitmaps
 from millrace.plans.statements import statement
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, numbered, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, records
+from tests.test_query_plans import shuffles
 
 
 def families():
@@ -113,3 +114,15 @@ def test_similarity_classes_are_what_their_statement_says(spark, data_dir):
     result = jobs.similarity_classes(spark, data_dir)
     assert result.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint>"
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("max_keys", [100, 0])
+def test_representatives_without_copies_are_not_shuffled_while_few_texts_lose(spark, monkeypatch, max_keys):
+    for module in ("jaccard_join", "frames"):
+        monkeypatch.setattr(f"millrace.llm.{module}.MAX_BROADCAST_KEYS", max_keys)
+    kept = numbered([*map(prose, range(30)), "", "", None])
+    losing = [kept[0], *numbered([prose(0), edited(prose(1), 1, 1)], start=100)]
+    chosen = JaccardJoin(documents(spark, kept + losing)).representatives()
+    moved = sum(rows for columns, rows in shuffles(chosen) if ":string" in columns)
+    assert (moved <= 3) == bool(max_keys)
+    assert_rows(chosen, records(documents(spark, kept)))

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -27,6 +28,17 @@ def test_statistics_equal_brute_force(spark):
     assert_rows(counted, [(row, *brute_force.text_counts(text)) for row, text in enumerate(texts)])
 
 
+def test_letters_and_capitals_are_counted_in_any_script(spark):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("azAZ1#éÉΣ漢😀\u0301\u00a0 \t\n\v\f\r", k=size % 40)) for size in range(500)]
+    expected = []
+    for row, text in enumerate(texts):
+        kinds = list(map(unicodedata.category, text))
+        letters = sum(kind[0] in "LM" for kind in kinds)
+        expected.append((row, *brute_force.text_counts(text), letters, kinds.count("Lu")))
+    assert_rows(text_statistics(documents(spark, numbered(texts)).select("doc_id", "text")), expected)
+
+
 def test_chi_squared_quantiles_match_the_tables():
     quantiles = [chi_squared_quantile(*case) for case in ((0.5, 6), (0.975, 2), (0.999, 5))]
     assert quantiles == pytest.approx([5.348, 7.378, 20.515], abs=0.002)

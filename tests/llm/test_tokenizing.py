@@ -73,6 +73,20 @@ def test_repaired_joins_give_the_ids_of_the_whole_text(name, chunk_bytes):
     assert repair_joins(drafts, tokenizer.encode) == expected
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_word_is_merged_once_until_the_memory_for_words_is_full(name, monkeypatch):
+    merged, apply = [], Merges.apply
+    monkeypatch.setattr(Merges, "apply", lambda merges, words: merged.append(len(words)) or apply(merges, words))
+    tokenizer, text = Tokenizer(tokenizer_file(name)), prose(1)
+    expected = [packed(library_ids(name, text))]
+    assert tokenizer.encode([text.encode()]) == tokenizer.encode([text.encode()]) == expected
+    assert len(merged) == 1
+
+    monkeypatch.setattr("millrace.llm.tokenizer.MAX_REMEMBERED_BYTES", 100)
+    assert tokenizer.encode([text.encode()]) == expected
+    assert merged == merged[:1] * 2
+
+
 def test_a_window_grows_until_its_edges_agree():
     def encode(texts):
         """A made-up encoding with one token that spans several words."""
