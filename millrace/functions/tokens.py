@@ -176,17 +176,20 @@ def bare(token: str) -> str:
     return f"replace({token}, '|')"
 
 
-def json_text(token: str) -> str:
-    """The compact JSON text of any token."""
+def json_text(token: str, escape: bool = True) -> str:
+    """The compact JSON text of any token. ``escape`` is as for :func:`json_string`."""
     return f"""CASE
-        WHEN startswith({token}, '|') THEN {json_string(f"substring({token}, 2)")}
+        WHEN startswith({token}, '|') THEN {json_string(f"substring({token}, 2)", escape)}
         WHEN endswith({token}, '|') THEN {bare(token)}
         ELSE coalesce({unmark(token)}, 'null') END"""
 
 
-def json_string(text: str) -> str:
-    """``text`` in quotes, with only quotes, backslashes and control characters escaped."""
-    return f"btrim(to_json(array({text})), '[]')"
+def json_string(text: str, escape: bool = True) -> str:
+    """``text`` in quotes, with only quotes, backslashes and control characters escaped.
+
+    Without ``escape``, which is much faster, the text must be known to hold none of them.
+    """
+    return f"btrim(to_json(array({text})), '[]')" if escape else f"""concat('"', {text}, '"')"""
 
 
 def of_string(text: str) -> str:

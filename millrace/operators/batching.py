@@ -47,18 +47,15 @@ def collect_batches(messages: DataFrame, size: int = BATCH_SIZE, tasks: int | No
     return derive(gather_batches(numbered, _item_columns(messages), size), batch_first_offset="items[0].msg_offset")
 
 
-def gather_batches(
-    numbered: DataFrame, columns: Sequence[str], size: int, parts: DataFrame | None = None, **extras: str
-) -> DataFrame:
+def gather_batches(numbered: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
     """One row per ``batch_no`` of rows from :func:`with_place`, with their ``columns`` as sorted ``items``.
 
-    A batch is built where its block lies. Only those that a block's edge cuts are shuffled again, along
-    with any further ``parts`` of batches, whose other columns are combined by the aggregates ``extras``.
+    A batch is built where its block lies. Only those that a block's edge cuts are shuffled again.
     """
     batch, items = ["partition_id", "batch_no"], f"sort_array(collect_list(struct({', '.join(columns)})))"
     in_blocks = aggregate(numbered, *batch, "_block", items=items).drop("_block")
-    cut = union_all([in_blocks.where(f"size(items) < {size}"), *([] if parts is None else [parts])])
-    mended = aggregate(cut, *batch, items="sort_array(flatten(collect_list(items)))", **extras)
+    cut = in_blocks.where(f"size(items) < {size}")
+    mended = aggregate(cut, *batch, items="sort_array(flatten(collect_list(items)))")
     return union_all([in_blocks.where(f"size(items) = {size}"), mended])
 
 

@@ -10,10 +10,14 @@ from millrace.mapping import METADATA_KEYS
 from millrace.operators.frames import derive
 from millrace.operators.parsing import member
 
-_PAIR = f"concat({tokens.json_string('e.key')}, ':', {tokens.json_text('e.value')})"
 
-# A parsed message's object as compact JSON text.
-COMPACT_JSON = f"concat('{{', array_join(transform(map_entries(json), e -> {_PAIR}), ','), '}}')"
+def _compact(escape: bool) -> str:
+    pair = f"concat({tokens.json_string('e.key', escape)}, ':', {tokens.json_text('e.value', escape)})"
+    return f"concat('{{', array_join(transform(map_entries(json), e -> {pair}), ','), '}}')"
+
+
+# A parsed message's object as compact JSON text. What was sent without an escape needs none.
+COMPACT_JSON = f"if(contains(message_text, {literal('\\')}), {_compact(escape=True)}, {_compact(escape=False)})"
 
 
 def normalize(objects: DataFrame) -> DataFrame:
@@ -34,7 +38,8 @@ def stamp(objects: DataFrame) -> DataFrame:
     overrides = " ".join(f"WHEN {literal(key)} THEN {token}" for key, token in zip(METADATA_KEYS, values))
     keys = f"array_union(map_keys(json), {string_array(METADATA_KEYS)})"
     entries = f"zip_with({keys}, map_values(json), (key, sent) -> (key, CASE key {overrides} ELSE sent END))"
-    return normalize(derive(objects, json=f"map_from_entries({entries})"))
+    rows = derive(objects, json=f"map_from_entries({entries})")
+    return derive(rows, top_keys="map_keys(json)", document=_compact(escape=True))
 
 
 def stamped(document: str, topic: str = "topic") -> str:

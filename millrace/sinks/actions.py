@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import tokens
 from millrace.functions.quoting import literal, named_struct
+from millrace.operators.frames import derive_once
 from millrace.operators.versions import latest_per_id
 
 # An external version has 63 bits: the message's time in microseconds, which lasts until 2112, then its partition.
@@ -46,7 +47,8 @@ class Action(Enum):
             target |= {"version": version, "version_type": "'external_gte'"}
         elif self is Action.KEEP_LATEST:
             verb, target = "update", target | {"retry_on_conflict": str(_CONFLICT_RETRIES)}
-            order = f"to_json(array({micros}, partition_id, {item}.msg_offset))"
+            position = f"array({micros}, partition_id, {item}.msg_offset)"
+            order = f"'[' || array_join(CAST({position} AS array<string>), ',', 'null') || ']'"
             document = f"""concat({literal(_UPSERT)}, {order}, ',"document":', {document}, '}}}}}}')"""
         return f"concat(to_json({named_struct({verb: named_struct(target)})}), '\\n', {document}, '\\n')"
 
@@ -63,12 +65,13 @@ def kept_documents(updates: DataFrame) -> DataFrame:
 
     One row per ``index_name`` and ``doc_id``, with the ``document`` and its message's time and position.
     """
-    parts = r'(?s)^([^\n]*)\}\n.*?"order":(\[[^\]]*\]),"document":(.*)\}\}\}\n?\z'
-    target, order, document = (f"regexp_extract(value, {literal(parts)}, {group})" for group in (1, 2, 3))
-    parsed = updates.selectExpr(
-        f"inline(array({tokens.read(target, '_index string, _id string')})) AS (index_name, doc_id)",
-        f"{tokens.read(order, 'array<bigint>')} AS position",
-        f"{document} AS document",
+    # Quotes within an id are escaped and the document comes last, so the first mention of each key is the request's.
+    whole = updates.where("endswith(value, '}}}') OR endswith(value, '}}}\\n')")
+    cut = derive_once(whole, target="substring_index(value, '\\n', 1)", rest=_after("value", '"order":'))
+    parsed = derive_once(cut, document=_after("rest", '],"document":')).selectExpr(
+        f"inline(array({tokens.read('target', '_index string, _id string')})) AS (index_name, doc_id)",
+        "try_cast(split(substring(substring_index(rest, ']', 1), 2), ',') AS array<bigint>) AS position",
+        "substring(document, 1, length(document) - if(endswith(document, '}'), 3, 4)) AS document",
     )
     versions = parsed.where("doc_id IS NOT NULL").selectExpr(
         "* EXCEPT (position)",
@@ -79,5 +82,11 @@ def kept_documents(updates: DataFrame) -> DataFrame:
     return latest_per_id(versions, key=("index_name", "doc_id"))
 
 
+def _after(text: str, mark: str) -> str:
+    """What follows the first ``mark``. It is cut by bytes, since counting characters would take another pass."""
+    start = f"octet_length(substring_index({text}, {literal(mark)}, 1)) + {len(mark.encode()) + 1}"
+    return f"string(substring(binary({text}), {start}))"
+
+
 def _clamp(number: str, bits: int) -> str:
     return f"least(greatest({number}, 0L), {2**bits - 1}L)"

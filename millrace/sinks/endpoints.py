@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import http.client
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
@@ -139,7 +138,9 @@ class FolderEndpoint:
     def documents(self, spark: SparkSession) -> DataFrame:
         """The one document that each id has after the keep-latest actions received so far, as on a server."""
         updates = spark.read.option("lineSep", f"\n{UPDATE_START}").text(escape_glob(unquote(self.uri)))
-        return kept_documents(updates.withColumn("value", F.regexp_replace("value", f"^{re.escape(UPDATE_START)}", "")))
+        # Only the first action of a file still has its start.
+        opening = F.when(F.col("value").startswith(UPDATE_START), F.substr("value", F.lit(len(UPDATE_START) + 1)))
+        return kept_documents(updates.withColumn("value", opening.otherwise(F.col("value"))))
 
     def _folder(self) -> tuple[fs.FileSystem, str]:
         file_system, folder = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))

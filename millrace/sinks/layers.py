@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 from millrace import storage
 from millrace.functions.quoting import identifier
 from millrace.operators.frames import derive, estimated_bytes
-from millrace.operators.versions import latest_per_id
 
 FOLDED_FILE_BYTES = 128 * 1024 * 1024
 
+# A row group is read by one task, so small ones let a layer of a few uneven files keep every core busy.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 _NUMBERED = re.compile(r"(?s)(?P<series>.+)-(?P<number>[0-9]{10})")
 
 # The names of the nested folders that lead to a layer.
@@ -123,6 +125,7 @@ class LayeredTable:
     ) -> None:
         writer = rows.selectExpr(*map(identifier, self.schema.names), *split_by).write.partitionBy(*split_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.parquet(f"{self._folder(place)}/attempt={attempt:06d}-{uuid.uuid4().hex}-{quote(version, safe='')}")
 
 
@@ -139,4 +142,6 @@ def _name(place: Place) -> str:
 
 
 def _latest_by_layer(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest_per_id(derive(rows, _file="_metadata.file_path"), key, ["_file"]).select(*rows.columns)
+    """Unlike an aggregate of whole rows, a rank lets Spark read and shuffle only the columns that are asked for."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(identifier, key))} ORDER BY _file DESC)"
+    return derive(derive(rows, _file="_metadata.file_path"), _rank=rank).where("_rank = 1").select(*rows.columns)

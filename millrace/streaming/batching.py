@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.mapping import IndexSpec
 from millrace.operators.batching import BATCH_SIZE
-from millrace.operators.frames import spread
+from millrace.operators.frames import cached, spread
 from millrace.operators.validation import keep_valid
 from millrace.runs import now_ms
 from millrace.sinks.store import Store
@@ -56,7 +56,8 @@ def start_count_batching(
     buffers = Buffers(store, _BY_COUNT, _ITEM, Trigger(size, timeout_ms=None))
 
     def extend(messages: DataFrame, name: str) -> None:
-        buffers.advance(_valid_ids(messages, spec), name, now_ms())
+        with cached(_valid_ids(messages, spec)) as valid:
+            buffers.advance(valid, name, now_ms())
 
     return start_micro_batches(topic.stream(store.spark), store.checkpoint(_BY_COUNT), extend, interval)
 
@@ -71,7 +72,8 @@ def start_timed_batching(topic: Topic, spec: IndexSpec, store: Store, trigger: T
     buffers = Buffers(store, _BY_TIMER, _ITEM, trigger)
 
     def extend(messages: DataFrame, name: str, now: int) -> None:
-        buffers.advance(_valid_ids(messages, spec), name, now)
+        with cached(_valid_ids(messages, spec)) as valid:
+            buffers.advance(valid, name, now)
 
     return start_with_timers(topic.stream(store.spark), store.checkpoint(_BY_TIMER), buffers, extend)
 

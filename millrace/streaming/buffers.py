@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from millrace.operators.batching import BATCH_SIZE, FLUSH_TIMEOUT_MS, gather_batches, with_place
+from millrace.operators.batching import BATCH_SIZE, FLUSH_TIMEOUT_MS
 from millrace.operators.frames import aggregate, cached, derive, union_all
 from millrace.operators.joins import LookupTable
 from millrace.sinks.store import Store
@@ -53,6 +53,7 @@ class Buffers:
 
         A late message joins the buffer like any other. The outcome is written before it is returned, so
         a replay of the micro-batch ``name`` gives the same batches, whatever the clock says then.
+        ``messages`` are read three times, so cache them if they are costly to compute. They are shuffled once.
         """
         if not self._table.layers(name):
             with ExitStack() as caches:
@@ -60,10 +61,10 @@ class Buffers:
                 def keep(rows: DataFrame) -> DataFrame:
                     return caches.enter_context(cached(rows))
 
-                arrivals = keep(derive(self._seen.first_deliveries(keep(messages), name), arrived_ms=f"{now}L"))
-                states = keep(self._states(arrivals, now))
+                arrivals = self._seen.arrivals(messages, name)
+                states = keep(self._states(arrivals.counts(), now))
                 starts = LookupTable(states.selectExpr("partition_id", "start"), "partition_id", keep=keep)
-                self._table.write(name, self._batches(starts.attach(with_place(arrivals)), states, now))
+                self._table.write(name, self._batches(arrivals.numbered(starts, keep), states, now))
         return self.flushed(name)
 
     def flushed(self, name: str | None = None) -> DataFrame:
@@ -77,10 +78,9 @@ class Buffers:
     def _open_batches(self) -> DataFrame:
         return self._table.read_folders(list(self._table.layers().values())[-1:]).where("flushed_by IS NULL")
 
-    def _states(self, arrivals: DataFrame, now: int) -> DataFrame:
+    def _states(self, counts: DataFrame, now: int) -> DataFrame:
         """Per partition: its open batch, whether that ``is_due``, and where the arrivals ``start`` and ``end``."""
         size, timeout_ms = self._trigger.size, self._trigger.timeout_ms
-        counts = aggregate(arrivals, "partition_id", arriving="count(*)")
         both = counts.join(self._open_batches(), "partition_id", "full")
         defaults = {"arriving": "0L", "batch_no": "0L", "items": "array()", "timers": "array()"}
         states = derive(both, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()})
@@ -92,12 +92,18 @@ class Buffers:
 
     def _batches(self, arrivals: DataFrame, states: DataFrame, now: int) -> DataFrame:
         size = self._trigger.size
-        carried = states.where("size(items) > 0").select("partition_id", "batch_no", "items", "is_due")
+        carried = states.selectExpr("partition_id", "batch_no", "explode(items) AS item", "is_due")
         # The batch that the next message will join is open, and exists even if it holds nothing yet.
-        no_items = "slice(items, 1, 0) AS items"
-        opened = states.selectExpr("partition_id", f"end DIV {size} AS batch_no", no_items, "timers")
-        numbered = derive(arrivals, batch_no=f"(start + place) DIV {size}")
-        extras = {"is_due": "bool_or(is_due)", "timers": "max(timers)"}
-        batches = gather_batches(numbered, self._item.names, size, union_all([carried, opened]), **extras)
+        opened = states.selectExpr("partition_id", f"end DIV {size} AS batch_no", "timers")
+        numbered = derive(arrivals, arrived_ms=f"{now}L").selectExpr(
+            "partition_id", f"place DIV {size} AS batch_no", f"struct({', '.join(self._item.names)}) AS item"
+        )
+        batches = aggregate(
+            union_all([numbered, carried, opened]),
+            "partition_id", "batch_no",
+            items="sort_array(collect_set(item))",
+            is_due="bool_or(is_due)",
+            timers="max(timers)",
+        )
         cause = "CASE WHEN is_due THEN 'timer' WHEN timers IS NULL THEN 'count' END"
         return derive(batches, flushed_by=cause, flushed_ms=f"{now}L")

@@ -6,11 +6,16 @@ seen. Offsets are nearly dense, so here the memory is a table with one bit per o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.frames import aggregate, cached, derive, union_all
+from millrace.operators.joins import LookupTable
 from millrace.operators.offsets import unread
+from millrace.operators.running import Total, with_preceding
 from millrace.sinks.layers import LayeredTable
 from millrace.sinks.store import Store
 from millrace.sources.topics import MESSAGE_SCHEMA, Topic
@@ -19,6 +24,32 @@ from millrace.streaming.runner import start_micro_batches
 _WORD = ["partition_id", "msg_offset"]
 _WORD_START = "msg_offset & ~63L"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
+_LOWER_BITS = "~shiftleft(-1L, int(msg_offset & 63))"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``messages`` of a micro-batch, and the ``words`` in which the new ones have their bits."""
+
+    messages: DataFrame
+    words: DataFrame
+
+    def counts(self) -> DataFrame:
+        """The number of new messages ``arriving`` in each partition that has any."""
+        return aggregate(self.words, "partition_id", arriving="sum(bit_count(_bits))")
+
+    def numbered(self, starts: LookupTable, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every copy of a new message, with its ``place`` in offset order from its partition's ``start`` on.
+
+        A place is the number of new bits before the message's own, so only the words are put in order.
+        """
+        words = derive(self.words, _position="shiftright(_word, 6)")
+        words = with_preceding(words, ["partition_id"], "_position", _before=Total("sum", "bigint(bit_count(_bits))"))
+        first = "start + coalesce(_before, 0) AS _first"
+        words = starts.attach(words).selectExpr("partition_id", "_word", "_bits", first)
+        marked = LookupTable(words, "partition_id", "_word", keep=keep).attach(derive(self.messages, _word=_WORD_START))
+        placed = derive(marked.where(f"_bits & {_BIT} != 0"), place=f"_first + bit_count(_bits & {_LOWER_BITS})")
+        return placed.select(*self.messages.columns, "place")
 
 
 class SeenOffsets:
@@ -32,16 +63,23 @@ class SeenOffsets:
 
         ``messages`` are read three times, so cache them. The table is read only from their lowest offsets on.
         """
+        new = self._record(messages, name)
+        marked = derive(messages.distinct(), _word=_WORD_START).join(new, ["partition_id", "_word"])
+        return marked.where(f"_bits & {_BIT} != 0").select(*messages.columns)
+
+    def arrivals(self, messages: DataFrame, name: str) -> Arrivals:
+        """Like :meth:`first_deliveries`, for counting and numbering those messages without shuffling them."""
+        return Arrivals(messages, self._record(messages, name))
+
+    def _record(self, messages: DataFrame, name: str) -> DataFrame:
+        """Write the offsets that are new in this micro-batch, and return them as the ``_bits`` of each ``_word``."""
         words = aggregate(derive(messages, bits=_BIT, msg_offset=_WORD_START), *_WORD, bits="bit_or(bits)")
         if folders := list(self._table.layers().values()):
             lowest = aggregate(messages, "partition_id", next_offset=f"min({_WORD_START})")
             known = unread(self._table.read_folders(folders), lowest).withColumnRenamed("bits", "known")
             words = aggregate(union_all([words, known]), *_WORD, bits="bit_or(bits) & ~coalesce(bit_or(known), 0L)")
         self._table.write(name, words.where("bits != 0"))
-
-        new = self._table.read(name).toDF("partition_id", "_word", "_bits")
-        marked = derive(messages.distinct(), _word=_WORD_START).join(new, ["partition_id", "_word"])
-        return marked.where(f"_bits & {_BIT} != 0").select(*messages.columns)
+        return self._table.read(name).toDF("partition_id", "_word", "_bits")
 
 
 def message_log(store: Store) -> LayeredTable:

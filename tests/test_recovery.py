@@ -12,7 +12,7 @@ from millrace.plans import delivery, streams
 from millrace.sinks.bulk import RetryPolicy
 from millrace.sinks.endpoints import FolderEndpoint, UnreliableEndpoint
 from millrace.sinks.index import Index
-from millrace.sinks.layers import numbered_layer
+from millrace.sinks.layers import LayeredTable, numbered_layer
 from millrace.sources.topics import RecordedTopic
 from millrace.streaming.batching import count_batches, start_count_batching, start_timed_batching, timed_batches
 from millrace.streaming.buffers import Buffers, Trigger
@@ -20,6 +20,7 @@ from millrace.streaming.delivery import Delivery
 from millrace.streaming.ingest import start_ingest
 from millrace.streaming.runner import start_micro_batches
 from tests.support import assert_rows, country, message, numbered, publish, topic_frame
+from tests.test_query_plans import shuffles
 
 
 @pytest.fixture
@@ -182,6 +183,22 @@ def test_buffers_and_timers_last_from_step_to_step(spark, store):
     assert_rows(advance(3, 5900, []), [([3], "timer", 5900)])
 
 
+def test_buffered_messages_cross_one_shuffle(spark, store, monkeypatch):
+    moved, write = [], LayeredTable.write
+
+    def watched(table, name, rows):
+        moved.extend(columns for columns, count in shuffles(rows) if count and ":binary" in columns)
+        return write(table, name, rows)
+
+    offsets = [*range(-2, 130), 2**20 - 1, 2**20, 2**40 + 63]
+    arrivals = topic_frame(spark, [message("x", offset) for offset in offsets * 2])
+    buffers = Buffers(store, "job", "msg_offset bigint, payload binary")
+    monkeypatch.setattr(LayeredTable, "write", watched)
+    flushed = buffers.advance(arrivals.select("partition_id", "msg_offset", "payload"), numbered_layer("stream", 0), 0)
+    assert_rows(flushed.select("items.msg_offset"), [(offsets[at : at + 5],) for at in range(0, len(offsets), 5)])
+    assert len(moved) == 1
+
+
 def test_timed_batches_do_not_depend_on_where_offsets_lie(store, inbox):
     offsets = [range(16_382, 16_387), range(0, 100_000, 20_000), range(2**40 - 7, 2**40 + 13)]
     publish(inbox, [message(country("A"), offset, part, 0) for part, own in enumerate(offsets) for offset in own])
