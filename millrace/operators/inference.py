@@ -42,12 +42,12 @@ class LearntMapping(NamedTuple):
 
 def infer_field_types(parsed: DataFrame) -> DataFrame:
     """Per index and path: the type of its first value, the messages with a value there, and those that disagree."""
-    shaped = with_shape(parsed.where("json IS NOT NULL"), with_fits=False)
+    shaped = with_shape(parsed.where("json IS NOT NULL"))
     # A message travels as its position and shape id. The shape goes in a row of its own, once per task.
     apart = shaped.selectExpr(*_SHAPE, f"stack(2, {RECENCY}, NULL, NULL, shape) AS (origin, shape)").distinct()
     shapes = aggregate(apart, *_SHAPE, shape="first(shape, true)", origin="min(origin)", messages="count(origin)")
     per_shape = aggregate(
-        shape_entries(shapes),
+        shape_entries(shapes, with_fits=False),
         *_SHAPE, "field_path", "origin", "messages",
         first_type="min_by(type, place)",
         is_mixed="min(type) < max(type)",
@@ -75,11 +75,11 @@ def learn_mapping(candidates: DataFrame) -> LearntMapping:
     refused if a value does not fit the type of its path, and otherwise fixes the types of its new
     paths. A refused message fixes nothing.
     """
-    shaped = stage(with_shape(candidates, with_fits=True).drop("json", "message_text"))
+    shaped = stage(with_shape(candidates).drop("json", "message_text"))
     eligible = derive(shaped.where("reason IS NULL"), origin=RECENCY)
     shapes = aggregate(eligible, *_SHAPE, shape="first(shape)", origin="min(origin)")
     per_path = {"type": "min_by(type, place)", "fits": "bit_and(fits)"}
-    entries = stage(aggregate(shape_entries(shapes), *_SHAPE, "origin", "field_path", **per_path))
+    entries = stage(aggregate(shape_entries(shapes, with_fits=True), *_SHAPE, "origin", "field_path", **per_path))
     fixed = _fix_types(_claims(entries, eligible)).selectExpr(*_FIELD, "type AS field_type", "origin AS fixed_by")
     fields = LookupTable(fixed, *_FIELD)
     named = fields.rows.selectExpr(*_FIELD, f"{type_name('field_type')} AS field_type", "fixed_by.*")

@@ -1,7 +1,7 @@
 """The shapes of JSON objects: their keys and nesting, and the kind of each value.
 
-Producers send few shapes. So a message is reduced to its shape by built-in expressions, and only the
-distinct shapes are walked for their paths.
+Producers send few shapes. So a message is reduced to its outline (see :mod:`millrace.functions.outlines`)
+by one pattern, and only the distinct outlines have their values typed and are walked for their paths.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millrace.functions import tokens
+from millrace.functions import outlines, tokens
 from millrace.functions.coercion import coerce, iso_millis
 from millrace.functions.flatten import flatten_frame
 from millrace.functions.quoting import string_array
@@ -28,19 +28,17 @@ _OWN = {name: place for place, name in enumerate(TYPES)}
 # Paths leave Python in batches of about this many characters, since those of a deep object are long.
 _BATCH_CHARS = 1 << 20
 
+# Spark searches a map from its start, so only so many different values of one outline are put into one.
+_MAX_LOOKED_UP = 64
 
-def with_shape(objects: DataFrame, with_fits: bool) -> DataFrame:
-    """Add ``shape`` and its ``shape_id`` to parsed messages. Both are null for those that are no object."""
-    kind = f"{_own_type('v')} + {_fits('v')}" if with_fits else _own_type("v")
-    rows = derive_once(objects, shape=f"if(json IS NULL, NULL, {tokens.object_token('json')})")
-    kinds = f"transform({tokens.scalars('shape')}, v -> if(v IS NULL, NULL, {kind}))"
-    shape = f"struct({tokens.frame('shape')} AS frame, {kinds} AS kinds)"
-    rows = derive_once(rows, shape=f"if(shape IS NULL, NULL, {shape})")
-    spelled = "array_join(CAST(shape.kinds AS array<string>), ',', '') || shape.frame"
-    return derive(rows, shape_id=f"unhex(sha2({spelled}, 256))")
+
+def with_shape(objects: DataFrame) -> DataFrame:
+    """Add ``shape``, as an outline, and its ``shape_id`` to parsed messages. Both are null for non-objects."""
+    rows = derive_once(objects, shape=f"if(json IS NULL, NULL, {outlines.outline('message_text')})")
+    return derive(rows, shape_id="unhex(sha2(shape, 256))")
 
 
-def shape_entries(shapes: DataFrame) -> DataFrame:
+def shape_entries(shapes: DataFrame, with_fits: bool) -> DataFrame:
     """Replace ``shape`` by one row per value: its ``field_path``, ``place`` in the document, ``type`` and ``fits``.
 
     ``type`` is a place in ``TYPES``, and ``fits`` has the bit of each such place whose type takes the value.
@@ -54,7 +52,9 @@ def shape_entries(shapes: DataFrame) -> DataFrame:
                 yield pa.record_batch([*batch.drop_columns("shape").take(list(rows)).columns, *added], schema.names)
 
     schema = StructType([*shapes.drop("shape").schema, *StructType.fromDDL("field_path string, place int, kind int")])
-    entries = shapes.mapInArrow(walk, schema)
+    # Spark would size these tasks by their bytes, which are few for the work that they take.
+    dealt = shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism)
+    entries = _with_kinds(dealt, with_fits).mapInArrow(walk, schema)
     return derive(entries, type=f"kind & {2**_TYPE_BITS - 1}", fits=f"shiftright(kind, {_TYPE_BITS})").drop("kind")
 
 
@@ -62,6 +62,20 @@ def type_name(place: str) -> str:
     return f"{string_array(TYPES)}[{place}]"
 
 
+def _with_kinds(shapes: DataFrame, with_fits: bool) -> DataFrame:
+    """Turn each outline into its ``frame`` and the ``kinds`` of its scalars."""
+    kind = f"{_own_type('v')} + {_fits('v')}" if with_fits else _own_type("v")
+    rows = derive_once(shapes, shape=outlines.example("shape"))
+    rows = derive_once(rows, shape=tokens.object_token(tokens.members(tokens.mark("shape"))))
+    rows = derive_once(rows, _scalars=tokens.scalars("shape"))
+    # An outline repeats a few example values, so each is typed once.
+    typed = f"transform(array_distinct(array_compact(_scalars)), v -> struct(v, {kind}))"
+    few = f"size(array_distinct(_scalars)) <= {_MAX_LOOKED_UP}"
+    rows = derive_once(rows, _kinds=f"if({few}, map_from_entries({typed}), NULL)")
+    kinds = f"transform(_scalars, v -> if(v IS NULL, NULL, coalesce(_kinds[v], {kind})))"
+    return derive(rows, shape=f"struct({tokens.frame('shape')} AS frame, {kinds} AS kinds)").drop("_scalars", "_kinds")
+
+
 def _entries(shapes: list[dict]) -> Iterator[list[tuple[int, str, int, int]]]:
     """Batches of (row, path, place, kind). Within one, only the first value of a kind at a path is listed."""
     places, size = {}, 0

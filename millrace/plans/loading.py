@@ -127,7 +127,7 @@ def ingest_with_inferred_mapping(
     types of its new fields, and one with a value that misfits a fixed type is refused and fixes
     nothing. Returns what became of each message, and the types that it fixed.
     """
-    columns = (*MESSAGE_COLUMNS, "json", "doc_id", "status", "reason", "detail")
+    columns = (*MESSAGE_COLUMNS, "message_text", "json", "doc_id", "status", "reason", "detail")
     candidates = across_indices(spark, lambda spec: identify(messages_of(spark, data_dir, spec), spec).select(*columns))
     run = Run.rebuilding("inferred", _all_topics(spark, data_dir), processed_time)
     return ingest_inferring(candidates, Store.at(spark, output_dir), run)
